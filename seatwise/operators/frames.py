@@ -1,0 +1,40 @@
+"""Relational steps that many operators share."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union by name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def total_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum every other column, under its own name, per value of ``keys``."""
+    amounts = [name for name in frame.columns if name not in keys]
+    return frame.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
+
+
+def top_row(frame: DataFrame, keys: Sequence[str], precedence: Column) -> DataFrame:
+    """Each key's row with the highest precedence.
+
+    As an aggregate it keeps one row per key and input partition before the shuffle, so a key
+    with very many rows costs no more than any other.
+    """
+    others = F.struct(*[name for name in frame.columns if name not in keys])
+    best = frame.groupBy(*keys).agg(F.max_by(others, precedence).alias("_best"))
+    return best.select(*keys, "_best.*").select(*frame.columns)
+
+
+def within_range_of(frame: DataFrame, column: str) -> Column:
+    """A constant filter from the least to the greatest value that ``frame`` holds in a column.
+
+    Applied to a large stored table, it lets the scan skip the files that cannot match.
+    """
+    kind = frame.schema[column].dataType
+    # As text, timestamps reach the plan untouched by Python's time zone.
+    ends = frame.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*[F.lit(end).cast(kind) for end in ends])
