@@ -38,7 +38,7 @@ RULEBOOK_SCHEMA = f"""
         elasticity_coefficient: {_RATE},
         test_list_uplift_pct: {_RATE},
         discount: struct<control_mean_pct: {_RATE}, test_mean_pct: {_RATE}, max_pct: {_RATE}>,
-        annual_churn_rate: {_RATE}>>
+        annual_churn_rate: double>>
 """
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
