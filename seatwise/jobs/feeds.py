@@ -1,65 +1,66 @@
 """Apply the CRM and metering feeds to the warehouse, and run the sweep that feeds the CRM."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.jobs import layout
 from seatwise.operators import changes, expansion, governance, metering
-from seatwise.operators.frames import within_range_of
+from seatwise.operators.frames import value_range
 from seatwise.operators.restatement import mrr_restatement
 from seatwise.policy import DiscountPolicy, ExpansionPolicy
+from seatwise.session import side_by_side
 from seatwise.sources.scratch import materialise
-from seatwise.sources.store import Release, Table, Write, side_by_side
+from seatwise.sources.store import Release, Table, Write
 from seatwise.sources.tables import Tables
 
 VALID_CHANGES = Table("valid_changes", key=("change_seq",))
 
 
-def _add_new(release: Release, table: Table, rows: DataFrame, within=None) -> Write:
+def _add_new(release: Release, table: Table, rows: DataFrame, within: Column | None = None) -> Write:
     return table.append(release.unseen(table, rows, within))
 
 
-def _screen_changes(release: Release, delivered: DataFrame) -> DataFrame:
-    tables = Tables(release.read)
-    return materialise(changes.screen_changes(delivered, tables.accounts, tables.tiers))
+def _screen(tables: Tables, delivered: DataFrame) -> DataFrame:
+    return changes.screen_changes(delivered, tables.accounts, tables.tiers)
 
 
 def _ledger_updates(release: Release, screened: DataFrame) -> DataFrame:
     return changes.ledger_updates(release.read("deals"), changes.valid_changes(screened))
 
 
-def _change_writes(release: Release, delivered: DataFrame) -> list[Write]:
-    screened = _screen_changes(release, delivered)
-    return [
+def _write_changes(release: Release, delivered: DataFrame) -> Release:
+    screened = _screen(Tables(release.read), delivered)
+    return release.write(
         layout.DEALS.upsert(_ledger_updates(release, screened)),
         _add_new(release, layout.REJECTED_CHANGES, changes.rejected_changes(screened)),
-    ]
+    )
 
 
-def _reading_writes(release: Release, readings: DataFrame) -> list[Write]:
-    screened = materialise(metering.screen_readings(readings, release.read("accounts")))
-    month_ends = screened.select(F.last_day(F.col("read_at").cast("date")).alias("recorded_date"))
-    same_months = release.read("usage_snapshots").where(within_range_of(month_ends, "recorded_date"))
-    return [
-        layout.USAGE.upsert(metering.usage_updates(same_months, metering.monthly_snapshots(screened))),
+def _write_readings(release: Release, readings: DataFrame) -> Release:
+    screened = metering.screen_readings(readings, release.read("accounts"))
+    months = value_range(readings.select(metering.snapshot_date()))
+    stored = release.read("usage_snapshots").where(F.col("recorded_date").between(*months))
+    return release.write(
+        layout.USAGE.upsert(metering.usage_updates(stored, metering.monthly_snapshots(screened))),
         _add_new(release, layout.REJECTED_READINGS, metering.rejected_readings(screened)),
-    ]
+    )
 
 
-def split_changes(tables: Tables, delivered: DataFrame, target: str) -> DataFrame:
-    """Publish a batch of changes as ledger rows and an error output; returns it screened."""
-    screened = materialise(changes.screen_changes(delivered, tables.accounts, tables.tiers))
-    Release(delivered.sparkSession, target).write(
-        VALID_CHANGES.replace(changes.valid_changes(screened)),
+def split_changes(tables: Tables, delivered: DataFrame, target: str) -> Release:
+    """Publish each distinct change as a ledger row or, if it is invalid, in an error output."""
+    screened = _screen(tables, delivered)
+    release = Release(delivered.sparkSession, target)
+    return release.write(
+        VALID_CHANGES.replace(changes.valid_changes(screened).distinct()),
         layout.REJECTED_CHANGES.replace(changes.rejected_changes(screened)),
     ).publish()
-    return screened
 
 
 def upsert_deals(spark: SparkSession, warehouse: str, delivered: DataFrame) -> Release:
     """Merge valid CRM changes into the ledger and keep the others. Only changed rows are written."""
-    release = Release(spark, warehouse)
-    return release.write(*_change_writes(release, delivered)).publish()
+    return _write_changes(Release(spark, warehouse), delivered).publish()
 
 
 def guard_changes(
@@ -73,16 +74,25 @@ def guard_changes(
     All four outputs are one release, and a change that was seen before adds to none of them.
     """
     release = Release(spark, warehouse)
-    screened = _screen_changes(release, delivered)
-    updates = materialise(_ledger_updates(release, screened))
-    same_deliveries = within_range_of(screened, "change_seq")
-    rejected = changes.rejected_changes(screened)
-    return release.write(
-        layout.DEALS.upsert(updates),
-        layout.CRM_FEEDBACK.upsert(governance.approval_routing(updates, policy)),
-        _add_new(release, layout.REJECTED_CHANGES, rejected, same_deliveries),
-        _add_new(release, layout.EXCEPTION_LOG, governance.guard_exceptions(screened, policy)),
-    ).publish()
+    screened = materialise(_screen(Tables(release.read), delivered))
+
+    def update_deals() -> None:
+        updates = materialise(_ledger_updates(release, screened))
+        feedback = governance.approval_routing(updates, policy)
+        release.write(layout.DEALS.upsert(updates), layout.CRM_FEEDBACK.upsert(feedback))
+
+    def log_findings() -> None:
+        deliveries = value_range(screened.select("change_seq"))
+        same_changes, same_refs = (F.col(c).between(*deliveries) for c in ("change_seq", "ref_id"))
+        rejected = changes.rejected_changes(screened)
+        entries = governance.guard_exceptions(screened, policy)
+        release.write(
+            _add_new(release, layout.REJECTED_CHANGES, rejected, same_changes),
+            _add_new(release, layout.EXCEPTION_LOG, entries, same_refs),
+        )
+
+    side_by_side(spark, update_deals, log_findings)
+    return release.publish()
 
 
 def log_exceptions(spark: SparkSession, warehouse: str, entries: DataFrame) -> Release:
@@ -96,8 +106,7 @@ def merge_readings(spark: SparkSession, warehouse: str, readings: DataFrame) ->
 
     A snapshot is replaced and not added to, so pass all readings of each month concerned.
     """
-    release = Release(spark, warehouse)
-    return release.write(*_reading_writes(release, readings)).publish()
+    return _write_readings(Release(spark, warehouse), readings).publish()
 
 
 def close_month(
@@ -106,12 +115,12 @@ def close_month(
     """Apply both feeds in one release, and return how that restates each month's MRR."""
     release = Release(spark, warehouse)
     ledger_before = release.read("deals")
-    from_crm, from_meters = side_by_side(
+    side_by_side(
         spark,
-        lambda prepare: prepare(),
-        [lambda: _change_writes(release, delivered), lambda: _reading_writes(release, readings)],
+        partial(_write_changes, release, delivered),
+        partial(_write_readings, release, readings),
     )
-    release.write(*from_crm, *from_meters).publish()
+    release.publish()
     return mrr_restatement(ledger_before, Tables(release.read))
 
 

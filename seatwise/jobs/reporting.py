@@ -1,6 +1,7 @@
 """Publish the analytical reports and the dashboard's tables, and summarise a data set."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +12,26 @@ from seatwise.functions.numeric import MONEY, WEIGHTED_MONEY, money_sum, ratio
 from seatwise.jobs import load
 from seatwise.measures import evaluate, reports
 from seatwise.operators import cohorts, expansion, price_test, usage
+from seatwise.operators.constraints import Batch
 from seatwise.operators.frames import stack, total_by
 from seatwise.policy import Policy
+from seatwise.session import side_by_side
 from seatwise.sources.scratch import materialise
-from seatwise.sources.store import Release, Table, side_by_side
+from seatwise.sources.store import Release, Table
 from seatwise.sources.tables import Tables
 
+# Builds some named tables that belong together.
+Page = Callable[[], Mapping[str, DataFrame]]
 
-def _publish(spark: SparkSession, target: str, pages: list) -> Release:
-    """Each page builds some named tables. Pages run side by side and are published together."""
+
+def _publish(spark: SparkSession, target: str, pages: list[Page]) -> Release:
+    """Build and write the pages side by side, and publish them as one release."""
     release = Release(spark, target)
 
-    def write(page) -> None:
+    def write(page: Page) -> None:
         release.write(*[Table(name).replace(rows) for name, rows in page().items()])
 
-    side_by_side(spark, write, pages)
+    side_by_side(spark, *[partial(write, page) for page in pages])
     return release.publish()
 
 
@@ -53,14 +59,14 @@ def report_totals(published: Release) -> DataFrame:
 
 def load_and_report(
     spark: SparkSession,
-    folder: str,
+    batch: Batch,
     warehouse: str,
     target: str,
     policy: Policy = Policy(),
     tolerate: Collection[str] = (),
 ) -> Release:
-    """Validate and load an input folder, then write the three reports from the loaded copy."""
-    loaded = load.load_warehouse(spark, load.read_batch(spark, folder), warehouse, tolerate=tolerate)
+    """Validate and load a batch, then write the three reports from the loaded copy."""
+    loaded = load.load_warehouse(spark, batch, warehouse, tolerate=tolerate)
     return write_reports(Tables(loaded.read), target, policy)
 
 

@@ -53,6 +53,8 @@ def evaluate(
         parts.append(_all_combinations(slicing))
 
     combined = parts[0] if len(parts) == 1 else total_by(stack(parts), slicing.by)
+    if Source.CAPACITY in sources and len(parts) > 1 and slicing.keys(CALENDAR) and not span:
+        combined = totals.capacity_in_all_periods(combined, slicing)
     formulas = [MEASURES[name].formula().alias(name) for name in measures]
     return _with_context(combined, slicing, sources, design).select(*slicing.by, *formulas)
 

@@ -6,7 +6,7 @@ not use, down to the columns that are scanned.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import literal_array, named
@@ -202,3 +202,10 @@ def capacity_totals(slicing: Slicing) -> DataFrame:
         )
     )
     return slicing.for_each_period(total_by(terms, keys))
+
+
+def capacity_in_all_periods(combined: DataFrame, slicing: Slicing) -> DataFrame:
+    """Repeat the capacity totals in periods that only a close date brought in, as future ones."""
+    any_period = Window.partitionBy(*slicing.keys(ACCOUNT | TIER | DEAL))
+    names = ("used_seats", "bought_seats", "excess_value", "accounts_over")
+    return combined.withColumns({name: F.max(name).over(any_period) for name in names})

@@ -12,7 +12,9 @@ from seatwise.operators.skew import lookup_join
 from seatwise.sources.scratch import materialise
 from seatwise.sources.tables import Tables
 
-_CATEGORIES = ("contract_tier", "deal_type", "pricing_variant", "industry", "region")
+# The price test's arm is left out on purpose. Before the test began, the only deals that carry
+# one are mislabelled, and what they taught would be applied to every deal in the test.
+_CATEGORIES = ("contract_tier", "deal_type", "industry", "region")
 
 # Discounts at which the effect of a further discount may change its slope.
 _DISCOUNT_KNOTS = (0, 10, 20, 30)

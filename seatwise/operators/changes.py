@@ -1,4 +1,4 @@
-"""The CRM's feed of deal changes: screening it, merging it into the ledger, and its history.
+"""The CRM's feed of deal changes: screening it, and merging it into the ledger.
 
 Versions of a deal are ranked closed before open, then by edit time, then by delivery number.
 The ledger holds the highest. Since that is a maximum, the order in which changes arrive, how
@@ -7,47 +7,46 @@ they are batched and how often they are repeated make no difference.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import first_label
-from seatwise.functions.dates import month_end_of, month_ordinal
-from seatwise.functions.deals import economics, is_lost, is_open, is_won, weighted_value
-from seatwise.functions.numeric import MONEY, WEIGHTED_MONEY
-from seatwise.operators.balances import totals_per_tick
+from seatwise.functions.deals import economics, is_lost, is_open, is_won
 from seatwise.operators.constraints import breaks_a_check, lacks_a_value
-from seatwise.operators.frames import top_row
-from seatwise.operators.ranking import with_run_numbers
-from seatwise.operators.skew import hot_keys, lookup_join
+from seatwise.operators.frames import first_row
+from seatwise.operators.screening import is_valid, origin_after, reject_unknown_accounts
 from seatwise.policy import CRM_STAGES
 from seatwise.sources.schemas import DEAL_COLUMNS
-from seatwise.sources.scratch import materialise
 
 NORMALISED = ("win_probability", "contract_start_date", "contract_end_date")
-_EDIT_ORDER = ("modified_at", "change_seq")
+EDIT_ORDER = ("modified_at", "change_seq")
 
 
-def is_valid() -> Column:
-    """A screened row of either feed passed."""
-    return F.col("outcome") == "valid"
-
-
-def origin_after(previous: Column) -> Column:
-    """A row's ``origin`` once a feed has written it, from that of the row it supersedes.
+def crm_label() -> Column:
+    """The CRM's stage, without regard to case and outer spaces."""
+    return F.lower(F.trim("crm_stage"))
 
-    Loaded rows are ``kept`` until they are ``replaced``. Rows that the load never held are
-    ``inserted``, and stay so through later changes.
-    """
-    return F.when(previous.isin("kept", "replaced"), "replaced").otherwise("inserted")
 
+def precedence() -> Column:
+    """A version's rank. Loaded rows have no edit time, and nulls sort below any change."""
+    return F.struct((~is_open()).alias("closed"), *EDIT_ORDER)
 
-def _label() -> Column:
-    return F.lower(F.trim("crm_stage"))
 
+def normalise(changes: DataFrame, stages: Mapping[str, str] = CRM_STAGES) -> DataFrame:
+    """Give changes a ``deal_stage``, and bring probability and contract dates in line with it.
 
-def _precedence() -> Column:
-    # Loaded rows have no edit time. Nulls sort first, so they are older than any change.
-    return F.struct((~is_open()).alias("closed"), *_EDIT_ORDER)
+    Closed deals get probability 1 or 0, and only won deals keep their contract dates. Nothing
+    else is repaired.
+    """
+    stage_of = F.create_map(*[F.lit(text) for pair in stages.items() for text in pair])
+    probability = F.when(is_won(), 1).when(is_lost(), 0).otherwise(F.col("win_probability"))
+    return changes.withColumn("deal_stage", F.try_element_at(stage_of, crm_label())).withColumns(
+        {
+            "win_probability": probability.cast(DEAL_COLUMNS["win_probability"]),
+            "contract_start_date": F.when(is_won(), F.col("contract_start_date")),
+            "contract_end_date": F.when(is_won(), F.col("contract_end_date")),
+        }
+    )
 
 
 def screen_changes(
@@ -57,60 +56,38 @@ def screen_changes(
     stages: Mapping[str, str] = CRM_STAGES,
     hot_accounts: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Normalise each distinct change to a ledger row, and add the ``outcome`` of validating it.
+    """Normalise each change and add the ``outcome`` of validating it. Repeated rows stay.
 
-    Closed deals get probability 1 or 0, and only won deals keep their contract dates. Nothing
-    else is repaired. :func:`valid_changes` and :func:`rejected_changes` split the result.
+    :func:`valid_changes` and :func:`rejected_changes` split the result. A stream must name its
+    ``hot_accounts``.
     """
-    stage_of = F.create_map(*[F.lit(text) for pair in stages.items() for text in pair])
-    normalised = (
-        changes.dropDuplicates(["change_seq"])
-        .withColumns(
-            {
-                "deal_stage": F.try_element_at(stage_of, _label()),
-                "as_delivered": F.struct(*NORMALISED),
-            }
-        )
-        .withColumns(
-            {
-                "win_probability": F.when(is_won(), 1)
-                .when(is_lost(), 0)
-                .otherwise(F.col("win_probability"))
-                .cast(DEAL_COLUMNS["win_probability"]),
-                "contract_start_date": F.when(is_won(), F.col("contract_start_date")),
-                "contract_end_date": F.when(is_won(), F.col("contract_end_date")),
-            }
-        )
-    )
-    known_accounts = accounts.select("account_id", F.lit(True).alias("known_account"))
     known_tiers = tiers.select("contract_tier", F.lit(True).alias("known_tier"))
     outcome = first_label(
         {
             "unknown_stage": F.isnull("deal_stage"),
             "missing_value": lacks_a_value("deals"),
             "failed_check": breaks_a_check("deals"),
-            "unknown_reference": F.isnull("known_account") | F.isnull("known_tier"),
+            "unknown_reference": F.isnull("known_tier"),
         },
         otherwise="valid",
     )
-    if hot_accounts is None:
-        hot_accounts = hot_keys(changes, ["account_id"])
-    return (
-        lookup_join(normalised, known_accounts, ["account_id"], "change_seq", hot=hot_accounts)
-        .join(known_tiers, "contract_tier", "left")
-        .select(*normalised.columns, outcome.alias("outcome"))
+    normalised = normalise(changes.withColumn("as_delivered", F.struct(*NORMALISED)), stages)
+    checked = normalised.join(known_tiers, "contract_tier", "left").select(
+        *normalised.columns, outcome.alias("outcome")
     )
+    return reject_unknown_accounts(checked, accounts, "change_seq", hot_accounts)
 
 
 def valid_changes(screened: DataFrame) -> DataFrame:
     """The valid changes: the ledger's writable columns, edit time and delivery number."""
-    return screened.where(is_valid()).select(*DEAL_COLUMNS, *_EDIT_ORDER)
+    return screened.where(is_valid()).select(*DEAL_COLUMNS, *EDIT_ORDER)
 
 
 def rejected_changes(screened: DataFrame) -> DataFrame:
-    """The other changes exactly as they were delivered, with their ``outcome``."""
+    """Each other change once, exactly as it was delivered, with its ``outcome``."""
     restored = {name: F.col("as_delivered")[name] for name in NORMALISED}
-    return screened.where(~is_valid()).withColumns(restored).drop("deal_stage", "as_delivered")
+    rejected = screened.where(~is_valid()).withColumns(restored)
+    return rejected.drop("deal_stage", "as_delivered").distinct()
 
 
 def as_ledger(deals: DataFrame) -> DataFrame:
@@ -133,12 +110,12 @@ def winning_changes(ledger: DataFrame, valid: DataFrame, recalled: Sequence[str]
     and saves shuffling the ledger.
     """
     current = ledger.join(valid.select("deal_id").distinct(), "deal_id", "left_semi").select(
-        "deal_id", _precedence().alias("to_beat"), F.struct(*recalled).alias("previous")
+        "deal_id", precedence().alias("to_beat"), F.struct(*recalled).alias("previous")
     )
     return (
-        top_row(valid, ["deal_id"], _precedence())
+        first_row(valid, ["deal_id"], precedence().desc())
         .join(current, "deal_id", "left")
-        .where(F.isnull("to_beat") | (_precedence() > F.col("to_beat")))
+        .where(F.isnull("to_beat") | (precedence() > F.col("to_beat")))
         .drop("to_beat")
     )
 
@@ -156,101 +133,3 @@ def ledger_updates(ledger: DataFrame, valid: DataFrame) -> DataFrame:
         )
         .select(*ledger.columns)
     )
-
-
-def stage_history(screened: DataFrame) -> DataFrame:
-    """The spells that each deal spent under one CRM label, from its valid changes.
-
-    Open versions edited after the deal first closed are stale and ignored. Even a deal with a
-    large share of all edits is spread over many tasks.
-    """
-    edits = materialise(
-        screened.where(is_valid()).select(
-            "deal_id", *_EDIT_ORDER, "deal_stage", _label().alias("stage"), "realized_price"
-        )
-    )
-    edit = F.struct(*_EDIT_ORDER)
-    closes = edits.where(~is_open()).groupBy("deal_id").agg(F.min(edit).alias("first_close"))
-    is_stale = is_open() & (edit > F.col("first_close"))
-    current = lookup_join(edits, closes, ["deal_id"], spread_by="change_seq")
-    current = current.where(~is_stale.eqNullSafe(True)).drop("deal_stage", "first_close")
-
-    spells = (
-        with_run_numbers(current, ["deal_id"], _EDIT_ORDER, label="stage")
-        .groupBy("deal_id", "run_no", "stage")
-        .agg(
-            F.min("modified_at").alias("entered_at"),
-            F.count("*").alias("change_count"),
-            F.max_by("realized_price", edit).alias("realized_price"),
-        )
-    )
-    # Each spell also reports to the one before it, which ends when it begins.
-    numbers = F.array("run_no", F.col("run_no") - 1).cast("array<int>")
-    is_own = F.col("spells_back") == 0
-
-    def own(name: str) -> Column:
-        return F.max(F.when(is_own, F.col(name))).alias(name)
-
-    return (
-        spells.select("*", F.posexplode(numbers).alias("spells_back", "spell_no"))
-        .where(F.col("spell_no") > 0)
-        .groupBy("deal_id", "spell_no")
-        .agg(
-            own("stage"),
-            own("entered_at"),
-            F.max(F.when(~is_own, F.col("entered_at"))).alias("left_at"),
-            own("change_count"),
-            own("realized_price"),
-        )
-    )
-
-
-def forecast_history(valid: DataFrame) -> DataFrame:
-    """The open deals as they stood at each month end, per tier, and what became of them."""
-    versions = valid.select(
-        "deal_id",
-        month_ordinal("modified_at").alias("tick"),
-        F.struct(
-            _precedence().alias("precedence"),
-            "deal_stage",
-            "contract_tier",
-            "realized_price",
-            weighted_value().alias("weighted"),
-        ).alias("state"),
-    )
-    # One row per deal and month, however often the deal was edited.
-    monthly = materialise(versions.groupBy("deal_id", "tick").agg(F.max("state").alias("state")))
-    end = F.lit(monthly.agg(F.max("tick") + 1).first()[0]).cast("int")
-
-    so_far = Window.partitionBy("deal_id").orderBy("tick")
-    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    steps = monthly.select(
-        "tick",
-        F.coalesce(F.lead("tick").over(so_far), end).alias("until"),
-        F.max("state").over(so_far).alias("then"),
-        F.max("state").over(ever).alias("final"),
-    ).select("tick", "until", "then.*", "final")
-
-    later_won = F.col("final.deal_stage") == "closed_won"
-    terms = {
-        "open_deals": F.lit(1),
-        "open_acv": F.col("realized_price"),
-        "weighted_forecast": F.col("weighted"),
-        "later_won": later_won.cast("int"),
-        "later_lost": (F.col("final.deal_stage") == "closed_lost").cast("int"),
-        "later_won_acv": F.when(later_won, F.col("final.realized_price")),
-    }
-    return (
-        totals_per_tick(steps.where(is_open()), ["contract_tier"], terms, end)
-        .where(F.col("open_deals") > 0)
-        .select(
-            month_end_of("tick").alias("month_end"),
-            "contract_tier",
-            "open_deals",
-            F.col("open_acv").cast(MONEY),
-            F.col("weighted_forecast").cast(WEIGHTED_MONEY),
-            "later_won",
-            "later_lost",
-            F.col("later_won_acv").cast(MONEY),
-        )
-    )

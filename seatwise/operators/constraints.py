@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.columns import any_of, every_label
 from seatwise.operators.frames import stack
-from seatwise.operators.skew import lookup_join
+from seatwise.operators.skew import findings_join, lookup_join
 from seatwise.sources.schemas import BUSINESS_COLUMNS, DIMENSIONS, FACTS, SURROGATE_KEYS
 from seatwise.sources.scratch import materialise
 
@@ -114,30 +114,31 @@ def missing_values(batch: Batch) -> DataFrame:
     )
 
 
-def _key_values(batch: Batch, *carried: str) -> DataFrame:
-    """Every row's unique keys as text, so that a single shuffle serves all keys of all tables."""
-
-    def of_table(table: str, rows: DataFrame) -> DataFrame:
-        surrogate = [(name,) for name in rows.columns if name == SURROGATE_KEYS.get(table)]
-        entries = []
-        for key in UNIQUE_KEYS[table] + surrogate:
-            value = F.when(~any_of(map(F.isnull, key)), F.concat_ws(",", *key))
-            entries += [F.lit(",".join(key)), value]
-        keys = F.explode(F.create_map(*entries)).alias("key_name", "key_value")
-        return _tagged(rows, table, keys, *carried)
-
-    return stack(of_table(*entry) for entry in batch.items()).dropna(subset="key_value")
+def _unique_keys(table: str, rows: DataFrame) -> list[tuple[str, ...]]:
+    surrogate = SURROGATE_KEYS.get(table)
+    return UNIQUE_KEYS[table] + ([(surrogate,)] if surrogate in rows.columns else [])
 
 
 def shared_keys(batch: Batch) -> DataFrame:
     """One row per row and unique key whose value occurs more than once in its table."""
-    values, key = _key_values(batch, "row_id"), ["table_name", "key_name", "key_value"]
+
+    def as_text(table: str, rows: DataFrame) -> DataFrame:
+        entries = []
+        for columns in _unique_keys(table, rows):
+            value = F.when(~any_of(map(F.isnull, columns)), F.concat_ws(",", *columns))
+            entries += [F.lit(",".join(columns)), value]
+        keys = F.explode(F.create_map(*entries)).alias("key_name", "key_value")
+        return _tagged(rows, table, keys, "row_id")
+
+    # As text, the keys of all tables are counted in one aggregation and found by one join.
+    values = stack(as_text(*entry) for entry in batch.items()).dropna(subset="key_value")
+    key = ["table_name", "key_name", "key_value"]
     repeated = (
         values.groupBy(*key)
         .agg(F.count("*").alias("copies"), F.min("row_id").alias("first_row_id"))
         .where(F.col("copies") > 1)
     )
-    return lookup_join(values, repeated, key, spread_by="row_id", how="inner").drop("key_value")
+    return findings_join(values, repeated, key, spread_by="row_id", how="inner").drop("key_value")
 
 
 def dangling_references(batch: Batch) -> DataFrame:
@@ -178,26 +179,27 @@ def violation_counts(batch: Batch) -> DataFrame:
     refuse a batch. A sound batch gives nothing.
     """
 
-    def finding(rows: DataFrame, table: str, kind: str, rule: Column, count: Column) -> DataFrame:
-        return _tagged(rows, table, F.lit(kind).alias("kind"), rule.alias("rule"), count)
+    def finding(rows: DataFrame, table: str, kind: Column | str, rule: Column | str) -> DataFrame:
+        return _tagged(rows, table, F.lit(kind).alias("kind"), F.lit(rule).alias("rule"), "count")
 
-    once = F.lit(1).alias("count")
     findings = []
     for table, rows in batch.items():
         faults = {f"required {name}": missing for name, missing in _missing(table).items()}
         faults |= {f"check {name}": broken for name, broken in _broken(table).items()}
+        faulty = rows.where(any_of(faults.values())).select(
+            F.explode(every_label(faults)).alias("fault"), F.lit(1).alias("count")
+        )
         kind, rule = (F.split("fault", " ")[part] for part in (0, 1))
-        faulty = rows.where(any_of(faults.values()))
-        faulty = faulty.select(F.explode(every_label(faults)).alias("fault"))
-        findings.append(finding(faulty, table, kind, rule, once))
+        findings.append(finding(faulty, table, kind, rule))
+
+        for key in _unique_keys(table, rows):
+            repeated = rows.dropna(subset=key).groupBy(*key).count().where(F.col("count") > 1)
+            findings.append(finding(repeated, table, "unique", ",".join(key)))
 
     for table, column, parent in FOREIGN_KEYS:
         referred = batch[table].dropna(subset=column).groupBy(column).count()
         unknown = referred.join(batch[parent].select(column).distinct(), column, "left_anti")
-        findings.append(finding(unknown, table, "foreign_key", F.lit(column), F.col("count")))
-
-    keys = _key_values(batch).groupBy("table_name", F.col("key_name").alias("rule"), "key_value")
-    findings.append(keys.count().where(F.col("count") > 1).withColumn("kind", F.lit("unique")))
+        findings.append(finding(unknown, table, "foreign_key", column))
     return stack(findings).groupBy("table_name", "kind", "rule").agg(F.sum("count").alias("rows"))
 
 

@@ -48,13 +48,14 @@ def _standing(tables: Tables, policy: ExpansionPolicy) -> DataFrame:
         oldest_needed=policy.min_snapshots - 1,
     )
     scores = {"score": "latest", "previous_score": "previous", "trend_score": "trend_start"}
+    momentum = F.zeroifnull(F.col("score") - F.col("trend_score"))
     excess = usage.excess_seats("latest.active_seats", "contracted_seats")
     return (
         recent.join(usage.entitlements(tables), "account_id")
         .withColumns({name: usage.usage_score(F.col(of), policy) for name, of in scores.items()})
         .withColumns(
             {
-                "momentum": half_up(F.col("score") - F.col("trend_score"), usage.SCORE_PLACES),
+                "momentum": half_up(momentum, usage.SCORE_PLACES),
                 "excess_seats": excess,
                 # The rate card sells seats only, so API and storage overage carry no value.
                 "opportunity": (excess * F.col("annual_list_price_per_seat")).cast(MONEY),

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,23 +18,22 @@ def total_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
 
 
-def top_row(frame: DataFrame, keys: Sequence[str], precedence: Column) -> DataFrame:
-    """Each key's row with the highest precedence.
+def first_row(frame: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each key's first row in the given order.
 
-    As an aggregate it keeps one row per key and input partition before the shuffle, so a key
-    with very many rows costs no more than any other.
+    Spark applies such a limit before the shuffle too, leaving one row per key and input
+    partition, so a key with very many rows costs no more than any other.
     """
-    others = F.struct(*[name for name in frame.columns if name not in keys])
-    best = frame.groupBy(*keys).agg(F.max_by(others, precedence).alias("_best"))
-    return best.select(*keys, "_best.*").select(*frame.columns)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def within_range_of(frame: DataFrame, column: str) -> Column:
-    """A constant filter from the least to the greatest value that ``frame`` holds in a column.
+def value_range(values: DataFrame) -> tuple[Column, Column]:
+    """The least and the greatest value of a one-column frame, as constants.
 
-    Applied to a large stored table, it lets the scan skip the files that cannot match.
+    As the bounds of a filter on a large stored table, they let the scan skip most of its files.
     """
-    kind = frame.schema[column].dataType
+    ((name, kind),) = values.dtypes
     # As text, timestamps reach the plan untouched by Python's time zone.
-    ends = frame.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(*[F.lit(end).cast(kind) for end in ends])
+    low, high = values.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    return F.lit(low).cast(kind), F.lit(high).cast(kind)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.functions.columns import every_label, first_label
+from seatwise.functions.columns import every_label, first_label, named
 from seatwise.functions.deals import (
     approver,
     discount_given,
@@ -13,7 +13,7 @@ from seatwise.functions.deals import (
     is_won,
 )
 from seatwise.functions.numeric import MONEY, money_sum, ratio
-from seatwise.operators.changes import is_valid
+from seatwise.operators.screening import is_valid
 from seatwise.policy import DiscountPolicy
 
 
@@ -117,15 +117,17 @@ def _guard_findings(policy: DiscountPolicy) -> dict[str, Column]:
 
 
 def hourly_guard_counts(screened: DataFrame, policy: DiscountPolicy = DiscountPolicy()) -> DataFrame:
-    """Screened changes and their findings per hour of editing; batch or stream."""
-    rejected, needs_approval, below_floor = _guard_findings(policy).values()
+    """Distinct screened changes and their findings per hour of editing; batch or stream."""
+    counted = ("rejected", "needs_approval", "below_floor")
+    findings = dict(zip(counted, _guard_findings(policy).values()))
+    # Truncating to the hour directly would go through the session's time zone.
     midnight = F.col("modified_at").cast("date").cast("timestamp_ntz")
     hour_start = F.timestamp_add("HOUR", F.hour("modified_at"), midnight)
-    return screened.groupBy(hour_start.alias("hour_start")).agg(
-        F.count("*").alias("change_count"),
-        F.count_if(rejected).alias("rejected"),
-        F.count_if(needs_approval).alias("needs_approval"),
-        F.count_if(below_floor).alias("below_floor"),
+    return (
+        screened.select("change_seq", hour_start.alias("hour_start"), *named(findings))
+        .dropDuplicates(["change_seq"])
+        .groupBy("hour_start")
+        .agg(F.count("*").alias("change_count"), *[F.count_if(n).alias(n) for n in counted])
     )
 
 
@@ -141,7 +143,7 @@ def _log_entries(rows: DataFrame, flow: str, ref: str, reason: Column, amount: s
 def guard_exceptions(screened: DataFrame, policy: DiscountPolicy = DiscountPolicy()) -> DataFrame:
     """Exception log entries for changes that were rejected, need approval or break the floor."""
     reasons = F.explode(every_label(_guard_findings(policy)))
-    return _log_entries(screened, "margin_guard", "change_seq", reasons, "realized_price")
+    return _log_entries(screened, "margin_guard", "change_seq", reasons, "realized_price").distinct()
 
 
 def sweep_exceptions(proposals: DataFrame) -> DataFrame:

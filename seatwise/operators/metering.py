@@ -2,42 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import any_of, first_label
-from seatwise.operators.changes import is_valid, origin_after
 from seatwise.operators.constraints import breaks_a_check
-from seatwise.operators.skew import hot_keys, lookup_join
+from seatwise.operators.screening import is_valid, origin_after, reject_unknown_accounts
 from seatwise.sources.schemas import USAGE_MEASURES
 
 SNAPSHOT_KEY = ("account_id", "recorded_date")
 
 
+def snapshot_date() -> Column:
+    """The ``recorded_date`` of the snapshot to which a reading belongs: its month's last day."""
+    return F.last_day(F.col("read_at").cast("date")).alias("recorded_date")
+
+
 def screen_readings(
     readings: DataFrame, accounts: DataFrame, hot_accounts: Sequence[int] | None = None
 ) -> DataFrame:
-    """Each distinct reading, unchanged, with the ``outcome`` of validating it; batch or stream."""
-    known = accounts.select("account_id", F.lit(True).alias("known_account"))
+    """Add the ``outcome`` of validating each reading. A stream must name its ``hot_accounts``."""
     outcome = first_label(
         {
             "missing_value": any_of(map(F.isnull, ["account_id", *USAGE_MEASURES])),
             "failed_check": breaks_a_check("usage_snapshots"),
-            "unknown_reference": F.isnull("known_account"),
         },
         otherwise="valid",
     )
-    if hot_accounts is None:
-        hot_accounts = hot_keys(readings, ["account_id"])
-    distinct = readings.dropDuplicates(["reading_id"])
-    return lookup_join(distinct, known, ["account_id"], "reading_id", hot=hot_accounts).select(
-        *readings.columns, outcome.alias("outcome")
-    )
+    checked = readings.withColumn("outcome", outcome)
+    return reject_unknown_accounts(checked, accounts, "reading_id", hot_accounts)
 
 
 def rejected_readings(screened: DataFrame) -> DataFrame:
-    """The readings that failed screening."""
-    return screened.where(~is_valid())
+    """Each reading that failed screening, once; batch or stream."""
+    return screened.where(~is_valid()).dropDuplicates(["reading_id"])
 
 
 def monthly_snapshots(screened: DataFrame) -> DataFrame:
@@ -46,10 +44,11 @@ def monthly_snapshots(screened: DataFrame) -> DataFrame:
     API calls are a flow and add up. Seats and storage are levels and come from the last reading.
     """
     last = F.max(F.struct("read_at", "reading_id", "active_seats", "storage_gb"))
-    month_end = F.last_day(F.col("read_at").cast("date"))
     return (
         screened.where(is_valid())
-        .groupBy("account_id", month_end.alias("recorded_date"))
+        .select("reading_id", "account_id", "read_at", *USAGE_MEASURES)
+        .dropDuplicates(["reading_id"])
+        .groupBy("account_id", snapshot_date())
         .agg(
             last["active_seats"].alias("active_seats"),
             F.sum("api_calls_count").alias("api_calls_count"),

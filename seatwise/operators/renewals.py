@@ -18,7 +18,7 @@ from seatwise.functions.deals import (
     is_won,
 )
 from seatwise.functions.numeric import money_sum, ratio
-from seatwise.operators.frames import stack, top_row, total_by
+from seatwise.operators.frames import first_row, stack, total_by
 from seatwise.operators.skew import lookup_join
 from seatwise.sources.tables import Tables
 
@@ -70,7 +70,7 @@ def _chain_ends(base: DataFrame) -> DataFrame:
     gathered in date order, each pointing at its own predecessor. Every pass then makes a
     pointer skip to its target's target, so ``n`` passes trace chains of ``2**n`` links.
     """
-    followed = top_row(base, ["account_id", "end"], F.struct(F.bitwise_not("entry"), "deal_id"))
+    followed = first_row(base, ["account_id", "end"], "entry", "deal_id")
     link = F.struct("end", "continues_from", "deal_id", "start", "seat_price")
     per_account = followed.groupBy("account_id").agg(
         F.sort_array(F.collect_list(link)).alias("links")

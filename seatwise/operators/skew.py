@@ -6,26 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.session import shuffle_partitions
+from seatwise.sources.scratch import materialise
 
 # Together these bound the rows that salting adds to a lookup, whatever the size of the data.
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 
+# The most that a measured lookup may take up in memory and still be sent to every executor.
+MAX_BROADCAST_BYTES = 128 << 20
+
 
 def _fingerprint(keys: Sequence[str]) -> Column:
     # Hashed as text, so that an int key on one side matches a bigint key on the other.
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Fingerprints of the keys that may fill a quarter of a shuffle partition or more.
+def hot_keys(facts: DataFrame, keys: Sequence[str], min_rows: int = 0) -> list[int]:
+    """Fingerprints of the keys that would fill a quarter of a shuffle partition or more.
 
-    One pass over the key columns with a fixed-size heavy-hitter sketch. It can name keys that
-    are not hot, which only costs their lookup rows a few copies.
+    This is one pass over the key columns with a heavy-hitter sketch of fixed size.
     """
     capacity = min(4 * shuffle_partitions(facts.sparkSession), MAX_HOT_KEYS)
-    fingerprints = facts.select(_fingerprint(keys).alias("key"))
-    return sorted(fingerprints.freqItems(["key"], 1 / capacity).first()[0])
+    sizes = F.lit(capacity), F.lit(8 * capacity)
+    sketch = F.call_function("approx_top_k", _fingerprint(keys), *sizes)
+    total, frequent = facts.agg(F.count("*"), sketch).first()
+    return sorted(key for key, rows in frequent if rows >= max(total / capacity, min_rows))
+
+
+def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """The row's key is among those that :func:`hot_keys` found."""
+    return _fingerprint(keys).isin(*hot)
 
 
 def lookup_join(
@@ -50,8 +60,28 @@ def lookup_join(
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
-    salt_count = F.when(_fingerprint(keys).isin(*hot), salts).otherwise(1).cast("bigint")
+    salts = min(4 * shuffle_partitions(facts.sparkSession), MAX_SALTS)
+    salt_count = F.when(is_hot(keys, hot), salts).otherwise(1).cast("bigint")
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salt_count))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a stored or materialised frame against ``MAX_BROADCAST_BYTES``."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(32 + 16 * len(frame.columns)))
+    return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def findings_join(
+    facts: DataFrame, findings: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup_join` with a list that is usually short, such as keys found to be faulty.
+
+    The list is computed and measured first. If it is small, the facts are not shuffled at all.
+    """
+    findings = materialise(findings)
+    if fits_broadcast(findings):
+        return facts.join(F.broadcast(findings), list(keys), how)
+    return lookup_join(facts, findings, keys, spread_by, how)

@@ -1,11 +1,13 @@
 """Deal economics, discount approval, and the CRM's changes as a batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatwise.functions.columns import named
 from seatwise.functions.deals import economics
 from seatwise.jobs import feeds, layout
-from seatwise.operators import changes, governance
+from seatwise.operators import changes, governance, history
+from seatwise.operators.frames import stack
 from seatwise.plans.working_copy import working_copy
 from seatwise.sources.schemas import DEAL_COLUMNS
 from seatwise.sources.scratch import new_folder
@@ -48,12 +50,16 @@ def normalise_deal_changes(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """Split CRM changes into ledger rows and an error output, and give each one's outcome."""
-    screened = feeds.split_changes(
+    release = feeds.split_changes(
         Tables.from_folder(spark, folder),
         read_table(spark, folder, "deal_changes"),
         target or new_folder(spark, "changes"),
     )
-    return screened.select("change_seq", "deal_id", "deal_stage", *changes.NORMALISED, "outcome")
+    valid = release.read(feeds.VALID_CHANGES.name).withColumn("outcome", F.lit("valid"))
+    rejected = changes.normalise(release.read(layout.REJECTED_CHANGES.name))
+    return stack([valid, rejected]).select(
+        "change_seq", "deal_id", "deal_stage", *changes.NORMALISED, "outcome"
+    )
 
 
 def upsert_deals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -73,9 +79,9 @@ def exception_log(spark: SparkSession, folder: str, target: str | None = None) -
 
 def deal_stage_history(spark: SparkSession, folder: str) -> DataFrame:
     """The spells that each deal spent in each CRM stage."""
-    return changes.stage_history(_screened_changes(spark, folder))
+    return history.stage_history(_screened_changes(spark, folder))
 
 
 def forecast_history(spark: SparkSession, folder: str) -> DataFrame:
     """The weighted forecast as it stood at each month end, and what those deals later booked."""
-    return changes.forecast_history(changes.valid_changes(_screened_changes(spark, folder)))
+    return history.forecast_history(changes.valid_changes(_screened_changes(spark, folder)))

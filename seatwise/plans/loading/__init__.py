@@ -45,9 +45,9 @@ def load_and_report_run(spark: SparkSession, folder: str, target: str | None = N
     Broken keys and missing values stop the run, since they would distort every report. Rows that
     only fail a check are loaded, and the failures published with the warehouse.
     """
-    target = target or new_folder(spark, "reports")
+    batch, target = load.read_batch(spark, folder), target or new_folder(spark, "reports")
     published = reporting.load_and_report(
-        spark, folder, f"{target}/warehouse", f"{target}/reports", tolerate=["check"]
+        spark, batch, f"{target}/warehouse", f"{target}/reports", tolerate=["check"]
     )
     return reporting.report_totals(published)
 

@@ -50,7 +50,7 @@ def stream_change_landing(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_guard_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Changes, rejections, approvals and escalations per hour of editing."""
     tables, target = Tables.from_folder(spark, folder), new_folder(spark, "guard-counts")
-    run_to_end(deals.start_hourly_guard_counts(_crm_polls(spark, folder), tables, target))
+    run_to_end(deals.start_guard_counts(_crm_polls(spark, folder), tables, target))
     return Release(spark, target).read(deals.HOURLY_COUNTS.name)
 
 

@@ -1,10 +1,12 @@
-"""The Spark session that the command line uses.
+"""The Spark session, and running several jobs on it at once.
 
-Library functions work on any session; these settings only make them faster or tidier.
+Library functions work on any session; the settings here only make them faster or tidier.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,6 +18,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat the same stages, so keep their generated code, and share it
+    # between the sessions that streams clone.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -31,3 +37,14 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle; salts and rank buckets follow it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at the same time, so that their jobs share the cluster.
+
+    Returns their results in order once all have ended, or raises the first one's error.
+    """
+    with ThreadPoolExecutor() as pool:
+        # Wrapping anew gives each thread its own copy of the caller's job group and properties.
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [run.result() for run in runs]

@@ -48,6 +48,8 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
         .options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
         # Unless some other text stands for null, Spark also reads a quoted empty string as null.
         .options(nullValue=uuid4().hex, multiLine="string" in columns.values())
+        # By default a NUL character has this role, and would vanish next to a quote.
+        .options(charToEscapeQuoteEscaping='"')
         .csv(path)
     )
 

@@ -7,17 +7,16 @@ release whole, and can simply be run again. Nothing is ever overwritten or delet
 """
 
 import json
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.operators.frames import stack, top_row
+from seatwise.operators.frames import first_row, stack
+from seatwise.session import side_by_side
 from seatwise.sources.files import Files
 from seatwise.sources.schemas import ddl
 from seatwise.sources.tables import empty_table
@@ -61,14 +60,6 @@ class Write(NamedTuple):
     rows: DataFrame
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run an action on each item at the same time, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor() as pool:
-        # Wrapping anew gives each thread its own copy of the caller's job group and properties.
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [run.result() for run in runs]
-
-
 class Release:
     """The tables under ``root`` as last published, plus any writes made through this object."""
 
@@ -111,12 +102,12 @@ class Release:
         key = entry.get("upserted_on")
         if key and len(later) > 1:
             aged = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(later))
-            later = [top_row(aged, key, F.col("_age")).drop("_age")]
+            later = [first_row(aged, key, F.desc("_age")).drop("_age")]
         if key and later:
             base = base.join(later[0], key, "left_anti")
         return stack([base, *later]).select(*entry["columns"])
 
-    def unseen(self, table: Table, rows: DataFrame, within=None) -> DataFrame:
+    def unseen(self, table: Table, rows: DataFrame, within: Column | None = None) -> DataFrame:
         """The rows whose key the table does not hold yet; appending those makes replays harmless.
 
         ``within`` is a condition that all of ``rows`` meet, to narrow the scan of the table.
@@ -129,7 +120,7 @@ class Release:
 
     def write(self, *writes: Write) -> "Release":
         """Write to different tables side by side. Readers see nothing before :meth:`publish`."""
-        entries = side_by_side(self.spark, self._write_folder, writes)
+        entries = side_by_side(self.spark, *[partial(self._write_folder, w) for w in writes])
         self._tables |= {write.table.name: entry for write, entry in zip(writes, entries)}
         return self
 

@@ -8,7 +8,7 @@ from seatwise.functions.deals import is_lost, is_open, is_won, weighted_value
 from seatwise.functions.numeric import MONEY, WEIGHTED_MONEY
 from seatwise.jobs import feeds
 from seatwise.operators import changes, governance
-from seatwise.operators.frames import stack, total_by, within_range_of
+from seatwise.operators.frames import stack, total_by, value_range
 from seatwise.policy import DiscountPolicy
 from seatwise.sources.schemas import SCHEMAS
 from seatwise.sources.scratch import materialise
@@ -45,11 +45,11 @@ def start_margin_guard(
 
 
 def _as_versions(deliveries: DataFrame) -> DataFrame:
-    """Each delivery as a version of its own, identified by a digest of its content."""
+    """Each delivery as a version of its own, identified by a 128-bit digest of its content."""
     # As text, timestamps keep their microseconds, which JSON's own format would drop.
     content = F.to_json(F.array(*[F.col(name).cast("string") for name in _CONTENT]))
     return deliveries.select(
-        F.unhex(F.sha2(content, 256)).alias("version_id"),
+        F.unhex(F.sha2(content, 256)).substr(1, 16).alias("version_id"),
         *_CONTENT,
         "change_seq",
         F.col("polled_at").alias("first_polled_at"),
@@ -70,21 +70,20 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def land_changes(release: Release, delivered: DataFrame) -> Release:
+def _land_changes(release: Release, delivered: DataFrame) -> Release:
     """Store the versions that a batch delivers, and count repeated deliveries of known ones.
 
     Stored tables hold the state, since they must hold every version anyway. Only their files
     that overlap the batch's delivery numbers and edit times are read.
     """
-    unseen = release.unseen(DELIVERIES, delivered, within_range_of(delivered, "change_seq"))
-    arrived = materialise(_as_versions(unseen.dropDuplicates(["change_seq"])))
-    touched = [arrived]
-    if VERSIONS.name in release:
-        known = release.read(VERSIONS.name).where(within_range_of(arrived, "modified_at"))
-        keys = arrived.select(*VERSIONS.key).distinct()
-        touched.append(known.join(keys, list(VERSIONS.key), "left_semi"))
+    same_numbers = F.col("change_seq").between(*value_range(delivered.select("change_seq")))
+    unseen = release.unseen(DELIVERIES, delivered, same_numbers)
+    arrived = materialise(_as_versions(unseen.distinct()))
+    same_times = F.col("modified_at").between(*value_range(arrived.select("modified_at")))
+    keys = arrived.select(*VERSIONS.key).distinct()
+    known = release.read(VERSIONS.name).where(same_times).join(keys, keys.columns, "left_semi")
     return release.write(
-        VERSIONS.upsert(_merge_versions(stack(touched))),
+        VERSIONS.upsert(_merge_versions(stack([arrived, known]))),
         DELIVERIES.append(arrived.select("change_seq")),
     ).publish()
 
@@ -94,13 +93,13 @@ def start_change_landing(feed: Feed, target: str) -> StreamingQuery:
     Release(feed.spark, target).ensure(VERSIONS, _merge_versions(_as_versions(_no_changes(feed))))
     return feed.for_each_batch(
         feed.read(),
-        lambda batch: land_changes(Release(feed.spark, target), batch),
+        lambda batch: _land_changes(Release(feed.spark, target), batch),
         target,
         "change_landing",
     )
 
 
-def start_hourly_guard_counts(
+def start_guard_counts(
     feed: Feed, tables: Tables, target: str, policy: DiscountPolicy = DiscountPolicy()
 ) -> StreamingQuery:
     """Keep the margin guard's counts per hour of editing current.
@@ -148,7 +147,7 @@ def _booking_totals(*contributions: DataFrame) -> DataFrame:
     )
 
 
-def update_bookings(release: Release, tables: Tables, delivered: DataFrame) -> Release:
+def _update_bookings(release: Release, tables: Tables, delivered: DataFrame) -> Release:
     """Move the totals by what a batch changes: each winner is added, the row it beats withdrawn.
 
     The totals and the versions that they count are published together, so a replayed batch finds
@@ -182,7 +181,7 @@ def start_bookings(feed: Feed, tables: Tables, target: str) -> StreamingQuery:
         ).publish()
     return feed.for_each_batch(
         feed.read().drop("rep_note"),
-        lambda batch: update_bookings(Release(feed.spark, target), tables, batch),
+        lambda batch: _update_bookings(Release(feed.spark, target), tables, batch),
         target,
         "bookings",
     )
