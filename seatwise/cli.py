@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.jobs import exchange, feeds, load, reporting
 from seatwise.measures import MEASURES, evaluate
+from seatwise.operators.constraints import Batch
 from seatwise.plans.definitions import queries
 from seatwise.policy import Policy
 from seatwise.session import build_session
@@ -50,6 +51,10 @@ def _policy(spark: SparkSession, options: Options) -> Policy:
     return rulebook.current_policy(_rule_books(spark, options)) if options.rules else Policy()
 
 
+def _batch(spark: SparkSession, options: Options) -> Batch:
+    return load.read_batch(spark, options.input, _rule_books(spark, options), options.format)
+
+
 def _tables(spark: SparkSession, options: Options) -> Tables:
     """The source's tables, whether it is a published warehouse or a plain input folder."""
     release = Release(spark, options.source)
@@ -74,7 +79,7 @@ def _load(spark: SparkSession, options: Options) -> None:
         raise UsageError("--load and --rebuild need --warehouse")
     only_looking = not (changes_warehouse or options.csv_out)
 
-    batch = load.read_batch(spark, options.input, _rule_books(spark, options))
+    batch = _batch(spark, options)
     if options.load:
         release = load.load_warehouse(
             spark, batch, options.warehouse, options.rebuild, options.tolerate
@@ -108,7 +113,7 @@ def _run(spark: SparkSession, options: Options) -> None:
     """Load an input folder, then publish the price test, expansion and cohort reports."""
     published = reporting.load_and_report(
         spark,
-        load.read_batch(spark, options.input, _rule_books(spark, options)),
+        _batch(spark, options),
         options.warehouse,
         options.target,
         _policy(spark, options),
@@ -212,6 +217,12 @@ def _query(spark: SparkSession, options: Options) -> None:
     _deliver(queries()[options.name](spark, options.input), options)
 
 
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Run a Spark SQL query on the warehouse's tables."""
+    Release(spark, options.warehouse).create_views()
+    _deliver(spark.sql(options.statement), options)
+
+
 def _show(spark: SparkSession, options: Options) -> None:
     """Show a published table, or list a target's tables and the folders it no longer uses."""
     release = Release(spark, options.target)
@@ -242,10 +253,12 @@ _ARGUMENTS = {
     "target": {"help": "folder in which results are published"},
     "inbox": {"help": "folder in which the feed's Parquet files land"},
     "ids": {"help": "Parquet file or folder with an account_id column"},
+    "statement": {"help": "the query, such as 'select count(*) from deals'"},
     "table": {"nargs": "?"},
     "measures": {"nargs": "+", "choices": MEASURES, "metavar": "measure"},
     "--warehouse": {"help": "folder of the published warehouse"},
     "--target": {"help": "where to keep the stream's tables; by default under the warehouse"},
+    "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "of the input"},
     "--rules": {"help": "a JSON rulebook, or an input folder with a rule_books table"},
     "--as-of": {"type": date.fromisoformat, "help": "report on this day, not the latest snapshot"},
     "--dry-run": {"action": "store_true", "help": "validate, and load nothing"},
@@ -284,9 +297,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     loading = "--dry-run --load --rebuild --csv-out --summary --tolerate-checks"
-    command("load", _load, f"input --warehouse --rules {loading}")
+    command("load", _load, f"input --warehouse --format --rules {loading}")
     command("reload", _reload, "input warehouse --quarantine")
-    command("run", _run, "input warehouse target --rules --tolerate-checks")
+    command("run", _run, "input warehouse target --format --rules --tolerate-checks")
     command("reports", _reports, "source target --rules --as-of")
     command("dashboard", _dashboard, "source target --rules --as-of")
     command("sweep", _sweep, "warehouse --rules")
@@ -300,6 +313,7 @@ def _parser() -> argparse.ArgumentParser:
     command("copy-to-database", _copy_to_database, "source --url --as-of")
     command("measures", _measures, "source measures --by --where --rules --as-of --out --rows")
     command("query", _query, "input --out --rows", list(queries()))
+    command("sql", _sql, "warehouse statement --out --rows")
     command("show", _show, "target table --out --rows")
     commands.add_parser("list", help="List the queries and measures.").set_defaults(run=None)
     return parser

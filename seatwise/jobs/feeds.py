@@ -18,7 +18,9 @@ from seatwise.sources.tables import Tables
 VALID_CHANGES = Table("valid_changes", key=("change_seq",))
 
 
-def _add_new(release: Release, table: Table, rows: DataFrame, within: Column | None = None) -> Write:
+def _add_new(
+    release: Release, table: Table, rows: DataFrame, within: Column | None = None
+) -> Write:
     return table.append(release.unseen(table, rows, within))
 
 
@@ -59,7 +61,7 @@ def split_changes(tables: Tables, delivered: DataFrame, target: str) -> Release:
 
 
 def upsert_deals(spark: SparkSession, warehouse: str, delivered: DataFrame) -> Release:
-    """Merge valid CRM changes into the ledger and keep the others. Only changed rows are written."""
+    """Merge valid CRM changes into the ledger, writing only changed rows, and keep the others."""
     return _write_changes(Release(spark, warehouse), delivered).publish()
 
 
@@ -124,7 +126,9 @@ def close_month(
     return mrr_restatement(ledger_before, Tables(release.read))
 
 
-def sweep_usage(tables: Tables, target: str, policy: ExpansionPolicy = ExpansionPolicy()) -> DataFrame:
+def sweep_usage(
+    tables: Tables, target: str, policy: ExpansionPolicy = ExpansionPolicy()
+) -> DataFrame:
     """Propose expansion deals to the CRM and log them; returns all proposals that stand today.
 
     A proposal that an earlier run has written is not written again.

@@ -1,5 +1,6 @@
 """Publish the analytical reports and the dashboard's tables, and summarise a data set."""
 
+import logging
 from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
@@ -20,18 +21,22 @@ from seatwise.sources.scratch import materialise
 from seatwise.sources.store import Release, Table
 from seatwise.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Builds some named tables that belong together.
 Page = Callable[[], Mapping[str, DataFrame]]
 
 
-def _publish(spark: SparkSession, target: str, pages: list[Page]) -> Release:
+def _publish(tables: Tables, target: str, pages: list[Page]) -> Release:
     """Build and write the pages side by side, and publish them as one release."""
-    release = Release(spark, target)
+    # Asking for the date here also spares each page from looking it up for itself.
+    log.info("publishing to %s as of %s", target, tables.reporting_date)
+    release = Release(tables.deals.sparkSession, target)
 
     def write(page: Page) -> None:
         release.write(*[Table(name).replace(rows) for name, rows in page().items()])
 
-    side_by_side(spark, *[partial(write, page) for page in pages])
+    side_by_side(release.spark, *[partial(write, page) for page in pages])
     return release.publish()
 
 
@@ -43,7 +48,7 @@ def write_reports(tables: Tables, target: str, policy: Policy = Policy()) -> Rel
         lambda: {"expansion": expansion.expansion_worklist(tables, policy.expansion)},
         lambda: {"cohorts": cohorts.cohort_retention(tables)},
     ]
-    return _publish(deals.sparkSession, target, pages)
+    return _publish(tables, target, pages)
 
 
 def report_totals(published: Release) -> DataFrame:
@@ -96,12 +101,12 @@ def refresh_dashboard(tables: Tables, target: str, policy: Policy = Policy()) ->
         names = [*reports.MRR_LEVELS, *reports.MRR_MOVEMENTS]
         months = materialise(evaluate(tables, names, by=["month_end"], keep_empty=True))
         return {
-            "mrr_by_month": months.select("month_end", "active_mrr", "active_arr", "net_mrr_change"),
+            "mrr_by_month": months.select("month_end", *reports.MRR_LEVELS),
             "customers_by_month": months.select("month_end", "active_customers", "arpa"),
             "mrr_movements_by_month": months.select("month_end", *reports.MRR_MOVEMENTS),
         }
 
-    return _publish(tables.deals.sparkSession, target, [overview, pricing, overage, recurring])
+    return _publish(tables, target, [overview, pricing, overage, recurring])
 
 
 def dataset_overview(tables: Tables, policy: Policy = Policy()) -> DataFrame:

@@ -48,7 +48,7 @@ class Measure:
 
 
 def _family(sources: Source, **entries: tuple[str, Callable[[], Column]]) -> dict[str, Measure]:
-    return {name: Measure(meaning, sources, formula) for name, (meaning, formula) in entries.items()}
+    return {name: Measure(text, sources, formula) for name, (text, formula) in entries.items()}
 
 
 def _count(total: str) -> Callable[[], Column]:
@@ -231,7 +231,7 @@ RECURRING_MEASURES = _family(
     ),
     new_mrr=("MRR of accounts that had none before, returning ones too", _movement("new_mrr")),
     expansion_mrr=("Growth of paying accounts", _movement("expansion_mrr")),
-    contraction_mrr=("Shrinkage of accounts that still pay; negative", _movement("contraction_mrr")),
+    contraction_mrr=("Shrinkage of paying accounts; negative", _movement("contraction_mrr")),
     churned_mrr=("MRR of accounts that stopped paying; negative", _movement("churned_mrr")),
 )
 

@@ -72,7 +72,7 @@ def _sources_of(measures: Sequence[str], slicing: Slicing) -> Source:
     if slicing.uses({"deal_stage"}) and set(measures) != {"deal_count"}:
         raise ValueError("only deal_count can be sliced by deal_stage; the others fix the stage")
     if slicing.uses({"pricing_variant"}) and Source.EXPERIMENT in sources:
-        raise ValueError("price test measures compare the arms, so pricing_variant cannot slice them")
+        raise ValueError("pricing_variant cannot slice measures that compare the arms")
     return sources
 
 

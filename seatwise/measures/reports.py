@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import named
@@ -27,7 +27,7 @@ RETENTION_RATES = ("net_retention", "gross_retention", "logo_retention")
 OVERAGE = ("seat_utilisation", "seats_over_contract", "expansion_acv_opportunity")
 
 
-def _formulas(names: Sequence[str]) -> list:
+def _formulas(names: Sequence[str]) -> list[Column]:
     return [MEASURES[name].formula().alias(name) for name in names]
 
 
@@ -77,7 +77,8 @@ def quarterly_forecast(tables: Tables) -> DataFrame:
 
 def arms_by_region_and_tier(tables: Tables) -> DataFrame:
     """The price test's arm totals and exposure-adjusted uplifts per region and tier."""
-    figures = ("opps", "won", "seats", "acv", "margin", "price_per_seat", "acv_per_opp", "gm_per_opp")
+    sums = ["opps", "won", "seats", "acv", "margin"]
+    figures = [*sums, "price_per_seat", "acv_per_opp", "gm_per_opp"]
     per_arm = [f"{arm}_{figure}" for figure in figures for arm in ARMS]
     names = ["experiment_opps", *per_arm, "acv_uplift", "margin_uplift"]
     sliced = evaluate(tables, names, by=["region", "contract_tier"])
@@ -148,8 +149,8 @@ def capacity_by_region_and_tier(tables: Tables) -> DataFrame:
 
 def overage_targets(tables: Tables) -> DataFrame:
     """Every account that uses more seats than it bought, the largest opportunity first."""
-    accounts = evaluate(tables, OVERAGE, by=["account_id", "company_name", "region", "current_tier"])
-    targets = materialise(accounts.where(F.col("seats_over_contract") > 0))
+    by = ["account_id", "company_name", "region", "current_tier"]
+    targets = materialise(evaluate(tables, OVERAGE, by).where(F.col("seats_over_contract") > 0))
     regions = targets.groupBy("region").agg(
         money_sum("expansion_acv_opportunity").alias("region_opportunity")
     )

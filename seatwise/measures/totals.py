@@ -187,11 +187,11 @@ def capacity_totals(slicing: Slicing) -> DataFrame:
         F.col("contract_tier").alias("current_tier"),
         F.col("annual_list_price_per_seat").alias("card_price"),
     )
-    accounts = slicing.accounts.join(prices, "current_tier", "left").join(used, "account_id", "left")
+    priced = slicing.accounts.join(prices, "current_tier", "left")
 
     keys, excess = slicing.keys(ACCOUNT | TIER | DEAL), excess_seats("used_seats", "bought_seats")
     terms = (
-        slicing.for_each_deal_slice(accounts)
+        slicing.for_each_deal_slice(priced.join(used, "account_id", "left"))
         .join(bought, ["account_id", *deal_keys], "left")
         .select(
             *keys,

@@ -99,7 +99,9 @@ def elasticity_bootstrap(
             F.percentile(F.when(~observed, estimate), [0.025, 0.975]).alias("interval"),
         )
     )
-    sizes = tested.groupBy("contract_tier").agg(F.count_distinct("account_id").alias("account_count"))
+    sizes = tested.groupBy("contract_tier").agg(
+        F.count_distinct("account_id").alias("account_count")
+    )
     interval = F.when(F.col("account_count") >= MIN_ACCOUNTS, F.col("interval"))
     return estimates.join(sizes, "contract_tier").select(
         "contract_tier",

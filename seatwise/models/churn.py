@@ -38,7 +38,9 @@ def _expiries(tables: Tables) -> DataFrame:
         F.when(is_ever_live(), contract).alias("main_contract"),
     )
     snapshots = tables.usage_snapshots.select(
-        "account_id", F.col("recorded_date").alias("day"), F.struct(*USAGE_MEASURES).alias("snapshot")
+        "account_id",
+        F.col("recorded_date").alias("day"),
+        F.struct(*USAGE_MEASURES).alias("snapshot"),
     )
     latest = ("covered_until", "is_expiry", "main_contract", "snapshot")
     timeline = (

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import all_of, named
-from seatwise.functions.deals import in_price_test, is_won
+from seatwise.functions.deals import is_won
 from seatwise.functions.numeric import ratio, snap_to_zero
-from seatwise.operators.skew import lookup_join
+from seatwise.operators.price_test import deals_with_accounts
 
 # Predictors count as dependent when the determinant of their correlations is below this.
 _SINGULAR = 1e-11
@@ -39,9 +39,8 @@ def demand_curve_fit(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     def name_of(*pair: str) -> str:
         return "_".join(["cov", *sorted(pair)])
 
-    won = deals.where(is_won() & in_price_test())
     moments = (
-        lookup_join(won, accounts, ["account_id"], spread_by="deal_id", how="inner")
+        deals_with_accounts(deals.where(is_won()), accounts)
         .select("contract_tier", *named(variables))
         .groupBy("contract_tier")
         .agg(

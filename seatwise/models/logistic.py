@@ -49,8 +49,8 @@ def fit_logistic(
     penalty fades as the examples grow in number.
     """
     cells = materialise(examples.groupBy(label, *numeric, *categorical).count())
-    positive = F.when(F.col(label), F.col("count"))
-    total, positives = cells.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum(positive))).first()
+    outcomes = dict(cells.groupBy(label).sum("count").collect())
+    total, positives = sum(outcomes.values()), outcomes.get(True, 0)
     if positives in (0, total):
         return LogisticModel(log((positives + 1) / (total - positives + 1)))
 

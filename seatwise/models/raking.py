@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import named
-from seatwise.functions.deals import in_price_test
 from seatwise.functions.numeric import ratio, relative_change
 from seatwise.operators import price_test
 from seatwise.operators.frames import total_by
-from seatwise.operators.skew import lookup_join
 from seatwise.sources.scratch import materialise
 
 # Up to this many cells, each tier's are raked within one task and no adjustment needs a shuffle.
@@ -48,7 +46,7 @@ def raked_price_test(
     iterated over.
     """
     keys = ["contract_tier", *margins]
-    tested = lookup_join(deals.where(in_price_test()), accounts, ["account_id"], "deal_id", "inner")
+    tested = price_test.deals_with_accounts(deals, accounts)
     cells = materialise(total_by(tested.select(*keys, *named(price_test.arm_amounts())), keys))
     raked = _rake(cells, margins, passes, in_place=cells.count() <= max_cells_without_shuffle)
 

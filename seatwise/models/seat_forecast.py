@@ -92,7 +92,7 @@ def _best_settings(trends: DataFrame) -> list[int]:
 
 
 def seat_forecasts(tables: Tables) -> DataFrame:
-    """Forecasts from the reporting date (``future``) and from a quarter before it (``backtest``)."""
+    """Forecasts from the reporting date (``future``) and a quarter before it (``backtest``)."""
     trends = materialise(_trends(tables.usage_snapshots, date_literal(tables.reporting_date)))
     quarters_back = F.col("quarters_back")
     setting = literal_array(_best_settings(trends), "int")[quarters_back]

@@ -44,7 +44,8 @@ def win_probabilities(tables: Tables, holdout_months: int = 6) -> DataFrame:
             *named(numeric),
         )
     )
-    model = fit_logistic(examples.where(F.col("fold") == "train"), "won", list(numeric), _CATEGORIES)
+    training = examples.where(F.col("fold") == "train")
+    model = fit_logistic(training, "won", list(numeric), _CATEGORIES)
     expected = F.col("predicted_probability") * F.col("realized_price")
     return examples.withColumn("predicted_probability", model.probability()).select(
         "deal_id",

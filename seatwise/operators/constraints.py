@@ -78,9 +78,12 @@ FOREIGN_KEYS = [
 ]
 
 
+def _required(table: str) -> list[str]:
+    return [name for name in BUSINESS_COLUMNS[table] if name not in OPTIONAL_COLUMNS]
+
+
 def _missing(table: str) -> dict[str, Column]:
-    required = [name for name in BUSINESS_COLUMNS[table] if name not in OPTIONAL_COLUMNS]
-    return {name: F.isnull(name) for name in required}
+    return {name: F.isnull(name) for name in _required(table)}
 
 
 def _broken(table: str) -> dict[str, Column]:
@@ -203,6 +206,23 @@ def violation_counts(batch: Batch) -> DataFrame:
     return stack(findings).groupBy("table_name", "kind", "rule").agg(F.sum("count").alias("rows"))
 
 
+def constraint_report(batch: Batch) -> DataFrame:
+    """Every constraint with its ``violating_rows``, so that those that hold are on record too."""
+    declared = [f"{table} foreign_key {column}" for table, column, _ in FOREIGN_KEYS]
+    for table, rows in batch.items():
+        declared += [f"{table} required {column}" for column in _required(table)]
+        declared += [f"{table} check {name}" for name in CHECKS[table]]
+        declared += [f"{table} unique {','.join(key)}" for key in _unique_keys(table, rows)]
+    counts = violation_counts(batch)
+    names = counts.columns[:3]
+    return (
+        counts.sparkSession.tvf.explode(F.split(F.lit(";".join(declared)), ";"))
+        .select(*[F.split("col", " ")[part].alias(name) for part, name in enumerate(names)])
+        .join(counts, names, "left")
+        .select(*names, F.zeroifnull("rows").alias("violating_rows"))
+    )
+
+
 def rows_of(findings: DataFrame, table: str) -> DataFrame:
     """The part of a list of findings that concerns one table."""
     return findings.where(F.col("table_name") == table).drop("table_name")

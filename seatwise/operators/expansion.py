@@ -75,7 +75,9 @@ def _index_points(policy: ExpansionPolicy) -> Column:
     return sum(points * F.col(f"{name}_below") for points, name in weighted)
 
 
-def rank_candidates(candidates: DataFrame, policy: ExpansionPolicy = ExpansionPolicy()) -> DataFrame:
+def rank_candidates(
+    candidates: DataFrame, policy: ExpansionPolicy = ExpansionPolicy()
+) -> DataFrame:
     """Add ``readiness_index``, ``position``, ``band`` and ``running_opportunity``.
 
     The index weighs an account's percent ranks, among the candidates, in score, momentum and

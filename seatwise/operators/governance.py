@@ -116,7 +116,9 @@ def _guard_findings(policy: DiscountPolicy) -> dict[str, Column]:
     }
 
 
-def hourly_guard_counts(screened: DataFrame, policy: DiscountPolicy = DiscountPolicy()) -> DataFrame:
+def hourly_guard_counts(
+    screened: DataFrame, policy: DiscountPolicy = DiscountPolicy()
+) -> DataFrame:
     """Distinct screened changes and their findings per hour of editing; batch or stream."""
     counted = ("rejected", "needs_approval", "below_floor")
     findings = dict(zip(counted, _guard_findings(policy).values()))
@@ -143,7 +145,8 @@ def _log_entries(rows: DataFrame, flow: str, ref: str, reason: Column, amount: s
 def guard_exceptions(screened: DataFrame, policy: DiscountPolicy = DiscountPolicy()) -> DataFrame:
     """Exception log entries for changes that were rejected, need approval or break the floor."""
     reasons = F.explode(every_label(_guard_findings(policy)))
-    return _log_entries(screened, "margin_guard", "change_seq", reasons, "realized_price").distinct()
+    entries = _log_entries(screened, "margin_guard", "change_seq", reasons, "realized_price")
+    return entries.distinct()
 
 
 def sweep_exceptions(proposals: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from seatwise.functions.numeric import (
     relative_change,
 )
 from seatwise.operators.frames import total_by
+from seatwise.operators.skew import lookup_join
 from seatwise.policy import PriceTestDesign
 
 TIER = ("contract_tier",)
@@ -35,6 +36,12 @@ TIER = ("contract_tier",)
 REJECT, ADOPT, MARGINAL = "REJECT - margin dilutive", "ADOPT", "ADOPT - marginal"
 
 
+def deals_with_accounts(deals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The deals in either arm, with the attributes of their accounts."""
+    tested = deals.where(in_price_test())
+    return lookup_join(tested, accounts, ["account_id"], spread_by="deal_id", how="inner")
+
+
 def arm_amounts() -> dict[str, Column]:
     """What one deal adds to each arm's opportunities, wins, seats, value and margin."""
     amounts = {}
@@ -123,27 +130,75 @@ def stratified_totals(
     return total_by(_paired_strata(deals, segment, design), segment)
 
 
+def _with_effects(totals: DataFrame, design: PriceTestDesign) -> DataFrame:
+    """Add the moves in price and volume, the elasticity, its interval and the ``volume_effect``.
+
+    The interval comes from the delta method on the log of the volume ratio. It takes the price
+    move as known and deals as independent; ``elasticity_bootstrap`` assumes neither.
+    """
+    log_error = F.sqrt(
+        ratio("raised_seats_var", F.pow("raised_seats", F.lit(2)))
+        + ratio("legacy_seats_var", F.pow("legacy_seats", F.lit(2)))
+    )
+    low, high = (
+        relative_change(F.col("raised_seats") * F.exp(z * log_error), "legacy_seats")
+        for z in (-design.z, design.z)
+    )
+    moves = totals.withColumns(
+        {
+            "price_change": price_change(),
+            "quantity_change": quantity_change(),
+            "quantity_lo": low,
+            "quantity_hi": high,
+        }
+    )
+    bounds = [ratio(bound, "price_change") for bound in ("quantity_lo", "quantity_hi")]
+    significant = {
+        "significant decline": F.col("quantity_hi") < 0,
+        "significant increase": F.col("quantity_lo") > 0,
+    }
+    return moves.withColumns(
+        {
+            "elasticity": ratio("quantity_change", "price_change"),
+            # A price cut reverses the order of the bounds.
+            "elasticity_ci_lo": F.least(*bounds),
+            "elasticity_ci_hi": F.greatest(*bounds),
+            "volume_effect": first_label(significant, otherwise="not significant"),
+        }
+    )
+
+
+def price_elasticity(
+    deals: DataFrame, segment: Sequence[str] = TIER, design: PriceTestDesign = PriceTestDesign()
+) -> DataFrame:
+    """Each segment's unrounded elasticity with its interval, and its relative gain in margin."""
+    return _with_effects(stratified_totals(deals, segment, design), design).select(
+        *segment,
+        "control_opps",
+        "test_opps",
+        "price_change",
+        "quantity_change",
+        "elasticity",
+        "elasticity_ci_lo",
+        "elasticity_ci_hi",
+        "volume_effect",
+        relative_change("raised_margin", "legacy_margin").alias("margin_uplift"),
+    )
+
+
 def _tier_findings(design: PriceTestDesign) -> dict[str, Column]:
     """The report's columns that describe one tier and have no meaning for the portfolio."""
-    bounds = [ratio(bound, "price_change") for bound in ("quantity_lo", "quantity_hi")]
     legacy, raised = F.col("legacy_margin"), F.col("raised_margin")
     return {
         "control_eur_per_seat": half_up(ratio("legacy_acv", "legacy_seats"), 2),
         "test_eur_per_seat": half_up(ratio("repriced_acv", "legacy_seats"), 2),
         "pct_price_change": percent("price_change"),
         "pct_quantity_change": percent("quantity_change"),
-        "elasticity": half_up(ratio("quantity_change", "price_change"), 2),
-        # A price cut reverses the order of the bounds.
-        "elasticity_ci_lo": half_up(F.least(*bounds), 2),
-        "elasticity_ci_hi": half_up(F.greatest(*bounds), 2),
+        "elasticity": half_up("elasticity", 2),
+        "elasticity_ci_lo": half_up("elasticity_ci_lo", 2),
+        "elasticity_ci_hi": half_up("elasticity_ci_hi", 2),
         "design_elasticity": half_up("elasticity_coefficient", 2),
-        "volume_effect": first_label(
-            {
-                "significant decline": F.col("quantity_hi") < 0,
-                "significant increase": F.col("quantity_lo") > 0,
-            },
-            otherwise="not significant",
-        ),
+        "volume_effect": F.col("volume_effect"),
         "win_rate_gap_pp": percent(ratio(F.col("raised_won") - F.col("legacy_won"), "legacy_opps")),
         "control_gm_pct": percent(ratio(legacy, "legacy_acv")),
         "test_gm_pct": percent(ratio(raised, "raised_acv")),
@@ -160,31 +215,15 @@ def _tier_findings(design: PriceTestDesign) -> dict[str, Column]:
 def price_test_report(
     deals: DataFrame, tiers: DataFrame, design: PriceTestDesign = PriceTestDesign()
 ) -> DataFrame:
-    """Elasticity, its interval, margin uplift and a verdict per tier, then a portfolio row.
-
-    The interval comes from the delta method on the log of the volume ratio. It takes the price
-    move as known and deals as independent; ``elasticity_bootstrap`` assumes neither.
-    """
+    """Elasticity, its interval, margin uplift and a verdict per tier, then a portfolio row."""
     strata = _paired_strata(deals, TIER, design)
     sums = [F.sum(name).alias(name) for name in strata.columns if name not in TIER]
     totals = strata.rollup(*TIER).agg(*sums, (F.grouping_id() == 0).alias("is_tier"))
-
-    log_error = F.sqrt(
-        ratio("raised_seats_var", F.pow("raised_seats", F.lit(2)))
-        + ratio("legacy_seats_var", F.pow("legacy_seats", F.lit(2)))
-    )
-    volume_ratio = ratio("raised_seats", "legacy_seats")
-    effects = {
-        "price_change": price_change(),
-        "quantity_change": quantity_change(),
-        "quantity_lo": volume_ratio * F.exp(-design.z * log_error) - 1,
-        "quantity_hi": volume_ratio * F.exp(design.z * log_error) - 1,
-    }
     is_tier = F.col("is_tier")
     findings = {name: F.when(is_tier, value) for name, value in _tier_findings(design).items()}
     return (
-        totals.join(tiers, "contract_tier", "left")
-        .withColumns(effects)
+        _with_effects(totals, design)
+        .join(tiers, "contract_tier", "left")
         .withColumns(findings)
         .orderBy(is_tier.desc(), F.asc_nulls_last("tier_rank"))
         .select(

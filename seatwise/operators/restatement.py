@@ -13,7 +13,7 @@ from seatwise.sources.tables import Tables
 def mrr_restatement(ledger_before: DataFrame, after: Tables) -> DataFrame:
     """Month-end MRR under both ledgers, from the first signup to the latest month with usage."""
     ledgers = {"before": ledger_before, "after": after.deals}
-    held = stack(contracts(deals).withColumn("book", F.lit(name)) for name, deals in ledgers.items())
+    held = stack(contracts(rows).withColumn("book", F.lit(name)) for name, rows in ledgers.items())
     first, stop = month_end_span()
     spans = {name: (F.when(F.col("book") == name, first), stop) for name in ledgers}
     start = month_ordinal(date_literal(after.first_signup))

@@ -1,6 +1,7 @@
 WITH base AS (
     SELECT account_id, sum(mrr) AS earlier,
-           (SELECT coalesce(sum(l.mrr), 0) FROM live_today l WHERE l.account_id = c.account_id) AS now
+           (SELECT coalesce(sum(l.mrr), 0) FROM live_today l WHERE l.account_id = c.account_id)
+               AS now
     FROM contracts c
     JOIN reporting ON starts <= today - INTERVAL 12 MONTH AND today - INTERVAL 12 MONTH < ends
     GROUP BY account_id

@@ -31,7 +31,8 @@ def overage_worklist_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_threshold_sweep(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Propose an expansion deal for each ready account over its seats that has none open."""
-    return feeds.sweep_usage(Tables.from_folder(spark, folder), target or new_folder(spark, "sweep"))
+    target = target or new_folder(spark, "sweep")
+    return feeds.sweep_usage(Tables.from_folder(spark, folder), target)
 
 
 def account_holdings(spark: SparkSession, folder: str) -> DataFrame:

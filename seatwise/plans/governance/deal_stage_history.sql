@@ -1,7 +1,8 @@
 WITH fresh AS (
     FROM valid_changes
     QUALIFY deal_stage <> 'open'
-         OR bool_and(deal_stage = 'open') OVER (PARTITION BY deal_id ORDER BY modified_at, change_seq)
+         OR bool_and(deal_stage = 'open')
+            OVER (PARTITION BY deal_id ORDER BY modified_at, change_seq)
 ), marked AS (
     SELECT *, label IS DISTINCT FROM
         lag(label) OVER (PARTITION BY deal_id ORDER BY modified_at, change_seq) AS begins

@@ -2,8 +2,9 @@ SELECT 'accounts' AS table_name,
        'account_id,company_name,industry,region,employee_count,signup_date,current_tier,'
            || 'account_status,churn_date' AS header,
        count(*) AS row_count, count(*) - count(churn_date) AS null_cells,
-       coalesce(sum(length(company_name || industry || region || current_tier || account_status)), 0)
-           ::BIGINT AS text_chars,
+       coalesce(sum(length(
+           company_name || industry || region || current_tier || account_status
+       )), 0)::BIGINT AS text_chars,
        0::BIGINT AS lost_rows
 FROM accounts
 UNION ALL
@@ -23,7 +24,8 @@ SELECT 'deals',
            || 'list_price,realized_price,unit_cost,win_probability,contract_term_months,'
            || 'contract_start_date,contract_end_date,close_date',
        count(*), 2 * count(*) - count(contract_start_date) - count(contract_end_date),
-       coalesce(sum(length(deal_id || contract_tier || deal_type || deal_stage || pricing_variant)), 0)
-           ::BIGINT,
+       coalesce(sum(length(
+           deal_id || contract_tier || deal_type || deal_stage || pricing_variant
+       )), 0)::BIGINT,
        0
 FROM deals

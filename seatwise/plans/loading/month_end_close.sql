@@ -6,8 +6,8 @@ WITH metered AS (
         (SELECT date_trunc('month', min(signup_date)) FROM accounts),
         (SELECT max(month_end)::TIMESTAMP FROM metered), INTERVAL 1 MONTH))) AS month_end
 ), per_account AS (
-    SELECT month_end, account_id, sum(if(merged, 0, mrr)) AS earlier, sum(if(merged, mrr, 0)) AS now,
-           bool_or(merged) AS is_customer
+    SELECT month_end, account_id, sum(if(merged, 0, mrr)) AS earlier,
+           sum(if(merged, mrr, 0)) AS now, bool_or(merged) AS is_customer
     FROM closing_months
     JOIN (SELECT *, false AS merged FROM ledger UNION ALL SELECT *, true FROM merged_ledger)
         ON won AND contract_start_date <= month_end AND month_end < contract_end_date

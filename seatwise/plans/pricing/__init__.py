@@ -1,5 +1,7 @@
 """Designing, auditing and reading the price test, and planning from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.models import bootstrap, demand, raking
@@ -14,6 +16,15 @@ def price_test_report(spark: SparkSession, folder: str) -> DataFrame:
     return price_test.price_test_report(tables.deals, tables.tiers)
 
 
+def elasticity_by_segment(
+    spark: SparkSession, folder: str, segment: Sequence[str] = ("contract_tier", "industry")
+) -> DataFrame:
+    """Whether some kinds of customer react more to the price rise than their tier as a whole."""
+    tables = Tables.from_folder(spark, folder)
+    tested = price_test.deals_with_accounts(tables.deals, tables.accounts)
+    return price_test.price_elasticity(tested, segment)
+
+
 def experiment_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The test's cells and stratum weights."""
     return price_test.experiment_cells(read_table(spark, folder, "deals"))

@@ -10,6 +10,7 @@ FROM (
         SELECT *, pricing_variant IN ('control', 'test') AS labelled,
             close_date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30' AS in_window,
             deal_type IN ('new_business', 'expansion') AS right_type,
-            count(DISTINCT if(labelled, pricing_variant, NULL)) OVER (PARTITION BY account_id) AS arms
+            count(DISTINCT if(labelled, pricing_variant, NULL))
+                OVER (PARTITION BY account_id) AS arms
         FROM deals))
 WHERE finding IS NOT NULL

@@ -1,6 +1,7 @@
 WITH planned AS (
     SELECT *, pricing_variant = 'test' AS tested,
-           1 + assumed * ((1 + uplift) * (1 - test_discount) / (1 - control_discount) - 1) AS response
+           1 + assumed * ((1 + uplift) * (1 - test_discount) / (1 - control_discount) - 1)
+               AS response
     FROM ledger JOIN current_rules USING (contract_tier)
     WHERE rate + cost + assumed + uplift + control_discount + test_discount + max_discount
           IS NOT NULL

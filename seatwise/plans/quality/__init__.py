@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwise.measures.tie_out import tie_out
 from seatwise.operators import cohorts, constraints, renewals
 from seatwise.sources.schemas import STAGED_NAMES
 from seatwise.sources.tables import Tables, read_staged, read_with_defaults
@@ -51,6 +52,16 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
     return _by_staged_name(constraints.dangling_references(read_staged(spark, folder)))
 
 
+def constraint_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every constraint of the warehouse, and how many rows of the raw batch break it."""
+    return _by_staged_name(constraints.constraint_report(read_staged(spark, folder)))
+
+
+def report_tie_out(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures that both the reports and the dashboard state, each worked out both ways."""
+    return tie_out(Tables.from_folder(spark, folder))
+
+
 def reconcile_mrr(spark: SparkSession, folder: str) -> DataFrame:
     """Verify the MRR bridge, and compare each month's cohort total with the ledger."""
     return cohorts.reconcile_mrr(Tables.from_folder(spark, folder))

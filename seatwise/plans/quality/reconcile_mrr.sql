@@ -3,7 +3,8 @@ WITH panel AS (
            lag(now, 1, 0) OVER (PARTITION BY a.account_id ORDER BY month_end) AS earlier
     FROM accounts a
     JOIN months ON month_end >= signup_date
-    LEFT JOIN contracts c ON c.account_id = a.account_id AND starts <= month_end AND month_end < ends
+    LEFT JOIN contracts c
+        ON c.account_id = a.account_id AND starts <= month_end AND month_end < ends
     GROUP BY a.account_id, month_end
 ), bridge AS (
     SELECT month_end, sum(earlier)::DECIMAL(24,2) AS starting_mrr,

@@ -5,7 +5,8 @@ WITH panel AS (
            now = sum(now) OVER past AS never_paid_before
     FROM accounts a
     JOIN months ON month_end >= signup_date
-    LEFT JOIN contracts c ON c.account_id = a.account_id AND starts <= month_end AND month_end < ends
+    LEFT JOIN contracts c
+        ON c.account_id = a.account_id AND starts <= month_end AND month_end < ends
     GROUP BY a.account_id, signup_date, month_end
     WINDOW past AS (PARTITION BY a.account_id ORDER BY month_end)
 ), bridge AS (

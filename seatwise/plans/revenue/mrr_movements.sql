@@ -3,7 +3,8 @@ WITH panel AS (
            coalesce(sum(c.mrr), 0)::DECIMAL(24,2) AS mrr
     FROM accounts a
     JOIN months ON month_end >= signup_date
-    LEFT JOIN contracts c ON c.account_id = a.account_id AND starts <= month_end AND month_end < ends
+    LEFT JOIN contracts c
+        ON c.account_id = a.account_id AND starts <= month_end AND month_end < ends
     GROUP BY ALL
 )
 SELECT *, lag(mrr) OVER past AS prev_mrr,

@@ -104,7 +104,9 @@ merged_ledger AS (
 contracts AS (
     SELECT *, contract_start_date AS starts, contract_end_date AS ends FROM ledger WHERE won
 ),
-live_today AS (SELECT contracts.* FROM contracts JOIN reporting ON starts <= today AND today < ends),
+live_today AS (
+    SELECT contracts.* FROM contracts JOIN reporting ON starts <= today AND today < ends
+),
 
 -- Both arms of the price test side by side: deals, wins, seats, value, margin and seat variance.
 strata AS (
@@ -294,7 +296,8 @@ staged_keys AS (
             'staged_accounts.account_id', 'staged_accounts.company_name',
             'staged_tiers.contract_tier', 'staged_tiers.tier_rank', 'staged_deals.deal_id')
         UNION ALL
-        SELECT 'staged_usage', 'account_id,recorded_date', row_id, account_id || ' ' || recorded_date
+        SELECT 'staged_usage', 'account_id,recorded_date', row_id,
+               account_id || ' ' || recorded_date
         FROM staged_usage)
     WHERE content IS NOT NULL
 ),

@@ -13,7 +13,6 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -38,7 +37,7 @@ _SPELLINGS = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files. Null is written as nothing, the empty string as ``""``."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
+    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -85,7 +84,9 @@ def parse_csv_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         complete.alias("_complete"),
         *[_unquoted(F.get(fields, at)).alias(f"_{name}") for at, name in enumerate(columns)],
     )
-    typed = texts.withColumns({name: _typed(F.col(f"_{name}"), kind) for name, kind in columns.items()})
+    typed = texts.withColumns(
+        {name: _typed(F.col(f"_{name}"), kind) for name, kind in columns.items()}
+    )
     misfit = any_of(F.isnotnull(f"_{name}") & F.isnull(name) for name in columns)
     return typed.withColumn("malformed", ~F.col("_complete") | misfit).select(
         *lines.columns,

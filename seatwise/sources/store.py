@@ -107,6 +107,11 @@ class Release:
             base = base.join(later[0], key, "left_anti")
         return stack([base, *later]).select(*entry["columns"])
 
+    def create_views(self) -> None:
+        """Make every table of this release available to ``spark.sql`` under its name."""
+        for name in self.names:
+            self.read(name).createOrReplaceTempView(name)
+
     def unseen(self, table: Table, rows: DataFrame, within: Column | None = None) -> DataFrame:
         """The rows whose key the table does not hold yet; appending those makes replays harmless.
 

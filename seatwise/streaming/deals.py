@@ -109,7 +109,9 @@ def start_guard_counts(
     """
 
     def counts(delivered: DataFrame, hot: list[int]) -> DataFrame:
-        screened = changes.screen_changes(delivered, tables.accounts, tables.tiers, hot_accounts=hot)
+        screened = changes.screen_changes(
+            delivered, tables.accounts, tables.tiers, hot_accounts=hot
+        )
         return governance.hourly_guard_counts(screened, policy)
 
     Release(feed.spark, target).ensure(HOURLY_COUNTS, counts(_no_changes(feed), []))

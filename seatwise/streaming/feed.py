@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seatwise.operators.skew import hot_keys
+from seatwise.session import shuffle_partitions
 from seatwise.sources.schemas import SCHEMAS, ddl
 from seatwise.sources.scratch import new_folder
 from seatwise.sources.tables import read_table, table_path
@@ -34,28 +35,34 @@ class Feed:
     files_per_batch: int = 1000
     # Such as "1 hour" to keep running. By default a stream takes up what has arrived and stops.
     poll_every: str | None = None
+    # How many ways a stream splits its shuffles and state; by default as many as the session.
+    # A stream with state keeps the number of its first run for life.
+    partitions: int | None = None
 
     @classmethod
     def replaying(
         cls, spark: SparkSession, folder: str, table: str, arrival: str, batches: int = 3
     ) -> "Feed":
-        """Backfill from a feed's archive in an input folder, in about so many batches.
+        """Backfill from a feed's archive in an input folder, in about so many batches or more.
 
         An archive of many files is streamed where it lies. One of fewer files than batches is
         first dealt out, unchanged, to more files, keeping rows of one ``arrival`` together.
         """
         archive, inbox = read_table(spark, folder, table), table_path(folder, table)
-        files = len(archive.inputFiles())
+        files, splits = len(archive.inputFiles()), max(archive.rdd.getNumPartitions(), batches)
         if files < batches:
-            files = batches * ceil(max(archive.rdd.getNumPartitions(), 1) / batches)
-            inbox = new_folder(spark, f"{table}-inbox")
+            files, inbox = batches * ceil(splits / batches), new_folder(spark, f"{table}-inbox")
             archive.repartition(files, arrival).write.parquet(inbox)
-        return cls(spark, table, inbox, ceil(files / batches))
+        files_per_batch = min(ceil(files / batches), cls.files_per_batch)
+        partitions = min(splits, shuffle_partitions(spark))
+        return cls(spark, table, inbox, files_per_batch, partitions=partitions)
 
     def read(self) -> DataFrame:
         """The feed as a stream, with the table's declared schema."""
         reader = self.spark.readStream.schema(ddl(SCHEMAS[self.table]))
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.inbox)
+        # By default, a file whose timestamp is a week older than the newest would be skipped.
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return reader.parquet(self.inbox)
 
     def hot_keys(self, keys: Sequence[str]) -> list[int]:
         """The keys to salt in joins of this stream, judged by one batch's worth of its files."""
@@ -67,7 +74,11 @@ class Feed:
         """Start a stream of this feed. Its progress is kept with its output, under ``name``."""
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{target}/_checkpoints/{name}")
-        with _defaults(self.spark, _STATE_SETTINGS):
+        conf = self.spark.conf
+        settings = {key: conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with _while_starting(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def for_each_batch(
@@ -79,16 +90,19 @@ class Feed:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, while a stream takes its copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings just long enough for a starting stream to take its own copy of them."""
+    originals = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in originals.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

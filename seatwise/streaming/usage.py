@@ -18,7 +18,12 @@ ENTITLEMENTS = Table("entitlements", key=("account_id",))
 # The folder, under the target, that receives invalid readings as plain Parquet.
 REJECTED_READINGS = "_errors/readings"
 
-_LIMITS = ("contracted_seats", "included_api_calls", "included_storage_gb", "capacity_threshold_pct")
+_LIMITS = (
+    "contracted_seats",
+    "included_api_calls",
+    "included_storage_gb",
+    "capacity_threshold_pct",
+)
 
 
 def start_usage_snapshots(

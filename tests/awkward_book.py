@@ -18,6 +18,8 @@ ACCOUNT_IDS = [2**40 + number for number in range(90)]
 
 _NAMES = ['a "b", c', "back\\slash\\", "two\nlines", "cr\rlf\r\n", " padded ", "#é𝄞", '""', "null"]
 _LABELS = ["lead", "demo", "Proposal", "negotiation", "negotiation", " won ", "WON", "lost"]
+# The ends of the price test, and a day beyond the calendar.
+_EDGE_DATES = [date(2026, 1, 1), date(2026, 6, 30), date(2028, 1, 1)]
 _BAD_VALUES = {"string": ["", "starter", " open"], "date": [date(2020, 1, 1), date(2030, 1, 1)]}
 
 
@@ -65,7 +67,7 @@ def _deal(rng: random.Random, today: date) -> dict:
         realized_price=net,
         unit_cost=net * Decimal(rng.choice(["0", "0.3", "0.55", "0.56", "1.4"])),
         contract_term_months=term,
-        close_date=rng.choice([start] * 6 + [date(2026, 1, 1), date(2026, 6, 30), date(2028, 1, 1)]),
+        close_date=rng.choice([start] * 6 + _EDGE_DATES),
     )
 
 
@@ -99,8 +101,9 @@ def _corrupted(rng: random.Random, row: dict, columns: dict[str, str], chance: f
 
 
 def _some_time(rng: random.Random, today: date) -> datetime:
-    midnight = datetime.combine(month_end(add_months(today, rng.randint(-1, 2))), datetime.min.time())
-    return midnight + timedelta(hours=rng.choice([-500, -21.5, 23, 24]), microseconds=rng.choice([0, -1]))
+    day = month_end(add_months(today, rng.randint(-1, 2)))
+    shift = timedelta(hours=rng.choice([-500, -21.5, 23, 24]), microseconds=rng.choice([0, -1]))
+    return datetime(day.year, day.month, day.day) + shift
 
 
 def _changes(rng: random.Random, deals: list[dict], today: date) -> list[dict]:
@@ -141,24 +144,20 @@ def awkward_book(seed: int, today: date) -> dict[str, list[dict]]:
     accounts = [_account(rng, account_id, today) for account_id in ACCOUNT_IDS]
     deals = [_deal(rng, today) for _ in range(700)]
     deals[-1]["deal_id"] = f"SWEEP-{ACCOUNT_IDS[1]}-1"
-    book = {
-        "accounts": accounts,
-        "tiers": TIERS,
-        "deals": deals,
-        "usage_snapshots": [row for holder in accounts[:-2] for row in _snapshots(rng, holder, today)],
-    }
+    usage = [row for holder in accounts[:-2] for row in _snapshots(rng, holder, today)]
+    book = {"accounts": accounts, "tiers": TIERS, "deals": deals, "usage_snapshots": usage}
     for name, staged_name in STAGED_NAMES.items():
         rows = book[name] + rng.choices(book[name], k=8) + book[name][:1] * (len(book[name]) // 2)
         book[staged_name] = builders.staged(
             [_corrupted(rng, row, BUSINESS_COLUMNS[name], 0.3) for row in rows]
         )
-    cut_off = builders.rule_book(9)
+    cut_off, free_tier = builders.rule_book(9), TIERS[0] | {"annual_list_price_per_seat": 0}
     return book | {
         "deal_changes": _changes(rng, deals, today),
         "meter_readings": _readings(rng, today),
         "rule_books": [
             builders.rule_book(7),
-            builders.rule_book(3, [TIERS[0] | {"annual_list_price_per_seat": 0}], expansion_rules={}),
+            builders.rule_book(3, [free_tier], expansion_rules={}),
             {"revision": 4, "rules_json": '{"tiers": {"Bare": {}}, "unknown": [1]}'},
             {"revision": 5, "rules_json": "{}"},
             {"revision": 8, "rules_json": builders.rule_book()["rules_json"] + "}"},

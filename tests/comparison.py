@@ -23,7 +23,7 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _sort_key(row: tuple) -> tuple:
     exact = tuple(repr(value) for value in row if not isinstance(value, float | None))
-    return exact, tuple(f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row)
+    return exact, [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row]
 
 
 def _same(left, right) -> bool:

@@ -2,11 +2,15 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from seatwise import Release
 from seatwise.cli import main
+from seatwise.sources.schemas import BUSINESS_COLUMNS
+from seatwise.sources.tables import read_table
 from tests.builders import TIERS, account, change, deal, rule_book, snapshot, write_folder
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -59,6 +63,7 @@ def test_load_follow_sweep_close_and_report(spark, run, folder, tmp_path):
     assert "expansion_proposed" in log and "discount_approval" in log
     assert "2400.00" in run(f"show {warehouse}/_streams/bookings bookings")
     assert "200.00" in run(f"measures {warehouse} active_mrr --by region --where year_number=2026")
+    assert main(["sql", warehouse, "select assert_true(sum(mrr) = 200) from deals"]) == 0
     assert "2026-04-30" in run(f"close {folder} {warehouse}")
     assert "cohorts" in run(f"reports {warehouse} {tmp_path}/reports --as-of 2026-03-31")
     assert "unused:" not in run(f"show {warehouse}")
@@ -66,10 +71,21 @@ def test_load_follow_sweep_close_and_report(spark, run, folder, tmp_path):
     run(f"load {folder} --warehouse {warehouse} --rebuild")
     rebuilt = Release(spark, warehouse)
     assert rebuilt.read("deals").isEmpty() and "exception_log" not in rebuilt
+    assert "unused:" in run(f"show {warehouse}")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_files_from_other_tools_can_be_loaded(spark, run, folder, tmp_path, line_end):
+    for name, columns in BUSINESS_COLUMNS.items():
+        table = pd.read_parquet(f"{folder}/{name}.parquet", columns=list(columns))
+        table.to_csv(f"{folder}/{name}.csv", index=False, lineterminator=line_end)
+    run(f"load {folder} --format csv --load --warehouse {tmp_path}/warehouse")
+    for name, columns in BUSINESS_COLUMNS.items():
+        loaded = Release(spark, f"{tmp_path}/warehouse").read(name)
+        assert_same_rows(loaded.select(*columns), read_table(spark, folder, name).select(*columns))
 
 
 def test_queries_can_be_listed_and_written_out(spark, run, folder, tmp_path):
     assert "price_test_report" in run("list")
     run(f"query account_holdings {folder} --out {tmp_path}/holdings")
     assert spark.read.parquet(f"{tmp_path}/holdings").first().contracted_seats == 10
-    assert "unused:" in run(f"show {warehouse}")

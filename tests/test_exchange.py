@@ -92,6 +92,21 @@ def test_a_database_copy_replaces_all_tables_or_none(spark):
     assert database.query("select tablename from sys.systables where tabletype = 'T'").count() == 4
 
 
+def test_rows_doubled_by_a_repeated_task_never_reach_the_database_tables(spark, monkeypatch):
+    create_table, doubled = Database.create_table, set()
+
+    def double_once(database, name, rows):
+        first_try = tuple(rows.columns) not in doubled
+        doubled.add(tuple(rows.columns))
+        create_table(database, name, rows.union(rows) if first_try else rows)
+
+    monkeypatch.setattr(Database, "create_table", double_once)
+    database, batch = Database.embedded(spark), tables(spark, [account(1)], [deal(1)]).by_name()
+    exchange.copy_to_database(batch, database)
+    for name, read_back in exchange.read_database(database).items():
+        assert_same_rows(read_back, batch[name])
+
+
 def test_the_database_is_taken_from_the_environment(spark, small_folder, monkeypatch):
     database = Database.embedded(spark)
     monkeypatch.setenv(URL_VARIABLE, database.url)
@@ -107,7 +122,10 @@ def test_verification_notices_a_changed_row(spark):
 
 
 def test_a_rulebook_file_sets_the_rate_card_and_those_policies_that_it_states(spark, tmp_path):
-    bands = [{"max_discount_pct": 1, "approver": "Board"}, {"max_discount_pct": 0.05, "approver": "Rep"}]
+    bands = [
+        {"max_discount_pct": 1, "approver": "Board"},
+        {"max_discount_pct": 0.05, "approver": "Rep"},
+    ]
     book = rule_book(
         experiment={"window_start": "2025-02-01", "stratification": ["contract_tier", "deal_type"]},
         discount_governance={"approval_bands": bands},

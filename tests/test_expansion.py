@@ -12,13 +12,18 @@ from tests.comparison import connect
 MONTH_ENDS = ["2024-03-31", "2024-04-30", "2024-05-31", "2024-06-30"]
 
 # Per account: seats bought, then seats, API calls (of 1,000) and storage (of 100) in use.
-STEADY_USE = {1: (20, 30, 1000, 100), 2: (10, 12, 800, 80), 3: (10, 8, 1200, 80), 4: (20, 17, 850, 85)}
+STEADY_USE = {
+    1: (20, 30, 1000, 100),
+    2: (10, 12, 800, 80),
+    3: (10, 8, 1200, 80),
+    4: (20, 17, 850, 85),
+}
 
 
 def steady_book(use=STEADY_USE) -> dict[str, list[dict]]:
     return {
         "accounts": [account(holder) for holder in use],
-        "deals": [deal(holder, 240 * use[holder][0], contracted_seats=use[holder][0]) for holder in use],
+        "deals": [deal(holder, 240 * n, contracted_seats=n) for holder, (n, *_) in use.items()],
         "usage": [snapshot(holder, day, *use[holder][1:]) for holder in use for day in MONTH_ENDS],
     }
 

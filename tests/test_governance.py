@@ -45,7 +45,8 @@ def test_spreading_hot_deals_over_ranges_leaves_their_history_unchanged(
     spark, awkward_folder, as_on_a_cluster, configure, partitions
 ):
     configure({"spark.sql.shuffle.partitions": partitions})
-    inputs = [read_table(spark, awkward_folder, name) for name in ("deal_changes", "accounts", "tiers")]
+    names = ("deal_changes", "accounts", "tiers")
+    inputs = [read_table(spark, awkward_folder, name) for name in names]
     spells = history.stage_history(changes.screen_changes(*inputs), min_hot_edits=0)
     assert_matches_sql(spells, sql_definitions()["deal_stage_history"], awkward_folder)
 

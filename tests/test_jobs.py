@@ -1,5 +1,6 @@
 """Batch jobs: what they publish, and that repeating or interrupting them does no harm."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -48,18 +49,18 @@ def test_a_load_stores_economics_calendar_and_statistics(spark, warehouse):
 @pytest.mark.parametrize(
     ("fault", "violation"),
     [
-        ({"accounts": [account(1), account(2, region=None)]}, ("accounts", "required", "region", 1)),
-        ({"usage": [snapshot(1, "2026-04-30", seats=-1)]}, ("usage_snapshots", "check", "nonneg", 1)),
-        ({"deals": [deal(deal_id="A"), deal(deal_id="A")]}, ("deals", "unique", "deal_id", 2)),
-        ({"deals": [deal(transaction_id=1) for _ in "ab"]}, ("deals", "unique", "transaction_id", 2)),
-        ({"deals": [deal(9), deal(9)]}, ("deals", "foreign_key", "account_id", 2)),
-        ({"tiers": TIERS[1:]}, ("deals", "foreign_key", "contract_tier", 2)),
+        ({"accounts": [account(1), account(2, region=None)]}, "accounts required region 1"),
+        ({"usage": [snapshot(1, "2026-04-30", seats=-1)]}, "usage_snapshots check nonneg 1"),
+        ({"deals": [deal(deal_id="A"), deal(deal_id="A")]}, "deals unique deal_id 2"),
+        ({"deals": [deal(transaction_id=1) for _ in range(2)]}, "deals unique transaction_id 2"),
+        ({"deals": [deal(9), deal(9)]}, "deals foreign_key account_id 2"),
+        ({"tiers": TIERS[1:]}, "deals foreign_key contract_tier 2"),
     ],
 )
 def test_any_violation_refuses_the_whole_load(spark, tmp_path, fault, violation):
     with pytest.raises(load.ConstraintViolation) as refusal:
         load.load_warehouse(spark, sound_batch(spark, **fault), str(tmp_path))
-    assert [tuple(row) for row in refusal.value.violations] == [violation]
+    assert [" ".join(map(str, row)) for row in refusal.value.violations] == [violation]
     assert Release(spark, str(tmp_path)).names == []
 
 
@@ -93,6 +94,24 @@ def test_quarantine_keeps_rows_unchanged_and_what_it_loads_passes_a_strict_reloa
         assert row.staged_rows == row.published_rows == release.read(row.table_name).count() > 0
 
 
+def test_the_constraint_report_counts_what_the_row_level_checks_list(spark, awkward_folder):
+    staged, listed = read_staged(spark, awkward_folder), Counter()
+    for name, rows in staged.items():
+        broken = constraints.broken_checks(rows, name).collect()
+        listed.update((name, "check", row.rule) for row in broken)
+    for kind, findings, rule in [
+        ("required", constraints.missing_values(staged), "column_name"),
+        ("unique", constraints.shared_keys(staged), "key_name"),
+        ("foreign_key", constraints.dangling_references(staged), "column_name"),
+    ]:
+        listed.update((row.table_name, kind, row[rule]) for row in findings.collect())
+    report = {row[:3]: row[3] for row in constraints.constraint_report(staged).collect()}
+    assert Counter(report) == listed
+    assert Counter(kind for _, kind, _ in report) == Counter(
+        required=37, check=22, unique=6, foreign_key=3
+    )
+
+
 def test_an_absent_column_takes_its_default_but_a_null_does_not(spark, tmp_path):
     tiers = builders.staged([TIERS[0] | {"capacity_threshold_pct": None}])
     folder = builders.write_folder(tmp_path, staged_tiers=tiers)
@@ -168,9 +187,14 @@ def test_dropping_accounts_again_changes_nothing_with_or_without_a_broadcast(
 
 @pytest.mark.parametrize(
     "query",
-    [loading.warehouse_load, loading.load_and_report_run, loading.csv_export, governance.exception_log],
+    [
+        loading.warehouse_load,
+        loading.load_and_report_run,
+        loading.csv_export,
+        governance.exception_log,
+    ],
 )
-def test_a_second_run_on_the_same_target_gives_the_same_result(spark, small_folder, tmp_path, query):
+def test_a_second_run_on_one_target_gives_the_same_result(spark, small_folder, tmp_path, query):
     first = query(spark, small_folder, str(tmp_path)).collect()
     assert_same_rows(query(spark, small_folder, str(tmp_path)), first)
 

@@ -18,7 +18,7 @@ BOOK = {
         deal(2, 6000, "2024-06-01", "2026-06-01", contract_tier="Growth", contracted_seats=40),
         deal(2, 1000, "2025-09-01", deal_stage="open", contract_tier="Growth"),
     ],
-    "usage": [snapshot(holder, "2025-03-31", seats) for holder, seats in {1: 15, 2: 30, 3: 2}.items()],
+    "usage": [snapshot(holder, "2025-03-31", n) for holder, n in {1: 15, 2: 30, 3: 2}.items()],
 }
 
 

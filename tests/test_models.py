@@ -83,7 +83,8 @@ def test_raking_cells_equals_raking_single_deals(spark, awkward_folder, max_cell
 def test_raking_arms_with_nothing_in_common_gives_nulls(spark):
     accounts = [account(1), account(2, region="South")]
     deals = [deal(1, pricing_variant="control"), deal(2, pricing_variant="test")]
-    book = tables(spark, accounts, [*deals, deal(1, pricing_variant="test", contract_tier="Growth")])
+    deals.append(deal(1, pricing_variant="test", contract_tier="Growth"))
+    book = tables(spark, accounts, deals)
     raked = raking.raked_price_test(book.deals, book.accounts)
     assert_same_rows(raked, [("Starter", 1200.0, None, None, None)])
 
@@ -133,7 +134,8 @@ def test_win_model_beats_the_base_rate_and_ignores_later_outcomes(spark, sample_
     held_out = F.col("close_date") > F.lit(add_months(book.reporting_date, -6))
     all_lost = F.when(held_out, "closed_lost").otherwise(F.col("deal_stage"))
     rewritten = book.deals.withColumn("deal_stage", all_lost).repartition(3)
-    again = win_probability.win_probabilities(Tables.from_frames(**book.by_name() | {"deals": rewritten}))
+    blind = Tables.from_frames(**book.by_name() | {"deals": rewritten})
+    again = win_probability.win_probabilities(blind)
     assert_same_rows(*(rows.select("deal_id", "predicted_probability") for rows in (again, scored)))
 
 
@@ -197,7 +199,8 @@ def test_seat_forecast_beats_the_last_reading_and_ignores_the_future(spark, samp
 
     later = F.col("recorded_date") > F.lit(month_end(add_months(book.reporting_date, -3)))
     seats = F.when(later, 1).otherwise(F.col("active_seats"))
-    blind = Tables.from_frames(usage_snapshots=book.usage_snapshots.withColumn("active_seats", seats))
+    rewritten = book.usage_snapshots.withColumn("active_seats", seats)
+    blind = Tables.from_frames(usage_snapshots=rewritten)
     again = seat_forecast.seat_forecasts(blind).where("fold = 'backtest'")
     assert_same_rows(again.drop("actual_seats"), backtest.drop("actual_seats"))
 

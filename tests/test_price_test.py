@@ -79,7 +79,8 @@ def test_rows_come_in_rank_order_and_price_cuts_keep_the_interval_ascending(spar
 
 
 @pytest.mark.parametrize(
-    ("test_price", "verdict"), [(100, "ADOPT - marginal"), (102.99, "ADOPT - marginal"), (103, "ADOPT")]
+    ("test_price", "verdict"),
+    [(100, "ADOPT - marginal"), (102.99, "ADOPT - marginal"), (103, "ADOPT")],
 )
 def test_verdict_limits_are_inclusive(spark, test_price, verdict):
     deals = offers("control", 100, "expansion", 7, 0, 0)

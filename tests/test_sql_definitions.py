@@ -27,5 +27,7 @@ def test_on_empty_tables(spark, empty_folder, name):
     result = QUERIES[name](spark, empty_folder)
     if name in DEFINITIONS:
         assert_matches_sql(result, DEFINITIONS[name], empty_folder)
+    elif name == "constraint_report":
+        assert {row.violating_rows for row in result.collect()} == {0}
     else:
         assert result.isEmpty()

@@ -17,7 +17,7 @@ def opened(spark, tmp_path):
 
 @pytest.fixture
 def rows(spark):
-    return lambda first, stop, label: spark.range(first, stop, 1, 1).withColumn("label", F.lit(label))
+    return lambda first, stop, text: spark.range(first, stop, 1, 1).withColumn("label", F.lit(text))
 
 
 def content(release: Release, table: Table) -> str:

@@ -106,7 +106,8 @@ def test_usage_snapshots(spark, awkward_folder, book, target, run_roughly, asser
     accounts = book.accounts
     run_roughly("meter_readings", lambda feed: usage.start_usage_snapshots(feed, accounts, target))
     assert_stored("monthly_usage", "stream_usage_snapshots")
-    screened = metering.screen_readings(read_table(spark, awkward_folder, "meter_readings"), accounts)
+    readings = read_table(spark, awkward_folder, "meter_readings")
+    screened = metering.screen_readings(readings, accounts)
     errors = spark.read.parquet(f"{target}/{usage.REJECTED_READINGS}")
     assert_same_rows(errors, metering.rejected_readings(screened))
 
