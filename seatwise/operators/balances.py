@@ -110,4 +110,8 @@ def totals_per_tick(
         *named({name: F.zeroifnull(term) for name, term in terms.items()}),
     )
     events = valued.select(*keys, "tick", *[_signed(F.col(name)).alias(name) for name in terms])
-    return each_tick(_accumulate(events, keys, end)).drop("step_start")
+    if keys:
+        return each_tick(_accumulate(events, keys, end)).drop("step_start")
+    # A single series is so short that each tick's net change is simply added to all later ticks.
+    changes = total_by(events.where(F.col("tick") < end), ["tick"]).withColumn("until", end)
+    return total_by(each_tick(changes).drop("step_start"), ["tick"])

@@ -22,6 +22,8 @@ from seatwise.operators.frames import first_row, stack, total_by
 from seatwise.operators.skew import lookup_join
 from seatwise.sources.tables import Tables
 
+_TERM = ("contract_start_date", "contract_end_date")
+
 # More days than a date column can tell apart within years 1 to 9999.
 _MAX_DATES = 2**22 - 1
 
@@ -34,6 +36,10 @@ def _is_expansion() -> Column:
     return F.col("deal_type") == "expansion"
 
 
+def _is_base_contract() -> Column:
+    return is_ever_live() & ~_is_expansion()
+
+
 def renewal_outcomes(tables: Tables) -> DataFrame:
     """Per month and region, the contract value that expires and how much of it is renewed.
 
@@ -113,7 +119,7 @@ def renewal_chains(deals: DataFrame) -> DataFrame:
     A renewal or upgrade follows the account's contract that ends on the day it starts; among
     several, the one entered first. ``price_index`` compares its seat price with the root's.
     """
-    base = deals.where(is_ever_live() & ~_is_expansion()).select(
+    base = deals.where(_is_base_contract()).select(
         "account_id",
         "deal_id",
         entry_order().alias("entry"),
@@ -138,34 +144,45 @@ def renewal_chains(deals: DataFrame) -> DataFrame:
     )
 
 
-def coterminous_audit(deals: DataFrame) -> DataFrame:
-    """Check that each won expansion ends together with a contract that was live at its start.
-
-    Overlapping contracts are added up everywhere else, which is right only if this holds.
-    """
-    term = ["account_id", "contract_start_date", "contract_end_date"]
-    held = deals.where(is_contract())
-    is_parent = ~_is_expansion() & is_ever_live()
-    terms = held.groupBy(*term).agg(
-        F.count_if(is_parent).alias("parents"),
-        F.min(F.when(is_parent, F.struct(entry_order(), "deal_id"))).alias("first_parent"),
-        F.bool_or(_is_expansion()).alias("has_expansion"),
+def _live_parents(held: DataFrame) -> DataFrame:
+    """Per account and day on which an expansion starts, how many other contracts are live."""
+    is_start = F.col("edge") == 0
+    arrivals = F.when(_is_base_contract(), F.when(is_start, 1).otherwise(-1)).otherwise(0)
+    up_to_day = Window.partitionBy("account_id").orderBy("day")
+    return (
+        held.select("*", F.posexplode(F.array(*_TERM)).alias("edge", "day"))
+        .groupBy("account_id", "day")
+        .agg(F.sum(arrivals).alias("change"), F.bool_or(is_start & _is_expansion()).alias("wanted"))
+        .withColumn("live_parents", F.sum("change").over(up_to_day))
+        .where("wanted")
+        .select("account_id", F.col("day").alias("contract_start_date"), "live_parents")
     )
 
+
+def _aligned_parents(held: DataFrame) -> DataFrame:
+    """Per account and term of an expansion, the first-entered parent that ends with it, if any."""
     same_end = Window.partitionBy("account_id", "contract_end_date").orderBy("contract_start_date")
     covers_a_day = F.col("contract_start_date") < F.col("contract_end_date")
-    # The default frame reaches over all events of the same day, as the half-open terms require.
-    up_to_day = Window.partitionBy("account_id").orderBy("day")
-    is_start = F.col("edge") == 0
-    arrivals = F.when(is_start, F.col("parents")).otherwise(-F.col("parents"))
-    findings = (
-        terms.repartition("account_id")
-        .withColumn("aligned", F.when(covers_a_day, F.min("first_parent").over(same_end)))
-        .select("*", F.posexplode(F.array(*term[1:])).alias("edge", "day"))
-        .withColumn("live_parents", F.sum(arrivals).over(up_to_day))
-        .where(is_start & F.col("has_expansion"))
-        .select(*term, "live_parents", F.col("aligned.deal_id").alias("parent_deal_id"))
+    aligned = F.when(covers_a_day, F.min("parent").over(same_end)["deal_id"])
+    return (
+        held.groupBy("account_id", *_TERM)
+        .agg(
+            F.min(F.when(_is_base_contract(), F.struct(entry_order(), "deal_id"))).alias("parent"),
+            F.bool_or(_is_expansion()).alias("wanted"),
+        )
+        .withColumn("parent_deal_id", aligned)
+        .where("wanted")
+        .select("account_id", *_TERM, "parent_deal_id")
     )
+
+
+def coterminous_audit(deals: DataFrame) -> DataFrame:
+    """Check that each won expansion ends together with a contract that was live at its start.
+
+    Overlapping contracts are added up everywhere else, which is right only if this holds.
+    """
+    held, term = deals.where(is_contract()), ["account_id", *_TERM]
+    findings = _aligned_parents(held).join(_live_parents(held), term[:2])
     finding = first_label(
         {"aligned": F.col("parent_deal_id").isNotNull(), "misaligned": F.col("live_parents") > 0},
         otherwise="no_parent",

@@ -100,11 +100,11 @@ class Release:
         reader = self.spark.read.schema(ddl(entry["columns"]))
         base, *later = [reader.parquet(folder) for folder in self.folders(name)]
         key = entry.get("upserted_on")
+        if key and later:
+            base = base.join(stack(later), key, "left_anti")
         if key and len(later) > 1:
             aged = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(later))
             later = [first_row(aged, key, F.desc("_age")).drop("_age")]
-        if key and later:
-            base = base.join(later[0], key, "left_anti")
         return stack([base, *later]).select(*entry["columns"])
 
     def create_views(self) -> None:

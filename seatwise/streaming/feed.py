@@ -14,13 +14,14 @@ from seatwise.sources.schemas import SCHEMAS, ddl
 from seatwise.sources.scratch import new_folder
 from seatwise.sources.tables import read_table, table_path
 
-# Unless the session says otherwise, state lives in RocksDB and not on the heap, and a batch
-# uploads only what it changed.
+# Unless the session says otherwise, state lives in RocksDB and not on the heap, a batch uploads
+# only what it changed, and no write pays for a lookup just to keep a row count.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,7 +44,7 @@ class Feed:
     def replaying(
         cls, spark: SparkSession, folder: str, table: str, arrival: str, batches: int = 3
     ) -> "Feed":
-        """Backfill from a feed's archive in an input folder, in about so many batches or more.
+        """Backfill from a feed's archive in an input folder, in so many batches or more.
 
         An archive of many files is streamed where it lies. One of fewer files than batches is
         first dealt out, unchanged, to more files, keeping rows of one ``arrival`` together.
@@ -53,7 +54,7 @@ class Feed:
         if files < batches:
             files, inbox = batches * ceil(splits / batches), new_folder(spark, f"{table}-inbox")
             archive.repartition(files, arrival).write.parquet(inbox)
-        files_per_batch = min(ceil(files / batches), cls.files_per_batch)
+        files_per_batch = min(files // batches, cls.files_per_batch)
         partitions = min(splits, shuffle_partitions(spark))
         return cls(spark, table, inbox, files_per_batch, partitions=partitions)
 
