@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame
 
 from seatwise.sources.schemas import SCHEMAS
 
+# Plan small tables like large ones: no automatic broadcasts and no merged partitions.
+CLUSTER_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 

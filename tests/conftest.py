@@ -6,6 +6,7 @@ import pytest
 from seatwise import build_session
 from tests.awkward_book import awkward_book
 from tests.builders import write_folder
+from tests.comparison import CLUSTER_PLANS
 
 
 @pytest.fixture(scope="session")
@@ -46,13 +47,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Plan small tables like large ones: no automatic broadcasts and no merged partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(CLUSTER_PLANS)
 
 
 @pytest.fixture(scope="session")
