@@ -7,6 +7,7 @@ A *batch* maps warehouse table names to frames; where rows are reported, each ha
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -208,16 +209,14 @@ def violation_counts(batch: Batch) -> DataFrame:
 
 def constraint_report(batch: Batch) -> DataFrame:
     """Every constraint with its ``violating_rows``, so that those that hold are on record too."""
-    declared = [f"{table} foreign_key {column}" for table, column, _ in FOREIGN_KEYS]
+    declared = [(table, "foreign_key", column) for table, column, _ in FOREIGN_KEYS]
     for table, rows in batch.items():
-        declared += [f"{table} required {column}" for column in _required(table)]
-        declared += [f"{table} check {name}" for name in CHECKS[table]]
-        declared += [f"{table} unique {','.join(key)}" for key in _unique_keys(table, rows)]
-    counts = violation_counts(batch)
-    names = counts.columns[:3]
+        declared += [(table, "required", column) for column in _required(table)]
+        declared += [(table, "check", name) for name in CHECKS[table]]
+        declared += [(table, "unique", ",".join(key)) for key in _unique_keys(table, rows)]
+    counts, names = violation_counts(batch), ["table_name", "kind", "rule"]
     return (
-        counts.sparkSession.tvf.explode(F.split(F.lit(";".join(declared)), ";"))
-        .select(*[F.split("col", " ")[part].alias(name) for part, name in enumerate(names)])
+        counts.sparkSession.createDataFrame(pa.table(list(zip(*declared)), names))
         .join(counts, names, "left")
         .select(*names, F.zeroifnull("rows").alias("violating_rows"))
     )

@@ -13,6 +13,7 @@ Every estimate is a ratio of those sums, so the ledger is scanned and aggregated
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from seatwise.functions.numeric import (
     percent,
     ratio,
     relative_change,
+    snap_to_zero,
 )
 from seatwise.operators.frames import total_by
 from seatwise.operators.skew import lookup_join
@@ -52,6 +54,7 @@ def arm_amounts() -> dict[str, Column]:
             f"{arm}_opps": offered.cast("int"),
             f"{arm}_won": won.cast("int"),
             f"{arm}_seats": F.when(won, F.col("contracted_seats")),
+            f"{arm}_list": F.when(won, F.col("list_price")),
             f"{arm}_acv": F.when(won, F.col("realized_price")),
             f"{arm}_margin": F.when(won, margin()),
         }
@@ -130,16 +133,21 @@ def stratified_totals(
     return total_by(_paired_strata(deals, segment, design), segment)
 
 
+def _log_volume_error() -> Column:
+    """The standard error of the logarithm of raised over legacy seats."""
+    return F.sqrt(
+        ratio("raised_seats_var", F.pow("raised_seats", F.lit(2)))
+        + ratio("legacy_seats_var", F.pow("legacy_seats", F.lit(2)))
+    )
+
+
 def _with_effects(totals: DataFrame, design: PriceTestDesign) -> DataFrame:
     """Add the moves in price and volume, the elasticity, its interval and the ``volume_effect``.
 
     The interval comes from the delta method on the log of the volume ratio. It takes the price
     move as known and deals as independent; ``elasticity_bootstrap`` assumes neither.
     """
-    log_error = F.sqrt(
-        ratio("raised_seats_var", F.pow("raised_seats", F.lit(2)))
-        + ratio("legacy_seats_var", F.pow("legacy_seats", F.lit(2)))
-    )
+    log_error = _log_volume_error()
     low, high = (
         relative_change(F.col("raised_seats") * F.exp(z * log_error), "legacy_seats")
         for z in (-design.z, design.z)
@@ -361,3 +369,57 @@ def win_rate_effect(
         relative_change(test, control).alias("close_rate_effect"),
         order_size_effect.alias("order_size_effect"),
     )
+
+
+def margin_uplift_bridge(
+    deals: DataFrame, segment: Sequence[str] = TIER, design: PriceTestDesign = PriceTestDesign()
+) -> DataFrame:
+    """Lead from the legacy to the raised margin by volume, list price, discount and cost.
+
+    The four are changed one after the other in that order, within each stratum, so they add up
+    exactly. This tells a higher list price from firmer discounting.
+    """
+    seats, control_price = F.col("raised_seats"), ratio("control_acv", "control_seats")
+    control_cost, test_cost = (
+        ratio(F.col(f"{arm}_acv") - F.col(f"{arm}_margin"), f"{arm}_seats") for arm in ARMS
+    )
+    at_old_discount = ratio("test_list", "test_seats") * ratio("control_acv", "control_list")
+    steps = {
+        "legacy_margin": F.col("legacy_margin").cast("double"),
+        "from_volume": (seats - F.col("control_seats")) * ratio("control_margin", "control_seats"),
+        "from_list_price": seats * (at_old_discount - control_price),
+        "from_discount": seats * (ratio("test_acv", "test_seats") - at_old_discount),
+        "from_cost": seats * snap_to_zero(control_cost - test_cost),
+        "raised_margin": F.col("raised_margin"),
+    }
+    return total_by(_paired_strata(deals, segment, design).select(*segment, *named(steps)), segment)
+
+
+def statistical_power(
+    deals: DataFrame,
+    segment: Sequence[str] = TIER,
+    design: PriceTestDesign = PriceTestDesign(),
+    power: float = 0.8,
+    wanted_margin: float = 0.5,
+) -> DataFrame:
+    """What the test can resolve so far, and how large it must grow to settle the elasticity.
+
+    ``detectable_decline`` is the smallest loss of volume that it would find significant with
+    probability ``power``. ``elasticity_margin`` is the approximate half-width of the interval,
+    and ``control_opps_needed`` the exposure at which that shrinks to ``wanted_margin``.
+    """
+    error = _log_volume_error()
+    detectable = 1 - F.exp(-(design.z + NormalDist().inv_cdf(power)) * error)
+    volume_margin = design.z * error * ratio("raised_seats", "legacy_seats")
+    growth = F.pow(F.col("elasticity_margin") / wanted_margin, F.lit(2))
+    return (
+        stratified_totals(deals, segment, design)
+        .select(
+            *segment,
+            "control_opps",
+            "test_opps",
+            detectable.alias("detectable_decline"),
+            ratio(volume_margin, F.abs(price_change())).alias("elasticity_margin"),
+        )
+        .withColumn("control_opps_needed", F.ceil(F.col("control_opps") * growth))
+    )

@@ -1,7 +1,9 @@
-"""Joins that stay balanced when one key, such as a reseller's account, holds much of a table."""
+"""Keep tasks balanced when one key, such as a reseller's account, holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 
 # The most that a measured lookup may take up in memory and still be sent to every executor.
-MAX_BROADCAST_BYTES = 128 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:
@@ -85,3 +87,17 @@ def findings_join(
     if fits_broadcast(findings):
         return facts.join(F.broadcast(findings), list(keys), how)
     return lookup_join(facts, findings, keys, spread_by, how)
+
+
+def thin_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Keep one row per id in each Arrow batch, where rows with one id are copies of each other.
+
+    Unlike a batch job, a stream does not combine duplicates before it shuffles them, so a flood
+    of copies would otherwise all meet in one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_copies, rows.schema)

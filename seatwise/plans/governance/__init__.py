@@ -9,8 +9,9 @@ from seatwise.jobs import feeds, layout
 from seatwise.operators import changes, governance, history
 from seatwise.operators.frames import stack
 from seatwise.plans.working_copy import working_copy
+from seatwise.session import side_by_side
 from seatwise.sources.schemas import DEAL_COLUMNS
-from seatwise.sources.scratch import new_folder
+from seatwise.sources.scratch import materialise, new_folder
 from seatwise.sources.tables import Tables, read_table
 
 
@@ -72,8 +73,11 @@ def upsert_deals(spark: SparkSession, folder: str, target: str | None = None) ->
 def exception_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Feed the exception log from the usage sweep and the margin guard, and return it."""
     target = target or new_folder(spark, "exceptions")
-    feeds.sweep_usage(Tables.from_folder(spark, folder), target)
-    entries = governance.guard_exceptions(_screened_changes(spark, folder))
+    _, entries = side_by_side(
+        spark,
+        lambda: feeds.sweep_usage(Tables.from_folder(spark, folder), target),
+        lambda: materialise(governance.guard_exceptions(_screened_changes(spark, folder))),
+    )
     return feeds.log_exceptions(spark, target, entries).read(layout.EXCEPTION_LOG.name)
 
 

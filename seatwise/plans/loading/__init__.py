@@ -9,6 +9,7 @@ from seatwise.jobs import exchange, feeds, layout, load, reporting
 from seatwise.operators import calendar, metering
 from seatwise.operators.frames import stack
 from seatwise.plans.working_copy import working_copy
+from seatwise.session import side_by_side
 from seatwise.sources import rulebook
 from seatwise.sources.database import Database
 from seatwise.sources.schemas import STAGED_NAMES, SURROGATE_KEYS, USAGE_COLUMNS
@@ -34,8 +35,9 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The loader's dry run: returns the overview, and logs the price test and revenue base."""
     summary = reporting.summarise(Tables.from_folder(spark, folder))
     overview = summary.pop("overview")
-    for title, per_tier in summary.items():
-        log.info("%s: %s", title, [row.asDict() for row in per_tier.collect()])
+    per_tier = side_by_side(spark, *[table.collect for table in summary.values()])
+    for title, rows in zip(summary, per_tier):
+        log.info("%s: %s", title, [row.asDict() for row in rows])
     return overview
 
 

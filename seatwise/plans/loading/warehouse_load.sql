@@ -1,5 +1,5 @@
--- The tables' own promises leave only the constraints on their optional columns, and the
--- completeness of the rate card, to be broken.
+-- Assumes input from a database that enforced its keys and required columns. The rules on
+-- optional columns and the rulebook's rate card are judged here.
 WITH verdict AS (
     SELECT NOT EXISTS (
         FROM accounts
@@ -10,6 +10,8 @@ WITH verdict AS (
            OR contract_end_date <= contract_start_date
     ) AND NOT EXISTS (
         FROM rate_cards WHERE is_current EXCEPT FROM rate_cards WHERE COLUMNS(*) IS NOT NULL
+    ) AND NOT EXISTS (
+        FROM deals ANTI JOIN (FROM rate_cards WHERE is_current) USING (contract_tier)
     ) AS sound
 ), totals(table_name, row_count, control_total) AS (
     SELECT 'accounts', count(*), sum(employee_count)::DECIMAL(24,2) FROM accounts

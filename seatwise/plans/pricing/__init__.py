@@ -40,6 +40,16 @@ def win_rate_effect(spark: SparkSession, folder: str) -> DataFrame:
     return price_test.win_rate_effect(read_table(spark, folder, "deals"))
 
 
+def margin_uplift_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each tier's change in margin is due to volume, list price, discount and cost."""
+    return price_test.margin_uplift_bridge(read_table(spark, folder, "deals"))
+
+
+def price_test_power(spark: SparkSession, folder: str) -> DataFrame:
+    """What loss of volume the test can detect per tier, and how many more deals it needs."""
+    return price_test.statistical_power(read_table(spark, folder, "deals"))
+
+
 def elasticity_bootstrap(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Each tier's elasticity with an interval from resampling its accounts."""
     return bootstrap.elasticity_bootstrap(read_table(spark, folder, "deals"), seed=seed)

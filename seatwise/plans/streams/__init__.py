@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.operators.governance import with_routing
 from seatwise.plans.working_copy import working_copy
+from seatwise.session import side_by_side
 from seatwise.sources.scratch import new_folder
 from seatwise.sources.store import Release
 from seatwise.sources.tables import Tables, read_table
@@ -17,8 +18,12 @@ def _crm_polls(spark: SparkSession, folder: str) -> Feed:
 
 def deal_margin_guard_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger, with approvers and escalations, after the margin guard has seen every change."""
-    warehouse = working_copy(spark, folder, None, "accounts", "tiers", "deals")
-    run_to_end(deals.start_margin_guard(_crm_polls(spark, folder), warehouse))
+    feed, warehouse = side_by_side(
+        spark,
+        lambda: _crm_polls(spark, folder),
+        lambda: working_copy(spark, folder, None, "accounts", "tiers", "deals"),
+    )
+    run_to_end(deals.start_margin_guard(feed, warehouse))
     return with_routing(Release(spark, warehouse).read("deals")).select(
         "deal_id",
         "account_id",

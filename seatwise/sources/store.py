@@ -7,6 +7,7 @@ release whole, and can simply be run again. Nothing is ever overwritten or delet
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal, NamedTuple
@@ -21,8 +22,11 @@ from seatwise.sources.files import Files
 from seatwise.sources.schemas import ddl
 from seatwise.sources.tables import empty_table
 
-# A table that has gathered this many folders is rewritten as one by its next write.
+# When a table has gathered this many folders, its next write merges the newest ones. An old
+# folder joins in only if it is at most so many times the size of all those after it, so a large
+# table is rewritten only once its changes amount to a fair share of it.
 MAX_FOLDERS = 24
+MAX_REWRITE_FACTOR = 4
 
 
 class ConcurrentPublish(RuntimeError):
@@ -60,6 +64,14 @@ class Write(NamedTuple):
     rows: DataFrame
 
 
+def _folders_to_spare(sizes: Sequence[int]) -> int:
+    """How many of the oldest folders are too large to be worth merging with the later ones."""
+    spared = 0
+    while spared < len(sizes) - 1 and sizes[spared] > MAX_REWRITE_FACTOR * sum(sizes[spared + 1 :]):
+        spared += 1
+    return spared
+
+
 class Release:
     """The tables under ``root`` as last published, plus any writes made through this object."""
 
@@ -94,11 +106,14 @@ class Release:
         """A table. Upserted rows win over older ones with their key; filters reach the scans."""
         if name not in self:
             raise LookupError(f"no table {name!r} has been published under {self.root}")
+        return self._merged(name, self.folders(name))
+
+    def _merged(self, name: str, folders: Sequence[str]) -> DataFrame:
         entry = self._tables[name]
-        if not entry["folders"]:
+        if not folders:
             return empty_table(self.spark, entry["columns"])
         reader = self.spark.read.schema(ddl(entry["columns"]))
-        base, *later = [reader.parquet(folder) for folder in self.folders(name)]
+        base, *later = [reader.parquet(folder) for folder in folders]
         key = entry.get("upserted_on")
         if key and later:
             base = base.join(stack(later), key, "left_anti")
@@ -133,10 +148,12 @@ class Release:
         table, mode, rows = write
         entry = self._tables.get(table.name) if mode != "replace" else None
         if entry and len(entry["folders"]) >= MAX_FOLDERS:
-            kept = self.read(table.name)
+            folders = self.folders(table.name)
+            spared = _folders_to_spare([self._files.size(folder) for folder in folders])
+            absorbed = self._merged(table.name, folders[spared:])
             if mode == "upsert":
-                kept = kept.join(rows, list(table.key), "left_anti")
-            rows, entry = rows.unionByName(kept), None
+                absorbed = absorbed.join(rows, list(table.key), "left_anti")
+            rows, entry = rows.unionByName(absorbed), entry | {"folders": entry["folders"][:spared]}
         if entry is None:
             entry = {"columns": dict(rows.dtypes), "folders": []}
         elif mode == "upsert":

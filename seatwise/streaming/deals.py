@@ -77,8 +77,8 @@ def _land_changes(release: Release, delivered: DataFrame) -> Release:
     that overlap the batch's delivery numbers and edit times are read.
     """
     same_numbers = F.col("change_seq").between(*value_range(delivered.select("change_seq")))
-    unseen = release.unseen(DELIVERIES, delivered, same_numbers)
-    arrived = materialise(_as_versions(unseen.distinct()))
+    unseen = release.unseen(DELIVERIES, delivered.dropDuplicates(["change_seq"]), same_numbers)
+    arrived = materialise(_as_versions(unseen))
     same_times = F.col("modified_at").between(*value_range(arrived.select("modified_at")))
     keys = arrived.select(*VERSIONS.key).distinct()
     known = release.read(VERSIONS.name).where(same_times).join(keys, keys.columns, "left_semi")
@@ -116,7 +116,7 @@ def start_guard_counts(
 
     Release(feed.spark, target).ensure(HOURLY_COUNTS, counts(_no_changes(feed), []))
     return feed.for_each_batch(
-        counts(feed.read().drop("rep_note"), feed.hot_keys(["account_id"])),
+        counts(feed.read_for_deduplication("change_seq"), feed.hot_keys(["account_id"])),
         lambda hours: Release(feed.spark, target).write(HOURLY_COUNTS.upsert(hours)).publish(),
         target,
         "hourly_guard_counts",

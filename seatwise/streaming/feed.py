@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from seatwise.operators.skew import hot_keys
+from seatwise.operators.skew import hot_keys, thin_copies
 from seatwise.session import shuffle_partitions
 from seatwise.sources.schemas import SCHEMAS, ddl
 from seatwise.sources.scratch import new_folder
@@ -24,6 +24,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# In a nearly empty inbox every key has a large share; so few rows say nothing about skew.
+_MIN_HOT_ROWS = 25
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -66,10 +69,14 @@ class Feed:
         return reader.parquet(self.inbox)
 
     def hot_keys(self, keys: Sequence[str]) -> list[int]:
-        """The keys to salt in joins of this stream, judged by one batch's worth of its files."""
+        """The hot keys of this stream, judged by one batch's worth of its files."""
         reader = self.spark.read.schema(ddl(SCHEMAS[self.table]))
         files = sorted(reader.parquet(self.inbox).inputFiles())[-self.files_per_batch :]
-        return hot_keys(reader.parquet(*files), keys) if files else []
+        return hot_keys(reader.parquet(*files), keys, _MIN_HOT_ROWS) if files else []
+
+    def read_for_deduplication(self, row_id: str) -> DataFrame:
+        """Like :meth:`read`, but copies are thinned out first if the feed is flooded with some."""
+        return thin_copies(self.read(), row_id) if self.hot_keys([row_id]) else self.read()
 
     def start(self, writer: DataStreamWriter, target: str, name: str) -> StreamingQuery:
         """Start a stream of this feed. Its progress is kept with its output, under ``name``."""

@@ -38,7 +38,8 @@ def start_usage_snapshots(
     no_snapshots = metering.monthly_snapshots(metering.screen_readings(nothing, accounts, []))
     Release(feed.spark, target).ensure(SNAPSHOTS, no_snapshots)
 
-    screened = metering.screen_readings(feed.read(), accounts, feed.hot_keys(["account_id"]))
+    readings = feed.read_for_deduplication("reading_id")
+    screened = metering.screen_readings(readings, accounts, feed.hot_keys(["account_id"]))
     snapshots = feed.for_each_batch(
         metering.monthly_snapshots(screened),
         lambda months: Release(feed.spark, target).write(SNAPSHOTS.upsert(months)).publish(),
@@ -55,13 +56,11 @@ def start_capacity_alerts(
 ) -> StreamingQuery:
     """Write an alert as soon as both of two consecutive month ends at capacity have arrived.
 
-    The first run stores each paying account's limits, so that later runs score alike. Spark's
-    state holds only month ends that are at capacity or follow one that is.
+    Each run first stores the limits of the paying accounts, so that no batch reads the ledger.
+    Spark's state holds only month ends that are at capacity or follow one that is.
     """
-    release = Release(feed.spark, target)
-    if ENTITLEMENTS.name not in release:
-        limits = usage.paying_accounts(tables).select("account_id", *_LIMITS)
-        release.write(ENTITLEMENTS.replace(limits)).publish()
+    limits = usage.paying_accounts(tables).select("account_id", *_LIMITS)
+    release = Release(feed.spark, target).write(ENTITLEMENTS.replace(limits)).publish()
     entitled = release.read(ENTITLEMENTS.name)
     nothing = empty_table(feed.spark, SCHEMAS["usage_snapshots"])
     release.ensure(ALERTS, usage.capacity_alerts(nothing, entitled, policy))

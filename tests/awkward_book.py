@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from seatwise.sources.schemas import BUSINESS_COLUMNS, CRM_DEAL_COLUMNS, STAGED_NAMES
+from seatwise.sources.schemas import BUSINESS_COLUMNS, CRM_DEAL_COLUMNS, DEAL_COLUMNS, STAGED_NAMES
 from tests import builders
 from tests.builders import TIERS, add_months, month_end
 
@@ -20,6 +20,7 @@ _NAMES = ['a "b", c', "back\\slash\\", "two\nlines", "cr\rlf\r\n", " padded ", "
 _LABELS = ["lead", "demo", "Proposal", "negotiation", "negotiation", " won ", "WON", "lost"]
 # The ends of the price test, and a day beyond the calendar.
 _EDGE_DATES = [date(2026, 1, 1), date(2026, 6, 30), date(2028, 1, 1)]
+_FIELD_DAMAGE = ["{}", '"{}"', '"{}', '"{}, ""x"""', "{},", " {}", "+{}", "{}5", "99999{}", '""']
 _BAD_VALUES = {"string": ["", "starter", " open"], "date": [date(2020, 1, 1), date(2030, 1, 1)]}
 
 
@@ -138,6 +139,16 @@ def _readings(rng: random.Random, today: date) -> list[dict]:
     return readings + rng.choices(readings, k=40)
 
 
+def _csv_lines(rng: random.Random, deals: list[dict]) -> list[dict]:
+    lines = [None, "", ",".join(DEAL_COLUMNS)]
+    for row in deals:
+        fields = ["" if row[name] is None else str(row[name]) for name in DEAL_COLUMNS]
+        at = rng.randrange(len(fields))
+        fields[at] = rng.choice(_FIELD_DAMAGE).format(fields[at])
+        lines.append(",".join(fields))
+    return [{"line_id": number, "raw_line": line} for number, line in enumerate(lines)]
+
+
 def awkward_book(seed: int, today: date) -> dict[str, list[dict]]:
     """The rows of every input table. The four warehouse tables meet their constraints."""
     rng = random.Random(seed)
@@ -155,6 +166,7 @@ def awkward_book(seed: int, today: date) -> dict[str, list[dict]]:
     return book | {
         "deal_changes": _changes(rng, deals, today),
         "meter_readings": _readings(rng, today),
+        "deal_csv_lines": _csv_lines(rng, deals),
         "rule_books": [
             builders.rule_book(7),
             builders.rule_book(3, [free_tier], expansion_rules={}),

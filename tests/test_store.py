@@ -60,6 +60,15 @@ def test_later_upserts_win_before_and_after_folders_are_merged(opened, rows, mon
     assert len(opened().folders("left")) == 1
 
 
+def test_merging_small_changes_leaves_a_large_table_unwritten(opened, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
+    (large,) = opened().write(RIGHT.replace(rows(0, 20_000, "a"))).publish().folders("right")
+    for first, label in enumerate("bcd"):
+        opened().write(RIGHT.upsert(rows(first, first + 2, label))).publish()
+    assert opened().folders("right")[:-1] == [large]
+    assert content(opened(), RIGHT) == "bcdd".ljust(20_000, "a")
+
+
 def test_appending_only_unseen_rows_makes_a_replay_harmless(opened, rows, monkeypatch):
     monkeypatch.setattr(store, "MAX_FOLDERS", 2)
     for first, stop, label in [(0, 2, "a"), (1, 3, "b"), (1, 3, "b")]:

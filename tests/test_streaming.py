@@ -1,6 +1,7 @@
 """Streams end with the same tables whatever the arrival order, and however they are interrupted."""
 
 import random
+import threading
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -32,26 +33,30 @@ def target(tmp_path):
 def run_roughly(spark, awkward_folder, tmp_path, monkeypatch):
     """Deliver a table shuffled, in three overlapping parts with a run of the stream after each.
 
-    The second run is first made to fail just before it publishes, the third just after.
+    The second part's batch is first made to fail just before it publishes, the third's just after.
     """
     publish, inbox = Release.publish, tmp_path / "inbox"
 
-    def fail_before(release):
-        raise OSError("made-up outage")
+    def failing_in_batches(when: str):
+        def replacement(release):
+            if threading.current_thread() is threading.main_thread():
+                return publish(release)
+            if when == "after":
+                publish(release)
+            raise OSError("made-up outage")
 
-    def fail_after(release):
-        fail_before(publish(release))
+        return replacement
 
     def run(table: str, start) -> None:
         rows = pq.read_table(f"{awkward_folder}/{table}.parquet")
         order = random.Random(0).sample(range(len(rows)), len(rows))
         feed = Feed(spark, table, str(inbox))
         inbox.mkdir()
-        for part, failure in enumerate([None, fail_before, fail_after]):
+        for part, failure in enumerate([None, "before", "after"]):
             pq.write_table(rows.take(order[part::3] + order[:150]), inbox / f"{part}.parquet")
             if failure:
                 with monkeypatch.context() as patched:
-                    patched.setattr(Release, "publish", failure)
+                    patched.setattr(Release, "publish", failing_in_batches(failure))
                     with pytest.raises(StreamingQueryException, match="made-up outage"):
                         run_to_end(*start(feed))
             run_to_end(*start(feed))
