@@ -1,4 +1,4 @@
-"""Relational steps that many operators share."""
+"""Relational steps that operators, sources and jobs share."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most that a measured lookup may take up in memory and still be sent to every executor.
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null in its rows."""
@@ -37,3 +40,10 @@ def value_range(values: DataFrame) -> tuple[Column, Column]:
     # As text, timestamps reach the plan untouched by Python's time zone.
     low, high = values.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
     return F.lit(low).cast(kind), F.lit(high).cast(kind)
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a stored or materialised frame against ``MAX_BROADCAST_BYTES``."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(32 + 16 * len(frame.columns)))
+    return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.frames import value_range
 from seatwise.jobs import layout
 from seatwise.operators import changes, expansion, governance, metering
-from seatwise.operators.frames import value_range
 from seatwise.operators.restatement import mrr_restatement
 from seatwise.policy import DiscountPolicy, ExpansionPolicy
 from seatwise.session import side_by_side
@@ -29,7 +29,8 @@ def _screen(tables: Tables, delivered: DataFrame) -> DataFrame:
 
 
 def _ledger_updates(release: Release, screened: DataFrame) -> DataFrame:
-    return changes.ledger_updates(release.read("deals"), changes.valid_changes(screened))
+    best = materialise(changes.best_changes(changes.valid_changes(screened)))
+    return changes.ledger_updates(release.lookup(layout.DEALS, best), best)
 
 
 def _write_changes(release: Release, delivered: DataFrame) -> Release:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.frames import stack, total_by
 from seatwise.functions.dates import date_literal
 from seatwise.functions.deals import is_live, is_lost, is_open, is_won, mrr, weighted_value
 from seatwise.functions.numeric import MONEY, WEIGHTED_MONEY, money_sum, ratio
@@ -14,7 +15,6 @@ from seatwise.jobs import load
 from seatwise.measures import evaluate, reports
 from seatwise.operators import cohorts, expansion, price_test, usage
 from seatwise.operators.constraints import Batch
-from seatwise.operators.frames import stack, total_by
 from seatwise.policy import Policy
 from seatwise.session import side_by_side
 from seatwise.sources.scratch import materialise

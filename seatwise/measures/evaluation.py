@@ -8,11 +8,11 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.frames import stack, total_by
 from seatwise.functions.dates import date_literal
 from seatwise.measures import totals
 from seatwise.measures.catalogue import MEASURES, Source
 from seatwise.measures.slicing import ACCOUNT, ATTRIBUTES, CALENDAR, Slicing
-from seatwise.operators.frames import stack, total_by
 from seatwise.policy import PriceTestDesign
 from seatwise.sources.tables import Tables
 

@@ -15,7 +15,7 @@ from seatwise.measures.evaluation import evaluate
 from seatwise.measures.slicing import NO_DAYS, Slicing
 from seatwise.measures.totals import balance_terms, booking_amounts, booking_totals, reading_days
 from seatwise.operators.balances import balances_on
-from seatwise.operators.skew import lookup_join
+from seatwise.operators.skew import short_list_join
 from seatwise.policy import CALENDAR_SPAN, PriceTestDesign
 from seatwise.sources.scratch import materialise
 from seatwise.sources.tables import Tables
@@ -155,7 +155,7 @@ def overage_targets(tables: Tables) -> DataFrame:
         money_sum("expansion_acv_opportunity").alias("region_opportunity")
     )
     return (
-        lookup_join(targets, regions, ["region"], spread_by="account_id")
+        short_list_join(targets, regions, ["region"], spread_by="account_id")
         .select(*targets.columns, "region_opportunity")
         .orderBy(F.desc("expansion_acv_opportunity"), "account_id")
     )

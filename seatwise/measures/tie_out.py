@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.frames import stack
 from seatwise.functions.dates import date_literal, month_end_of
 from seatwise.measures.evaluation import evaluate
 from seatwise.operators import cohorts, price_test
-from seatwise.operators.frames import stack
 from seatwise.sources.tables import Tables
 
 # Smaller differences are noise: far less than a cent, and than any digit that a report shows.

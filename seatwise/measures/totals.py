@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.frames import total_by
 from seatwise.functions.columns import literal_array, named
 from seatwise.functions.dates import date_literal, dates_before
 from seatwise.functions.deals import (
@@ -22,7 +23,6 @@ from seatwise.functions.deals import (
 from seatwise.measures.catalogue import Source
 from seatwise.measures.slicing import ACCOUNT, CALENDAR, DEAL, TIER, Slicing
 from seatwise.operators import balances, price_test
-from seatwise.operators.frames import total_by
 from seatwise.operators.skew import lookup_join
 from seatwise.operators.usage import excess_seats
 

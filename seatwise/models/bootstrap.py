@@ -13,10 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.frames import total_by
 from seatwise.functions.columns import named
 from seatwise.functions.deals import ARMS, in_price_test
 from seatwise.operators import price_test
-from seatwise.operators.frames import total_by
 from seatwise.policy import PriceTestDesign
 
 # Below this many accounts, a tier gets no interval.

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.frames import stack
 from seatwise.functions.columns import first_label, named
 from seatwise.functions.dates import date_literal
 from seatwise.functions.deals import RENEWING_TYPES, is_ever_live, is_won
 from seatwise.functions.numeric import clamp
 from seatwise.models.logistic import fit_logistic, on_grid
-from seatwise.operators.frames import stack
 from seatwise.operators.usage import usage_score
 from seatwise.policy import ExpansionPolicy
 from seatwise.sources.schemas import USAGE_MEASURES

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.frames import total_by
 from seatwise.functions.columns import named
 from seatwise.functions.numeric import ratio, relative_change
 from seatwise.operators import price_test
-from seatwise.operators.frames import total_by
 from seatwise.sources.scratch import materialise
 
 # Up to this many cells, each tier's are raked within one task and no adjustment needs a shuffle.

@@ -13,10 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.frames import total_by
 from seatwise.functions.columns import named
 from seatwise.functions.dates import month_ordinal
 from seatwise.functions.deals import is_ever_live, is_live, mrr
-from seatwise.operators.frames import total_by
 
 # The first tick at which a contract counts towards a balance, and the first at which it no
 # longer does. A contract whose span is null or empty never counts.

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.frames import stack, total_by
 from seatwise.functions.dates import CALENDAR_ATTRIBUTES, date_literal
-from seatwise.operators.frames import stack, total_by
 from seatwise.policy import CALENDAR_SPAN
 
 # The eleven attributes that the warehouse stores.

@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.frames import first_row
 from seatwise.functions.columns import first_label
 from seatwise.functions.deals import economics, is_lost, is_open, is_won
 from seatwise.operators.constraints import breaks_a_check, lacks_a_value
-from seatwise.operators.frames import first_row
 from seatwise.operators.screening import is_valid, origin_after, reject_unknown_accounts
 from seatwise.policy import CRM_STAGES
 from seatwise.sources.schemas import DEAL_COLUMNS
@@ -102,28 +102,30 @@ def as_ledger(deals: DataFrame) -> DataFrame:
     )
 
 
-def winning_changes(ledger: DataFrame, valid: DataFrame, recalled: Sequence[str]) -> DataFrame:
-    """Each deal's best change, if it beats the ledger's row or the deal is new.
+def best_changes(valid: DataFrame) -> DataFrame:
+    """Each deal's highest-ranking valid change."""
+    return first_row(valid, ["deal_id"], precedence().desc())
+
+
+def winning_changes(ledger: DataFrame, best: DataFrame, recalled: Sequence[str]) -> DataFrame:
+    """Those of the :func:`best_changes` that beat the ledger's row, or whose deal is new.
 
     The struct ``previous`` holds the ``recalled`` columns of the beaten row, null for new deals.
-    The ledger is first cut down to the deals in question, which for a small batch is a broadcast
-    and saves shuffling the ledger.
     """
-    current = ledger.join(valid.select("deal_id").distinct(), "deal_id", "left_semi").select(
+    current = ledger.select(
         "deal_id", precedence().alias("to_beat"), F.struct(*recalled).alias("previous")
     )
     return (
-        first_row(valid, ["deal_id"], precedence().desc())
-        .join(current, "deal_id", "left")
+        best.join(current, "deal_id", "left")
         .where(F.isnull("to_beat") | (precedence() > F.col("to_beat")))
         .drop("to_beat")
     )
 
 
-def ledger_updates(ledger: DataFrame, valid: DataFrame) -> DataFrame:
-    """The ledger rows that valid changes add or replace, with their economics worked out anew."""
+def ledger_updates(ledger: DataFrame, best: DataFrame) -> DataFrame:
+    """The ledger rows that the best changes add or replace, with economics worked out anew."""
     return (
-        winning_changes(ledger, valid, recalled=["transaction_id", "origin"])
+        winning_changes(ledger, best, recalled=["transaction_id", "origin"])
         .withColumns(
             {
                 **economics(),

@@ -6,11 +6,11 @@ MRR is read at month ends. An account counts from its signup month on, paying or
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.frames import stack, total_by
 from seatwise.functions.columns import first_label, named
 from seatwise.functions.dates import date_literal, month_end_of, month_ordinal, month_start_of
 from seatwise.functions.numeric import MONEY, half_up, money_sum, percent, ratio, whole_units
 from seatwise.operators.balances import balance_steps, contracts, each_tick, month_end_span
-from seatwise.operators.frames import stack, total_by
 from seatwise.sources.tables import Tables
 
 # The movements that each line of the bridge from starting to ending MRR collects.

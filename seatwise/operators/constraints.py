@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.frames import stack
 from seatwise.functions.columns import any_of, every_label
-from seatwise.operators.frames import stack
-from seatwise.operators.skew import findings_join, lookup_join
+from seatwise.operators.skew import short_list_join, lookup_join
 from seatwise.sources.schemas import BUSINESS_COLUMNS, DIMENSIONS, FACTS, SURROGATE_KEYS
 from seatwise.sources.scratch import materialise
 
@@ -142,7 +142,7 @@ def shared_keys(batch: Batch) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min("row_id").alias("first_row_id"))
         .where(F.col("copies") > 1)
     )
-    return findings_join(values, repeated, key, spread_by="row_id", how="inner").drop("key_value")
+    return short_list_join(values, repeated, key, spread_by="row_id", how="inner").drop("key_value")
 
 
 def dangling_references(batch: Batch) -> DataFrame:

@@ -16,6 +16,7 @@ from seatwise.functions.numeric import (
     whole_units,
 )
 from seatwise.operators import ranking, usage
+from seatwise.operators.skew import short_list_join
 from seatwise.policy import ExpansionPolicy
 from seatwise.sources.scratch import materialise
 from seatwise.sources.tables import Tables
@@ -119,16 +120,17 @@ def with_actions(candidates: DataFrame, tiers: DataFrame) -> DataFrame:
     )
 
 
-def _regional_ranks(ranked: DataFrame) -> DataFrame:
-    """The rank of each index value in its region. The index takes at most 1,001 values."""
+def _with_regional_rank(ranked: DataFrame) -> DataFrame:
+    """Add ``rank_in_region`` by ranking the index's values, of which there are at most 1,001."""
     higher = (
         Window.partitionBy("region")
         .orderBy(F.desc("readiness_index"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     rank = F.zeroifnull(F.sum("count").over(higher)) + 1
-    ties = ranked.groupBy("region", "readiness_index").count()
-    return ties.select("region", "readiness_index", rank.alias("rank_in_region"))
+    tie = ["region", "readiness_index"]
+    ranks = ranked.groupBy(*tie).count().select(*tie, rank.alias("rank_in_region"))
+    return short_list_join(ranked, ranks, tie, spread_by="account_id")
 
 
 def expansion_worklist(tables: Tables, policy: ExpansionPolicy = ExpansionPolicy()) -> DataFrame:
@@ -155,7 +157,7 @@ def expansion_worklist(tables: Tables, policy: ExpansionPolicy = ExpansionPolicy
     )
     ranked = rank_candidates(candidates, policy)
     return (
-        ranked.join(_regional_ranks(ranked), ["region", "readiness_index"])
+        _with_regional_rank(ranked)
         .orderBy("position")
         .select(
             "account_id",

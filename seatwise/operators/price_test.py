@@ -18,6 +18,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.frames import total_by
 from seatwise.functions.columns import first_label, named
 from seatwise.functions.deals import ARMS, in_price_test, is_won, margin
 from seatwise.functions.numeric import (
@@ -29,7 +30,6 @@ from seatwise.functions.numeric import (
     relative_change,
     snap_to_zero,
 )
-from seatwise.operators.frames import total_by
 from seatwise.operators.skew import lookup_join
 from seatwise.policy import PriceTestDesign
 

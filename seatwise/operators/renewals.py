@@ -8,6 +8,7 @@ calendar allows only so many, and work on those.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.frames import first_row, stack, total_by
 from seatwise.functions.columns import count_below, first_label
 from seatwise.functions.dates import date_literal
 from seatwise.functions.deals import (
@@ -18,7 +19,6 @@ from seatwise.functions.deals import (
     is_won,
 )
 from seatwise.functions.numeric import money_sum, ratio
-from seatwise.operators.frames import first_row, stack, total_by
 from seatwise.operators.skew import lookup_join
 from seatwise.sources.tables import Tables
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.frames import stack
 from seatwise.functions.dates import date_literal, month_end_of, month_ordinal
 from seatwise.functions.numeric import MONEY
 from seatwise.operators.balances import balance_steps, contracts, month_end_span, totals_per_tick
-from seatwise.operators.frames import stack
 from seatwise.sources.tables import Tables
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.operators.skew import findings_join, lookup_join
+from seatwise.operators.skew import short_list_join, lookup_join
 
 
 def is_valid() -> Column:
@@ -25,7 +25,7 @@ def reject_unknown_accounts(
     known = accounts.select(*key)
     if hot_accounts is None:
         strangers = rows.select(*key).distinct().join(known, key, "left_anti")
-        joined = findings_join(rows, strangers.withColumn("stranger", F.lit(True)), key, row_id)
+        joined = short_list_join(rows, strangers.withColumn("stranger", F.lit(True)), key, row_id)
         unknown = F.col("stranger")
     else:
         known = known.withColumn("known", F.lit(True))

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.frames import fits_broadcast
 from seatwise.session import shuffle_partitions
 from seatwise.sources.scratch import materialise
 
@@ -14,9 +15,6 @@ from seatwise.sources.scratch import materialise
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 
-# The most that a measured lookup may take up in memory and still be sent to every executor.
-MAX_BROADCAST_BYTES = 64 << 20
-
 
 def _fingerprint(keys: Sequence[str]) -> Column:
     # Hashed as text, so that an int key on one side matches a bigint key on the other.
@@ -69,24 +67,17 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a stored or materialised frame against ``MAX_BROADCAST_BYTES``."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(32 + 16 * len(frame.columns)))
-    return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
-
-
-def findings_join(
-    facts: DataFrame, findings: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+def short_list_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
     """A :func:`lookup_join` with a list that is usually short, such as keys found to be faulty.
 
     The list is computed and measured first. If it is small, the facts are not shuffled at all.
     """
-    findings = materialise(findings)
-    if fits_broadcast(findings):
-        return facts.join(F.broadcast(findings), list(keys), how)
-    return lookup_join(facts, findings, keys, spread_by, how)
+    lookup = materialise(lookup)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(facts, lookup, keys, spread_by, how)
 
 
 def thin_copies(rows: DataFrame, row_id: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.frames import stack
 from seatwise.functions.columns import named
 from seatwise.functions.deals import economics
 from seatwise.jobs import feeds, layout
 from seatwise.operators import changes, governance, history
-from seatwise.operators.frames import stack
 from seatwise.plans.working_copy import working_copy
 from seatwise.session import side_by_side
 from seatwise.sources.schemas import DEAL_COLUMNS

@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.frames import stack
 from seatwise.jobs import exchange, feeds, layout, load, reporting
 from seatwise.operators import calendar, metering
-from seatwise.operators.frames import stack
 from seatwise.plans.working_copy import working_copy
 from seatwise.session import side_by_side
 from seatwise.sources import rulebook

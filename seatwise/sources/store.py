@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.operators.frames import first_row, stack
+from seatwise.frames import first_row, fits_broadcast, stack
 from seatwise.session import side_by_side
 from seatwise.sources.files import Files
 from seatwise.sources.schemas import ddl
@@ -106,14 +106,30 @@ class Release:
         """A table. Upserted rows win over older ones with their key; filters reach the scans."""
         if name not in self:
             raise LookupError(f"no table {name!r} has been published under {self.root}")
-        return self._merged(name, self.folders(name))
+        return self._merged(name, self._scans(name))
 
-    def _merged(self, name: str, folders: Sequence[str]) -> DataFrame:
+    def lookup(self, table: Table, wanted: DataFrame, within: Column | None = None) -> DataFrame:
+        """The table's rows that share a key with a row of ``wanted``, a materialised frame.
+
+        Each folder is cut down before the folders are merged. While the keys are few enough to
+        broadcast, the table is therefore scanned but never shuffled. ``within`` is a condition
+        that all wanted keys meet, to narrow that scan.
+        """
+        keys = wanted.select(*table.key)
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+        scans = self._scans(table.name, within)
+        return self._merged(table.name, [s.join(keys, keys.columns, "left_semi") for s in scans])
+
+    def _scans(self, name: str, within: Column | None = None) -> list[DataFrame]:
+        reader = self.spark.read.schema(ddl(self._tables[name]["columns"]))
+        scans = [reader.parquet(folder) for folder in self.folders(name)]
+        return scans if within is None else [scan.where(within) for scan in scans]
+
+    def _merged(self, name: str, scans: Sequence[DataFrame]) -> DataFrame:
         entry = self._tables[name]
-        if not folders:
+        if not scans:
             return empty_table(self.spark, entry["columns"])
-        reader = self.spark.read.schema(ddl(entry["columns"]))
-        base, *later = [reader.parquet(folder) for folder in folders]
+        base, *later = scans
         key = entry.get("upserted_on")
         if key and later:
             base = base.join(stack(later), key, "left_anti")
@@ -130,12 +146,11 @@ class Release:
     def unseen(self, table: Table, rows: DataFrame, within: Column | None = None) -> DataFrame:
         """The rows whose key the table does not hold yet; appending those makes replays harmless.
 
-        ``within`` is a condition that all of ``rows`` meet, to narrow the scan of the table.
+        ``within`` is a condition that the keys of all ``rows`` meet, to narrow the table's scan.
         """
         if table.name not in self:
             return rows
-        stored = self.read(table.name)
-        stored = stored if within is None else stored.where(within)
+        stored = self._merged(table.name, self._scans(table.name, within))
         return rows.join(stored, list(table.key), "left_anti").select(*rows.columns)
 
     def write(self, *writes: Write) -> "Release":
@@ -148,9 +163,8 @@ class Release:
         table, mode, rows = write
         entry = self._tables.get(table.name) if mode != "replace" else None
         if entry and len(entry["folders"]) >= MAX_FOLDERS:
-            folders = self.folders(table.name)
-            spared = _folders_to_spare([self._files.size(folder) for folder in folders])
-            absorbed = self._merged(table.name, folders[spared:])
+            spared = _folders_to_spare(list(map(self._files.size, self.folders(table.name))))
+            absorbed = self._merged(table.name, self._scans(table.name)[spared:])
             if mode == "upsert":
                 absorbed = absorbed.join(rows, list(table.key), "left_anti")
             rows, entry = rows.unionByName(absorbed), entry | {"folders": entry["folders"][:spared]}

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seatwise.frames import stack, total_by, value_range
 from seatwise.functions.deals import is_lost, is_open, is_won, weighted_value
 from seatwise.functions.numeric import MONEY, WEIGHTED_MONEY
 from seatwise.jobs import feeds
 from seatwise.operators import changes, governance
-from seatwise.operators.frames import stack, total_by, value_range
 from seatwise.policy import DiscountPolicy
 from seatwise.sources.schemas import SCHEMAS
 from seatwise.sources.scratch import materialise
@@ -26,6 +26,7 @@ POLLING_INTERVAL = "1 hour"
 
 _CONTENT = [name for name in SCHEMAS["deal_changes"] if name not in ("change_seq", "polled_at")]
 _BOOKED = ("close_date", "contract_tier", "deal_stage", "realized_price", "win_probability")
+_COUNTED = ("deal_id", *_BOOKED, *changes.EDIT_ORDER)
 
 
 def _no_changes(feed: Feed) -> DataFrame:
@@ -80,8 +81,7 @@ def _land_changes(release: Release, delivered: DataFrame) -> Release:
     unseen = release.unseen(DELIVERIES, delivered.dropDuplicates(["change_seq"]), same_numbers)
     arrived = materialise(_as_versions(unseen))
     same_times = F.col("modified_at").between(*value_range(arrived.select("modified_at")))
-    keys = arrived.select(*VERSIONS.key).distinct()
-    known = release.read(VERSIONS.name).where(same_times).join(keys, keys.columns, "left_semi")
+    known = release.lookup(VERSIONS, arrived, same_times)
     return release.write(
         VERSIONS.upsert(_merge_versions(stack([arrived, known]))),
         DELIVERIES.append(arrived.select("change_seq")),
@@ -155,10 +155,10 @@ def _update_bookings(release: Release, tables: Tables, delivered: DataFrame) ->
     The totals and the versions that they count are published together, so a replayed batch finds
     no winner and moves nothing.
     """
-    counted = release.read(COUNTED_DEALS.name)
     screened = changes.screen_changes(delivered, tables.accounts, tables.tiers)
-    valid = materialise(changes.valid_changes(screened).select(*counted.columns))
-    winners = materialise(changes.winning_changes(counted, valid, recalled=_BOOKED))
+    best = materialise(changes.best_changes(changes.valid_changes(screened).select(*_COUNTED)))
+    counted = release.lookup(COUNTED_DEALS, best)
+    winners = materialise(changes.winning_changes(counted, best, recalled=_BOOKED))
     beaten = winners.dropna(subset="previous").select("previous.*")
     totals = _booking_totals(
         release.read(BOOKINGS.name), _contributions(winners, 1), _contributions(beaten, -1)
@@ -178,7 +178,7 @@ def start_bookings(feed: Feed, tables: Tables, target: str) -> StreamingQuery:
         ledger = tables.deals
         ledger = ledger if "change_seq" in ledger.columns else changes.as_ledger(ledger)
         release.write(
-            COUNTED_DEALS.replace(ledger.select("deal_id", *_BOOKED, "modified_at", "change_seq")),
+            COUNTED_DEALS.replace(ledger.select(*_COUNTED)),
             BOOKINGS.replace(_booking_totals(_contributions(ledger, 1))),
         ).publish()
     return feed.for_each_batch(

@@ -180,7 +180,7 @@ def test_dropping_accounts_again_changes_nothing_with_or_without_a_broadcast(
     load.drop_accounts(spark, warehouse, doomed)
     once = contents(spark, warehouse)
     assert [len(once[name]) for name in ("accounts", "deals", "usage_snapshots")] == [1, 1, 1]
-    monkeypatch.setattr("seatwise.operators.skew.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("seatwise.frames.MAX_BROADCAST_BYTES", 0)
     load.drop_accounts(spark, warehouse, doomed)
     assert contents(spark, warehouse) == once
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from seatwise import frames
 from seatwise.operators import ranking, skew
 from tests.comparison import assert_same_rows
 
@@ -66,11 +67,11 @@ def test_lookup_join_spreads_the_hot_key(lopsided):
     assert max(size for _, size in sizes) < 6000 / 4
 
 
-def test_findings_are_broadcast_only_while_they_are_small(lopsided, monkeypatch, capsys):
+def test_a_list_is_broadcast_only_while_it_is_small(lopsided, monkeypatch, capsys):
     findings = lopsided.groupBy("key").count()
-    for limit, broadcast in ((skew.MAX_BROADCAST_BYTES, True), (1000, False)):
-        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
-        joined = skew.findings_join(lopsided, findings, ["key"], "id")
+    for limit, broadcast in ((frames.MAX_BROADCAST_BYTES, True), (1000, False)):
+        monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+        joined = skew.short_list_join(lopsided, findings, ["key"], "id")
         joined.explain()
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
         assert_same_rows(joined, lopsided.join(findings, "key", "left"))

@@ -69,6 +69,19 @@ def test_merging_small_changes_leaves_a_large_table_unwritten(opened, rows, monk
     assert content(opened(), RIGHT) == "bcdd".ljust(20_000, "a")
 
 
+def test_a_lookup_cuts_every_folder_down_by_broadcast_before_merging(
+    opened, rows, as_on_a_cluster, capsys
+):
+    for first, stop, label in [(0, 9, "a"), (2, 5, "b"), (3, 4, "c")]:
+        opened().write(RIGHT.upsert(rows(first, stop, label))).publish()
+    found = opened().lookup(RIGHT, rows(1, 4, "wanted"))
+    found.explain()
+    plan = capsys.readouterr().out.splitlines()
+    above_scans = [plan[n - 2] + plan[n - 1] for n, line in enumerate(plan) if "FileScan" in line]
+    assert above_scans and all("BroadcastHashJoin" in lines for lines in above_scans)
+    assert sorted(map(tuple, found.collect())) == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_appending_only_unseen_rows_makes_a_replay_harmless(opened, rows, monkeypatch):
     monkeypatch.setattr(store, "MAX_FOLDERS", 2)
     for first, stop, label in [(0, 2, "a"), (1, 3, "b"), (1, 3, "b")]:
