@@ -16,7 +16,7 @@ from seatwise.policy import Policy
 from seatwise.session import build_session
 from seatwise.sources import rulebook
 from seatwise.sources.database import URL_VARIABLE, Database
-from seatwise.sources.store import Release
+from seatwise.sources.store import Release, retry_if_overtaken
 from seatwise.sources.tables import Tables, read_staged, read_table
 from seatwise.streaming import deals as deal_streams
 from seatwise.streaming import usage as usage_streams
@@ -137,7 +137,10 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 def _sweep(spark: SparkSession, options: Options) -> None:
     """Daily: propose expansion deals for the accounts that have outgrown their seats."""
     tables, policy = Tables(Release(spark, options.warehouse).read), _policy(spark, options)
-    print(feeds.sweep_usage(tables, options.warehouse, policy.expansion).count(), "proposals stand")
+    proposals = retry_if_overtaken(
+        lambda: feeds.sweep_usage(tables, options.warehouse, policy.expansion)
+    )
+    print(proposals.count(), "proposals stand")
 
 
 def _stream(spark: SparkSession, options: Options) -> None:

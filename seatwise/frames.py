@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # The most that a measured lookup may take up in memory and still be sent to every executor.
 MAX_BROADCAST_BYTES = 64 << 20
 
+MAX_SKETCHING_TASKS = 2000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null in its rows."""
@@ -47,3 +49,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(32 + 16 * len(frame.columns)))
     return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """The frame in at most ``MAX_SKETCHING_TASKS`` partitions, without a shuffle.
+
+    Every task builds a sketch of its own, and a single task merges all those of a group. Over
+    the million splits of a very large table, that would be far too much for it.
+    """
+    return frame.coalesce(MAX_SKETCHING_TASKS)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.frames import for_sketching
 from seatwise.functions.columns import every_label, first_label, named
 from seatwise.functions.deals import (
     approver,
@@ -98,7 +99,7 @@ def discount_quantiles(deals: DataFrame, rank_error: float = 0.001) -> DataFrame
     discount = discount_pct()
     quantiles = F.percentile_approx(discount, [0.5, 0.9, 0.99], round(1 / rank_error))
     return (
-        deals.where(is_won())
+        for_sketching(deals.where(is_won()))
         .groupBy("contract_tier", F.trunc("close_date", "quarter").alias("quarter_start"))
         .agg(
             F.count("*").alias("deals_won"),

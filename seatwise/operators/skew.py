@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.frames import fits_broadcast
+from seatwise.frames import fits_broadcast, for_sketching
 from seatwise.session import shuffle_partitions
 from seatwise.sources.scratch import materialise
 
@@ -29,7 +29,7 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], min_rows: int = 0) -> list[i
     capacity = min(4 * shuffle_partitions(facts.sparkSession), MAX_HOT_KEYS)
     sizes = F.lit(capacity), F.lit(8 * capacity)
     sketch = F.call_function("approx_top_k", _fingerprint(keys), *sizes)
-    total, frequent = facts.agg(F.count("*"), sketch).first()
+    total, frequent = for_sketching(facts).agg(F.count("*"), sketch).first()
     return sorted(key for key, rows in frequent if rows >= max(total / capacity, min_rows))
 
 

@@ -7,10 +7,11 @@ release whole, and can simply be run again. Nothing is ever overwritten or delet
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +29,21 @@ from seatwise.sources.tables import empty_table
 MAX_FOLDERS = 24
 MAX_REWRITE_FACTOR = 4
 
+Result = TypeVar("Result")
+
 
 class ConcurrentPublish(RuntimeError):
     """Another job published after this one opened its release. Running it again is safe."""
 
 
+def retry_if_overtaken(job: Callable[[], Result], attempts: int = 3) -> Result:
+    """Run an idempotent job, and run it again if another one published first."""
+    for _ in range(attempts - 1):
+        with suppress(ConcurrentPublish):
+            return job()
+    return job()
+
+
 @dataclass(frozen=True)
 class Table:
     """A published table: its name, the key that identifies a row, and its physical layout."""

@@ -12,7 +12,7 @@ from seatwise.operators import changes, governance
 from seatwise.policy import DiscountPolicy
 from seatwise.sources.schemas import SCHEMAS
 from seatwise.sources.scratch import materialise
-from seatwise.sources.store import Release, Table
+from seatwise.sources.store import Release, Table, retry_if_overtaken
 from seatwise.sources.tables import Tables, empty_table
 from seatwise.streaming.feed import Feed
 
@@ -37,12 +37,11 @@ def start_margin_guard(
     feed: Feed, warehouse: str, policy: DiscountPolicy = DiscountPolicy()
 ) -> StreamingQuery:
     """Put each batch of changes through ``jobs.feeds.guard_changes``. The ledger is the state."""
-    return feed.for_each_batch(
-        feed.read(),
-        lambda batch: feeds.guard_changes(feed.spark, warehouse, batch, policy),
-        warehouse,
-        "margin_guard",
-    )
+
+    def guard(batch: DataFrame) -> None:
+        retry_if_overtaken(lambda: feeds.guard_changes(feed.spark, warehouse, batch, policy))
+
+    return feed.for_each_batch(feed.read(), guard, warehouse, "margin_guard")
 
 
 def _as_versions(deliveries: DataFrame) -> DataFrame:

@@ -51,6 +51,19 @@ def test_the_second_of_two_concurrent_writers_is_refused(opened, rows):
     assert content(opened(), LEFT) == "a"
 
 
+def test_an_overtaken_job_is_run_again_on_top_of_the_other(opened, rows):
+    rivals = [opened().write(RIGHT.replace(rows(0, 1, "r")))]
+
+    def job() -> Release:
+        draft = opened().write(LEFT.replace(rows(0, 1, "l")))
+        if rivals:
+            rivals.pop().publish()
+        return draft.publish()
+
+    assert store.retry_if_overtaken(job).number == 2
+    assert (content(opened(), LEFT), content(opened(), RIGHT)) == ("l", "r")
+
+
 def test_later_upserts_win_before_and_after_folders_are_merged(opened, rows, monkeypatch):
     monkeypatch.setattr(store, "MAX_FOLDERS", 3)
     steps = [(0, 4, "a", "aaaa"), (2, 5, "b", "aabbb"), (1, 3, "c", "accbb"), (4, 6, "d", "accbdd")]
