@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seatwise.operators.skew import hot_keys, thin_copies
 from seatwise.session import shuffle_partitions
+from seatwise.sources.files import Files
 from seatwise.sources.schemas import SCHEMAS, ddl
 from seatwise.sources.scratch import new_folder
 from seatwise.sources.tables import read_table, table_path
@@ -27,6 +28,9 @@ _STATE_SETTINGS = {
 # In a nearly empty inbox every key has a large share; so few rows say nothing about skew.
 _MIN_HOT_ROWS = 25
 
+# Every partition of a stream commits state in every batch, so a small replay should have few.
+_REPLAY_BYTES_PER_TASK = 8 << 20
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -53,7 +57,8 @@ class Feed:
         first dealt out, unchanged, to more files, keeping rows of one ``arrival`` together.
         """
         archive, inbox = read_table(spark, folder, table), table_path(folder, table)
-        files, splits = len(archive.inputFiles()), max(archive.rdd.getNumPartitions(), batches)
+        files = len(archive.inputFiles())
+        splits = max(ceil(Files(spark).size(inbox) / _REPLAY_BYTES_PER_TASK), batches)
         if files < batches:
             files, inbox = batches * ceil(splits / batches), new_folder(spark, f"{table}-inbox")
             archive.repartition(files, arrival).write.parquet(inbox)
