@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -30,6 +31,7 @@ _MIN_HOT_ROWS = 25
 
 # Every partition of a stream commits state in every batch, so a small replay should have few.
 _REPLAY_BYTES_PER_TASK = 8 << 20
+_MIN_REPLAY_TASKS = 3
 
 
 @dataclass(frozen=True)
@@ -56,15 +58,21 @@ class Feed:
         An archive of many files is streamed where it lies. One of fewer files than batches is
         first dealt out, unchanged, to more files, keeping rows of one ``arrival`` together.
         """
-        archive, inbox = read_table(spark, folder, table), table_path(folder, table)
-        files = len(archive.inputFiles())
-        splits = max(ceil(Files(spark).size(inbox) / _REPLAY_BYTES_PER_TASK), batches)
-        if files < batches:
-            files, inbox = batches * ceil(splits / batches), new_folder(spark, f"{table}-inbox")
-            archive.repartition(files, arrival).write.parquet(inbox)
-        files_per_batch = min(files // batches, cls.files_per_batch)
-        partitions = min(splits, shuffle_partitions(spark))
-        return cls(spark, table, inbox, files_per_batch, partitions=partitions)
+        archive, path = read_table(spark, folder, table), table_path(folder, table)
+        tasks = max(ceil(Files(spark).size(path) / _REPLAY_BYTES_PER_TASK), _MIN_REPLAY_TASKS)
+        feed = cls(spark, table, path, partitions=min(tasks, shuffle_partitions(spark)))
+        if len(feed.files()) < batches:
+            feed = replace(feed, inbox=new_folder(spark, f"{table}-inbox"))
+            archive.repartition(batches * feed.partitions, arrival).write.parquet(feed.inbox)
+        share = max(len(feed.files()) // batches, 1)
+        return replace(feed, files_per_batch=min(share, feed.files_per_batch))
+
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(ddl(SCHEMAS[self.table])).parquet(*paths)
+
+    def files(self) -> list[str]:
+        """The files that have landed so far, by name."""
+        return sorted(map(unquote, self._scan(self.inbox).inputFiles()))
 
     def read(self) -> DataFrame:
         """The feed as a stream, with the table's declared schema."""
@@ -75,9 +83,8 @@ class Feed:
 
     def hot_keys(self, keys: Sequence[str]) -> list[int]:
         """The hot keys of this stream, judged by one batch's worth of its files."""
-        reader = self.spark.read.schema(ddl(SCHEMAS[self.table]))
-        files = sorted(reader.parquet(self.inbox).inputFiles())[-self.files_per_batch :]
-        return hot_keys(reader.parquet(*files), keys, _MIN_HOT_ROWS) if files else []
+        files = self.files()[-self.files_per_batch :]
+        return hot_keys(self._scan(*files), keys, _MIN_HOT_ROWS) if files else []
 
     def read_for_deduplication(self, row_id: str) -> DataFrame:
         """Like :meth:`read`, but copies are thinned out first if the feed is flooded with some."""

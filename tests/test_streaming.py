@@ -35,7 +35,7 @@ def run_roughly(spark, awkward_folder, tmp_path, monkeypatch):
 
     The second part's batch is first made to fail just before it publishes, the third's just after.
     """
-    publish, inbox = Release.publish, tmp_path / "inbox"
+    publish, inbox = Release.publish, tmp_path / "inbox with spaces"
 
     def failing_in_batches(when: str):
         def replacement(release):
