@@ -7,9 +7,10 @@ import pytest
 
 from seatwise import Release
 from seatwise.cli import main
+from seatwise.sources.database import Database
 from seatwise.sources.schemas import BUSINESS_COLUMNS
 from seatwise.sources.tables import read_table
-from tests.builders import TIERS, account, change, deal, rule_book, snapshot, write_folder
+from tests.builders import TIERS, account, change, deal, reading, rule_book, snapshot, write_folder
 from tests.comparison import assert_same_rows
 
 
@@ -32,6 +33,8 @@ def folder(tmp_path):
         deals=[deal(1)],
         usage_snapshots=[snapshot(1, day, seats=20) for day in days],
         deal_changes=[change(1, "Z", "won", list_price=2400)],
+        meter_readings=[reading(1, 1, "2026-04-10 08:00", seats=20)],
+        deal_csv_lines=[{"line_id": 1, "raw_line": "1,cut off"}],
         rule_books=[rule_book()],
     )
 
@@ -85,6 +88,34 @@ def test_csv_files_from_other_tools_can_be_loaded(spark, run, folder, tmp_path,
         assert_same_rows(loaded.select(*columns), read_table(spark, folder, name).select(*columns))
 
 
+def test_maintenance_commands(spark, run, folder, tmp_path):
+    warehouse = f"{tmp_path}/warehouse"
+    run(f"load {folder} --warehouse {warehouse} --load")
+    run(f"upsert {folder} {warehouse}")
+    run(f"merge-usage {folder} {warehouse}")
+    assert "inserted" in run(f"show {warehouse} deals")
+    assert "replaced" in run(f"show {warehouse} usage_snapshots")
+    assert "2400.00" in run(f"copy-to-database {warehouse} --url {Database.embedded(spark).url}")
+    assert "true" in run(f"ingest-csv {folder} {tmp_path}/ingested")
+    run(f"drop-accounts {folder}/accounts.parquet {warehouse}")
+    assert Release(spark, warehouse).read("deals").isEmpty()
+
+
+def test_each_monitoring_stream_keeps_its_table(spark, run, folder, tmp_path):
+    warehouse = f"{tmp_path}/warehouse"
+    run(f"load {folder} --warehouse {warehouse} --load")
+    for name, feed, table, rows in [
+        ("change-landing", "deal_changes", "deal_versions", 1),
+        ("guard-counts", "deal_changes", "hourly_guard_counts", 1),
+        ("usage-snapshots", "meter_readings", "monthly_usage", 1),
+        ("capacity-alerts", "usage_snapshots", "capacity_alerts", 3),
+    ]:
+        (inbox := tmp_path / name).mkdir()
+        (inbox / "poll.parquet").write_bytes(Path(folder, f"{feed}.parquet").read_bytes())
+        run(f"stream {name} {inbox} {warehouse}")
+        assert Release(spark, f"{warehouse}/_streams/{name}").read(table).count() == rows
+
+
 def test_queries_can_be_listed_and_written_out(spark, run, folder, tmp_path):
     assert "price_test_report" in run("list")
     run(f"query account_holdings {folder} --out {tmp_path}/holdings")
