@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # The most that a measured lookup may take up in memory and still be sent to every executor.
 MAX_BROADCAST_BYTES = 64 << 20
@@ -44,10 +45,19 @@ def value_range(values: DataFrame) -> tuple[Column, Column]:
     return F.lit(low).cast(kind), F.lit(high).cast(kind)
 
 
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_memory(value[f.name], f.dataType) for f in kind), F.lit(32))
+    if isinstance(kind, ArrayType | MapType):
+        raise TypeError("a frame with arrays or maps cannot be measured")
+    if isinstance(kind, StringType | BinaryType):
+        return 16 + F.zeroifnull(F.octet_length(value))
+    return F.lit(16)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a stored or materialised frame against ``MAX_BROADCAST_BYTES``."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(32 + 16 * len(frame.columns)))
+    row_bytes = _bytes_in_memory(F.struct(*frame.columns), frame.schema)
     return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
 
 

@@ -42,13 +42,18 @@ class Files:
         finally:
             stream.close()
 
-    def create_once(self, file: str, text: str) -> bool:
+    def qualified(self, location: str) -> str:
+        """A path with its file system spelled out."""
+        system, path = self._locate(location)
+        return system.makeQualified(path).toUri().toString()
+
+    def create_once(self, file: str, content: str | bytes) -> bool:
         """Make a file appear whole under its name. False, and no change, if the name is taken."""
         system, path = self._locate(file)
         draft = self._path(f"{file}.{uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         # HDFS refuses to rename onto an existing file; other file systems need the look first.

@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from seatwise.sources.schemas import SCHEMAS
-
 # Plan small tables like large ones: no automatic broadcasts and no merged partitions.
 CLUSTER_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -20,10 +18,9 @@ _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_n
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view on each input table of the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
