@@ -69,23 +69,25 @@ def _occurrences(batch: pa.RecordBatch, rule: LineRule) -> Iterator[tuple]:
     """The lines of a batch that are long enough to be removed.
 
     Only the batch's first ``min_documents`` holders of a line are needed to settle its fate
-    everywhere. The others have lost it already, and travel under their text's hash in place of
-    the line's, so that a very common line does not crowd into one range.
+    everywhere. The others have lost it already, and travel under a hash of their own in
+    place of the line's, so that a very common line does not crowd into one range.
     """
-    holders = defaultdict(lambda: defaultdict(list))
+    holders = defaultdict(lambda: defaultdict(set))
     ids, text_hashes = batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist()
     for doc, text_hash, text in zip(ids, text_hashes, Ragged.from_binary(batch["text"])):
         for position, line in enumerate(text.tobytes().lower().split(b"\n")):
             key = line.strip()
             if len(key.decode(errors="replace")) >= rule.min_chars:
-                holders[xxhash.xxh3_128_digest(key)][doc].append((text_hash, position))
+                holders[xxhash.xxh3_128_digest(key)][doc].add((text_hash, position))
+
+    def seniority(doc: int | None) -> tuple:
+        return doc is None, (doc or 0) * (-1 if rule.largest_id_keeps else 1)
 
-    sign = -1 if rule.largest_id_keeps else 1
     for line_hash, places in holders.items():
-        for rank, doc in enumerate(sorted(places, key=lambda doc: (doc is None, sign * (doc or 0)))):
+        for rank, doc in enumerate(sorted(places, key=seniority)):
             lost = rank >= rule.min_documents
             for text_hash, position in places[doc]:
-                route = text_hash.to_bytes(8, signed=True) if lost else line_hash
+                route = (text_hash ^ (doc or 0)).to_bytes(8, signed=True) if lost else line_hash
                 yield route, doc, text_hash, position, lost
 
 

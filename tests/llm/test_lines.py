@@ -74,8 +74,8 @@ def test_the_same_when_the_bitmaps_are_too_many_to_broadcast(spark, as_on_a_clus
 
 
 def test_a_line_in_every_document_is_spread_over_the_ranges():
-    ids = list(range(1000))
-    batch = pa.record_batch({"doc_id": ids, "text_hash": ids, "text": [prose(0)] * 1000})
+    copies = [{"doc_id": doc, "text_hash": 7, "text": prose(0)} for doc in range(1000)]
+    batch = pa.RecordBatch.from_pylist(copies + copies[:1] * 500)
     routes = [route for route, *_ in lines._occurrences(batch, LineRule(min_documents=3))]
     assert len(routes) == 1000 and len(set(routes)) == 998
 
