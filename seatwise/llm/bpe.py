@@ -2,7 +2,7 @@
 
 Lookup has two tiers. A pre-token that is in the vocabulary as a whole is found through a minimal
 perfect hash. Any other is merged from its bytes with a heap, in O(n log n) however long it is.
-A worker remembers what either tier returned, so a recurring pre-token is resolved once.
+A worker remembers its merges, so a recurring word is merged once.
 """
 
 import base64
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.hashing import span_hashes
 from seatwise.llm.perfect_hash import PerfectHash
-from seatwise.llm.pretokens import STANDARD_PATTERN, PieceMemo
+from seatwise.llm.pretokens import STANDARD_PATTERN, PieceMemo, encode_by_piece
 from seatwise.llm.ragged import Ragged
 from seatwise.llm.tasks import CHUNK_BYTES, map_texts, ship_library
 from seatwise.llm.vocabulary import TokenizerFile
@@ -43,7 +43,7 @@ class Vocabulary:
         by_slot = np.argsort(self._hash.slots(keys))
         self._token_in_slot, self._rank_in_slot = tokens.take(by_slot), ranks[by_slot]
         self._token_of_rank = tokens.take(pc.index_in(np.arange(ranks.max() + 1), pa.array(ranks)))
-        self._memo = PieceMemo(self._encode_distinct)
+        self._merged = PieceMemo(self._merge_all)
 
     def _merge(self, piece: bytes) -> list[int]:
         """Join the neighbouring parts with the lowest rank, leftmost first, while any has one."""
@@ -68,18 +68,20 @@ class Vocabulary:
                 heappush(heap, (rank, start, end[stop]))
         return [rank_of(piece[start:stop]) for start, stop in enumerate(end) if 0 < stop <= size]
 
-    def _encode_distinct(self, pieces: Ragged) -> Ragged:
-        slots = self._hash.slots(_hashes(pieces))
-        missed = pc.not_equal(self._token_in_slot.take(slots), pieces.to_binary())
-        whole = Ragged(self._rank_in_slot[slots], np.arange(len(slots) + 1))
-        misses = pieces.to_binary().filter(missed).to_numpy(zero_copy_only=False)
-        merged = Ragged.from_rows(list(map(self._merge, misses)), np.uint32)
+    def _merge_all(self, pieces: Ragged) -> Ragged:
+        return Ragged.from_rows([self._merge(piece.tobytes()) for piece in pieces], np.uint32)
+
+    def _encode_pieces(self, pieces: Ragged) -> Ragged:
+        slots, spelled = self._hash.slots(_hashes(pieces)), pieces.to_binary()
+        missed = pc.not_equal(self._token_in_slot.take(slots), spelled)
+        whole = Ragged(self._rank_in_slot.take(slots), np.arange(len(slots) + 1))
+        merged = self._merged.encode(Ragged.from_binary(spelled.filter(missed)))
         ids = pc.replace_with_mask(whole.to_binary(), missed, merged.to_binary())
         return Ragged.from_binary(ids, np.uint32)
 
     def encode(self, texts: Ragged, pattern: str = STANDARD_PATTERN) -> Ragged:
-        """The ids of each text."""
-        return self._memo.encode_texts(texts, pattern)
+        """The ids of each of one or more texts."""
+        return encode_by_piece(texts, self._encode_pieces, pattern)
 
     def decode(self, ids: Ragged) -> Ragged:
         """The bytes that each row of ids stands for."""

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from tokenizers import Regex, normalizers
 
 from seatwise.llm.hashing import GOLDEN, byte_reader
 from seatwise.llm.ragged import Ragged, ranges
@@ -21,12 +22,13 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 @cache
 def _kind_of_code_point() -> np.ndarray:
-    points = np.arange(0x110000, dtype="<u4")
-    every = points.tobytes().decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(points), _OTHER, np.uint8)
-    for kind, pattern in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\s+"}.items():
-        for run in regex.finditer(pattern, every):
-            kinds[run.start() : run.end()] = kind
+    """By a tokenizer's own pattern engine: Python's ``regex`` knows letters too new for those."""
+    kinds = np.full(0x110000, _OTHER, np.uint8)
+    # Only the first four planes hold letters and numbers.
+    every = np.r_[:0xD800, 0xE000:0x40000].astype("<u4").tobytes().decode("utf-32-le")
+    for kind, others in {_LETTER: r"\P{L}+", _NUMBER: r"\P{N}+", _SPACE: r"\S+"}.items():
+        members = normalizers.Replace(Regex(others), "").normalize_str(every)
+        kinds[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return kinds
 
 
@@ -85,6 +87,18 @@ def split(texts: Ragged, pattern: str = STANDARD_PATTERN) -> tuple[Ragged, np.nd
     return Ragged(texts.values, offsets), np.searchsorted(offsets, texts.offsets)
 
 
+def encode_by_piece(
+    texts: Ragged, encode: Callable[[Ragged], Ragged], pattern: str = STANDARD_PATTERN
+) -> Ragged:
+    """The ids of each of one or more texts, given a way to ``encode`` the pattern's matches."""
+    parts = []
+    for chunk in texts.chunks(CHUNK_BYTES):
+        pieces, per_text = split(chunk, pattern)
+        ids = encode(pieces)
+        parts.append(Ragged(ids.values, ids.offsets[per_text]))
+    return Ragged.stack(parts)
+
+
 class PieceMemo:
     """Encodes pieces through a cache of fixed size, about 40 bytes per piece of ``capacity``.
 
@@ -140,15 +154,6 @@ class PieceMemo:
         counts = places & 0xFFFFFFFF
         return Ragged.from_lengths(self._ids.take(ranges(places >> 32, counts)), counts)
 
-    def encode_texts(self, texts: Ragged, pattern: str = STANDARD_PATTERN) -> Ragged:
-        """The ids of each of one or more texts, match by match."""
-        parts = []
-        for chunk in texts.chunks(CHUNK_BYTES):
-            pieces, per_text = split(chunk, pattern)
-            ids = self.encode(pieces)
-            parts.append(Ragged(ids.values, ids.offsets[per_text]))
-        return Ragged.stack(parts)
-
 
 def _keys(pieces: Ragged) -> tuple[np.ndarray, np.ndarray]:
     read, starts, lengths = byte_reader(pieces.values), pieces.offsets[:-1], pieces.lengths

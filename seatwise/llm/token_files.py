@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from seatwise.llm.pretokens import PieceMemo
+from seatwise.llm.pretokens import PieceMemo, encode_by_piece
 from seatwise.llm.ragged import Ragged
 from seatwise.llm.range_coder import CorruptBlock, decode_block, encode_block
 from seatwise.llm.tasks import doc_id, map_batches, whole_text
@@ -76,7 +76,7 @@ class LibraryEncoder:
         """The ids of each of one or more texts."""
         if not self._piecewise:
             return self._encode_whole(texts)
-        ids = self._memo.encode_texts(texts)
+        ids = encode_by_piece(texts, self._memo.encode)
         special = np.array([any(map(text.tobytes().__contains__, self._added)) for text in texts])
         if not special.any():
             return ids

@@ -66,6 +66,12 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(texts):
     assert [str(row, "utf-8") for row in vocabulary().decode(ids)] == texts
 
 
+def test_code_points_of_any_age_are_classed_as_by_the_library():
+    points = [point for point in range(0, 0x110000, 13) if not 0xD800 <= point < 0xE000]
+    text = "".join(f"{chr(point)}'s " for point in points)
+    assert vocabulary().encode(as_ragged([text]))[0].tolist() == library_encoding().encode(text)
+
+
 def test_another_pattern():
     pattern, text = r"\p{N}{1,3}|\P{N}+", "call 1234567 now, it's late"
     ids = vocabulary().encode(as_ragged([text, ""]), pattern)
