@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from seatwise.frames import MAX_BROADCAST_BYTES
 from seatwise.llm.ragged import Ragged
-from seatwise.llm.tasks import map_batches, map_texts
+from seatwise.llm.tasks import CHUNK_BYTES, map_batches, map_texts
 
 UNDETERMINED = "und"
 
-# A byte of text becomes several n-grams, so chunks are smaller here than elsewhere.
-_CHUNK_BYTES = 1 << 16
+# Characters whose n-grams are held at once, however long a text is.
+_WINDOW = 1 << 15
 _LETTER = regex.compile(r"\p{L}")
 # 2**32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -30,20 +30,21 @@ class NGrams:
     longest: int = 4
     bits: int = 16
 
-    def of(self, texts: Sequence[str]) -> Ragged:
-        """A sparse count matrix: per text, the bucket of each n-gram that starts in it."""
+    def of(self, texts: Sequence[str]) -> Iterator[Ragged]:
+        """Sparse matrices of bounded size that together list each text's n-gram buckets."""
         padded = [f" {text.lower()}{' ' * self.longest}" for text in texts]
-        joined = "".join(padded) + " " * self.longest
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        lengths = np.array([len(text) for text in padded])
-        places = len(points) - self.longest
-        hashes, buckets = np.zeros(places, np.uint32), np.empty((places, self.longest), np.intp)
-        for shift in range(self.longest):
-            hashes = (hashes + points[shift : shift + places]) * _MULTIPLIER
-            buckets[:, shift] = hashes >> (32 - self.bits)
+        offsets = np.cumsum([0, *map(len, padded)])
+        points = np.frombuffer(("".join(padded) + " " * self.longest).encode("utf-32-le"), "<u4")
         # N-grams that start in the padding would see the next text; bucket 0 carries no weight.
-        buckets[np.cumsum(lengths)[:, None] - np.arange(1, self.longest + 1)] = 0
-        return Ragged.from_lengths(buckets.ravel(), lengths * self.longest)
+        padding = (offsets[1:, None] - np.arange(1, self.longest + 1)).ravel()
+        for start in range(0, offsets[-1], _WINDOW):
+            size = min(_WINDOW, offsets[-1] - start)
+            hashes, buckets = np.zeros(size, np.uint32), np.empty((size, self.longest), np.intp)
+            for shift in range(self.longest):
+                hashes = (hashes + points[start + shift : start + shift + size]) * _MULTIPLIER
+                buckets[:, shift] = hashes >> (32 - self.bits)
+            buckets[padding[(padding >= start) & (padding < start + size)] - start] = 0
+            yield Ragged(buckets.ravel(), (offsets - start).clip(0, size) * self.longest)
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,12 @@ class LanguageModel:
         """The likeliest language of each text, and its posterior probability."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        found = self.ngrams.of(texts)
-        evidence = [
-            Ragged(weights.take(found.values), found.offsets).sums(np.float32)
-            for weights in self.log_probabilities
-        ]
+        evidence = np.zeros((len(self.languages), len(texts)))
+        for found in self.ngrams.of(texts):
+            for total, weights in zip(evidence, self.log_probabilities):
+                total += Ragged(weights.take(found.values), found.offsets).sums(np.float32)
         # Each character is in n-grams of every length; counting it once tempers the posterior.
-        logits = np.float64(evidence).T / self.ngrams.longest + self.log_priors
+        logits = evidence.T / self.ngrams.longest + self.log_priors
         scores = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
         lettered = np.array([_LETTER.search(text) is not None for text in texts])
         names = np.array(self.languages, object)[logits.argmax(axis=1)]
@@ -86,8 +86,9 @@ def _ngram_counts(examples: DataFrame, languages: Sequence[str], ngrams: NGrams)
             for language in pc.unique(batch["lang"]):
                 row = counts[languages.index(language.as_py())]
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                for chunk in Ragged.from_binary(texts).chunks(_CHUNK_BYTES):
-                    row += np.bincount(ngrams.of(_strings(chunk)).values, minlength=len(row))
+                for chunk in Ragged.from_binary(texts).chunks(CHUNK_BYTES):
+                    for found in ngrams.of(_strings(chunk)):
+                        row += np.bincount(found.values, minlength=len(row))
         cells = np.flatnonzero(counts)
         yield pa.record_batch([cells, counts.ravel()[cells]], ["cell", "n"])
 
@@ -139,4 +140,4 @@ def identify_language(
     def predict(texts: Ragged) -> tuple[list[str], np.ndarray]:
         return shared.value.predict(_strings(texts))
 
-    return map_texts(docs, predict, "lang_pred string, score double", keep, _CHUNK_BYTES)
+    return map_texts(docs, predict, "lang_pred string, score double", keep)

@@ -22,9 +22,12 @@ def test_unseen_texts_even_of_two_words(spark, model):
 
 
 def test_the_posterior_is_that_of_naive_bayes(model):
+    def buckets(*texts: str) -> list[int]:
+        return [bucket for found in NGrams().of(texts) for bucket in found.values.tolist()]
+
     def likelihood(lang: str, text: str) -> float:
-        counts = Counter(NGrams().of([t for _, t, own in LABELLED if own == lang]).values.tolist())
-        shares = [counts[bucket] / counts.total() for bucket in NGrams().of([text]).values if bucket]
+        counts = Counter(buckets(*[known for _, known, own in LABELLED if own == lang]))
+        shares = [counts[bucket] / counts.total() for bucket in buckets(text) if bucket]
         return math.prod(0.99 * share + 0.01 / (1 << 16) for share in shares) ** (1 / 4)
 
     odds = [likelihood(lang, "ne e") for lang in SYLLABLES]
