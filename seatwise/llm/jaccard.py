@@ -83,8 +83,8 @@ class _Census:
         counts = Ragged.from_binary(counted["counts"], np.uint32).values
         ordered = np.sort(tags.values.astype(np.int64) << 31 | np.arange(len(counts)))
         runs, places = run_offsets(ordered >> 31), ordered & 0x7FFFFFFF
-        totals = np.empty_like(counts)
-        totals[places] = np.repeat(Ragged(counts[places], runs).sums().clip(max=1 << 31), np.diff(runs))
+        sums, totals = Ragged(counts[places], runs).sums(), np.empty_like(counts)
+        totals[places] = sums.clip(max=1 << 31).repeat(np.diff(runs))
         shared = {"tags": tags, "counts": Ragged(totals, tags.offsets)}
         answers = {name: column.where(totals > 1).to_binary() for name, column in shared.items()}
         return pa.table({"bucket": counted["bucket"], "chunk": counted["chunk"], **answers})
@@ -162,7 +162,7 @@ def jaccard_join(
     Words are what ASCII white space separates, with A-Z lower-cased. Shingles are compared by
     64-bit hashes. A text with fewer than ``width`` words is one shingle; a null or wordless text
     has none and links with nothing. A pair exactly on the threshold links. Rows without an id take
-    no part, and rows with one id are one document: if their texts differ, the lowest SHA-256 counts.
+    no part, and rows with one id are one document; of different texts, the lowest SHA-256 counts.
     """
     exact = linking.exact_threshold(threshold)
     copies = linking.group_copies(docs)

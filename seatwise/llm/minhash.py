@@ -90,7 +90,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def as_text(fingerprint: Column | str) -> Column:
     """A fingerprint as eight hexadecimal digits per value."""
-    digits = F.transform(fingerprint, lambda value: F.right(F.hex(value + F.lit(1 << 33)), F.lit(8)))
+    digits = F.transform(fingerprint, lambda value: F.right(F.hex(value + (1 << 33)), F.lit(8)))
     return F.lower(F.array_join(digits, ""))
 
 

@@ -6,8 +6,9 @@ a rate for every document, by least squares, so that the expected tokens of each
 source meet their targets. All of it is DataFrame code; no Python runs in a task.
 """
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -69,6 +70,10 @@ def _word_buckets(docs: DataFrame, *keep: Column | str) -> DataFrame:
     return words.withColumn("bucket", bucket).drop("word")
 
 
+def _names(names: Iterable[str | None]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+
+
 def _draw(seed: int, *columns: Column | str) -> Column:
     """A number from 0 to 1 that depends only on its inputs, so a repeated task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / (1 << 53)
@@ -86,7 +91,7 @@ def fit_domain_classifier(
     sizes = dict(rows.groupBy("domain").count().orderBy("domain").limit(MAX_DOMAINS + 1).collect())
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"the labelled table has more than {MAX_DOMAINS} domains")
-    number = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("domain")) - 1
+    number = F.array_position(_names(sizes), F.col("domain")) - 1
     size = literal_array(list(sizes.values()), "bigint")[number]
     sample = rows.where(_draw(0, "text") * size < examples_per_domain)
 
@@ -118,7 +123,8 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
     scored = weighed.groupBy("row_key", "source").agg(
         F.count("bucket").alias("n_tokens"), F.array(*logits).cast("array<double>").alias("odds")
     )
-    scored = scored.withColumn("odds", F.transform("odds", lambda x: F.exp(x - F.array_max("odds"))))
+    relative = F.transform("odds", lambda logit: F.exp(logit - F.array_max("odds")))
+    scored = scored.withColumn("odds", relative)
     total = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
     return scored.withColumn("posteriors", F.transform("odds", lambda x: x / total)).drop("odds")
 
@@ -134,6 +140,18 @@ def _target_shares(tokens: Mapping, weights: Mapping | None, exponent: float) ->
     return [weight / (sum(raw) or 1) for weight in raw]
 
 
+def _memberships(domains: int, sources: Sequence[str | None]) -> Column:
+    """A document's share in each of its groups. Domains are numbered first, then sources."""
+
+    def member(share: Column, number: Column) -> Column:
+        rounded = F.round(share, _POSTERIOR_DIGITS)
+        return F.struct(number.cast("int").alias("number"), rounded.alias("share"))
+
+    # A null source is never found, but it sorts first.
+    place = F.zeroifnull(F.array_position(_names(sources), F.col("source").cast("string")) - 1)
+    return F.array_append(F.transform("posteriors", member), member(F.lit(1.0), domains + place))
+
+
 def _group_tokens(cells: DataFrame, rate: Column, groups: int) -> list[float]:
     """The expected tokens of each group: one distributed matrix-vector product."""
     shares = cells.select(F.inline("members"), (F.col("n_tokens") * rate).alias("drawn"))
@@ -156,13 +174,13 @@ def _fit_rates(
             break
         of_group = literal_array(excess, "double")
         gradient = F.aggregate(
-            "members", F.lit(0.0), lambda total, member: total + member.share * of_group[member.number]
+            "members", F.lit(0.0), lambda total, one: total + one.share * of_group[one.number]
         )
         moved = F.least(F.col("rate") - gradient * 2 / 3, F.lit(mixture.max_rate))
         cells = materialise(cells.withColumn("rate", F.greatest(moved, F.lit(0.0))))
         before, expected = expected, _group_tokens(cells, F.col("rate"), len(sizes))
-        changes = (abs(now - then) / (size or 1) for now, then, size in zip(expected, before, sizes))
-        if max(changes) <= mixture.tolerance / 20:
+        moves = (abs(now - then) / (size or 1) for now, then, size in zip(expected, before, sizes))
+        if max(moves) <= mixture.tolerance / 20:
             break
     return cells, expected
 
@@ -183,15 +201,7 @@ def mix_to_targets(
     if len(sources) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources need grouping before they are mixed")
 
-    # Groups are numbered: first the domains, then the sources, of which null sorts first.
-    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source").cast("string"))
-    source_number = (len(domains) + F.coalesce(place - 1, F.lit(0))).cast("int")
-    in_domains = F.transform(
-        "posteriors",
-        lambda p, number: F.struct(number.alias("number"), F.round(p, _POSTERIOR_DIGITS).alias("share")),
-    )
-    in_source = F.struct(source_number.alias("number"), F.lit(1.0).alias("share"))
-    scored = scored.withColumn("members", F.array_append(in_domains, in_source))
+    scored = scored.withColumn("members", _memberships(len(domains), sources))
     cells = stored(scored.groupBy("members").agg(F.sum("n_tokens").alias("n_tokens")), "cells")
 
     sizes = _group_tokens(cells, F.lit(1.0), len(domains) + len(sources))
@@ -215,7 +225,7 @@ def mix_to_targets(
         "row_key.doc_id",
         "source",
         "n_tokens",
-        F.map_from_arrays(F.lit(list(domains)).cast("array<string>"), "posteriors").alias("posteriors"),
+        F.map_from_arrays(_names(domains), "posteriors").alias("posteriors"),
         "rate",
         F.floor(F.col("rate") + _draw(seed, "row_key")).cast("int").alias("copies"),
     )

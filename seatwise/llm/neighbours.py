@@ -14,7 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from seatwise.llm.ragged import ranges, run_offsets
@@ -97,7 +97,8 @@ def _search_blocks(query_block: pa.Table, candidate_block: pa.Table, k: int) ->
         for rows, columns in _survivors(queries, rivals, k):
             products = (queries.exact[rows] * rivals.exact[columns]).sum(axis=1)
             scores = products / (queries.norms[rows] * rivals.norms[columns])
-            found = zip(queries.ids[rows].tolist(), (-scores).tolist(), rivals.ids[columns].tolist())
+            triples = queries.ids[rows], -scores, rivals.ids[columns]
+            found = zip(*(column.tolist() for column in triples))
             for query, pairs in groupby(found, itemgetter(0)):
                 best[query] = _nearest([best.get(query, []), sorted(p[1:] for p in pairs)], k)
     rows = [(query, *neighbour) for query, nearest in best.items() for neighbour in nearest]
@@ -117,7 +118,7 @@ def _blocks(vectors: DataFrame, block_values: int) -> int:
     return math.ceil(values / block_values)
 
 
-def _tiled(vectors: DataFrame, own: str, blocks: dict[str, int]):
+def _tiled(vectors: DataFrame, own: str, blocks: dict[str, int]) -> GroupedData:
     """Each row in one block of its own side, facing every block of the other."""
     (other,) = blocks.keys() - {own}
     places = {
@@ -125,7 +126,8 @@ def _tiled(vectors: DataFrame, own: str, blocks: dict[str, int]):
         other: F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))),
     }
     columns = [places[name].alias(name) for name in blocks]
-    return vectors.select(F.size("embedding").alias("width"), *columns, "*").groupBy("width", *blocks)
+    width = F.size("embedding").alias("width")
+    return vectors.select(width, *columns, "*").groupBy("width", *blocks)
 
 
 def nearest_neighbours(
@@ -141,8 +143,10 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(queries.sparkSession)
-    blocks = {"row": _blocks(queries, block_values), "column": _blocks(candidates, block_values)}
+    spark = queries.sparkSession
+    ship_library(spark)
+    rows, cores = _blocks(queries, block_values), spark.sparkContext.defaultParallelism
+    blocks = {"row": rows, "column": max(_blocks(candidates, block_values), cores // rows)}
     pairs = _tiled(_usable(queries), "row", blocks).cogroup(
         _tiled(_usable(candidates), "column", blocks)
     )

@@ -44,7 +44,8 @@ def fit_cumulative_link(
         return -np.log(likelihood).sum(), np.append(by_weight, by_free)
 
     # Rare features have flat losses and take longer steps.
-    stiffness = 1 + np.append(np.bincount(examples.values, minlength=features), [len(levels)] * cuts)
+    holders = np.bincount(examples.values, minlength=features)
+    stiffness = 1 + np.append(holders, [len(levels)] * cuts)
     penalty = np.append(np.full(features, sparsity), np.zeros(cuts))
     point = ahead = np.zeros(features + cuts)
     pace, run = 4.0, 0

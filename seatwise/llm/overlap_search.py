@@ -71,12 +71,12 @@ class InvertedIndex:
         self._postings = numbers << 32 | holders
         held = np.bincount(holders, minlength=len(sets))
         self._lists_of = Ragged.from_lengths(numbers[np.argsort(holders, kind="stable")], held)
-        self.shared_elements = Ragged.from_lengths(self._weights[self._lists_of.values], held).sums()
+        self._shared = Ragged.from_lengths(self._weights[self._lists_of.values], held).sums()
 
     def search(self, query: int, first: int, required: np.ndarray) -> np.ndarray:
-        """The sets ``first + i`` that share at least ``required[i]`` elements with set ``query``."""
+        """The sets ``first + i`` that share ``required[i]`` or more elements with ``query``."""
         numbers, least = self._lists_of[query], int(required.min())
-        if self.shared_elements[query] < least:
+        if self._shared[query] < least:
             return np.empty(0, np.int64)
         weights = self._weights[numbers]
         weight_from = np.cumsum(weights[::-1])[::-1]
@@ -84,8 +84,8 @@ class InvertedIndex:
         short = np.count_nonzero(weight_from > set_aside)
 
         bounds = (numbers[:short, None] << 32) + (first, first + len(required))
-        in_range = [self._lists.values[a:b] for a, b in self._postings.searchsorted(bounds).tolist()]
-        found, overlap = merge_skip(in_range, weights[:short].tolist(), least - weights[short:].sum())
+        lists = [self._lists.values[a:b] for a, b in self._postings.searchsorted(bounds).tolist()]
+        found, overlap = merge_skip(lists, weights[:short].tolist(), least - weights[short:].sum())
 
         lacking = required[found - first] - overlap
         for start in range(short, len(numbers), PROBE_STRIDE):
@@ -94,6 +94,6 @@ class InvertedIndex:
             if not len(found):
                 break
             probes = numbers[start : start + PROBE_STRIDE, None] << 32 | found
-            present = self._postings.take(self._postings.searchsorted(probes), mode="clip") == probes
-            lacking -= weights[start : start + PROBE_STRIDE] @ present
+            nearest = self._postings.take(self._postings.searchsorted(probes), mode="clip")
+            lacking -= weights[start : start + PROBE_STRIDE] @ (nearest == probes)
         return found[lacking <= 0]

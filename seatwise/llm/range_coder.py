@@ -1,8 +1,8 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
-Three predictions are mixed linearly: the id that tends to follow the last two ids (order 2), the one that
-tends to follow the last id (order 1), and the frequencies of all ids so far (order 0). The mixing
-weights are learned while coding, separately for each degree of confidence of the first two.
+Three predictions are mixed linearly: the id that tends to follow the last two ids (order 2), the
+one that tends to follow the last id (order 1), and the frequencies of all ids so far (order 0). The
+mixing weights are learned while coding, separately for each degree of confidence of the first two.
 
 A block is cut into *lanes*. They share one model, but each has a range coder of its own, so all
 advance together, one array operation per step. Every block starts from a blank model.
@@ -43,7 +43,7 @@ class CorruptBlock(ValueError):
 
 
 class _Model:
-    """A symbol's interval is its weighted frequency, widened by the weights of those who guess it."""
+    """A symbol's interval is its weighted frequency, widened by each order that guessed it."""
 
     def __init__(self, symbols: int, lanes: int):
         self._frequency_bits = min(symbols.bit_length() + 5, _MAX_FREQUENCY_BITS)

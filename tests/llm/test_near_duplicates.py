@@ -45,13 +45,14 @@ def test_searching_finds_the_sets_with_enough_overlap(needed):
     index = InvertedIndex(Ragged.from_lengths(values, list(map(len, sets))))
     for query in range(350, 400):
         required = needed + np.arange(300) % 3
-        expected = [20 + at for at in range(300) if len(sets[query] & sets[20 + at]) >= required[at]]
+        expected = [n for n in range(20, 320) if len(sets[query] & sets[n]) >= required[n - 20]]
         assert index.search(query, 20, required).tolist() == expected
 
 
 def test_components_of_a_long_chain_a_star_and_odd_links(spark):
     chain = random.Random(1).sample(range(100), 100)
-    links = [*zip(chain, chain[1:]), *((900, n) for n in range(200, 260)), (7000, 7000), (None, 8000)]
+    star = [(900, n) for n in range(200, 260)]
+    links = [*zip(chain, chain[1:]), *star, (7000, 7000), (None, 8000)]
     found = connected_components(spark.createDataFrame(links * 2, "a bigint, b bigint"))
     expected = [(n, 0) for n in range(1, 100)] + [(n, 200) for n in [*range(201, 260), 900]]
     assert_same_rows(found, expected)
@@ -124,8 +125,8 @@ def test_likeness_estimates_jaccard_similarity(spark):
     pairs += [(text, text) for text in ODD_TEXTS] + [(None, ""), ("", "word")]
     frame = spark.createDataFrame(pairs, "a string, b string").selectExpr("*", "1 as left")
     rows = with_fingerprints(frame, {"left": "a", "right": "b"})
-    errors = []
-    for a, b, estimate, text in rows.select("a", "b", likeness("left", "right"), as_text("left")).collect():
+    rows, errors = rows.select("a", "b", likeness("left", "right"), as_text("left")), []
+    for a, b, estimate, text in rows.collect():
         one, other = shingle_set(a, 5), shingle_set(b, 5)
         errors.append(estimate - (len(one & other) / len(one | other) if one != other else 1))
         assert len(bytes.fromhex(text)) == 4 * 128

@@ -20,7 +20,7 @@ def brute_force(queries, candidates, k: int) -> list[tuple]:
 
     result = []
     for query, own in queries:
-        order = sorted((-cosine(own, vector), other) for other, vector in candidates if other != query)
+        order = sorted((-cosine(own, v), other) for other, v in candidates if other != query)
         result += [(query, rank, other, -far) for rank, (far, other) in enumerate(order[:k], 1)]
     return result
 

@@ -18,7 +18,8 @@ def by_the_library(name: str, rows) -> list[tuple]:
     if name.endswith(".model"):
         ids = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(name)).encode(texts)
     else:
-        ids = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
+        tokenizer = Tokenizer.from_file(tokenizer_path(name))
+        ids = tokenizer.encode_batch(texts, add_special_tokens=False)
     return [(row[0], len(text.encode()), len(each)) for row, text, each in zip(rows, texts, ids)]
 
 

@@ -87,7 +87,8 @@ def test_reading_a_damaged_file_fails(spark, tmp_path):
     sound, damaged = str(tmp_path / "sound"), str(tmp_path / "damaged")
     write_token_files(documents(spark, [(1, prose(1))]), sound, tokenizer_path(BYTES), 2)
     # The block is deliberately cut short for the test.
-    spark.read.parquet(sound).withColumn("block", F.substring("block", 1, 90)).write.parquet(damaged)
+    blocks = spark.read.parquet(sound)
+    blocks.withColumn("block", F.substring("block", 1, 90)).write.parquet(damaged)
     with pytest.raises(PythonException, match="CorruptBlock"):
         read_token_files(spark, damaged).collect()
 
