@@ -5,6 +5,8 @@ folder. Its result is written as Parquet and read again, so no failure reaches b
 All stages but the last return the columns of ``documents``; any others are left behind.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from seatwise.llm import jaccard, language, lines, mixing
 from seatwise.llm.bpe import BytePairCodec
 from seatwise.llm.queries import BOILERPLATE, read_corpus_table
 from seatwise.llm.vocabulary import tokenizer_path
+from seatwise.session import build_session
 from seatwise.sources.scratch import new_folder
 from seatwise.sources.store import Release, Table
 
@@ -21,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of no clear language, as all without a letter are, and fill in a null ``lang``.
+    """Drop documents without a letter or a clear language, and fill in a null ``lang``.
 
     The model learns from the documents that have a ``lang``. If none has, nothing is known about
     languages, and only the documents without a letter go.
@@ -92,3 +95,12 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
             release.write(Table(name).replace(stage(spark, docs, sf_dir))).publish()
         docs = release.read(name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet")
+    parser.add_argument("target", help="folder in which each stage's result is published")
+    options = parser.parse_args()
+    encoded = run(build_session(), options.input, options.target)
+    encoded.groupBy("lang").agg(F.count("*").alias("documents"), F.sum("n_tokens")).show()
