@@ -8,14 +8,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.jobs import exchange, feeds, load, reporting
+from seatwise.jobs import cycles, databases, exchange, feeds, load, reporting
 from seatwise.measures import MEASURES, evaluate
 from seatwise.operators.constraints import Batch
 from seatwise.plans.definitions import queries
 from seatwise.policy import Policy
 from seatwise.session import build_session
 from seatwise.sources import rulebook
-from seatwise.sources.database import URL_VARIABLE, Database
+from seatwise.sources.database import URL_VARIABLE, Database, LoadRefused
 from seatwise.sources.store import Release, retry_if_overtaken
 from seatwise.sources.tables import Tables, read_staged, read_table
 from seatwise.streaming import deals as deal_streams
@@ -84,12 +84,12 @@ def _load(spark: SparkSession, options: Options) -> None:
         release = load.load_warehouse(
             spark, batch, options.warehouse, options.rebuild, options.tolerate
         )
-        load.warehouse_totals(release).show()
+        load.totals_as_loaded(release).show()
     elif options.rebuild:
         load.create_warehouse(spark, options.warehouse)
     if options.csv_out:
         export = exchange.export_csv(spark, batch, options.csv_out)
-        print(*(f"{name}: {export.folders(name)[0]}" for name in export.names), sep="\n")
+        print(*(f"{name}: {export.paths(name)[0]}" for name in export.names), sep="\n")
     if options.summary or only_looking:
         summary = reporting.summarise(Tables.from_frames(**batch), _policy(spark, options))
         for title, table in summary.items():
@@ -160,7 +160,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
         case "bookings":
             run_to_end(deal_streams.start_bookings(feed, tables, target))
         case "usage-snapshots":
-            run_to_end(*usage_streams.start_usage_snapshots(feed, tables.accounts, target))
+            run_to_end(usage_streams.start_usage_snapshots(feed, tables.accounts, target))
         case "capacity-alerts":
             run_to_end(usage_streams.start_capacity_alerts(feed, tables, target, policy.expansion))
 
@@ -182,6 +182,13 @@ def _close(spark: SparkSession, options: Options) -> None:
     _deliver(feeds.close_month(spark, options.warehouse, *both).orderBy("month_end"), options)
 
 
+def _cycle(spark: SparkSession, options: Options) -> None:
+    """Apply the new deliveries of both feeds in an input folder, then sweep, all in one release."""
+    both = [read_table(spark, options.input, name) for name in ("deal_changes", "meter_readings")]
+    policy = _policy(spark, options)
+    cycles.run_cycle(spark, options.warehouse, options.cycle_end, *both, policy).show(vertical=True)
+
+
 def _drop_accounts(spark: SparkSession, options: Options) -> None:
     """Delete accounts from the warehouse, with all their usage and deals."""
     ids = spark.read.schema("account_id bigint").parquet(options.ids)
@@ -196,13 +203,19 @@ def _ingest_csv(spark: SparkSession, options: Options) -> None:
 
 
 def _copy_to_database(spark: SparkSession, options: Options) -> None:
-    """Replace the four tables of a relational database, and verify the copy."""
+    """Copy the warehouse to a relational database, all tables or none, and verify the copy."""
     database = Database.from_environment(spark, options.url)
     if database is None:
         raise UsageError(f"give --url or set {URL_VARIABLE}")
-    batch = _tables(spark, options).by_name()
-    exchange.copy_to_database(batch, database)
-    exchange.verify_database_copy(batch, exchange.read_database(database)).show()
+    batch = databases.plain_tables(_tables(spark, options).by_name())
+    if options.star:
+        batch = databases.star_schema(batch)
+        databases.define_tables(batch, database)
+    elif options.refill:
+        batch = databases.with_row_numbers(batch)
+    in_place = options.star or options.refill
+    (databases.refill_database if in_place else databases.copy_to_database)(batch, database)
+    databases.verify_database_copy(batch, databases.read_database(database, batch)).show()
 
 
 def _measures(spark: SparkSession, options: Options) -> None:
@@ -227,15 +240,15 @@ def _sql(spark: SparkSession, options: Options) -> None:
 
 
 def _show(spark: SparkSession, options: Options) -> None:
-    """Show a published table, or list a target's tables and the folders it no longer uses."""
+    """Show a published table, or list a target's tables and the paths it no longer uses."""
     release = Release(spark, options.target)
     if options.table:
         _deliver(release.read(options.table), options)
         return
     for name in release.names:
-        print(f"{name}:", *release.folders(name))
-    for folder in release.unused_folders():
-        print("unused:", folder)
+        print(f"{name}:", *release.paths(name))
+    for path in release.unused_paths():
+        print("unused:", path)
 
 
 def _catalogue() -> str:
@@ -257,6 +270,7 @@ _ARGUMENTS = {
     "inbox": {"help": "folder in which the feed's Parquet files land"},
     "ids": {"help": "Parquet file or folder with an account_id column"},
     "statement": {"help": "the query, such as 'select count(*) from deals'"},
+    "cycle_end": {"type": date.fromisoformat, "help": "the last day of the cycle, which names it"},
     "table": {"nargs": "?"},
     "measures": {"nargs": "+", "choices": MEASURES, "metavar": "measure"},
     "--warehouse": {"help": "folder of the published warehouse"},
@@ -280,6 +294,8 @@ _ARGUMENTS = {
     "--every": {"help": "keep running and poll at this interval, such as '1 hour'"},
     "--files-per-batch": {"type": int, "default": Feed.files_per_batch},
     "--url": {"help": f"JDBC URL; by default ${URL_VARIABLE}"},
+    "--star": {"action": "store_true", "help": "add the calendar, derived columns and constraints"},
+    "--refill": {"action": "store_true", "help": "keep the existing tables and replace their rows"},
     "--by": {"nargs": "+", "default": [], "metavar": "ATTRIBUTE"},
     "--where": {"nargs": "+", "default": [], "metavar": "ATTRIBUTE=VALUE"},
     "--out": {"help": "write the whole result to this new Parquet folder instead of showing it"},
@@ -311,9 +327,10 @@ def _parser() -> argparse.ArgumentParser:
     command("upsert", _upsert, "input warehouse")
     command("merge-usage", _merge_usage, "input warehouse")
     command("close", _close, "input warehouse --out --rows")
+    command("cycle", _cycle, "input warehouse cycle_end --rules")
     command("drop-accounts", _drop_accounts, "ids warehouse")
     command("ingest-csv", _ingest_csv, "input target")
-    command("copy-to-database", _copy_to_database, "source --url --as-of")
+    command("copy-to-database", _copy_to_database, "source --url --as-of --star --refill")
     command("measures", _measures, "source measures --by --where --rules --as-of --out --rows")
     command("query", _query, "input --out --rows", list(queries()))
     command("sql", _sql, "warehouse statement --out --rows")
@@ -335,7 +352,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.run(SparkSession.getActiveSession() or build_session(), options)
     except UsageError as mistake:
         parser.error(str(mistake))
-    except load.ConstraintViolation as refusal:
+    except (load.ConstraintViolation, LoadRefused) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

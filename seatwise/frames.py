@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 # The most that a measured lookup may take up in memory and still be sent to every executor.
 MAX_BROADCAST_BYTES = 64 << 20
 
-MAX_SKETCHING_TASKS = 2000
+# A cluster that grows on demand may still be small when a plan is made.
+MIN_SKETCHING_TASKS = 2000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,17 +35,6 @@ def first_row(frame: DataFrame, keys: Sequence[str], *order: Column | str) -> Da
     return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def value_range(values: DataFrame) -> tuple[Column, Column]:
-    """The least and the greatest value of a one-column frame, as constants.
-
-    As the bounds of a filter on a large stored table, they let the scan skip most of its files.
-    """
-    ((name, kind),) = values.dtypes
-    # As text, timestamps reach the plan untouched by Python's time zone.
-    low, high = values.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    return F.lit(low).cast(kind), F.lit(high).cast(kind)
-
-
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes_in_memory(value[f.name], f.dataType) for f in kind), F.lit(32))
@@ -62,9 +52,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def for_sketching(frame: DataFrame) -> DataFrame:
-    """The frame in at most ``MAX_SKETCHING_TASKS`` partitions, without a shuffle.
+    """The frame in no more partitions than keep the cluster busy, without a shuffle.
 
     Every task builds a sketch of its own, and a single task merges all those of a group. Over
     the million splits of a very large table, that would be far too much for it.
     """
-    return frame.coalesce(MAX_SKETCHING_TASKS)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.coalesce(max(3 * cores, MIN_SKETCHING_TASKS))

@@ -1,11 +1,9 @@
 """Apply the CRM and metering feeds to the warehouse, and run the sweep that feeds the CRM."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.frames import value_range
+from seatwise.frames import stack
 from seatwise.jobs import layout
 from seatwise.operators import changes, expansion, governance, metering
 from seatwise.operators.restatement import mrr_restatement
@@ -18,10 +16,8 @@ from seatwise.sources.tables import Tables
 VALID_CHANGES = Table("valid_changes", key=("change_seq",))
 
 
-def _add_new(
-    release: Release, table: Table, rows: DataFrame, within: Column | None = None
-) -> Write:
-    return table.append(release.unseen(table, rows, within))
+def _add_new(release: Release, table: Table, rows: DataFrame) -> Write:
+    return table.append(release.unseen(table, rows))
 
 
 def _screen(tables: Tables, delivered: DataFrame) -> DataFrame:
@@ -30,25 +26,75 @@ def _screen(tables: Tables, delivered: DataFrame) -> DataFrame:
 
 def _ledger_updates(release: Release, screened: DataFrame) -> DataFrame:
     best = materialise(changes.best_changes(changes.valid_changes(screened)))
-    return changes.ledger_updates(release.lookup(layout.DEALS, best), best)
+    return materialise(changes.ledger_updates(release.lookup(layout.DEALS, best), best))
 
 
-def _write_changes(release: Release, delivered: DataFrame) -> Release:
+def _write_changes(release: Release, delivered: DataFrame) -> DataFrame:
+    """Write the ledger and the rejected changes, and return the ledger's changed rows."""
     screened = _screen(Tables(release.read), delivered)
-    return release.write(
-        layout.DEALS.upsert(_ledger_updates(release, screened)),
+    updates = _ledger_updates(release, screened)
+    release.write(
+        layout.DEALS.upsert(updates),
         _add_new(release, layout.REJECTED_CHANGES, changes.rejected_changes(screened)),
     )
+    return updates
 
 
-def _write_readings(release: Release, readings: DataFrame) -> Release:
-    screened = metering.screen_readings(readings, release.read("accounts"))
-    months = value_range(readings.select(metering.snapshot_date()))
-    stored = release.read("usage_snapshots").where(F.col("recorded_date").between(*months))
-    return release.write(
-        layout.USAGE.upsert(metering.usage_updates(stored, metering.monthly_snapshots(screened))),
+def write_metered_months(release: Release, readings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the readings not seen before to their months, and keep the invalid ones; unpublished.
+
+    Returns the totals of every account and month that ``readings`` has a valid reading for.
+    """
+    screened = materialise(metering.screen_readings(readings, accounts))
+    valid = metering.valid_readings(screened)
+    new = release.unseen(layout.VALID_READINGS, valid)
+    parts = [metering.as_snapshots(new)]
+    if layout.METERED_MONTHS.name in release:
+        concerned = metering.as_snapshots(valid).select(*layout.METERED_MONTHS.key).distinct()
+        parts.append(release.lookup(layout.METERED_MONTHS, concerned))
+    months = materialise(metering.merge_snapshots(stack(parts)))
+    release.write(
+        layout.METERED_MONTHS.upsert(months),
+        layout.VALID_READINGS.append(new),
         _add_new(release, layout.REJECTED_READINGS, metering.rejected_readings(screened)),
     )
+    return months
+
+
+def write_readings(release: Release, readings: DataFrame) -> Release:
+    """The unpublished writes of :func:`merge_readings`."""
+    months = write_metered_months(release, readings, release.read("accounts"))
+    updates = metering.usage_updates(release.lookup(layout.USAGE, months), months)
+    return release.write(layout.USAGE.upsert(materialise(updates)))
+
+
+def write_guarded_changes(
+    release: Release, delivered: DataFrame, policy: DiscountPolicy
+) -> Release:
+    """The unpublished writes of :func:`guard_changes`."""
+    screened = materialise(_screen(Tables(release.read), delivered))
+
+    def update_deals() -> None:
+        updates = _ledger_updates(release, screened)
+        feedback = governance.approval_routing(updates, policy)
+        release.write(layout.DEALS.upsert(updates), layout.CRM_FEEDBACK.upsert(feedback))
+
+    def log_findings() -> None:
+        release.write(
+            _add_new(release, layout.REJECTED_CHANGES, changes.rejected_changes(screened)),
+            _add_new(release, layout.EXCEPTION_LOG, governance.guard_exceptions(screened, policy)),
+        )
+
+    side_by_side(release.spark, update_deals, log_findings)
+    return release
+
+
+def write_proposals(release: Release, proposals: DataFrame) -> Release:
+    """Bring the CRM's output and the log in line with materialised proposals; unpublished."""
+    return release.write(
+        layout.CRM_PROPOSALS.upsert(proposals),
+        layout.EXCEPTION_LOG.upsert(governance.sweep_exceptions(proposals)),
+    )
 
 
 def split_changes(tables: Tables, delivered: DataFrame, target: str) -> Release:
@@ -62,8 +108,10 @@ def split_changes(tables: Tables, delivered: DataFrame, target: str) -> Release:
 
 
 def upsert_deals(spark: SparkSession, warehouse: str, delivered: DataFrame) -> Release:
-    """Merge valid CRM changes into the ledger, writing only changed rows, and keep the others."""
-    return _write_changes(Release(spark, warehouse), delivered).publish()
+    """Merge valid CRM changes into the ledger, and keep the others in an error output."""
+    release = Release(spark, warehouse)
+    _write_changes(release, delivered)
+    return release.publish()
 
 
 def guard_changes(
@@ -76,26 +124,7 @@ def guard_changes(
 
     All four outputs are one release, and a change that was seen before adds to none of them.
     """
-    release = Release(spark, warehouse)
-    screened = materialise(_screen(Tables(release.read), delivered))
-
-    def update_deals() -> None:
-        updates = materialise(_ledger_updates(release, screened))
-        feedback = governance.approval_routing(updates, policy)
-        release.write(layout.DEALS.upsert(updates), layout.CRM_FEEDBACK.upsert(feedback))
-
-    def log_findings() -> None:
-        deliveries = value_range(screened.select("change_seq"))
-        same_changes, same_refs = (F.col(c).between(*deliveries) for c in ("change_seq", "ref_id"))
-        rejected = changes.rejected_changes(screened)
-        entries = governance.guard_exceptions(screened, policy)
-        release.write(
-            _add_new(release, layout.REJECTED_CHANGES, rejected, same_changes),
-            _add_new(release, layout.EXCEPTION_LOG, entries, same_refs),
-        )
-
-    side_by_side(spark, update_deals, log_findings)
-    return release.publish()
+    return write_guarded_changes(Release(spark, warehouse), delivered, policy).publish()
 
 
 def log_exceptions(spark: SparkSession, warehouse: str, entries: DataFrame) -> Release:
@@ -107,24 +136,41 @@ def log_exceptions(spark: SparkSession, warehouse: str, entries: DataFrame) -> R
 def merge_readings(spark: SparkSession, warehouse: str, readings: DataFrame) -> Release:
     """Roll readings up to month-end snapshots, upsert those, and keep the invalid readings.
 
-    A snapshot is replaced and not added to, so pass all readings of each month concerned.
+    A month's snapshot is made of all its readings so far, so they may come in any order and split.
     """
-    return _write_readings(Release(spark, warehouse), readings).publish()
+    return write_readings(Release(spark, warehouse), readings).publish()
+
+
+def _close_id(delivered: DataFrame, readings: DataFrame) -> str:
+    """A close is known by the rows that it was given."""
+    rows = stack(feed.select(F.xxhash64("*").alias("hash")) for feed in (delivered, readings))
+    count, checksum = rows.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28)"))).first()
+    return f"{count}:{checksum}"
 
 
 def close_month(
     spark: SparkSession, warehouse: str, delivered: DataFrame, readings: DataFrame
 ) -> DataFrame:
-    """Apply both feeds in one release, and return how that restates each month's MRR."""
-    release = Release(spark, warehouse)
+    """Apply both feeds, and return how that restates each month's MRR.
+
+    The restatement is published together with the tables. A close that is repeated finds nothing
+    left to change, and returns the restatement of its first run.
+    """
+    release, name = Release(spark, warehouse), layout.RESTATEMENTS.name
     ledger_before = release.read("deals")
-    side_by_side(
+    updates, _, close_id = side_by_side(
         spark,
-        partial(_write_changes, release, delivered),
-        partial(_write_readings, release, readings),
+        lambda: _write_changes(release, delivered),
+        lambda: write_readings(release, readings),
+        lambda: _close_id(delivered, readings),
     )
-    release.publish()
-    return mrr_restatement(ledger_before, Tables(release.read))
+    this_close = F.col("close_id") == close_id
+    on_record = name in release and not release.read(name).where(this_close).isEmpty()
+    if not (on_record and updates.isEmpty()):
+        restated = mrr_restatement(ledger_before, Tables(release.read))
+        restated = materialise(restated.withColumn("close_id", F.lit(close_id)))
+        release.write(layout.RESTATEMENTS.upsert(restated))
+    return release.publish().read(name).where(this_close).drop("close_id")
 
 
 def sweep_usage(
@@ -132,12 +178,9 @@ def sweep_usage(
 ) -> DataFrame:
     """Propose expansion deals to the CRM and log them; returns all proposals that stand today.
 
-    A proposal that an earlier run has written is not written again.
+    A proposal that an earlier run has written is brought up to date, never written twice. The log
+    holds each account's latest.
     """
     proposals = materialise(expansion.propose_expansions(tables, policy))
-    release = Release(proposals.sparkSession, target)
-    release.write(
-        _add_new(release, layout.CRM_PROPOSALS, proposals),
-        _add_new(release, layout.EXCEPTION_LOG, governance.sweep_exceptions(proposals)),
-    ).publish()
+    write_proposals(Release(proposals.sparkSession, target), proposals).publish()
     return proposals

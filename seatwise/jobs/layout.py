@@ -6,10 +6,8 @@ ACCOUNTS = Table("accounts", key=("account_id",))
 TIERS = Table("tiers", key=("contract_tier",))
 CALENDAR = Table("calendar", key=("date_key",))
 # Capacity reports read one day of usage, and revenue reports only won deals that have not ended.
-USAGE = Table("usage_snapshots", key=("account_id", "recorded_date"), sort_by=("recorded_date",))
-DEALS = Table(
-    "deals", key=("deal_id",), partition_by=("deal_stage",), sort_by=("contract_end_date",)
-)
+USAGE = Table("usage_snapshots", key=("recorded_date", "account_id"), sort_by=("recorded_date",))
+DEALS = Table("deals", key=("deal_id",), sort_by=("deal_stage", "contract_end_date"))
 WAREHOUSE = {table.name: table for table in (ACCOUNTS, TIERS, USAGE, DEALS)}
 
 STATISTICS = Table("table_statistics", key=("table_name",))
@@ -17,7 +15,15 @@ TOLERATED_VIOLATIONS = Table("tolerated_violations")
 
 REJECTED_CHANGES = Table("rejected_changes", key=("change_seq",))
 REJECTED_READINGS = Table("rejected_readings", key=("reading_id",))
-EXCEPTION_LOG = Table("exception_log", key=("flow", "ref_id", "reason"))
+EXCEPTION_LOG = Table("exception_log", key=("ref_id", "flow", "reason"))
+
+# Every valid reading so far, and what they add up to per month, so that late ones can be added.
+VALID_READINGS = Table("valid_readings", key=("reading_id",))
+METERED_MONTHS = Table("monthly_usage", key=USAGE.key)
+
+# What each month-end close restated, and the figures of each cycle of the whole loop.
+RESTATEMENTS = Table("restatements", key=("close_id", "month_end"))
+CYCLES = Table("cycles", key=("cycle_end",))
 
 # What the CRM is to be told: each changed deal's margin and approver, and the deals to create.
 CRM_FEEDBACK = Table("crm_feedback", key=("deal_id",))

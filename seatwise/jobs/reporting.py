@@ -42,7 +42,7 @@ def _publish(tables: Tables, target: str, pages: list[Page]) -> Release:
 
 def write_reports(tables: Tables, target: str, policy: Policy = Policy()) -> Release:
     """Publish the full ``price_test``, ``expansion`` and ``cohorts`` reports."""
-    deals, tiers = tables.deals, tables.tiers
+    deals, tiers = price_test.with_strata(tables, policy.price_test), tables.tiers
     pages = [
         lambda: {"price_test": price_test.price_test_report(deals, tiers, policy.price_test)},
         lambda: {"expansion": expansion.expansion_worklist(tables, policy.expansion)},
@@ -78,25 +78,9 @@ def load_and_report(
 def refresh_dashboard(tables: Tables, target: str, policy: Policy = Policy()) -> Release:
     """Publish the tables behind the overview, price test, expansion and retention pages."""
 
-    def overview() -> Mapping[str, DataFrame]:
-        return {
-            "headline": reports.headline(tables),
-            "revenue_by_tier": reports.revenue_by(tables, "contract_tier"),
-            "revenue_by_region": reports.revenue_by(tables, "region"),
-        }
-
     def pricing() -> Mapping[str, DataFrame]:
         return {"price_test_matrix": reports.price_test_matrix(tables, policy.price_test)}
 
-    def overage() -> Mapping[str, DataFrame]:
-        targets = reports.overage_targets(tables)
-        by_region = targets.groupBy("region").agg(
-            F.count("*").alias("accounts"),
-            F.sum("seats_over_contract").alias("seats_over_contract"),
-            money_sum("expansion_acv_opportunity").alias("expansion_acv_opportunity"),
-        )
-        return {"overage_targets": targets, "overage_by_region": by_region}
-
     def recurring() -> Mapping[str, DataFrame]:
         names = [*reports.MRR_LEVELS, *reports.MRR_MOVEMENTS]
         months = materialise(evaluate(tables, names, by=["month_end"], keep_empty=True))
@@ -106,7 +90,7 @@ def refresh_dashboard(tables: Tables, target: str, policy: Policy = Policy()) ->
             "mrr_movements_by_month": months.select("month_end", *reports.MRR_MOVEMENTS),
         }
 
-    return _publish(tables, target, [overview, pricing, overage, recurring])
+    return _publish(tables, target, [partial(reports.present_state, tables), pricing, recurring])
 
 
 def dataset_overview(tables: Tables, policy: Policy = Policy()) -> DataFrame:
@@ -130,12 +114,7 @@ def dataset_overview(tables: Tables, policy: Policy = Policy()) -> DataFrame:
         money_sum(mrr(), where=live).alias("active_mrr"),
         F.sum(F.when(is_open(), weighted_value())).alias("weighted_open_acv"),
     )
-    ready = (
-        usage.sustained_breach(tables, policy.expansion)
-        .groupBy("account_id")
-        .agg(F.max_by("sustained", "month_start").alias("is_ready"))
-        .agg(F.count_if("is_ready").alias("ready_accounts"))
-    )
+    ready = usage.ready_accounts(tables, policy.expansion).agg(F.count("*").alias("ready_accounts"))
     return total_by(stack([accounts, snapshots, deals, ready]), []).select(
         "account_count",
         "churned_accounts",
@@ -154,8 +133,9 @@ def dataset_overview(tables: Tables, policy: Policy = Policy()) -> DataFrame:
 
 def summarise(tables: Tables, policy: Policy = Policy()) -> dict[str, DataFrame]:
     """What a dry run reports, as small tables by title. Nothing is written."""
+    tested = price_test.with_strata(tables, policy.price_test)
     return {
         "overview": dataset_overview(tables, policy),
-        "price test": price_test.arm_summary(tables.deals, tables.tiers, policy.price_test),
+        "price test": price_test.arm_summary(tested, tables.tiers, policy.price_test),
         "revenue base": reports.revenue_by(tables, "contract_tier"),
     }

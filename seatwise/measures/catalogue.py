@@ -5,7 +5,7 @@ are thus always ratios of sums, as unrounded fractions. An empty count is 0, an
 null, and a zero or missing divisor gives null, except where a measure says otherwise.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from enum import Flag, auto
 
@@ -29,7 +29,7 @@ class Source(Flag):
     NOW = auto()
     PRIOR_MONTH = auto()
     YEAR_AGO = auto()
-    # Seats used and bought on the reporting date.
+    # Seats used and bought on the day of the latest snapshot.
     CAPACITY = auto()
     # Constants that no slice affects.
     MEAN_CARD_PRICE = auto()
@@ -259,8 +259,8 @@ RETENTION_MEASURES = _family(
 
 CAPACITY_MEASURES = _family(
     Source.CAPACITY,
-    active_seats=("Seats in use on the reporting date", _sum("used_seats", "bigint")),
-    live_seats=("Seats bought as of the reporting date", _sum("bought_seats", "bigint")),
+    active_seats=("Seats in use at the latest snapshot", _sum("used_seats", "bigint")),
+    live_seats=("Seats bought as of the latest snapshot", _sum("bought_seats", "bigint")),
     seat_utilisation=("Seats in use over seats bought", _ratio("used_seats", "bought_seats")),
     seats_over_contract=(
         "Seats in use beyond those bought, netted across accounts",
@@ -285,3 +285,8 @@ MEASURES: dict[str, Measure] = {
         reporting_date=("The day of the latest usage snapshot", lambda: F.col("reporting_date")),
     ),
 }
+
+
+def formulas(names: Iterable[str]) -> list[Column]:
+    """The named measures, as columns over their totals."""
+    return [MEASURES[name].formula().alias(name) for name in names]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seatwise.frames import stack, total_by
 from seatwise.functions.dates import date_literal
 from seatwise.measures import totals
-from seatwise.measures.catalogue import MEASURES, Source
+from seatwise.measures.catalogue import MEASURES, Source, formulas
 from seatwise.measures.slicing import ACCOUNT, ATTRIBUTES, CALENDAR, Slicing
 from seatwise.policy import PriceTestDesign
 from seatwise.sources.tables import Tables
@@ -55,8 +55,8 @@ def evaluate(
     combined = parts[0] if len(parts) == 1 else total_by(stack(parts), slicing.by)
     if Source.CAPACITY in sources and len(parts) > 1 and slicing.keys(CALENDAR) and not span:
         combined = totals.capacity_in_all_periods(combined, slicing)
-    formulas = [MEASURES[name].formula().alias(name) for name in measures]
-    return _with_context(combined, slicing, sources, design).select(*slicing.by, *formulas)
+    combined = _with_context(combined, slicing, sources, design)
+    return combined.select(*slicing.by, *formulas(measures))
 
 
 def _sources_of(measures: Sequence[str], slicing: Slicing) -> Source:
@@ -93,7 +93,7 @@ def _with_context(
         price = F.col("annual_list_price_per_seat").cast("double")
         constants["mean_card_price"] = tables.tiers.agg(F.avg(price)).scalar()
     if Source.REPORTING_DATE in sources:
-        constants["reporting_date"] = date_literal(tables.reporting_date)
+        constants["reporting_date"] = date_literal(tables.snapshot_date)
     if sources & Source.BALANCES:
         if keys := slicing.keys(CALENDAR):
             combined = combined.join(slicing.periods, keys, "left")

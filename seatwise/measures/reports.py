@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.functions.columns import named
-from seatwise.functions.dates import date_literal
+from seatwise.frames import total_by
 from seatwise.functions.deals import ARMS, is_ever_live
 from seatwise.functions.numeric import money_sum
-from seatwise.measures.catalogue import BOOKING_MEASURES, CAPACITY_MEASURES, MEASURES, Source
+from seatwise.measures import rollup
+from seatwise.measures.catalogue import BOOKING_MEASURES, CAPACITY_MEASURES, formulas
 from seatwise.measures.evaluation import evaluate
 from seatwise.measures.slicing import NO_DAYS, Slicing
-from seatwise.measures.totals import balance_terms, booking_amounts, booking_totals, reading_days
-from seatwise.operators.balances import balances_on
+from seatwise.measures.totals import booking_totals
 from seatwise.operators.skew import short_list_join
 from seatwise.policy import CALENDAR_SPAN, PriceTestDesign
 from seatwise.sources.scratch import materialise
@@ -25,10 +24,13 @@ MRR_LEVELS = ("active_mrr", "active_arr", "active_customers", "arpa", "prior_mrr
 MRR_MOVEMENTS = ("new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr")
 RETENTION_RATES = ("net_retention", "gross_retention", "logo_retention")
 OVERAGE = ("seat_utilisation", "seats_over_contract", "expansion_acv_opportunity")
+HEADLINE = (
+    *("as_of_date", "deals_won", "booked_acv", "unit_margin", "contracted_seats", "active_mrr"),
+    *RETENTION_RATES,
+    *("weighted_forecast", "expansion_acv_opportunity", "accounts_over_capacity"),
+)
 
-
-def _formulas(names: Sequence[str]) -> list[Column]:
-    return [MEASURES[name].formula().alias(name) for name in names]
+_TARGET_KEYS = ("account_id", "company_name", "region", "current_tier")
 
 
 def _history(tables: Tables, since: date | None, months_per_period: int = 1) -> tuple[date, date]:
@@ -39,13 +41,6 @@ def _history(tables: Tables, since: date | None, months_per_period: int = 1) ->
     return date(since.year, first_month, 1), tables.reporting_date
 
 
-def headline(tables: Tables) -> DataFrame:
-    """The unsliced figures at the top of the dashboard."""
-    bookings = ["deals_won", "booked_acv", "unit_margin", "contracted_seats"]
-    outlook = ["weighted_forecast", "expansion_acv_opportunity", "accounts_over_capacity"]
-    return evaluate(tables, ["as_of_date", *bookings, "active_mrr", *RETENTION_RATES, *outlook])
-
-
 def bookings_by_month_and_region(tables: Tables) -> DataFrame:
     """All booking measures per close month and region."""
     return evaluate(tables, list(BOOKING_MEASURES), by=["month_start", "region"])
@@ -65,7 +60,7 @@ def revenue_cube(
     """
     finest = booking_totals(Slicing(tables, slicers, {"deal_stage": "closed_won"}, span=None))
     sums = [F.sum(name).alias(name) for name in finest.columns if name not in slicers]
-    return finest.cube(*slicers).agg(*sums).select(*slicers, *_formulas(REVENUE))
+    return finest.cube(*slicers).agg(*sums).select(*slicers, *formulas(REVENUE))
 
 
 def quarterly_forecast(tables: Tables) -> DataFrame:
@@ -149,8 +144,11 @@ def capacity_by_region_and_tier(tables: Tables) -> DataFrame:
 
 def overage_targets(tables: Tables) -> DataFrame:
     """Every account that uses more seats than it bought, the largest opportunity first."""
-    by = ["account_id", "company_name", "region", "current_tier"]
-    targets = materialise(evaluate(tables, OVERAGE, by).where(F.col("seats_over_contract") > 0))
+    accounts = evaluate(tables, OVERAGE, _TARGET_KEYS)
+    return _ranked_targets(materialise(accounts.where("seats_over_contract > 0")))
+
+
+def _ranked_targets(targets: DataFrame) -> DataFrame:
     regions = targets.groupBy("region").agg(
         money_sum("expansion_acv_opportunity").alias("region_opportunity")
     )
@@ -175,23 +173,27 @@ def account_scorecard(tables: Tables) -> DataFrame:
 
     At the grain of one account all totals share a key, so one pass over the ledger gives them.
     """
-    today, sources = date_literal(tables.reporting_date), Source.NOW | Source.YEAR_AGO
-    sums = {name: F.sum(amount) for name, amount in booking_amounts().items()}
-    sums |= balances_on(reading_days(sources, today))
-    ledger = (
-        tables.deals.groupBy("account_id")
-        .agg(*named(sums))
-        .withColumns(balance_terms(sources))
-        .withColumn("bought_seats", F.when(F.col("now_contracts") > 0, F.col("now_seats")))
-    )
-    used = tables.usage_snapshots.where(F.col("recorded_date") == today).select(
-        "account_id", F.col("active_seats").alias("used_seats")
-    )
     sales = ["deals_won", "win_rate", "booked_acv", "gross_margin", "weighted_forecast"]
     recurring = ["active_mrr", "year_ago_mrr", "net_retention"]
     seats = ["live_seats", "active_seats", "seat_utilisation"]
-    return (
-        tables.accounts.join(ledger, "account_id", "left")
-        .join(used, "account_id", "left")
-        .select("account_id", "company_name", *_formulas([*sales, *recurring, *seats]))
-    )
+    accounts = rollup.account_totals(tables, rollup.ledger_rollup(tables))
+    return accounts.select("account_id", "company_name", *formulas([*sales, *recurring, *seats]))
+
+
+def present_state(tables: Tables) -> dict[str, DataFrame]:
+    """The dashboard's headline, revenue and overage tables, from one pass over the ledger."""
+    by_tier = materialise(rollup.ledger_rollup(tables, "contract_tier"))
+    per_account = total_by(by_tier.drop("contract_tier"), ["account_id"])
+    accounts = materialise(rollup.account_totals(tables, per_account, "full"))
+    targets = accounts.select(*_TARGET_KEYS, *formulas(OVERAGE)).where("seats_over_contract > 0")
+    return {
+        "headline": rollup.overall(tables, accounts, HEADLINE),
+        "revenue_by_tier": rollup.bookings_by(by_tier, "contract_tier", [*REVENUE, "gross_margin"]),
+        "revenue_by_region": rollup.bookings_by(accounts, "region", [*REVENUE, "gross_margin"]),
+        "overage_targets": _ranked_targets(targets),
+        "overage_by_region": targets.groupBy("region").agg(
+            F.count("*").alias("accounts"),
+            F.sum("seats_over_contract").alias("seats_over_contract"),
+            money_sum("expansion_acv_opportunity").alias("expansion_acv_opportunity"),
+        ),
+    }

@@ -1,12 +1,15 @@
 """Check that the analytical reports and the dashboard's measures tell the same story."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.frames import stack
-from seatwise.functions.dates import date_literal, month_end_of
+from seatwise.frames import stack, total_by
+from seatwise.functions.dates import date_literal, month_end_of, month_ordinal
+from seatwise.functions.deals import ARMS
+from seatwise.functions.numeric import NOISE, ratio, relative_change
 from seatwise.measures.evaluation import evaluate
 from seatwise.operators import cohorts, price_test
+from seatwise.operators.balances import contracts, each_tick, month_end_span
 from seatwise.sources.tables import Tables
 
 # Smaller differences are noise: far less than a cent, and than any digit that a report shows.
@@ -24,27 +27,69 @@ def _figures(side: str, *tables: DataFrame) -> DataFrame:
     return stack(map(cells, tables))
 
 
+def _response_from_cells(deals: DataFrame) -> DataFrame:
+    """Each tier's price response as weighted means of the published cells.
+
+    The dashboard scales one arm's totals to the other's exposure instead.
+    """
+
+    def change(mean: Column, weight: str) -> Column:
+        control, test = (
+            F.sum(F.when(F.col("pricing_variant") == arm, mean * F.col(weight))) for arm in ARMS
+        )
+        return relative_change(test, control)
+
+    cells = price_test.experiment_cells(deals).where("paired").groupBy("contract_tier")
+    return cells.agg(
+        change(ratio("revenue", "seats"), "seat_weight").alias("price_change"),
+        change(F.col("seat_mean"), "opportunity_weight").alias("quantity_change"),
+    ).withColumn("elasticity", ratio("quantity_change", "price_change"))
+
+
+def _mrr_before_signup(tables: Tables) -> DataFrame:
+    """Per month (``tick``), the MRR of accounts that sign up only in a later month."""
+    first, stop = month_end_span()
+    spans = contracts(tables.deals).select(
+        "account_id", first.alias("tick"), stop.alias("stop"), "mrr"
+    )
+    early = (
+        total_by(spans, ["account_id", "tick", "stop"])
+        .join(tables.accounts, "account_id")
+        .select("tick", F.least("stop", month_ordinal("signup_date")).alias("until"), "mrr")
+        .where(F.col("tick") < F.col("until"))
+    )
+    return each_tick(total_by(early, ["tick", "until"]))
+
+
 def tie_out(tables: Tables) -> DataFrame:
     """Each tier's price response and each full month's MRR, as reported and as measured.
 
-    The two sides reach their figures by different routes, so they ``agree`` only if both are
-    right and the data is sound. MRR differs where a contract predates its account's signup
-    month, which cohorts do not count.
+    Cohorts do not count contracts that predate their account's signup month. That revenue is
+    worked out a third way, as ``explained``. The sides ``agree`` if nothing else sets them apart;
+    a figure that only one of them has does not.
     """
-    response = ["price_change", "quantity_change", "elasticity"]
-    cohort_months = (
-        cohorts.cohort_bridge(tables)
-        .groupBy(month_end_of("tick").alias("month_end"))
-        .agg(F.sum("ending_mrr").alias("mrr"))
-        .where(F.col("month_end") <= date_literal(tables.reporting_date))
-    )
-    tested_tiers = price_test.price_elasticity(tables.deals).select("contract_tier", *response)
-    reported = _figures("reported", tested_tiers, cohort_months)
+    is_over = F.col("month_end") <= date_literal(tables.reporting_date)
 
-    months = evaluate(tables, ["active_mrr"], ["month_end"], keep_empty=True)
+    def monthly(rows: DataFrame, amount: str) -> DataFrame:
+        months = rows.groupBy(month_end_of("tick").alias("month_end"))
+        return months.agg(F.sum(amount).alias("mrr")).where(is_over)
+
+    cohort_months = monthly(cohorts.cohort_bridge(tables), "ending_mrr")
+    reported = _figures("reported", _response_from_cells(tables.deals), cohort_months)
+    explained = _figures("explained", monthly(_mrr_before_signup(tables), "mrr"))
+
+    months = evaluate(tables, ["active_mrr"], ["month_end"], keep_empty=True).where(is_over)
     months = months.select("month_end", F.zeroifnull("active_mrr").alias("mrr"))
+    response = ["price_change", "quantity_change", "elasticity"]
     measured = _figures("measured", evaluate(tables, response, ["contract_tier"]), months)
 
-    left, right = F.col("reported"), F.col("measured")
-    agree = F.coalesce(F.abs(left - right) <= TOLERANCE, left.eqNullSafe(right))
-    return reported.join(measured, ["figure", "scope"], "left").withColumn("agree", agree)
+    left, right = F.col("reported") + F.col("explained"), F.col("measured")
+    close = F.abs(left - right) <= TOLERANCE + F.abs(right) * NOISE
+    agree = F.coalesce(close, F.lit(False))
+    return (
+        reported.join(measured, ["figure", "scope"], "full")
+        .dropna(how="all", subset=["reported", "measured"])
+        .join(explained, ["figure", "scope"], "left")
+        .fillna({"explained": 0.0})
+        .withColumn("agree", agree)
+    )

@@ -5,11 +5,12 @@ not use, down to the columns that are scanned.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.frames import total_by
+from seatwise.frames import stack, total_by
 from seatwise.functions.columns import literal_array, named
 from seatwise.functions.dates import date_literal, dates_before
 from seatwise.functions.deals import (
@@ -23,8 +24,8 @@ from seatwise.functions.deals import (
 from seatwise.measures.catalogue import Source
 from seatwise.measures.slicing import ACCOUNT, CALENDAR, DEAL, TIER, Slicing
 from seatwise.operators import balances, price_test
-from seatwise.operators.skew import lookup_join
 from seatwise.operators.usage import excess_seats
+from seatwise.sources.tables import Tables
 
 # Each balance's name, and the day on which it is read for a given as-of date.
 _READINGS = {
@@ -52,25 +53,31 @@ def booking_amounts() -> dict[str, Column]:
     }
 
 
-def _closing_totals(
-    slicing: Slicing, deals: DataFrame, keys: Sequence[str], amounts: dict[str, Column]
-) -> DataFrame:
-    deals = slicing.by_close_date(deals)
+def _with_account_attributes(slicing: Slicing, per_account: DataFrame) -> DataFrame:
+    """Joined only once deals are reduced per account, when no account is hot any more."""
+    lookup = slicing.account_lookup
+    return per_account if lookup is None else per_account.join(lookup, "account_id")
+
+
+def _closing_totals(slicing: Slicing, deals: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+    totals = slicing.by_close_date(deals).withColumns(amounts)
     if slicing.account_lookup is not None:
-        deals = lookup_join(deals, slicing.account_lookup, ["account_id"], "deal_id", "inner")
-    return total_by(deals.select(*keys, *named(amounts)), keys)
+        own = ["account_id", *slicing.keys(TIER | DEAL | CALENDAR)]
+        totals = _with_account_attributes(slicing, total_by(totals.select(*own, *amounts), own))
+    return total_by(totals.select(*slicing.by, *amounts), slicing.by)
 
 
 def booking_totals(slicing: Slicing) -> DataFrame:
     """Counts and values of deals by stage."""
-    return _closing_totals(slicing, slicing.deals, slicing.by, booking_amounts())
+    return _closing_totals(slicing, slicing.deals, booking_amounts())
 
 
 def experiment_totals(slicing: Slicing, strata: Sequence[str]) -> DataFrame:
     """Each arm's totals, and the outcomes of the paired strata at the control arm's exposure."""
     finer = [name for name in strata if name not in slicing.by]
-    tested = slicing.deals.where(in_price_test())
-    cells = _closing_totals(slicing, tested, [*slicing.by, *finer], price_test.arm_amounts())
+    by_stratum = replace(slicing, by=(*slicing.by, *finer))
+    tested = by_stratum.deals.where(in_price_test())
+    cells = _closing_totals(by_stratum, tested, price_test.arm_amounts())
     return total_by(price_test.with_outcomes(cells).drop(*finer), slicing.by)
 
 
@@ -105,12 +112,6 @@ def balance_terms(sources: Source) -> dict[str, Column]:
     return terms
 
 
-def _with_account_attributes(slicing: Slicing, per_account: DataFrame) -> DataFrame:
-    """Joined only once deals are reduced per account, when no account is hot any more."""
-    lookup = slicing.account_lookup
-    return per_account if lookup is None else per_account.join(lookup, "account_id")
-
-
 def _balances_on_one_day(slicing: Slicing, sources: Source, as_of: Column) -> DataFrame:
     days = reading_days(sources, as_of)
     earliest = F.array_min(F.array(*days.values()))
@@ -168,40 +169,55 @@ def balance_totals(slicing: Slicing, sources: Source) -> DataFrame:
     return totals.drop("as_of_date")
 
 
-def capacity_totals(slicing: Slicing) -> DataFrame:
-    """Seats used and bought on the reporting date, and the excess of each account priced.
-
-    Usage belongs to no deal, so each tier or deal slice sets all of it against its own seats.
-    """
-    tables, deal_keys = slicing.tables, slicing.keys(TIER | DEAL)
-    today = date_literal(tables.reporting_date)
-    used = tables.usage_snapshots.where(F.col("recorded_date") == today).select(
+def with_seats_in_use(accounts: DataFrame, tables: Tables) -> DataFrame:
+    """Add each account's ``used_seats`` at the latest snapshot, and its tier's ``card_price``."""
+    latest = F.col("recorded_date") == date_literal(tables.snapshot_date)
+    used = tables.usage_snapshots.where(latest).select(
         "account_id", F.col("active_seats").alias("used_seats")
     )
-    bought = (
-        slicing.deals.where(is_live(today))
-        .groupBy("account_id", *deal_keys)
-        .agg(F.sum("contracted_seats").alias("bought_seats"))
-    )
     prices = tables.tiers.select(
         F.col("contract_tier").alias("current_tier"),
         F.col("annual_list_price_per_seat").alias("card_price"),
     )
-    priced = slicing.accounts.join(prices, "current_tier", "left")
-
-    keys, excess = slicing.keys(ACCOUNT | TIER | DEAL), excess_seats("used_seats", "bought_seats")
-    terms = (
-        slicing.for_each_deal_slice(priced.join(used, "account_id", "left"))
-        .join(bought, ["account_id", *deal_keys], "left")
-        .select(
-            *keys,
-            "used_seats",
-            "bought_seats",
-            (excess * F.col("card_price")).alias("excess_value"),
-            ((excess > 0) & (F.col("bought_seats") > 0)).cast("int").alias("accounts_over"),
-        )
+    return accounts.join(prices, "current_tier", "left").join(used, "account_id", "left")
+
+
+def capacity_terms() -> dict[str, Column]:
+    """What one account adds to each capacity total, given its seats in use and bought."""
+    excess = excess_seats("used_seats", "bought_seats")
+    return {
+        "used_seats": F.col("used_seats"),
+        "bought_seats": F.col("bought_seats"),
+        "excess_value": excess * F.col("card_price"),
+        "accounts_over": ((excess > 0) & (F.col("bought_seats") > 0)).cast("int"),
+    }
+
+
+def capacity_totals(slicing: Slicing) -> DataFrame:
+    """Seats used and bought at the latest snapshot, and the excess of each account priced.
+
+    Usage belongs to no deal, so each tier or deal slice sets all of it against its own seats. Every
+    slice therefore starts from the totals as if nothing were bought, and is corrected by the
+    accounts that have seats in it. Only totals are repeated per slice, never accounts.
+    """
+    deal_keys, keys = slicing.keys(TIER | DEAL), slicing.keys(ACCOUNT | TIER | DEAL)
+    accounts, terms = with_seats_in_use(slicing.accounts, slicing.tables), capacity_terms()
+    bought = (
+        slicing.deals.where(is_live(date_literal(slicing.tables.snapshot_date)))
+        .groupBy("account_id", *deal_keys)
+        .agg(F.sum("contracted_seats").alias("bought_seats"))
     )
-    return slicing.for_each_period(total_by(terms, keys))
+    if not deal_keys:
+        rows = accounts.join(bought, "account_id", "left").select(*keys, *named(terms))
+        return slicing.for_each_period(total_by(rows, keys))
+
+    seatless = accounts.withColumn("bought_seats", F.lit(None).cast("bigint"))
+    seatless = seatless.select(*accounts.columns, F.struct(*named(terms)).alias("seatless"))
+    starts = total_by(seatless.select(*slicing.keys(ACCOUNT), "seatless.*"), slicing.keys(ACCOUNT))
+    corrections = {name: term - F.zeroifnull(f"seatless.{name}") for name, term in terms.items()}
+    holders = seatless.join(bought, "account_id").select(*keys, *named(corrections))
+    rows = stack([slicing.for_each_deal_slice(starts), holders])
+    return slicing.for_each_period(total_by(rows, keys))
 
 
 def capacity_in_all_periods(combined: DataFrame, slicing: Slicing) -> DataFrame:

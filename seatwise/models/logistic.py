@@ -4,46 +4,56 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from math import log
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import literal_array
 from seatwise.sources.scratch import materialise
 
-# The most frequent category values get a weight of their own; all others share the baseline.
-MAX_LEVELS = 64
-
 # Weights are cut to this many places, so that the order of floating-point sums does not show.
 WEIGHT_PLACES = 6
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Log odds as an intercept, a weight per numeric column, and one per (column, value)."""
+    """Log odds as an intercept, a slope per numeric column, and a weight per text column's slot."""
 
     intercept: float
     slopes: Mapping[str, float] = field(default_factory=dict)
-    levels: Mapping[tuple[str, str], float] = field(default_factory=dict)
+    slot_weights: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     def probability(self) -> Column:
         """The predicted probability, for any frame with the feature columns."""
-        weights = [*self.slopes.values(), *self.levels.values()]
-        terms = [w * feature for w, feature in zip(weights, _features(self.slopes, self.levels))]
+        terms = [slope * _number(name) for name, slope in self.slopes.items()]
+        for name, weights in self.slot_weights.items():
+            terms.append(literal_array(weights, "double")[_slot(name, len(weights))])
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def _features(numeric: Sequence[str], levels: Sequence[tuple[str, str]]) -> list[Column]:
-    values = [F.zeroifnull(name) for name in numeric]
-    values += [F.col(name).eqNullSafe(value) for name, value in levels]
-    return [value.cast("double") for value in values]
+def _number(name: str) -> Column:
+    return F.zeroifnull(name).cast("double")
+
+
+def _slot(name: str, slots: int) -> Column:
+    return F.pmod(F.hash(name), F.lit(slots))
 
 
 def fit_logistic(
-    examples: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str]
+    examples: DataFrame,
+    label: str,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    slots: int = 4096,
 ) -> LogisticModel:
     """Fit a boolean ``label`` on numeric columns, where null counts as 0, and on text columns.
 
+    Every value of a text column, however rare, is hashed to one of that column's ``slots`` and
+    gets its weight. Use many more slots than values, so that few values share one.
+
     Equal examples are counted first and fitted as one weighted row. If the numeric columns are
     rounded to a grid, the optimiser's many passes therefore run over a small table. The ridge
     penalty fades as the examples grow in number.
@@ -54,26 +64,25 @@ def fit_logistic(
     if positives in (0, total):
         return LogisticModel(log((positives + 1) / (total - positives + 1)))
 
-    frequent = (
-        cells.unpivot("count", list(categorical), "name", "value")
-        .dropna()
-        .groupBy("name", "value")
-        .agg(F.sum("count").alias("examples"))
-        .orderBy(F.desc("examples"), "name", "value")
-        .take(MAX_LEVELS)
-    )
-    levels = [(row["name"], row["value"]) for row in frequent]
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": slots}}
     training = cells.select(
-        array_to_vector(F.array(*_features(numeric, levels))).alias("features"),
+        array_to_vector(F.array(*map(_number, numeric))).alias("numbers"),
+        *[_slot(name, slots).alias(name, metadata=nominal) for name in categorical],
         F.col(label).cast("double").alias("label"),
         F.col("count").cast("double").alias("weight"),
     )
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-3 + 5 / total).fit(training)
-    weights = [round(float(weight), WEIGHT_PLACES) for weight in fitted.coefficients.toArray()]
+    flags = [f"{name}_flags" for name in categorical]
+    stages = [
+        OneHotEncoder(inputCols=list(categorical), outputCols=flags, dropLast=False),
+        VectorAssembler(inputCols=["numbers", *flags], outputCol="features"),
+        LogisticRegression(weightCol="weight", regParam=1e-3 + 5 / total),
+    ]
+    fitted = Pipeline(stages=stages).fit(training).stages[-1]
+    weights = fitted.coefficients.toArray().round(WEIGHT_PLACES)
     return LogisticModel(
         round(fitted.intercept, WEIGHT_PLACES),
-        dict(zip(numeric, weights)),
-        dict(zip(levels, weights[len(numeric) :])),
+        dict(zip(numeric, weights.tolist())),
+        dict(zip(categorical, weights[len(numeric) :].reshape(-1, slots).tolist())),
     )
 
 

@@ -18,7 +18,6 @@ from seatwise.sources.scratch import materialise
 from seatwise.sources.tables import Tables
 
 HORIZON_MONTHS = 3
-HISTORY_MONTHS = 12
 MIN_SNAPSHOTS = 4
 
 # Own-slope weight, common monthly growth, and pull to the line. The first changes nothing.
@@ -35,12 +34,12 @@ def _cutoff(today: Column, quarters_back: Column) -> Column:
     return F.least(F.last_day(F.add_months(today, -HORIZON_MONTHS * quarters_back)), today)
 
 
-def _trends(usage: DataFrame, today: Column) -> DataFrame:
+def _trends(usage: DataFrame, today: Column, history_months: int) -> DataFrame:
     """Each account's fitted line at every fold's cutoff, and at one more before those."""
     day, seats, cutoff = F.col("recorded_date"), F.col("active_seats"), F.col("cutoff")
     known = day <= cutoff
     months = F.datediff(day, cutoff) / (365.25 / 12)
-    log_seats = F.when(known & (months > -HISTORY_MONTHS) & (seats > 0), F.log(seats))
+    log_seats = F.when(known & (months > -history_months) & (seats > 0), F.log(seats))
     mean = F.avg(log_seats).over(Window.partitionBy("account_id", "quarters_back"))
     sound, known_day = F.col("sound_log_seats"), F.when(known, day)
     return (
@@ -91,9 +90,13 @@ def _best_settings(trends: DataFrame) -> list[int]:
     return [best.get(quarters_back + 1, 0) for quarters_back in range(len(_FOLDS))]
 
 
-def seat_forecasts(tables: Tables) -> DataFrame:
-    """Forecasts from the reporting date (``future``) and a quarter before it (``backtest``)."""
-    trends = materialise(_trends(tables.usage_snapshots, date_literal(tables.reporting_date)))
+def seat_forecasts(tables: Tables, history_months: int = 12) -> DataFrame:
+    """Forecasts from the reporting date (``future``) and a quarter before it (``backtest``).
+
+    Each account's trend is fitted to the ``history_months`` before the day it is made on.
+    """
+    today = date_literal(tables.reporting_date)
+    trends = materialise(_trends(tables.usage_snapshots, today, history_months))
     quarters_back = F.col("quarters_back")
     setting = literal_array(_best_settings(trends), "int")[quarters_back]
     return trends.where(quarters_back < len(_FOLDS)).select(

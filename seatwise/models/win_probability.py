@@ -20,11 +20,12 @@ _CATEGORIES = ("contract_tier", "deal_type", "industry", "region")
 _DISCOUNT_KNOTS = (0, 10, 20, 30)
 
 
-def win_probabilities(tables: Tables, holdout_months: int = 6) -> DataFrame:
+def win_probabilities(tables: Tables, holdout_months: int = 6, slots: int = 4096) -> DataFrame:
     """Every deal's predicted probability, and the expected value of the open ones.
 
     The model sees only deals settled before the last ``holdout_months`` (fold ``train``). The
-    later ones (``test``) show how well it predicts, and open deals are fold ``score``.
+    later ones (``test``) show how well it predicts, and open deals are fold ``score``. Industries,
+    regions and other categories are hashed to ``slots`` weights each.
     """
     trained_until = F.add_months(date_literal(tables.reporting_date), -holdout_months)
     discount = on_grid(100 * ratio(discount_given(), "list_price"), 1)
@@ -45,7 +46,7 @@ def win_probabilities(tables: Tables, holdout_months: int = 6) -> DataFrame:
         )
     )
     training = examples.where(F.col("fold") == "train")
-    model = fit_logistic(training, "won", list(numeric), _CATEGORIES)
+    model = fit_logistic(training, "won", list(numeric), _CATEGORIES, slots)
     expected = F.col("predicted_probability") * F.col("realized_price")
     return examples.withColumn("predicted_probability", model.probability()).select(
         "deal_id",

@@ -54,12 +54,10 @@ def screen_changes(
     accounts: DataFrame,
     tiers: DataFrame,
     stages: Mapping[str, str] = CRM_STAGES,
-    hot_accounts: Sequence[int] | None = None,
 ) -> DataFrame:
     """Normalise each change and add the ``outcome`` of validating it. Repeated rows stay.
 
-    :func:`valid_changes` and :func:`rejected_changes` split the result. A stream must name its
-    ``hot_accounts``.
+    :func:`valid_changes` and :func:`rejected_changes` split the result.
     """
     known_tiers = tiers.select("contract_tier", F.lit(True).alias("known_tier"))
     outcome = first_label(
@@ -75,7 +73,7 @@ def screen_changes(
     checked = normalised.join(known_tiers, "contract_tier", "left").select(
         *normalised.columns, outcome.alias("outcome")
     )
-    return reject_unknown_accounts(checked, accounts, "change_seq", hot_accounts)
+    return reject_unknown_accounts(checked, changes, accounts, "change_seq")
 
 
 def valid_changes(screened: DataFrame) -> DataFrame:

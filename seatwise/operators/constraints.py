@@ -24,7 +24,7 @@ OPTIONAL_COLUMNS = ("churn_date", "contract_start_date", "contract_end_date")
 # The tiers on sale, as a SQL list.
 _TIERS = "('Starter', 'Growth', 'Enterprise')"
 
-# Each table's named checks, as SQL conditions on one row.
+# Each table's named checks, as conditions on one row in SQL that databases understand too.
 CHECKS = {
     "accounts": {
         "employees": "employee_count > 0",
@@ -37,16 +37,16 @@ CHECKS = {
         "name": f"contract_tier in {_TIERS}",
         "prices": "annual_list_price_per_seat > 0 and annual_cost_per_seat >= 0",
         "capacity": "capacity_threshold_pct > 0 and capacity_threshold_pct <= 1",
-        "entitlement": "least(included_seats, included_api_calls, included_storage_gb) > 0",
+        "entitlement": "included_seats > 0 and included_api_calls > 0 and included_storage_gb > 0",
     },
-    "usage_snapshots": {"nonneg": "least(active_seats, api_calls_count, storage_gb) >= 0"},
+    "usage_snapshots": {"nonneg": "active_seats >= 0 and api_calls_count >= 0 and storage_gb >= 0"},
     "deals": {
         "tier": f"contract_tier in {_TIERS}",
         "type": "deal_type in ('new_business', 'expansion', 'renewal', 'upgrade')",
         "stage": "deal_stage in ('closed_won', 'closed_lost', 'open')",
         "variant": "pricing_variant in ('control', 'test', 'not_in_test')",
         "seats": "contracted_seats > 0",
-        "prices": "least(list_price, realized_price) > 0 and unit_cost >= 0",
+        "prices": "list_price > 0 and realized_price > 0 and unit_cost >= 0",
         "discount": "realized_price <= list_price",
         "prob": "win_probability between 0 and 1",
         "term": "contract_term_months between 1 and 60",
@@ -176,34 +176,35 @@ def bad_rows(batch: Batch) -> DataFrame:
     return stack(findings).select("table_name", "row_id").distinct()
 
 
+def _row_faults(batch: Batch, table: str) -> DataFrame:
+    """Missing values, broken checks and dangling references of one table, from one scan."""
+    faults = {f"required {name}": missing for name, missing in _missing(table).items()}
+    faults |= {f"check {name}": broken for name, broken in _broken(table).items()}
+    parents = {column: parent for child, column, parent in FOREIGN_KEYS if child == table}
+    found = F.when(any_of(faults.values()), F.array_join(every_label(faults), ",")).alias("found")
+    alike = batch[table].groupBy(found, *parents).count()
+    for column, parent in parents.items():
+        known = batch[parent].select(column, F.lit(True).alias("known")).distinct()
+        dangling = F.when(F.isnotnull(column) & F.isnull("known"), f"foreign_key {column}")
+        alike = alike.join(known, column, "left")
+        alike = alike.withColumn("found", F.concat_ws(",", "found", dangling)).drop("known")
+    each = alike.where("found <> ''").withColumn("found", F.explode(F.split("found", ",")))
+    kind, rule = (F.split("found", " ")[part] for part in (0, 1))
+    return _tagged(each, table, kind.alias("kind"), rule.alias("rule"), "count")
+
+
 def violation_counts(batch: Batch) -> DataFrame:
     """How many ``rows`` break each constraint, by ``table_name``, ``kind`` and ``rule``.
 
     This needs no row ids and no join back to the rows, so it is the cheap way to accept or
     refuse a batch. A sound batch gives nothing.
     """
-
-    def finding(rows: DataFrame, table: str, kind: Column | str, rule: Column | str) -> DataFrame:
-        return _tagged(rows, table, F.lit(kind).alias("kind"), F.lit(rule).alias("rule"), "count")
-
-    findings = []
+    findings = [_row_faults(batch, table) for table in batch]
     for table, rows in batch.items():
-        faults = {f"required {name}": missing for name, missing in _missing(table).items()}
-        faults |= {f"check {name}": broken for name, broken in _broken(table).items()}
-        faulty = rows.where(any_of(faults.values())).select(
-            F.explode(every_label(faults)).alias("fault"), F.lit(1).alias("count")
-        )
-        kind, rule = (F.split("fault", " ")[part] for part in (0, 1))
-        findings.append(finding(faulty, table, kind, rule))
-
         for key in _unique_keys(table, rows):
             repeated = rows.dropna(subset=key).groupBy(*key).count().where(F.col("count") > 1)
-            findings.append(finding(repeated, table, "unique", ",".join(key)))
-
-    for table, column, parent in FOREIGN_KEYS:
-        referred = batch[table].dropna(subset=column).groupBy(column).count()
-        unknown = referred.join(batch[parent].select(column).distinct(), column, "left_anti")
-        findings.append(finding(unknown, table, "foreign_key", column))
+            labels = F.lit("unique").alias("kind"), F.lit(",".join(key)).alias("rule")
+            findings.append(_tagged(repeated, table, *labels, "count"))
     return stack(findings).groupBy("table_name", "kind", "rule").agg(F.sum("count").alias("rows"))
 
 

@@ -218,7 +218,7 @@ def overage_worklist_gap(tables: Tables, policy: ExpansionPolicy = ExpansionPoli
     only those of candidates, but takes their latest snapshot whatever its date.
     """
     failures = {reason: ~met.eqNullSafe(True) for reason, met in _qualifications().items()}
-    is_current = F.col("latest.recorded_date") == date_literal(tables.reporting_date)
+    is_current = F.col("latest.recorded_date") == date_literal(tables.snapshot_date)
     return (
         _standing(tables, policy)
         .where(F.col("opportunity") > 0)

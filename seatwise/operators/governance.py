@@ -120,15 +120,14 @@ def _guard_findings(policy: DiscountPolicy) -> dict[str, Column]:
 def hourly_guard_counts(
     screened: DataFrame, policy: DiscountPolicy = DiscountPolicy()
 ) -> DataFrame:
-    """Distinct screened changes and their findings per hour of editing; batch or stream."""
+    """Count distinct screened changes, and their findings, per hour of editing."""
     counted = ("rejected", "needs_approval", "below_floor")
     findings = dict(zip(counted, _guard_findings(policy).values()))
     # Truncating to the hour directly would go through the session's time zone.
     midnight = F.col("modified_at").cast("date").cast("timestamp_ntz")
     hour_start = F.timestamp_add("HOUR", F.hour("modified_at"), midnight)
     return (
-        screened.select("change_seq", hour_start.alias("hour_start"), *named(findings))
-        .dropDuplicates(["change_seq"])
+        screened.select(hour_start.alias("hour_start"), *named(findings))
         .groupBy("hour_start")
         .agg(F.count("*").alias("change_count"), *[F.count_if(n).alias(n) for n in counted])
     )

@@ -1,8 +1,6 @@
 """Turn raw meter readings into month-end usage snapshots."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import any_of, first_label
@@ -13,15 +11,8 @@ from seatwise.sources.schemas import USAGE_MEASURES
 SNAPSHOT_KEY = ("account_id", "recorded_date")
 
 
-def snapshot_date() -> Column:
-    """The ``recorded_date`` of the snapshot to which a reading belongs: its month's last day."""
-    return F.last_day(F.col("read_at").cast("date")).alias("recorded_date")
-
-
-def screen_readings(
-    readings: DataFrame, accounts: DataFrame, hot_accounts: Sequence[int] | None = None
-) -> DataFrame:
-    """Add the ``outcome`` of validating each reading. A stream must name its ``hot_accounts``."""
+def screen_readings(readings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each distinct reading with the ``outcome`` of validating it."""
     outcome = first_label(
         {
             "missing_value": any_of(map(F.isnull, ["account_id", *USAGE_MEASURES])),
@@ -29,33 +20,45 @@ def screen_readings(
         },
         otherwise="valid",
     )
-    checked = readings.withColumn("outcome", outcome)
-    return reject_unknown_accounts(checked, accounts, "reading_id", hot_accounts)
+    checked = readings.dropDuplicates(["reading_id"]).withColumn("outcome", outcome)
+    return reject_unknown_accounts(checked, readings, accounts, "reading_id")
+
+
+def valid_readings(screened: DataFrame) -> DataFrame:
+    """The readings that passed screening."""
+    return screened.where(is_valid()).drop("outcome")
 
 
 def rejected_readings(screened: DataFrame) -> DataFrame:
-    """Each reading that failed screening, once; batch or stream."""
-    return screened.where(~is_valid()).dropDuplicates(["reading_id"])
+    """The readings that failed screening."""
+    return screened.where(~is_valid())
+
+
+def as_snapshots(valid: DataFrame) -> DataFrame:
+    """Each reading as if it were the only one of its month, dated to that month's last day."""
+    return valid.select(
+        "account_id",
+        F.last_day(F.col("read_at").cast("date")).alias("recorded_date"),
+        *USAGE_MEASURES,
+        F.lit(1).cast("bigint").alias("readings"),
+        F.col("read_at").alias("last_read_at"),
+        F.col("reading_id").alias("last_reading_id"),
+    )
 
 
-def monthly_snapshots(screened: DataFrame) -> DataFrame:
-    """One snapshot per account and month of its valid readings; batch or stream.
+def merge_snapshots(parts: DataFrame) -> DataFrame:
+    """One snapshot per account and month, from snapshots of different readings.
 
     API calls are a flow and add up. Seats and storage are levels and come from the last reading.
     """
-    last = F.max(F.struct("read_at", "reading_id", "active_seats", "storage_gb"))
-    return (
-        screened.where(is_valid())
-        .select("reading_id", "account_id", "read_at", *USAGE_MEASURES)
-        .dropDuplicates(["reading_id"])
-        .groupBy("account_id", snapshot_date())
-        .agg(
-            last["active_seats"].alias("active_seats"),
-            F.sum("api_calls_count").alias("api_calls_count"),
-            last["storage_gb"].alias("storage_gb"),
-            F.count("*").alias("readings"),
-            last["read_at"].alias("last_read_at"),
-        )
+    last = F.max(F.struct("last_read_at", "last_reading_id", "active_seats", "storage_gb"))
+    return parts.groupBy(*SNAPSHOT_KEY).agg(
+        last["active_seats"].alias("active_seats"),
+        F.sum("api_calls_count").alias("api_calls_count"),
+        last["storage_gb"].alias("storage_gb"),
+        F.sum("readings").alias("readings"),
+        last["last_read_at"].alias("last_read_at"),
+        last["last_reading_id"].alias("last_reading_id"),
     )
 
 

@@ -32,6 +32,7 @@ from seatwise.functions.numeric import (
 )
 from seatwise.operators.skew import lookup_join
 from seatwise.policy import PriceTestDesign
+from seatwise.sources.tables import Tables
 
 TIER = ("contract_tier",)
 
@@ -44,6 +45,13 @@ def deals_with_accounts(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup_join(tested, accounts, ["account_id"], spread_by="deal_id", how="inner")
 
 
+def with_strata(tables: Tables, design: PriceTestDesign) -> DataFrame:
+    """The deals with every column that the design stratifies on, be it one of their accounts'."""
+    if set(design.strata) <= set(tables.deals.columns):
+        return tables.deals
+    return deals_with_accounts(tables.deals, tables.accounts)
+
+
 def arm_amounts() -> dict[str, Column]:
     """What one deal adds to each arm's opportunities, wins, seats, value and margin."""
     amounts = {}

@@ -5,6 +5,8 @@ contracts pair by pair. They first reduce them to one row per account and date,
 calendar allows only so many, and work on those.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +14,17 @@ from seatwise.frames import first_row, stack, total_by
 from seatwise.functions.columns import count_below, first_label
 from seatwise.functions.dates import date_literal
 from seatwise.functions.deals import (
+    ARMS,
     RENEWING_TYPES,
     entry_order,
+    in_price_test,
     is_contract,
     is_ever_live,
     is_won,
 )
 from seatwise.functions.numeric import money_sum, ratio
 from seatwise.operators.skew import lookup_join
+from seatwise.policy import PriceTestDesign
 from seatwise.sources.tables import Tables
 
 _TERM = ("contract_start_date", "contract_end_date")
@@ -69,6 +74,54 @@ def renewal_outcomes(tables: Tables) -> DataFrame:
     )
 
 
+def _arm_expiries(tables: Tables) -> DataFrame:
+    """Per tier and deal type, each arm's expiries: due, pending and renewed, and their value."""
+    won, day = tables.deals.where(is_won()), F.col("contract_end_date").alias("day")
+    expiries = (
+        won.where(in_price_test() & F.isnotnull("contract_end_date"))
+        .groupBy("account_id", day, "contract_tier", "deal_type", "pricing_variant")
+        .agg(F.sum("realized_price").alias("acv"))
+    )
+    starts = won.where(_renews()).select("account_id", F.col("contract_start_date").alias("day"))
+    followed = starts.distinct().withColumn("renewed", F.lit(True))
+
+    due = (F.col("day") <= date_literal(tables.reporting_date)).eqNullSafe(True)
+    renewed = F.isnotnull("renewed")
+    arms = {arm: F.col("pricing_variant") == arm for arm in ARMS}
+    counted = {"due": due, "pending": ~due, "renewed": due & renewed}
+    valued = {"due_acv": due, "lost_acv": due & ~renewed}
+    figures = [
+        total(condition & in_arm).alias(f"{arm}_{name}")
+        for total, conditions in [(F.count_if, counted), (partial(money_sum, "acv"), valued)]
+        for name, condition in conditions.items()
+        for arm, in_arm in arms.items()
+    ]
+    judged = expiries.join(followed, ["account_id", "day"], "left")
+    return judged.groupBy("contract_tier", "deal_type").agg(*figures)
+
+
+def renewal_by_arm(tables: Tables, z: float = PriceTestDesign.z) -> DataFrame:
+    """Per tier, how often each arm's contracts were renewed, and the gap with its interval.
+
+    Rates are stratified by deal type, at the control arm's mix, over the types that have expiries
+    due in both arms.
+    """
+    strata = _arm_expiries(tables)
+    weight = F.when(F.least("control_due", "test_due") > 0, F.col("control_due").cast("double"))
+    shares = {arm: ratio(f"{arm}_renewed", f"{arm}_due") for arm in ARMS}
+    rates = {arm: F.sum(weight * share) / F.sum(weight) for arm, share in shares.items()}
+    spread = sum(ratio(share * (1 - share), f"{arm}_due") for arm, share in shares.items())
+    gap = 100 * (rates["test"] - rates["control"])
+    margin = 100 * z * F.sqrt(F.sum(weight * weight * spread)) / F.sum(weight)
+    return strata.groupBy("contract_tier").agg(
+        *[F.sum(name).cast(kind).alias(name) for name, kind in strata.dtypes[2:]],
+        *[rate.alias(f"{arm}_renewal_rate") for arm, rate in rates.items()],
+        gap.alias("gap_pp"),
+        (gap - margin).alias("gap_lo_pp"),
+        (gap + margin).alias("gap_hi_pp"),
+    )
+
+
 def _chain_ends(base: DataFrame) -> DataFrame:
     """Per account and end date, the contract that a renewal on that day follows, and its root.
 

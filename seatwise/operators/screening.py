@@ -1,11 +1,11 @@
 """What the CRM feed and the metering feed have in common."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.operators.skew import short_list_join, lookup_join
+from seatwise.frames import fits_broadcast
+from seatwise.operators.skew import short_list_join
+from seatwise.sources.scratch import materialise
 
 
 def is_valid() -> Column:
@@ -14,22 +14,22 @@ def is_valid() -> Column:
 
 
 def reject_unknown_accounts(
-    rows: DataFrame, accounts: DataFrame, row_id: str, hot_accounts: Sequence[int] | None
+    rows: DataFrame, delivered: DataFrame, accounts: DataFrame, row_id: str
 ) -> DataFrame:
     """Turn the ``outcome`` of valid rows into ``unknown_reference`` if their account is unknown.
 
-    For a batch, only its distinct account ids are joined with the accounts. A stream allows no
-    such detour; it names its ``hot_accounts`` and is joined row by row.
+    Only the distinct account ids of the batch, as it was ``delivered``, are looked up. While they
+    are few enough to broadcast, neither the rows nor the accounts are shuffled.
     """
     key = ["account_id"]
-    known = accounts.select(*key)
-    if hot_accounts is None:
-        strangers = rows.select(*key).distinct().join(known, key, "left_anti")
-        joined = short_list_join(rows, strangers.withColumn("stranger", F.lit(True)), key, row_id)
-        unknown = F.col("stranger")
+    named = materialise(delivered.select(*key).distinct())
+    if fits_broadcast(named):
+        known = accounts.select(*key).join(F.broadcast(named), key, "left_semi")
+        joined = rows.join(F.broadcast(known.withColumn("known", F.lit(True))), key, "left")
+        unknown = F.isnull("known")
     else:
-        known = known.withColumn("known", F.lit(True))
-        joined, unknown = lookup_join(rows, known, key, row_id, hot=hot_accounts), F.isnull("known")
+        strangers = named.join(accounts, key, "left_anti").withColumn("stranger", F.lit(True))
+        joined, unknown = short_list_join(rows, strangers, key, row_id), F.col("stranger")
     outcome = F.when(is_valid() & unknown, "unknown_reference").otherwise(F.col("outcome"))
     return joined.withColumn("outcome", outcome).select(*rows.columns)
 

@@ -1,9 +1,7 @@
 """Keep tasks balanced when one key, such as a reseller's account, holds much of a table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ def _fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], min_rows: int = 0) -> list[int]:
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Fingerprints of the keys that would fill a quarter of a shuffle partition or more.
 
     This is one pass over the key columns with a heavy-hitter sketch of fixed size.
@@ -30,7 +28,7 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], min_rows: int = 0) -> list[i
     sizes = F.lit(capacity), F.lit(8 * capacity)
     sketch = F.call_function("approx_top_k", _fingerprint(keys), *sizes)
     total, frequent = for_sketching(facts).agg(F.count("*"), sketch).first()
-    return sorted(key for key, rows in frequent if rows >= max(total / capacity, min_rows))
+    return sorted(key for key, rows in frequent if rows >= total / capacity)
 
 
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
@@ -49,10 +47,9 @@ def lookup_join(
     """``facts.join(lookup, keys, how)``, with the rows of each hot key spread over all tasks.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the same
-    key, nor any join in a stateful stream, so hot keys are salted here. The salt is a hash of
-    the ``spread_by`` column rather than a random number: a task that is run again after a
-    failure sends every row where it went before. A stream cannot be searched for hot keys and
-    must bring them in ``hot``.
+    key, so hot keys are salted here. The salt is a hash of the ``spread_by`` column rather than a
+    random number: a task that is run again after a failure sends every row where it went before.
+    Passing ``hot`` saves the search for hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of salted lookup rows")
@@ -78,17 +75,3 @@ def short_list_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return lookup_join(facts, lookup, keys, spread_by, how)
-
-
-def thin_copies(rows: DataFrame, row_id: str) -> DataFrame:
-    """Keep one row per id in each Arrow batch, where rows with one id are copies of each other.
-
-    Unlike a batch job, a stream does not combine duplicates before it shuffles them, so a flood
-    of copies would otherwise all meet in one task.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(first_copies, rows.schema)

@@ -160,6 +160,27 @@ def sustained_breach(tables: Tables, policy: ExpansionPolicy = ExpansionPolicy()
     )
 
 
+def ready_accounts(tables: Tables, policy: ExpansionPolicy = ExpansionPolicy()) -> DataFrame:
+    """The paying accounts whose :func:`sustained_breach` lasts into their own latest month.
+
+    Only that many of an account's months matter; older snapshots are dropped before the shuffle.
+    """
+    months, month = policy.sustained_months, F.col("month")
+    age = F.dense_rank().over(Window.partitionBy("account_id").orderBy(month.desc()))
+    last_of_month = F.max(F.struct("recorded_date", *USAGE_MEASURES)).alias("last")
+    recent = (
+        tables.usage_snapshots.withColumn("month", month_ordinal("recorded_date"))
+        .withColumn("age", age)
+        .where(F.col("age") <= months)
+        .groupBy("account_id", "month")
+        .agg(last_of_month)
+        .select("account_id", "month", "last.*")
+    )
+    unbroken = (F.count_if(at_capacity("score")) == months) & (F.max(month) - F.min(month) < months)
+    scored = score_snapshots(recent, paying_accounts(tables), policy)
+    return scored.groupBy("account_id").agg(unbroken.alias("ready")).where("ready").drop("ready")
+
+
 def capacity_alerts(
     usage: DataFrame, entitled: DataFrame, policy: ExpansionPolicy = ExpansionPolicy()
 ) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.jobs import reporting
 from seatwise.measures import MEASURES, evaluate, reports
+from seatwise.measures.requests import answer_requests
 from seatwise.sources.scratch import new_folder
-from seatwise.sources.tables import Tables
+from seatwise.sources.tables import Tables, read_table
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -27,6 +28,12 @@ def measures_on_request(
     return evaluate(Tables.from_folder(spark, folder), measures, by, where)
 
 
+def saved_measure_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers to all requests that report users have saved in ``measure_requests``."""
+    requests = read_table(spark, folder, "measure_requests")
+    return answer_requests(Tables.from_folder(spark, folder), requests)
+
+
 def booking_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The sixteen booking measures by close month and region."""
     return reports.bookings_by_month_and_region(Tables.from_folder(spark, folder))

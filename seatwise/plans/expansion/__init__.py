@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.jobs import feeds
-from seatwise.operators import expansion, usage
+from seatwise.operators import expansion, journeys, usage
 from seatwise.sources.rulebook import current_rules
 from seatwise.sources.scratch import new_folder
 from seatwise.sources.tables import Tables, read_table
@@ -55,3 +55,8 @@ def renewal_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each live contract's chance of not renewing, under the rulebook's churn rates."""
     rules = current_rules(read_table(spark, folder, "rule_books"))
     return usage.renewal_risk(Tables.from_folder(spark, folder), rules)
+
+
+def expansion_signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the accounts that looked ready at each past month end went on to buy more."""
+    return journeys.expansion_signal_backtest(Tables.from_folder(spark, folder))

@@ -1,17 +1,18 @@
 """Loading, exporting and maintaining the warehouse."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.frames import stack
-from seatwise.jobs import exchange, feeds, layout, load, reporting
+from seatwise.jobs import cycles, databases, exchange, feeds, layout, load, reporting
 from seatwise.operators import calendar, metering
 from seatwise.plans.working_copy import working_copy
 from seatwise.session import side_by_side
 from seatwise.sources import rulebook
-from seatwise.sources.database import Database
+from seatwise.sources.database import Database, LoadRefused
 from seatwise.sources.schemas import STAGED_NAMES, SURROGATE_KEYS, USAGE_COLUMNS
 from seatwise.sources.scratch import new_folder
 from seatwise.sources.store import Release
@@ -25,10 +26,10 @@ def warehouse_load(spark: SparkSession, folder: str, target: str | None = None)
     target = target or new_folder(spark, "warehouse")
     batch = load.read_batch(spark, folder, read_table(spark, folder, "rule_books"))
     try:
-        load.load_warehouse(spark, batch, target)
+        return load.totals_as_loaded(load.load_warehouse(spark, batch, target))
     except load.ConstraintViolation as refusal:
         log.error("%s", refusal)
-    return load.warehouse_totals(Release(spark, target))
+        return load.warehouse_totals(Release(spark, target))
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,15 +42,21 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     return overview
 
 
-def load_and_report_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def load_and_report_run(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    tolerate: Collection[str] = ("check",),
+) -> DataFrame:
     """Load the warehouse, write the three reports from it, and total each report as read back.
 
-    Broken keys and missing values stop the run, since they would distort every report. Rows that
-    only fail a check are loaded, and the failures published with the warehouse.
+    Broken keys and missing values stop the run, since they would distort every report. By default,
+    rows that only fail a check are loaded, and the failures published with the warehouse; with
+    nothing to ``tolerate`` they stop it too.
     """
     batch, target = load.read_batch(spark, folder), target or new_folder(spark, "reports")
     published = reporting.load_and_report(
-        spark, batch, f"{target}/warehouse", f"{target}/reports", tolerate=["check"]
+        spark, batch, f"{target}/warehouse", f"{target}/reports", tolerate=tolerate
     )
     return reporting.report_totals(published)
 
@@ -121,15 +128,60 @@ def deal_csv_ingest(spark: SparkSession, folder: str, target: str | None = None)
     return release.read(exchange.INGESTED_LINES.name).drop("raw_line")
 
 
+def _database(spark: SparkSession, url: str | None) -> Database:
+    """Without a ``url`` here or in the environment, a one-machine session uses an embedded one."""
+    return Database.from_environment(spark, url) or Database.embedded(spark)
+
+
 def warehouse_database_copy(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
-    """Copy the four tables to a database, and show from its rows that nothing was lost.
+    """Copy the four tables to a database, and show from its rows that nothing was lost."""
+    database, batch = _database(spark, url), Tables.from_folder(spark, folder).by_name()
+    databases.copy_to_database(batch, database)
+    return databases.verify_database_copy(batch, databases.read_database(database, batch))
+
+
+def bi_star_schema_publish(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Publish the five-table star, with keys and checks, to a database, and profile its columns."""
+    database = _database(spark, url)
+    star = databases.star_schema(Tables.from_folder(spark, folder).by_name())
+    databases.define_tables(star, database)
+    try:
+        databases.refill_database(star, database)
+    except LoadRefused as refusal:
+        log.error("the database keeps its previous rows: %s", refusal)
+    return databases.column_profile(databases.read_database(database, star))
+
+
+def database_refill(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Refill a database with the warehouse, then with the raw batch, then with its sound rows.
 
-    Without a ``url`` here or in the environment, a one-machine session uses an embedded database.
+    A database without the tables gets them first, with an index and a view such as owners add.
     """
-    database = Database.from_environment(spark, url) or Database.embedded(spark)
-    batch = Tables.from_folder(spark, folder).by_name()
-    exchange.copy_to_database(batch, database)
-    return exchange.verify_database_copy(batch, exchange.read_database(database))
+    database, batch = _database(spark, url), Tables.from_folder(spark, folder).by_name()
+    if not database.has_table("deals"):
+        databases.define_tables(batch, database)
+        database.execute(
+            "create index deals_by_close_date on deals (close_date)",
+            "create view won_deals as select deal_id, realized_price from deals"
+            " where deal_stage = 'closed_won'",
+        )
+    staged = read_staged(spark, folder)
+    sound = load.sound_rows(load.judge_rows(staged))
+    offers = map(databases.with_row_numbers, [batch, staged, sound])
+    return stack(
+        databases.refill_and_report(tables, database).select(F.lit(attempt).alias("attempt"), "*")
+        for attempt, tables in enumerate(offers, 1)
+    )
+
+
+def closed_loop_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Take in both feeds and sweep month by month, refresh the dashboard, and list the cycles."""
+    warehouse = working_copy(spark, folder, target, *layout.WAREHOUSE)
+    both = [read_table(spark, folder, name) for name in ("deal_changes", "meter_readings")]
+    start = Tables.from_folder(spark, folder).reporting_date
+    figures = cycles.catch_up(spark, warehouse, start, *both)
+    reporting.refresh_dashboard(Tables(Release(spark, warehouse).read), f"{warehouse}/_dashboard")
+    return figures
 
 
 def rate_card_from_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1 @@
-WITH valid_keys AS (
-    FROM staged_keys ANTI JOIN invalid_rows USING (table_name, row_id)
-), duplicates AS (
-    SELECT DISTINCT table_name, later.row_id
-    FROM valid_keys later JOIN valid_keys earlier USING (table_name, key_name, content)
-    WHERE earlier.row_id < later.row_id
-), loaded_keys AS (
-    FROM valid_keys ANTI JOIN duplicates USING (table_name, row_id)
-), verdicts AS (
-    SELECT table_name, row_id, 1 AS step, 'invalid' AS outcome FROM invalid_rows
-    UNION ALL SELECT table_name, row_id, 2, 'duplicate' FROM duplicates
-    UNION ALL
-    SELECT table_name, row_id, 3, 'orphan' FROM staged_references r
-    ANTI JOIN loaded_keys k ON k.key_name = r.column_name AND k.content = r.content
-    UNION ALL SELECT table_name, row_id, 4, 'loaded' FROM staged_cells
-)
-SELECT table_name, row_id, arg_min(outcome, step) AS outcome FROM verdicts GROUP BY ALL
+FROM staged_outcomes

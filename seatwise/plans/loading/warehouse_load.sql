@@ -1,14 +1,5 @@
--- Assumes input from a database that enforced its keys and required columns. The rules on
--- optional columns and the rulebook's rate card are judged here.
 WITH verdict AS (
-    SELECT NOT EXISTS (
-        FROM accounts
-        WHERE (account_status = 'churned') = (churn_date IS NULL) OR churn_date < signup_date
-    ) AND NOT EXISTS (
-        FROM ledger
-        WHERE won = (contract_start_date IS NULL) OR won = (contract_end_date IS NULL)
-           OR contract_end_date <= contract_start_date
-    ) AND NOT EXISTS (
+    SELECT (FROM warehouse) AND NOT EXISTS (
         FROM rate_cards WHERE is_current EXCEPT FROM rate_cards WHERE COLUMNS(*) IS NOT NULL
     ) AND NOT EXISTS (
         FROM deals ANTI JOIN (FROM rate_cards WHERE is_current) USING (contract_tier)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.models import bootstrap, demand, raking
-from seatwise.operators import assignment, price_planning, price_test
+from seatwise.operators import assignment, price_planning, price_test, renewals
 from seatwise.sources.rulebook import current_rules
 from seatwise.sources.tables import Tables, read_table
 
@@ -111,3 +111,8 @@ def price_move_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """Seats, revenue and margin for price moves from -10% to +25%, with each tier's best."""
     tables = Tables.from_folder(spark, folder)
     return price_planning.price_move_scenarios(tables.deals, tables.tiers)
+
+
+def renewal_by_arm(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether contracts sold at the raised price renew less often, a year after the test."""
+    return renewals.renewal_by_arm(Tables.a_year_later(spark, folder))

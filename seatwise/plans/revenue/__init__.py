@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.measures import reports
-from seatwise.operators import cohorts, customer_counts, renewals
+from seatwise.operators import cohorts, customer_counts, journeys, renewals
 from seatwise.sources.tables import Tables, read_table
 
 
@@ -55,3 +55,8 @@ def renewal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def renewal_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Each contract's run of renewals back to its root, and the drift in seat price."""
     return renewals.renewal_chains(read_table(spark, folder, "deals"))
+
+
+def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """From the tier that customers first bought to the tiers they hold, month by month."""
+    return journeys.tier_migration(Tables.from_folder(spark, folder))

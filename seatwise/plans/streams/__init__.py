@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwise.jobs import layout
 from seatwise.operators.governance import with_routing
 from seatwise.plans.working_copy import working_copy
 from seatwise.session import side_by_side
@@ -70,8 +71,8 @@ def stream_usage_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's monthly usage snapshot, from the stream of meter readings."""
     feed = Feed.replaying(spark, folder, "meter_readings", arrival="received_at")
     target = new_folder(spark, "monthly-usage")
-    run_to_end(*usage.start_usage_snapshots(feed, read_table(spark, folder, "accounts"), target))
-    return Release(spark, target).read(usage.SNAPSHOTS.name)
+    run_to_end(usage.start_usage_snapshots(feed, read_table(spark, folder, "accounts"), target))
+    return Release(spark, target).read(layout.METERED_MONTHS.name).drop("last_reading_id")
 
 
 def stream_capacity_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -316,4 +316,35 @@ dangling_references AS (
     SELECT table_name, row_id, column_name, content AS missing_value
     FROM staged_references r
     ANTI JOIN staged_keys k ON k.key_name = r.column_name AND k.content = r.content
+),
+valid_keys AS (FROM staged_keys ANTI JOIN invalid_rows USING (table_name, row_id)),
+duplicates AS (
+    SELECT DISTINCT table_name, later.row_id
+    FROM valid_keys later JOIN valid_keys earlier USING (table_name, key_name, content)
+    WHERE earlier.row_id < later.row_id
+),
+staged_outcomes AS (
+    SELECT table_name, row_id, arg_min(outcome, step) AS outcome
+    FROM (
+        SELECT table_name, row_id, 1 AS step, 'invalid' AS outcome FROM invalid_rows
+        UNION ALL SELECT table_name, row_id, 2, 'duplicate' FROM duplicates
+        UNION ALL
+        SELECT table_name, row_id, 3, 'orphan' FROM staged_references r
+        ANTI JOIN (FROM valid_keys ANTI JOIN duplicates USING (table_name, row_id)) k
+            ON k.key_name = r.column_name AND k.content = r.content
+        UNION ALL SELECT table_name, row_id, 4, 'loaded' FROM staged_cells)
+    GROUP BY ALL
+),
+
+-- The warehouse tables come from a database that enforced their keys and required columns. Only
+-- the rules on optional columns are judged here.
+warehouse AS (
+    SELECT NOT EXISTS (
+        FROM accounts
+        WHERE (account_status = 'churned') = (churn_date IS NULL) OR churn_date < signup_date
+    ) AND NOT EXISTS (
+        FROM ledger
+        WHERE won = (contract_start_date IS NULL) OR won = (contract_end_date IS NULL)
+           OR contract_end_date <= contract_start_date
+    ) AS sound
 )

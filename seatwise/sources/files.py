@@ -22,11 +22,10 @@ class Files:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name that sorts last among the files that match a glob pattern."""
-        system, path = self._locate(pattern)
-        matches = system.globStatus(path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def exists(self, location: str) -> bool:
+        """Whether there is such a file or folder."""
+        system, path = self._locate(location)
+        return system.exists(path)
 
     def size(self, folder: str) -> int:
         """The bytes stored under a folder."""

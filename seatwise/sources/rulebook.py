@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.policy import DiscountPolicy, ExpansionPolicy, Policy, PriceTestDesign
-from seatwise.sources.schemas import TIER_COLUMNS
+from seatwise.sources.schemas import ACCOUNT_COLUMNS, DEAL_COLUMNS, TIER_COLUMNS
 
 # Numbers are read wider than the rate card stores them, so that calculations see them as written.
 _AMOUNT, _COUNT, _RATE = "decimal(16,6)", "decimal(22,2)", "decimal(12,8)"
@@ -115,6 +115,15 @@ def current_rate_card(rule_books: DataFrame) -> DataFrame:
     return rate_cards(rule_books).where("is_current").select(*TIER_COLUMNS)
 
 
+def _strata(stated: list[str] | None) -> tuple[str, ...] | None:
+    """The arms are always compared within a tier, so naming only that means no further strata."""
+    if stated is None:
+        return None
+    if unknown := [name for name in stated if name not in DEAL_COLUMNS | ACCOUNT_COLUMNS]:
+        raise ValueError(f"the rulebook stratifies on {unknown}: no columns of deals or accounts")
+    return tuple(name for name in dict.fromkeys(stated) if name != "contract_tier")
+
+
 def current_policy(rule_books: DataFrame) -> Policy:
     """The parameters that the rules in force state; the defaults stand in for all others."""
     stated = (
@@ -128,7 +137,7 @@ def current_policy(rule_books: DataFrame) -> Policy:
         raise ValueError("no revision of the rulebook is valid JSON")
 
     def override(defaults, **values):
-        given = {name: value for name, value in values.items() if value not in (None, ())}
+        given = {name: value for name, value in values.items() if value is not None}
         return replace(defaults, **given)
 
     return Policy(
@@ -136,12 +145,12 @@ def current_policy(rule_books: DataFrame) -> Policy:
             PriceTestDesign(),
             window_start=stated.window_start,
             window_end=stated.window_end,
-            eligible_types=tuple(stated.eligible_deal_types or ()),
-            strata=tuple(name for name in stated.stratification or () if name != "contract_tier"),
+            eligible_types=tuple(stated.eligible_deal_types or ()) or None,
+            strata=_strata(stated.stratification),
         ),
         discounts=override(
             DiscountPolicy(),
-            bands=tuple(sorted(tuple(band) for band in stated.approval_bands or ())),
+            bands=tuple(sorted(tuple(band) for band in stated.approval_bands or ())) or None,
             margin_floor=stated.floor_margin_pct,
         ),
         expansion=override(

@@ -78,6 +78,9 @@ STAGED_NAMES = {
     "deals": "staged_deals",
 }
 
+# The names of the fact tables in a later extract of the same warehouse.
+LATER_NAMES = {"usage_snapshots": "later_usage", "deals": "later_deals"}
+
 # What a column holds when a delivery leaves it out altogether.
 COLUMN_DEFAULTS = {"account_status": "active", "capacity_threshold_pct": Decimal("0.85")}
 
@@ -106,7 +109,14 @@ SCHEMAS = {
         staged: {"row_id": "bigint", **BUSINESS_COLUMNS[table]}
         for table, staged in STAGED_NAMES.items()
     },
+    "measure_requests": {
+        "request_id": "bigint",
+        "measures": "array<string>",
+        "group_by": "array<string>",
+        "filters": "array<struct<attribute: string, allowed: array<string>>>",
+    },
 }
+SCHEMAS |= {later: SCHEMAS[table] for table, later in LATER_NAMES.items()}
 
 
 def ddl(columns: Mapping[str, str]) -> str:

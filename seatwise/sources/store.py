@@ -1,13 +1,16 @@
 """Publish Parquet tables together or not at all.
 
 Plain Parquet has no transactions and no ``MERGE``. So every write goes to a new folder, and a
-small JSON manifest says which folders make up each table. Renaming the next manifest into place
+JSON manifest says which folders and files make up each table. Renaming the next manifest into place
 is the one step that changes what readers see: a job that fails before it leaves the previous
 release whole, and can simply be run again. Nothing is ever overwritten or deleted.
+
+An upsert writes anew just the files whose range of keys it touches, so every read is a plain scan.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Collection
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
@@ -17,17 +20,18 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.frames import first_row, fits_broadcast, stack
+from seatwise.frames import fits_broadcast
+from seatwise.functions.columns import count_below
 from seatwise.session import side_by_side
 from seatwise.sources.files import Files
 from seatwise.sources.schemas import ddl
 from seatwise.sources.tables import empty_table
 
-# When a table has gathered this many folders, its next write merges the newest ones. An old
-# folder joins in only if it is at most so many times the size of all those after it, so a large
-# table is rewritten only once its changes amount to a fair share of it.
-MAX_FOLDERS = 24
-MAX_REWRITE_FACTOR = 4
+# A table's latest folders are *loose*: always read, and merged by the next upsert. Once they hold
+# more bytes than this, the key range of each of their files is noted instead. Appends merge loose
+# folders only when there are many.
+MAX_LOOSE_BYTES = 32 << 20
+MAX_LOOSE_FOLDERS = 24
 
 Result = TypeVar("Result")
 
@@ -49,7 +53,9 @@ class Table:
     """A published table: its name, the key that identifies a row, and its physical layout."""
 
     name: str
+    # Files are chosen by the range of the first key column, which is never null.
     key: tuple[str, ...] = ()
+    # Only for tables that are always replaced whole.
     partition_by: tuple[str, ...] = ()
     # Sorted files have narrow min/max statistics, which let scans skip most of them.
     sort_by: tuple[str, ...] = ()
@@ -63,7 +69,7 @@ class Table:
         return Write(self, "append", rows)
 
     def upsert(self, rows: DataFrame) -> "Write":
-        """Add rows with distinct keys, each in place of the stored row with its key, if any."""
+        """Add materialised rows with distinct keys, each in place of any row with its key."""
         return Write(self, "upsert", rows)
 
 
@@ -75,14 +81,6 @@ class Write(NamedTuple):
     rows: DataFrame
 
 
-def _folders_to_spare(sizes: Sequence[int]) -> int:
-    """How many of the oldest folders are too large to be worth merging with the later ones."""
-    spared = 0
-    while spared < len(sizes) - 1 and sizes[spared] > MAX_REWRITE_FACTOR * sum(sizes[spared + 1 :]):
-        spared += 1
-    return spared
-
-
 class Release:
     """The tables under ``root`` as last published, plus any writes made through this object."""
 
@@ -98,8 +96,15 @@ class Release:
         return f"{self.root}/_releases/{number:012d}.json"
 
     def _last_published(self) -> int:
-        last = self._files.last_match(f"{self.root}/_releases/*.json")
-        return int(last.removesuffix(".json")) if last else 0
+        """Releases are numbered without gaps, so a few probes find the last among any number."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._manifest(number))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_missing)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -109,59 +114,78 @@ class Release:
         """The tables in this release."""
         return list(self._tables)
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold a table, oldest first."""
-        return [f"{self.root}/{folder}" for folder in self._tables[name]["folders"]]
+    def paths(self, name: str) -> list[str]:
+        """The folders and files that hold a table."""
+        return [f"{self.root}/{part}" for part in self._tables[name]["parts"]]
 
     def read(self, name: str) -> DataFrame:
-        """A table. Upserted rows win over older ones with their key; filters reach the scans."""
+        """A table."""
         if name not in self:
             raise LookupError(f"no table {name!r} has been published under {self.root}")
-        return self._merged(name, self._scans(name))
-
-    def lookup(self, table: Table, wanted: DataFrame, within: Column | None = None) -> DataFrame:
-        """The table's rows that share a key with a row of ``wanted``, a materialised frame.
-
-        Each folder is cut down before the folders are merged. While the keys are few enough to
-        broadcast, the table is therefore scanned but never shuffled. ``within`` is a condition
-        that all wanted keys meet, to narrow that scan.
-        """
-        keys = wanted.select(*table.key)
-        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-        scans = self._scans(table.name, within)
-        return self._merged(table.name, [s.join(keys, keys.columns, "left_semi") for s in scans])
-
-    def _scans(self, name: str, within: Column | None = None) -> list[DataFrame]:
-        reader = self.spark.read.schema(ddl(self._tables[name]["columns"]))
-        scans = [reader.parquet(folder) for folder in self.folders(name)]
-        return scans if within is None else [scan.where(within) for scan in scans]
-
-    def _merged(self, name: str, scans: Sequence[DataFrame]) -> DataFrame:
-        entry = self._tables[name]
-        if not scans:
-            return empty_table(self.spark, entry["columns"])
-        base, *later = scans
-        key = entry.get("upserted_on")
-        if key and later:
-            base = base.join(stack(later), key, "left_anti")
-        if key and len(later) > 1:
-            aged = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(later))
-            later = [first_row(aged, key, F.desc("_age")).drop("_age")]
-        return stack([base, *later]).select(*entry["columns"])
+        return self._scan(name, self._tables[name]["parts"])
+
+    def _scan(self, name: str, parts: Collection[str]) -> DataFrame:
+        columns = self._tables[name]["columns"]
+        if not parts:
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*[f"{self.root}/{p}" for p in parts])
+
+    def _range_key(self, table: Table) -> tuple[Column, str]:
+        """The first key column as a type that JSON keeps and that Python sorts as Spark does."""
+        kind = "bigint" if "int" in self._tables[table.name]["columns"][table.key[0]] else "string"
+        return F.col(table.key[0]).cast(kind), kind
+
+    def _parts(self, table: Table) -> tuple[list[str], dict[str, list]]:
+        """A table's loose folders, and the key range of each of its other files."""
+        entry = self._tables[table.name]
+        ranged = {part: bounds for part, bounds in entry["parts"].items() if bounds}
+        loose = [part for part in entry["parts"] if part not in ranged]
+        if sum(self._files.size(f"{self.root}/{part}") for part in loose) <= MAX_LOOSE_BYTES:
+            return loose, ranged
+        key, file = self._range_key(table)[0], F.substring_index("_metadata.file_path", "/", -3)
+        measured = self._scan(table.name, loose).groupBy(file).agg(F.array(F.min(key), F.max(key)))
+        entry["parts"] = ranged | dict(measured.collect())
+        return [], entry["parts"]
+
+    def _parts_with(self, table: Table, rows: DataFrame) -> tuple[list[str], list[str]]:
+        """The loose folders, and the files whose range holds the key of one of ``rows``."""
+        loose, ranged = self._parts(table)
+        if not ranged:
+            return loose, []
+        (key, kind), bounds = self._range_key(table), sorted(set().union(*ranged.values()))
+        fences = F.from_json(F.lit(json.dumps(bounds)), f"array<{kind}>")
+        # The highest key up to each bound stands for all that lie between it and the one before.
+        stretches = rows.groupBy(count_below(fences, key, len(bounds))).agg(F.max(key))
+        keys = sorted(highest for _, highest in stretches.collect())
+        return loose, [
+            file
+            for file, (low, high) in ranged.items()
+            if bisect_left(keys, low) < bisect_right(keys, high)
+        ]
+
+    def _sift(self, table: Table, rows: DataFrame, how: str) -> tuple[DataFrame, list, list]:
+        """Semi or anti join of the parts that can hold the rows' keys, and those parts."""
+        loose, files = self._parts_with(table, rows)
+        stored, keys = self._scan(table.name, loose + files), rows.select(*table.key)
+        if files and fits_broadcast(keys):
+            keys = F.broadcast(keys)
+        return stored.join(keys, keys.columns, how).select(*stored.columns), loose, files
+
+    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The table's rows that share a key with a row of ``wanted``, a materialised frame."""
+        return self._sift(table, wanted, "left_semi")[0]
 
     def create_views(self) -> None:
         """Make every table of this release available to ``spark.sql`` under its name."""
         for name in self.names:
             self.read(name).createOrReplaceTempView(name)
 
-    def unseen(self, table: Table, rows: DataFrame, within: Column | None = None) -> DataFrame:
-        """The rows whose key the table does not hold yet; appending those makes replays harmless.
-
-        ``within`` is a condition that the keys of all ``rows`` meet, to narrow the table's scan.
-        """
+    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks so far; appending those makes replays harmless."""
         if table.name not in self:
             return rows
-        stored = self._merged(table.name, self._scans(table.name, within))
+        loose, files = self._parts_with(table, rows)
+        stored = self._scan(table.name, loose + files)
         return rows.join(stored, list(table.key), "left_anti").select(*rows.columns)
 
     def write(self, *writes: Write) -> "Release":
@@ -172,34 +196,38 @@ class Release:
 
     def _write_folder(self, write: Write) -> dict:
         table, mode, rows = write
-        entry = self._tables.get(table.name) if mode != "replace" else None
-        if entry and len(entry["folders"]) >= MAX_FOLDERS:
-            spared = _folders_to_spare(list(map(self._files.size, self.folders(table.name))))
-            absorbed = self._merged(table.name, self._scans(table.name)[spared:])
-            if mode == "upsert":
-                absorbed = absorbed.join(rows, list(table.key), "left_anti")
-            rows, entry = rows.unionByName(absorbed), entry | {"folders": entry["folders"][:spared]}
-        if entry is None:
-            entry = {"columns": dict(rows.dtypes), "folders": []}
-        elif mode == "upsert":
-            entry = entry | {"upserted_on": list(table.key)}
+        kept = {}
+        if mode != "replace" and table.name in self:
+            rows, superseded = (self._upserted if mode == "upsert" else self._appended)(table, rows)
+            parts = self._tables[table.name]["parts"]
+            kept = {part: bounds for part, bounds in parts.items() if part not in superseded}
 
         folder = f"{table.name}/{uuid4().hex}"
         if order := [*table.partition_by, *table.sort_by]:
             rows = rows.sortWithinPartitions(*order)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
-        return entry | {"folders": [*entry["folders"], folder]}
+        return {"columns": dict(rows.dtypes), "parts": kept | {folder: None}}
+
+    def _upserted(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+        others, loose, files = self._sift(table, rows, "left_anti")
+        merged = others.unionByName(rows)
+        return merged.repartitionByRange(*table.key) if files else merged, {*loose, *files}
+
+    def _appended(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+        loose, _ = self._parts(table)
+        absorbed = loose if len(loose) >= MAX_LOOSE_FOLDERS else []
+        return self._scan(table.name, absorbed).unionByName(rows), set(absorbed)
 
     def ensure(self, table: Table, like: DataFrame) -> None:
         """Publish an empty table with the columns of ``like``, unless the table exists."""
         if table.name not in self:
-            self._tables[table.name] = {"columns": dict(like.dtypes), "folders": []}
+            self._tables[table.name] = {"columns": dict(like.dtypes), "parts": {}}
             self.publish()
 
     def new_folder(self, name: str) -> str:
         """Replace a table by a folder that the caller fills, for formats other than Parquet."""
-        self._tables[name] = {"folders": [f"{name}/{uuid4().hex}"]}
-        return self.folders(name)[0]
+        self._tables[name] = {"parts": {f"{name}/{uuid4().hex}": None}}
+        return self.paths(name)[0]
 
     def forget_all(self) -> "Release":
         """Start from no tables at all. Their files stay where they are."""
@@ -213,13 +241,18 @@ class Release:
         self.number += 1
         return self
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier releases and of failed or running jobs, for a retention policy."""
-        in_use = {folder for entry in self._tables.values() for folder in entry["folders"]}
-        return [
-            f"{self.root}/{table}/{folder}"
-            for table in self._files.names_in(self.root)
-            if not table.startswith("_")
-            for folder in self._files.names_in(f"{self.root}/{table}")
-            if f"{table}/{folder}" not in in_use
-        ]
+    def unused_paths(self) -> list[str]:
+        """What earlier releases and failed or running jobs wrote, for a retention policy."""
+        in_use = {part for entry in self._tables.values() for part in entry["parts"]}
+        partly_used = {part.rsplit("/", up)[0] for part in in_use for up in (1, 2)}
+
+        def unused_in(folder: str) -> list[str]:
+            names = self._files.names_in(f"{self.root}/{folder}")
+            found = {f"{folder}/{name}".lstrip("/") for name in names if not name.startswith("_")}
+            return [
+                path
+                for part in sorted(found - in_use)
+                for path in (unused_in(part) if part in partly_used else [f"{self.root}/{part}"])
+            ]
+
+        return unused_in("")

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.dates import date_literal
-from seatwise.sources.schemas import BUSINESS_COLUMNS, COLUMN_DEFAULTS, SCHEMAS, STAGED_NAMES, ddl
+from seatwise.sources.schemas import (
+    BUSINESS_COLUMNS,
+    COLUMN_DEFAULTS,
+    LATER_NAMES,
+    SCHEMAS,
+    STAGED_NAMES,
+    ddl,
+)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -62,6 +69,12 @@ class Tables:
         """The tables of a folder that holds one ``<table>.parquet`` each."""
         return cls(partial(read_table, spark, folder), as_of)
 
+    @classmethod
+    def a_year_later(cls, spark: SparkSession, folder: str) -> "Tables":
+        """The tables of a folder, with the ledger and the usage of its later extract."""
+        later = {name: read_table(spark, folder, extract) for name, extract in LATER_NAMES.items()}
+        return cls.from_folder(spark, folder).replacing(**later)
+
     @classmethod
     def from_frames(cls, as_of: date | None = None, **frames: DataFrame) -> "Tables":
         """Frames from anywhere, given by table name."""
@@ -90,19 +103,44 @@ class Tables:
             return usage
         return usage.where(F.col("recorded_date") <= date_literal(self._as_of))
 
+    @cached_property
+    def _last_recorded(self) -> date | None:
+        return self._read("usage_snapshots").agg(F.max("recorded_date")).first()[0]
+
     @cached_property
     def reporting_date(self) -> date | None:
-        """The day of the latest snapshot, never the clock; ``None`` without snapshots.
+        """The day of the latest snapshot, or ``as_of`` if earlier; never the clock.
 
         It is fetched once and enters plans as a constant, so filters on it reach the scans.
         """
-        return self._as_of or self.usage_snapshots.agg(F.max("recorded_date")).first()[0]
+        return min(filter(None, [self._as_of, self._last_recorded]), default=None)
+
+    @cached_property
+    def snapshot_date(self) -> date | None:
+        """The day on which seats in use are set against seats bought; ``None`` without snapshots.
+
+        That is the day of the latest snapshot. For an earlier ``as_of`` it is the last month end
+        with snapshots, if there is one, since those in between cover only a few accounts.
+        """
+        if self.reporting_date == self._last_recorded:
+            return self._last_recorded
+        day = F.col("recorded_date")
+        month_end = F.max(F.when(day == F.last_day(day), day))
+        return self.usage_snapshots.agg(F.coalesce(month_end, F.max(day))).first()[0]
 
     @cached_property
     def first_signup(self) -> date | None:
         """The day on which the first account signed up; monthly reports start there."""
         return self.accounts.agg(F.min("signup_date")).first()[0]
 
+    def replacing(self, **frames: DataFrame) -> "Tables":
+        """The same tables, but for those given by name."""
+
+        def read(name: str) -> DataFrame:
+            return frames[name] if name in frames else self._read(name)
+
+        return Tables(read, self._as_of)
+
     def by_name(self) -> dict[str, DataFrame]:
         """All four tables, dimensions before facts."""
         return {name: getattr(self, name) for name in BUSINESS_COLUMNS}

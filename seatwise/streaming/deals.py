@@ -1,10 +1,14 @@
-"""Streams over the CRM's feed of deal changes."""
+"""Streams over the CRM's feed of deal changes.
+
+A change counts however late it comes, so no watermark could ever free Spark's own state. These
+streams have none: each batch looks up what it needs in the published tables, by key range.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seatwise.frames import stack, total_by, value_range
+from seatwise.frames import stack, total_by
 from seatwise.functions.deals import is_lost, is_open, is_won, weighted_value
 from seatwise.functions.numeric import MONEY, WEIGHTED_MONEY
 from seatwise.jobs import feeds
@@ -70,19 +74,17 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def _land_changes(release: Release, delivered: DataFrame) -> Release:
-    """Store the versions that a batch delivers, and count repeated deliveries of known ones.
+def _first_deliveries(release: Release, delivered: DataFrame) -> DataFrame:
+    """The changes that no batch has brought before. Copies are dropped before the shuffle too."""
+    return release.unseen(DELIVERIES, delivered.dropDuplicates(["change_seq"]))
 
-    Stored tables hold the state, since they must hold every version anyway. Only their files
-    that overlap the batch's delivery numbers and edit times are read.
-    """
-    same_numbers = F.col("change_seq").between(*value_range(delivered.select("change_seq")))
-    unseen = release.unseen(DELIVERIES, delivered.dropDuplicates(["change_seq"]), same_numbers)
-    arrived = materialise(_as_versions(unseen))
-    same_times = F.col("modified_at").between(*value_range(arrived.select("modified_at")))
-    known = release.lookup(VERSIONS, arrived, same_times)
+
+def _land_changes(release: Release, delivered: DataFrame) -> Release:
+    """Store the versions that a batch delivers, and count repeated deliveries of known ones."""
+    arrived = materialise(_as_versions(_first_deliveries(release, delivered)))
+    known = release.lookup(VERSIONS, arrived.select(*VERSIONS.key).distinct())
     return release.write(
-        VERSIONS.upsert(_merge_versions(stack([arrived, known]))),
+        VERSIONS.upsert(materialise(_merge_versions(stack([arrived, known])))),
         DELIVERIES.append(arrived.select("change_seq")),
     ).publish()
 
@@ -101,25 +103,24 @@ def start_change_landing(feed: Feed, target: str) -> StreamingQuery:
 def start_guard_counts(
     feed: Feed, tables: Tables, target: str, policy: DiscountPolicy = DiscountPolicy()
 ) -> StreamingQuery:
-    """Keep the margin guard's counts per hour of editing current.
-
-    Spark's state holds the delivery numbers seen and the counts. It has no watermark, because a
-    change counts in its own hour however late it comes.
-    """
+    """Keep the margin guard's counts per hour of editing current, however late a change comes."""
 
-    def counts(delivered: DataFrame, hot: list[int]) -> DataFrame:
-        screened = changes.screen_changes(
-            delivered, tables.accounts, tables.tiers, hot_accounts=hot
-        )
+    def counts(delivered: DataFrame) -> DataFrame:
+        screened = changes.screen_changes(delivered, tables.accounts, tables.tiers)
         return governance.hourly_guard_counts(screened, policy)
 
-    Release(feed.spark, target).ensure(HOURLY_COUNTS, counts(_no_changes(feed), []))
-    return feed.for_each_batch(
-        counts(feed.read_for_deduplication("change_seq"), feed.hot_keys(["account_id"])),
-        lambda hours: Release(feed.spark, target).write(HOURLY_COUNTS.upsert(hours)).publish(),
-        target,
-        "hourly_guard_counts",
-    )
+    def add(delivered: DataFrame) -> None:
+        release = Release(feed.spark, target)
+        arrived = materialise(_first_deliveries(release, delivered))
+        added = materialise(counts(arrived))
+        hours = total_by(stack([added, release.lookup(HOURLY_COUNTS, added)]), HOURLY_COUNTS.key)
+        release.write(
+            HOURLY_COUNTS.upsert(materialise(hours)),
+            DELIVERIES.append(arrived.select("change_seq")),
+        ).publish()
+
+    Release(feed.spark, target).ensure(HOURLY_COUNTS, counts(_no_changes(feed)))
+    return feed.for_each_batch(feed.read().drop("rep_note"), add, target, "hourly_guard_counts")
 
 
 def _contributions(deals: DataFrame, sign: int) -> DataFrame:

@@ -1,15 +1,15 @@
 """A folder in which deliveries of one table land, and the way streams over it are started."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from seatwise.operators.skew import hot_keys, thin_copies
 from seatwise.session import shuffle_partitions
 from seatwise.sources.files import Files
 from seatwise.sources.schemas import SCHEMAS, ddl
@@ -26,9 +26,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# In a nearly empty inbox every key has a large share; so few rows say nothing about skew.
-_MIN_HOT_ROWS = 25
-
 # Every partition of a stream commits state in every batch, so a small replay should have few.
 _REPLAY_BYTES_PER_TASK = 8 << 20
 _MIN_REPLAY_TASKS = 3
@@ -56,23 +53,23 @@ class Feed:
         """Backfill from a feed's archive in an input folder, in so many batches or more.
 
         An archive of many files is streamed where it lies. One of fewer files than batches is
-        first dealt out, unchanged, to more files, keeping rows of one ``arrival`` together.
+        first dealt out, unchanged, to more files of equal size and in the order of ``arrival``.
         """
         archive, path = read_table(spark, folder, table), table_path(folder, table)
         tasks = max(ceil(Files(spark).size(path) / _REPLAY_BYTES_PER_TASK), _MIN_REPLAY_TASKS)
         feed = cls(spark, table, path, partitions=min(tasks, shuffle_partitions(spark)))
         if len(feed.files()) < batches:
             feed = replace(feed, inbox=new_folder(spark, f"{table}-inbox"))
-            archive.repartition(batches * feed.partitions, arrival).write.parquet(feed.inbox)
+            numbered = archive.withColumn("_row", F.monotonically_increasing_id())
+            dealt = numbered.repartitionByRange(batches * feed.partitions, arrival, "_row")
+            dealt.drop("_row").write.parquet(feed.inbox)
         share = max(len(feed.files()) // batches, 1)
         return replace(feed, files_per_batch=min(share, feed.files_per_batch))
 
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(ddl(SCHEMAS[self.table])).parquet(*paths)
-
     def files(self) -> list[str]:
         """The files that have landed so far, by name."""
-        return sorted(map(unquote, self._scan(self.inbox).inputFiles()))
+        landed = self.spark.read.schema(ddl(SCHEMAS[self.table])).parquet(self.inbox)
+        return sorted(map(unquote, landed.inputFiles()))
 
     def read(self) -> DataFrame:
         """The feed as a stream, with the table's declared schema."""
@@ -81,15 +78,6 @@ class Feed:
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         return reader.parquet(self.inbox)
 
-    def hot_keys(self, keys: Sequence[str]) -> list[int]:
-        """The hot keys of this stream, judged by one batch's worth of its files."""
-        files = self.files()[-self.files_per_batch :]
-        return hot_keys(self._scan(*files), keys, _MIN_HOT_ROWS) if files else []
-
-    def read_for_deduplication(self, row_id: str) -> DataFrame:
-        """Like :meth:`read`, but copies are thinned out first if the feed is flooded with some."""
-        return thin_copies(self.read(), row_id) if self.hot_keys([row_id]) else self.read()
-
     def start(self, writer: DataStreamWriter, target: str, name: str) -> StreamingQuery:
         """Start a stream of this feed. Its progress is kept with its output, under ``name``."""
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from seatwise.jobs import feeds, layout
 from seatwise.operators import metering, usage
 from seatwise.policy import ExpansionPolicy
 from seatwise.sources.schemas import SCHEMAS
@@ -11,13 +12,9 @@ from seatwise.sources.store import Release, Table
 from seatwise.sources.tables import Tables, empty_table
 from seatwise.streaming.feed import Feed
 
-SNAPSHOTS = Table("monthly_usage", key=metering.SNAPSHOT_KEY)
-ALERTS = Table("capacity_alerts", key=metering.SNAPSHOT_KEY)
+ALERTS = Table("capacity_alerts", key=layout.USAGE.key)
 ENTITLEMENTS = Table("entitlements", key=("account_id",))
 
-# The folder, under the target, that receives invalid readings as plain Parquet.
-REJECTED_READINGS = "_errors/readings"
-
 _LIMITS = (
     "contracted_seats",
     "included_api_calls",
@@ -26,29 +23,20 @@ _LIMITS = (
 )
 
 
-def start_usage_snapshots(
-    feed: Feed, accounts: DataFrame, target: str
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Keep each account's monthly snapshot current; a second stream keeps the invalid readings.
+def start_usage_snapshots(feed: Feed, accounts: DataFrame, target: str) -> StreamingQuery:
+    """Keep each account's monthly snapshot current, and the invalid readings in an error output.
 
-    Spark's state holds the reading ids seen and one row per account and month. It has no
-    watermark, because a reading counts in its own month however late it comes.
+    A reading counts in its own month however late it comes. The published tables are the state.
     """
-    nothing = empty_table(feed.spark, SCHEMAS["meter_readings"])
-    no_snapshots = metering.monthly_snapshots(metering.screen_readings(nothing, accounts, []))
-    Release(feed.spark, target).ensure(SNAPSHOTS, no_snapshots)
 
-    readings = feed.read_for_deduplication("reading_id")
-    screened = metering.screen_readings(readings, accounts, feed.hot_keys(["account_id"]))
-    snapshots = feed.for_each_batch(
-        metering.monthly_snapshots(screened),
-        lambda months: Release(feed.spark, target).write(SNAPSHOTS.upsert(months)).publish(),
-        target,
-        "usage_snapshots",
-    )
-    errors = metering.rejected_readings(screened).writeStream.format("parquet")
-    errors = errors.option("path", f"{target}/{REJECTED_READINGS}")
-    return snapshots, feed.start(errors, target, "rejected_readings")
+    def add(readings: DataFrame) -> None:
+        release = Release(feed.spark, target)
+        feeds.write_metered_months(release, readings, accounts)
+        release.publish()
+
+    nothing = metering.as_snapshots(empty_table(feed.spark, SCHEMAS["meter_readings"]))
+    Release(feed.spark, target).ensure(layout.METERED_MONTHS, nothing)
+    return feed.for_each_batch(feed.read(), add, target, "usage_snapshots")
 
 
 def start_capacity_alerts(

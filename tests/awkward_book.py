@@ -167,6 +167,8 @@ def awkward_book(seed: int, today: date) -> dict[str, list[dict]]:
         "deal_changes": _changes(rng, deals, today),
         "meter_readings": _readings(rng, today),
         "deal_csv_lines": _csv_lines(rng, deals),
+        "later_deals": deals,
+        "later_usage": usage,
         "rule_books": [
             builders.rule_book(7),
             builders.rule_book(3, [free_tier], expansion_rules={}),

@@ -22,6 +22,10 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
+    SCHEMAS["measure_requests"]["filters"]: pa.list_(
+        pa.struct({"attribute": pa.string(), "allowed": pa.list_(pa.string())})
+    ),
 }
 
 _serials = count(1)

@@ -60,6 +60,7 @@ def test_load_follow_sweep_close_and_report(spark, run, folder, tmp_path):
 
     run(f"load {folder} --warehouse {warehouse} --load --rules {folder} --csv-out {tmp_path}/csv")
     assert "1 proposals" in run(f"sweep {warehouse}")
+    assert "unused:" not in run(f"show {warehouse}")
     run(f"stream margin-guard {inbox} {warehouse}")
     run(f"stream bookings {inbox} {warehouse}")
     log = run(f"show {warehouse} exception_log")
@@ -69,12 +70,14 @@ def test_load_follow_sweep_close_and_report(spark, run, folder, tmp_path):
     assert main(["sql", warehouse, "select assert_true(sum(mrr) = 200) from deals"]) == 0
     assert "2026-04-30" in run(f"close {folder} {warehouse}")
     assert "cohorts" in run(f"reports {warehouse} {tmp_path}/reports --as-of 2026-03-31")
-    assert "unused:" not in run(f"show {warehouse}")
+    listing = run(f"show {warehouse}")
+    assert f"unused: {warehouse}/deals/" in listing
+    assert f"unused: {warehouse}/accounts/" not in listing
 
     run(f"load {folder} --warehouse {warehouse} --rebuild")
     rebuilt = Release(spark, warehouse)
     assert rebuilt.read("deals").isEmpty() and "exception_log" not in rebuilt
-    assert "unused:" in run(f"show {warehouse}")
+    assert f"unused: {warehouse}/accounts/" in run(f"show {warehouse}")
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -95,7 +98,10 @@ def test_maintenance_commands(spark, run, folder, tmp_path):
     run(f"merge-usage {folder} {warehouse}")
     assert "inserted" in run(f"show {warehouse} deals")
     assert "replaced" in run(f"show {warehouse} usage_snapshots")
-    assert "2400.00" in run(f"copy-to-database {warehouse} --url {Database.embedded(spark).url}")
+    assert "2400.00" in run(f"cycle {folder} {warehouse} 2026-05-31")
+    copy = f"copy-to-database {warehouse} --url {Database.embedded(spark).url}"
+    for option in ("--star", "--refill", ""):
+        assert "2400.00" in run(f"{copy} {option}")
     assert "true" in run(f"ingest-csv {folder} {tmp_path}/ingested")
     run(f"drop-accounts {folder}/accounts.parquet {warehouse}")
     assert Release(spark, warehouse).read("deals").isEmpty()

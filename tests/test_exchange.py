@@ -1,22 +1,18 @@
-"""CSV, JDBC and the rulebook. The odd texts here are deliberately corrupted and made up."""
+"""CSV and the rulebook. The odd texts here are deliberately corrupted and made up."""
 
 from datetime import date
 from decimal import Decimal
 
-import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from seatwise import Policy
 from seatwise.jobs import exchange
-from seatwise.plans import loading
 from seatwise.sources import rulebook
 from seatwise.sources.csv_files import parse_csv_lines
-from seatwise.sources.database import URL_VARIABLE, Database
 from seatwise.sources.schemas import DEAL_COLUMNS
-from tests.builders import TIERS, account, deal, frame, rule_book, tables
+from tests.builders import TIERS, account, frame, rule_book
 from tests.comparison import assert_same_rows
 
 TEXTS = st.lists(st.text(st.sampled_from('",\\\n\r\t #\0\ufeffaé𝄞'), max_size=6), min_size=40)
@@ -67,7 +63,7 @@ def test_lines_are_parsed_strictly_and_none_fails_the_job(spark):
 def test_ingesting_an_exported_ledger_gives_the_ledger(spark, awkward_folder, tmp_path):
     ledger = spark.read.parquet(f"{awkward_folder}/deals.parquet").select(*DEAL_COLUMNS)
     export = exchange.export_csv(spark, {"deals": ledger}, str(tmp_path / "csv"))
-    lines = spark.read.text(export.folders("deals")).select(
+    lines = spark.read.text(export.paths("deals")).select(
         F.xxhash64("value").alias("line_id"), F.col("value").alias("raw_line")
     )
     lines = lines.union(frame(spark, "deal_csv_lines", [{"line_id": 0, "raw_line": "1,cut off"}]))
@@ -77,50 +73,6 @@ def test_ingesting_an_exported_ledger_gives_the_ledger(spark, awkward_folder, tm
     assert_same_rows(ingested.where("malformed").select("line_id", "raw_line"), [(0, "1,cut off")])
 
 
-def test_a_database_copy_replaces_all_tables_or_none(spark):
-    database = Database.embedded(spark)
-    first = tables(spark, [account(1)], [deal(1)]).by_name()
-    second = tables(spark, [account(2**63 - 1, company_name="𝄞 " * 40_000, industry="")]).by_name()
-    for batch in (first, second):
-        exchange.copy_to_database(batch, database)
-
-    failing = first["deals"].withColumn("deal_id", F.raise_error("link down").cast("string"))
-    with pytest.raises(SparkRuntimeException, match="link down"):
-        exchange.copy_to_database(first | {"deals": failing}, database)
-    for name, read_back in exchange.read_database(database).items():
-        assert_same_rows(read_back, second[name])
-    assert database.query("select tablename from sys.systables where tabletype = 'T'").count() == 4
-
-
-def test_rows_doubled_by_a_repeated_task_never_reach_the_database_tables(spark, monkeypatch):
-    create_table, doubled = Database.create_table, set()
-
-    def double_once(database, name, rows):
-        first_try = tuple(rows.columns) not in doubled
-        doubled.add(tuple(rows.columns))
-        create_table(database, name, rows.union(rows) if first_try else rows)
-
-    monkeypatch.setattr(Database, "create_table", double_once)
-    database, batch = Database.embedded(spark), tables(spark, [account(1)], [deal(1)]).by_name()
-    exchange.copy_to_database(batch, database)
-    for name, read_back in exchange.read_database(database).items():
-        assert_same_rows(read_back, batch[name])
-
-
-def test_the_database_is_taken_from_the_environment(spark, small_folder, monkeypatch):
-    database = Database.embedded(spark)
-    monkeypatch.setenv(URL_VARIABLE, database.url)
-    loading.warehouse_database_copy(spark, small_folder)
-    assert exchange.read_database(database)["tiers"].count() == 3
-
-
-def test_verification_notices_a_changed_row(spark):
-    batch = tables(spark, [account(1), account(2)]).by_name()
-    copy = frame(spark, "accounts", [account(1), account(2, region="North ")])
-    verified = exchange.verify_database_copy(batch, {"accounts": copy})
-    assert_same_rows(verified, [("accounts", 2, 100, 1)])
-
-
 def test_a_rulebook_file_sets_the_rate_card_and_those_policies_that_it_states(spark, tmp_path):
     bands = [
         {"max_discount_pct": 1, "approver": "Board"},

@@ -108,3 +108,24 @@ def test_the_sweep_proposes_once_and_again_only_after_a_proposal_is_settled(spar
     assert sweep() == [("SWEEP-2-2", 2)]
     assert Release(spark, target).read("crm_proposals").count() == 3
     assert Release(spark, target).read("exception_log").count() == 2
+
+
+def test_the_result_the_crm_and_the_log_agree_from_day_to_day(spark, tmp_path):
+    days = ["2026-01-31", "2026-02-28", "2026-03-31", "2026-04-30"]
+    deals, usage = [deal(1)], [snapshot(1, day, seats=30) for day in days]
+
+    def sweep() -> list[list[tuple]]:
+        standing = feeds.sweep_usage(tables(spark, [account(1)], deals, usage), str(tmp_path))
+        release = Release(spark, str(tmp_path))
+        proposed = [standing, release.read("crm_proposals")]
+        found = [rows.select("deal_id", "contracted_seats", "list_price") for rows in proposed]
+        found.append(release.read("exception_log").select("ref_id", "amount"))
+        return [sorted(rows.collect()) for rows in found]
+
+    first, grown, anew = ("SWEEP-1-1", 20, 4800), ("SWEEP-1-1", 80, 19200), ("SWEEP-1-2", 85, 20400)
+    assert sweep() == [[first], [first], [(1, 4800)]]
+    usage.append(snapshot(1, "2026-05-31", seats=90))
+    assert sweep() == [[grown], [grown], [(1, 19200)]]
+    usage.append(snapshot(1, "2026-06-30", seats=95))
+    deals.append(deal(1, deal_id="SWEEP-1-1", deal_type="expansion", deal_stage="closed_lost"))
+    assert sweep() == sweep() == [[anew], [grown, anew], [(1, 20400)]]

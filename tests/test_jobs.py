@@ -164,7 +164,7 @@ def test_closing_a_month_twice_gives_the_same_tables(spark, warehouse):
     assert restated[-1][1:] == (100, Decimal("101.01"), Decimal("1.01"), 1, 2, 1)
 
     once = contents(spark, warehouse)
-    feeds.close_month(spark, warehouse, *both)
+    assert_same_rows(feeds.close_month(spark, warehouse, *both), restated)
     assert contents(spark, warehouse) == once and len(once["rejected_readings"]) == 1
     usage = Release(spark, warehouse).read("usage_snapshots")
     assert_same_rows(
@@ -173,6 +173,38 @@ def test_closing_a_month_twice_gives_the_same_tables(spark, warehouse):
     )
 
 
+def test_a_close_that_fails_just_after_publishing_still_reports_its_restatement(
+    spark, warehouse, monkeypatch
+):
+    def restated(rows) -> Decimal:
+        both = frame(spark, "deal_changes", rows), frame(spark, "meter_readings", [])
+        return max(feeds.close_month(spark, warehouse, *both).collect()).restatement
+
+    publish = Release.publish
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Release, "publish", lambda release: publish(release) and 1 / 0)
+        restated(CHANGES)
+    assert restated(CHANGES) == Decimal("1.01")
+    assert restated([*CHANGES, change(9, "E", "won", realized_price=240)]) == 20
+
+
+def test_readings_in_any_split_and_order_give_the_same_snapshot(spark, warehouse, monkeypatch):
+    early = reading(1, 1, "2026-04-03 08:00", seats=4, api=7)
+    later = [reading(n, 1, f"2026-04-2{n} 08:00", seats=6 + n, api=750) for n in (2, 3)]
+    monkeypatch.setattr("seatwise.sources.store.MAX_LOOSE_BYTES", 0)
+    monkeypatch.setattr("seatwise.frames.MAX_BROADCAST_BYTES", 0)
+
+    def merged(rows) -> tuple:
+        release = feeds.merge_readings(spark, warehouse, frame(spark, "meter_readings", rows))
+        (found,) = release.read("usage_snapshots").where("account_id = 1").collect()
+        return found.api_calls_count, found.active_seats
+
+    assert merged(later) == (1500, 9)
+    assert merged([early, reading(4, 77, "2026-04-30 08:00")]) == (1507, 9)
+    load.load_warehouse(spark, sound_batch(spark), warehouse)
+    assert merged([early, later[0]]) == (1507, 9)
+
+
 def test_dropping_accounts_again_changes_nothing_with_or_without_a_broadcast(
     spark, warehouse, monkeypatch
 ):
@@ -210,3 +242,30 @@ def test_the_dashboard_pages_add_up_to_the_headline(spark, small_folder, tmp_pat
     movements = page["mrr_movements_by_month"].drop(columns="month_end").sum().sum()
     assert movements == page["mrr_by_month"].net_mrr_change.sum() == headline.active_mrr
     assert len(page["price_test_matrix"]) == read_table(spark, small_folder, "tiers").count()
+
+
+def test_a_loop_that_is_stopped_and_restarted_doubles_nothing(spark, tmp_path, monkeypatch):
+    days = ["2026-02-28", "2026-03-31", "2026-04-30"]
+    late = reading(2, 1, "2026-05-01 08:00", api=7) | {"received_at": "2026-06-03 08:00"}
+    folder = builders.write_folder(
+        tmp_path / "input",
+        accounts=[account(1)],
+        tiers=TIERS,
+        deals=[deal(1)],
+        usage_snapshots=[snapshot(1, day, seats=30) for day in days],
+        deal_changes=[change(1, "Z", "demo", "2026-06-01 10:00")] * 2,
+        meter_readings=[reading(1, 1, "2026-05-20 08:00", seats=40, api=1500), late],
+    )
+    target, publish = str(tmp_path / "warehouse"), Release.publish
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Release, "publish", lambda r: 1 / (r.number - 3) and publish(r))
+        loading.closed_loop_run(spark, folder, target)
+    for _ in range(2):
+        cycles = sorted(loading.closed_loop_run(spark, folder, target).collect())
+        assert [row[2:] for row in cycles] == [
+            (1, 3, 0, 100, 0, 0, 0),
+            (1, 4, 1500, 100, 0, 1, 7200),
+            (2, 4, 1507, 100, 600, 0, 0),
+        ]
+    assert Release(spark, target).read("exception_log").count() == 1
+    assert Release(spark, f"{target}/_dashboard").read("headline").first().weighted_forecast == 600

@@ -6,8 +6,9 @@ import pytest
 
 from seatwise import Tables
 from seatwise.measures import MEASURES, evaluate, reports
+from seatwise.measures.requests import answer_requests
 from seatwise.plans import dashboard
-from tests.builders import account, deal, snapshot, tables
+from tests.builders import account, deal, frame, snapshot, tables
 from tests.comparison import assert_same_rows
 
 BOOK = {
@@ -103,3 +104,57 @@ def test_overage_targets_come_largest_first(book):
 def test_unanswerable_requests_are_refused(book, measures, by):
     with pytest.raises(ValueError):
         evaluate(book, measures, by)
+
+
+@pytest.mark.parametrize(
+    ("as_of", "expected"),
+    [
+        ("2027-12-31", ("2025-03-31", "2025-03-31", 700, 47, 7 * 240)),
+        ("2025-01-20", ("2025-01-20", "2024-12-31", 700, 53, 3 * 160)),
+        ("2024-12-31", ("2024-12-31", "2024-12-31", 600, 53, 3 * 160)),
+    ],
+    ids=["after the data", "between snapshots", "at a month end"],
+)
+def test_any_reporting_date_reads_a_day_with_data(spark, as_of, expected):
+    earlier = [snapshot(1, "2024-12-31", 10), snapshot(2, "2024-12-31", 43)]
+    usage = [*BOOK["usage"], *earlier, snapshot(1, "2025-01-17", 99)]
+    book = tables(spark, **BOOK | {"usage": usage}, as_of=date.fromisoformat(as_of))
+    figures = ["active_mrr", "active_seats", "expansion_acv_opportunity"]
+    found = evaluate(book, ["as_of_date", "reporting_date", *figures]).first()
+    assert (str(found[0]), str(found[1]), *found[2:]) == expected
+    assert_same_rows(reports.present_state(book)["headline"], evaluate(book, reports.HEADLINE))
+
+
+def test_the_dashboards_rollup_equals_the_measures_asked_for_one_by_one(spark, awkward_folder):
+    book = Tables.from_folder(spark, awkward_folder)
+    present = reports.present_state(book)
+    assert_same_rows(present["revenue_by_tier"], reports.revenue_by(book, "contract_tier"))
+    assert_same_rows(present["revenue_by_region"], reports.revenue_by(book, "region"))
+    assert_same_rows(present["overage_targets"], reports.overage_targets(book))
+
+
+def test_saved_requests_are_answered_or_refused_one_by_one(spark, book):
+    def request(number, measures, by=None, filters=()) -> dict:
+        listed = [entry and {"attribute": entry[0], "allowed": entry[1]} for entry in filters]
+        return {"request_id": number, "measures": measures, "group_by": by, "filters": listed}
+
+    booked, mrr = "booking_measures.booked_acv", "recurring_measures.active_mrr"
+    days = [("date_key", ["2024-03-01", "2025-02-01", None]), ("date_key", ["2024-03-01"]), None]
+    saved = [
+        request(1, [booked, None, booked], ["region"], [("churn_date", [""])]),
+        request(2, [mrr, "dashboard_refresh.as_of_date"], None, days),
+        request(3, [booked], ["planet"]),
+        request(4, None),
+    ]
+    answers = answer_requests(book, frame(spark, "measure_requests", saved))
+    assert_same_rows(
+        answers.withColumn("error", answers.error.substr(1, 7)),
+        [
+            (1, ["North"], booked, "3600.00", None),
+            (1, ["South"], booked, "6000.00", None),
+            (2, [], mrr, "100.00", None),
+            (2, [], "dashboard_refresh.as_of_date", "2025-03-31", None),
+            (3, None, None, None, "unknown"),
+            (4, None, None, None, "name at"),
+        ],
+    )

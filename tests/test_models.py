@@ -225,3 +225,14 @@ def test_seat_forecast_on_zeros_spikes_short_histories_and_silent_meters(spark):
             ("future", 2, october, 900, None, 10.0),
         ],
     )
+
+
+def test_the_rarest_of_two_hundred_industries_moves_its_deals_probability(spark):
+    accounts = [account(n, industry=f"Industry {n}") for n in range(200)]
+    settled = [deal(n, deal_stage=s) for n in range(199) for s in ["closed_won", "closed_lost"] * 8]
+    settled += [deal(199, deal_stage="closed_lost") for _ in range(10)]
+    offered = [deal(n, deal_id=f"open {n}", deal_stage="open") for n in (0, 199)]
+    book = tables(spark, accounts, settled + offered, [snapshot(0, "2026-06-30")])
+    scored = win_probability.win_probabilities(book).where("fold = 'score'").orderBy("deal_id")
+    usual, rare = (row.predicted_probability for row in scored.collect())
+    assert usual == pytest.approx(0.5, abs=0.03) and rare < 0.2

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from seatwise.plans.definitions import queries
+from tests.event_log import recorded
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -65,3 +66,13 @@ def test_revenue_over_time_takes_one_scan_and_no_join_with_the_calendar(plan_of,
 @pytest.mark.parametrize("name", ["check_deals", "check_required", "deal_approval_routing"])
 def test_row_level_queries_do_not_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"), [("warehouse_load", 5), ("dashboard_refresh", 3), ("booking_measures", 1)]
+)
+def test_how_often_a_job_reads_the_ledger(spark, small_folder, configure, name, scans):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    with recorded(spark) as run:
+        queries()[name](spark, small_folder).collect()
+    assert run.scans_of("deals") == scans

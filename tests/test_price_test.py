@@ -1,14 +1,19 @@
 """The price test on examples worked by hand, and its assignment of accounts to arms."""
 
+import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatwise import Tables
+from seatwise.jobs.reporting import summarise
 from seatwise.measures import evaluate
+from seatwise.measures.tie_out import tie_out
 from seatwise.operators import assignment, price_test
 from seatwise.policy import PriceTestDesign
-from tests.builders import deal, tables
+from seatwise.sources.rulebook import current_policy
+from tests.builders import account, deal, frame, rule_book, tables
 from tests.comparison import assert_same_rows, connect
 
 
@@ -126,3 +131,87 @@ def test_the_tested_twin_is_a_fair_draw_that_only_the_seed_decides(spark, large_
     assert 0.47 < arms.count("test") / len(arms) < 0.53
     assert first_twins(book.accounts.repartition(5), seed=0) == arms
     assert first_twins(book.accounts, seed=1) != arms
+
+
+def test_the_margin_bridge_of_the_worked_example(spark):
+    # The test arm lists a seat at 125 and grants 12% off. At the control arm's exposure it sells 27
+    # seats for 36: nine are lost at 60 each, and each of the 27 gains 25 and gives back 15.
+    deals = worked_example()
+    for row in deals[4:]:
+        row["list_price"] = row["realized_price"] / 0.88
+    bridge = price_test.margin_uplift_bridge(tables(spark, deals=deals).deals).first()
+    assert bridge[1:] == pytest.approx((2160, -540, 675, -405, 0, 1890))
+
+
+def test_the_power_of_the_worked_example(spark):
+    # Seats per deal vary by 50 and 18 in the control strata, and by 9 and 4.5 in the test strata.
+    error = math.sqrt((2 * 50 + 2 * 18) / 36**2 + (4 / 3 * 9 + 2 * 4.5) / 27**2)
+    margin = 1.96 * error * 0.75 / 0.1
+    found = price_test.statistical_power(tables(spark, deals=worked_example()).deals).first()
+    assert found[3:] == pytest.approx((1 - math.exp(-2.8016 * error), margin, 463), rel=1e-4)
+
+
+@pytest.fixture
+def two_regions(spark):
+    north = [row | {"account_id": 1} for row in worked_example()]
+    south = [*offers("control", 100, "expansion", 10, 30), *offers("test", 120, "expansion", 19)]
+    accounts = [account(1), account(2, region="South")]
+    return tables(spark, accounts, north + [row | {"account_id": 2} for row in south])
+
+
+def test_each_segment_has_its_own_elasticity(two_regions):
+    deals = price_test.deals_with_accounts(two_regions.deals, two_regions.accounts)
+    found = price_test.price_elasticity(deals, ["region"])
+    assert_same_rows(
+        found.select("region", "price_change", "quantity_change", "elasticity", "margin_uplift"),
+        [("North", 0.1, -0.25, -2.5, -0.125), ("South", 0.2, -0.05, -0.25, 38 * 80 / 2400 - 1)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("strata", "raised_seats"),
+    [(["contract_tier"], 58), (["contract_tier", "region"], 39 * 4 / 5 + 19 * 2)],
+)
+def test_reports_and_measures_follow_the_rulebooks_strata(spark, two_regions, strata, raised_seats):
+    rules = frame(spark, "rule_books", [rule_book(experiment={"stratification": strata})])
+    design, expected = current_policy(rules).price_test, raised_seats / 76 - 1
+    deals = price_test.with_strata(two_regions, design)
+    reported = price_test.price_elasticity(deals, design=design)
+    measured = evaluate(two_regions, ["quantity_change"], design=design)
+    for result in (reported, measured):
+        assert result.first().quantity_change == pytest.approx(expected)
+
+
+def test_a_rulebook_with_unknown_strata_is_refused(spark):
+    rules = frame(spark, "rule_books", [rule_book(experiment={"stratification": ["planet"]})])
+    with pytest.raises(ValueError, match="planet"):
+        current_policy(rules)
+
+
+def test_the_dry_runs_tables_for_the_worked_example(spark):
+    summary = summarise(tables(spark, deals=worked_example()))
+    assert_same_rows(
+        summary["price test"],
+        [
+            ("Starter", "control", 4, 36, 100.0, 75.0, 60.0, 540.0, -2.5, -1.5),
+            ("Starter", "test", 5, 39, 110.0, 75.0, 63.6, 473.0, -2.5, -1.5),
+        ],
+    )
+    assert_same_rows(summary["revenue base"], [("Starter", 7, 7890, 4890 / 7890, 105.2, 0.0, 4890)])
+
+
+def test_the_tie_out_notices_an_error_on_one_side(spark, monkeypatch):
+    book, sound = tables(spark, deals=worked_example()), price_test.with_outcomes
+    assert [row.agree for row in tie_out(book).collect()] == [True] * 3
+
+    def doubled(strata):
+        return sound(strata).withColumn("raised_seats", 2 * F.col("raised_seats"))
+
+    monkeypatch.setattr(price_test, "with_outcomes", doubled)
+    verdicts = dict(tie_out(book).select("figure", "agree").collect())
+    assert verdicts == {"price_change": True, "quantity_change": False, "elasticity": False}
+
+
+def test_every_difference_in_the_sample_data_is_explained(spark, sample_folder):
+    rows = tie_out(Tables.from_folder(spark, sample_folder)).collect()
+    assert all(row.agree for row in rows) and any(row.explained for row in rows)

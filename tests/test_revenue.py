@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from seatwise.measures import evaluate, reports
-from seatwise.operators import cohorts, renewals
+from seatwise.operators import cohorts, journeys, renewals
 from seatwise.plans import revenue
 from tests.builders import account, deal, frame, snapshot, tables
 from tests.comparison import connect
@@ -92,3 +92,45 @@ def test_customer_estimates_are_close_to_exact_counts(spark, large_folder, awkwa
             contracts, customers = exact[row[:3]]
             assert row.live_contracts == contracts
             assert abs(row.customers - customers) <= max(0.03 * customers, 1)
+
+
+def test_an_account_is_followed_from_its_first_tier_through_a_gap(spark):
+    deals = [
+        deal(1, 1200, "2025-01-15", "2025-03-01"),
+        deal(1, 2400, "2025-04-30", "2026-01-01", contract_tier="Growth"),
+        deal(2, 120, "2025-03-05", "2026-01-01"),
+        deal(2, 600, "2025-03-05", "2025-04-20", contract_tier="Enterprise"),
+    ]
+    book = tables(spark, deals=deals, usage=[snapshot(1, "2025-05-30")])
+    assert sorted(journeys.tier_migration(book).collect()) == [
+        ("Starter", 0, "Enterprise", 1, 60, 0.5),
+        ("Starter", 0, "Starter", 1, 100, 0.5),
+        ("Starter", 1, "Starter", 2, 110, 1),
+        ("Starter", 2, "none", 1, 0, 1),
+        ("Starter", 3, "Growth", 1, 200, 1),
+    ]
+
+
+def test_the_backtest_scores_each_month_against_the_seats_of_its_own_day(spark):
+    days = ["2025-01-31", "2025-02-28", "2025-03-15", "2025-03-31", "2025-04-30", "2025-07-31"]
+    usage = [snapshot(1, day, seats=20) for day in days]
+    deals = [deal(1), deal(1, 500, "2025-04-10", deal_type="expansion", contracted_seats=30)]
+    found = journeys.expansion_signal_backtest(tables(spark, deals=deals, usage=usage))
+    assert [row[2:] for row in sorted(found.collect())] == [
+        (False, 1, 1, 500, 1),
+        (False, 1, 1, 500, 1),
+        (True, 1, 1, 500, 1),
+        (False, 1, 0, 0, 0),
+    ]
+
+
+def test_renewal_rates_by_arm(spark):
+    def sold(holder: int, arm: str, end="2025-01-15") -> dict:
+        return deal(holder, 100, end=end, pricing_variant=arm)
+
+    deals = [sold(1, "control"), sold(1, "control"), sold(2, "control"), sold(3, "test")]
+    deals += [sold(4, "test", "2025-02-01"), deal(1, start="2025-01-15", deal_type="upgrade")]
+    deals += [deal(3, start="2025-01-16", deal_type="renewal")]
+    found = renewals.renewal_by_arm(tables(spark, deals=deals, usage=[snapshot(1, "2025-01-31")]))
+    counts, margin = (2, 1, 0, 1, 1, 0, 300, 100, 100, 100), 196 * (0.25 / 2) ** 0.5
+    assert found.first()[1:] == pytest.approx((*counts, 0.5, 0, -50, -50 - margin, -50 + margin))

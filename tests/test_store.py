@@ -1,10 +1,15 @@
 """Published tables change all at once or not at all."""
 
+import random
+from datetime import date, datetime, timedelta
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from seatwise.sources import store
+from seatwise.sources.scratch import materialise
 from seatwise.sources.store import ConcurrentPublish, Release, Table
 
 LEFT, RIGHT = Table("left", key=("id",), partition_by=("label",)), Table("right", key=("id",))
@@ -32,7 +37,7 @@ def test_writes_are_invisible_until_published_and_open_readers_keep_their_view(o
     draft.publish()
     assert (content(opened(), LEFT), content(opened(), RIGHT)) == ("b", "c")
     assert content(reader, LEFT) == "aa"
-    assert opened().unused_folders() == reader.folders("left")
+    assert opened().unused_paths() == reader.paths("left")
 
 
 def test_a_failed_write_publishes_nothing(opened, rows):
@@ -64,40 +69,76 @@ def test_an_overtaken_job_is_run_again_on_top_of_the_other(opened, rows):
     assert (content(opened(), LEFT), content(opened(), RIGHT)) == ("l", "r")
 
 
-def test_later_upserts_win_before_and_after_folders_are_merged(opened, rows, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
-    steps = [(0, 4, "a", "aaaa"), (2, 5, "b", "aabbb"), (1, 3, "c", "accbb"), (4, 6, "d", "accbdd")]
-    for first, stop, label, expected in steps:
-        opened().write(LEFT.upsert(rows(first, stop, label))).publish()
-        assert content(opened(), LEFT) == expected
-    assert len(opened().folders("left")) == 1
+def test_the_last_of_many_releases_is_found(opened):
+    for number in range(20):
+        assert opened().number == number
+        opened().publish()
 
 
-def test_merging_small_changes_leaves_a_large_table_unwritten(opened, rows, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
-    (large,) = opened().write(RIGHT.replace(rows(0, 20_000, "a"))).publish().folders("right")
-    for first, label in enumerate("bcd"):
-        opened().write(RIGHT.upsert(rows(first, first + 2, label))).publish()
-    assert opened().folders("right")[:-1] == [large]
-    assert content(opened(), RIGHT) == "bcdd".ljust(20_000, "a")
+@pytest.fixture
+def as_if_large(monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(store, "MAX_LOOSE_BYTES", 0)
 
 
-def test_a_lookup_cuts_every_folder_down_by_broadcast_before_merging(
-    opened, rows, as_on_a_cluster, capsys
+@pytest.mark.parametrize("loose_bytes", [0, 1 << 20])
+def test_later_upserts_win_and_reading_is_a_plain_scan(
+    opened, rows, as_on_a_cluster, monkeypatch, capsys, loose_bytes
 ):
-    for first, stop, label in [(0, 9, "a"), (2, 5, "b"), (3, 4, "c")]:
+    monkeypatch.setattr(store, "MAX_LOOSE_BYTES", loose_bytes)
+    steps = [(0, 4, "a", "aaaa"), (2, 5, "b", "aabbb"), (1, 3, "c", "accbb"), (4, 6, "d", "accbdd")]
+    for first, stop, label, expected in steps:
         opened().write(RIGHT.upsert(rows(first, stop, label))).publish()
-    found = opened().lookup(RIGHT, rows(1, 4, "wanted"))
-    found.explain()
-    plan = capsys.readouterr().out.splitlines()
-    above_scans = [plan[n - 2] + plan[n - 1] for n, line in enumerate(plan) if "FileScan" in line]
-    assert above_scans and all("BroadcastHashJoin" in lines for lines in above_scans)
-    assert sorted(map(tuple, found.collect())) == [(1, "a"), (2, "b"), (3, "c")]
-
-
-def test_appending_only_unseen_rows_makes_a_replay_harmless(opened, rows, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+        assert content(opened(), RIGHT) == expected
+    opened().read("right").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan
+
+
+def test_a_small_batch_leaves_other_files_unread_and_unwritten(spark, opened, rows, as_if_large):
+    table = spark.range(0, 800, 1, 8).withColumn("label", F.lit("a"))
+    release = opened().write(RIGHT.replace(table))
+    assert release.lookup(RIGHT, rows(0, 0, "none")).isEmpty()
+    files = sorted(map(Path, release.publish().paths("right")))
+    # The files between the first and the last are deliberately corrupted while the batch runs.
+    contents = {file: file.read_bytes() for file in files[1:-1]}
+    for file in contents:
+        file.write_bytes(b"unreadable")
+
+    batch = rows(99, 100, "b").union(rows(700, 701, "b")).union(rows(800, 801, "c"))
+    assert sorted(opened().lookup(RIGHT, batch).collect()) == [(99, "a"), (700, "a")]
+    assert opened().unseen(RIGHT, batch).collect() == [(800, "c")]
+    opened().write(RIGHT.upsert(batch)).publish()
+
+    for file, original in contents.items():
+        file.write_bytes(original)
+    assert content(opened(), RIGHT) == f"{'a' * 99}b{'a' * 600}b{'a' * 99}c"
+    assert opened().unused_paths() == [str(files[0]), str(files[-1])]
+
+
+@pytest.mark.parametrize(
+    ("kind", "keys"),
+    [
+        ("string", ["", " ", "A", "a", "a ", 'q"', "x,y", "é", "\uffff", "𝄞", "9", "10"]),
+        ("date", [date(2025, 12, 20) + timedelta(days=9 * n) for n in range(12)]),
+        ("timestamp_ntz", [datetime(2026, 1, 1) + timedelta(microseconds=5**n) for n in range(12)]),
+    ],
+)
+def test_ranges_hold_for_every_kind_of_key(spark, opened, as_if_large, kind, keys):
+    draw, expected = random.Random(0), {}
+    for label in "abcd":
+        batch = dict.fromkeys(draw.sample(keys, 6), label)
+        changed = spark.createDataFrame(batch.items(), f"id {kind}, label string").coalesce(1)
+        expected |= batch
+        opened().write(RIGHT.upsert(materialise(changed))).publish()
+    assert sorted(opened().read("right").collect()) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("loose_bytes", [0, 1 << 20])
+def test_appending_only_unseen_rows_makes_a_replay_harmless(opened, rows, monkeypatch, loose_bytes):
+    monkeypatch.setattr(store, "MAX_LOOSE_BYTES", loose_bytes)
+    monkeypatch.setattr(store, "MAX_LOOSE_FOLDERS", 2)
     for first, stop, label in [(0, 2, "a"), (1, 3, "b"), (1, 3, "b")]:
         release = opened()
         release.write(RIGHT.append(release.unseen(RIGHT, rows(first, stop, label)))).publish()
     assert content(opened(), RIGHT) == "aab"
+    assert len(opened().paths("right")) == (1 if loose_bytes else 3)

@@ -15,8 +15,18 @@ from seatwise.plans.working_copy import working_copy
 from seatwise.sources.tables import read_table
 from seatwise.streaming import deals, usage
 from seatwise.streaming.feed import Feed, run_to_end
-from tests.builders import account, arrow_table, deal, snapshot, tables
+from tests.builders import (
+    account,
+    arrow_table,
+    change,
+    deal,
+    reading,
+    snapshot,
+    tables,
+    write_folder,
+)
 from tests.comparison import assert_same_rows, connect
+from tests.event_log import recorded
 
 
 @pytest.fixture
@@ -109,11 +119,11 @@ def test_bookings(book, target, run_roughly, assert_stored):
 
 def test_usage_snapshots(spark, awkward_folder, book, target, run_roughly, assert_stored):
     accounts = book.accounts
-    run_roughly("meter_readings", lambda feed: usage.start_usage_snapshots(feed, accounts, target))
+    run_roughly("meter_readings", lambda f: [usage.start_usage_snapshots(f, accounts, target)])
     assert_stored("monthly_usage", "stream_usage_snapshots")
     readings = read_table(spark, awkward_folder, "meter_readings")
     screened = metering.screen_readings(readings, accounts)
-    errors = spark.read.parquet(f"{target}/{usage.REJECTED_READINGS}")
+    errors = Release(spark, target).read("rejected_readings")
     assert_same_rows(errors, metering.rejected_readings(screened))
 
 
@@ -146,3 +156,36 @@ def test_an_archive_is_replayed_in_several_batches_and_a_second_run_finds_nothin
         query = deals.start_change_landing(feed, target)
         run_to_end(query)
         assert sum(batch.numInputRows > 0 for batch in query.recentProgress) == expected_batches
+
+
+def test_rows_of_one_arrival_are_dealt_out_evenly(spark, tmp_path):
+    flood = [snapshot(1, "2026-04-30")] * 900 + [snapshot(n, "2026-05-31") for n in range(900)]
+    folder = write_folder(tmp_path, usage_snapshots=flood)
+    feed = Feed.replaying(spark, folder, "usage_snapshots", arrival="recorded_date")
+    sizes = spark.read.parquet(feed.inbox).groupBy("_metadata.file_name").count().collect()
+    assert len(sizes) == 9 and max(rows for _, rows in sizes) < 260
+
+
+@pytest.mark.parametrize("table", ["deal_changes", "meter_readings"])
+def test_a_flood_of_copies_after_the_start_is_spread_and_leaves_no_state(
+    spark, as_on_a_cluster, tmp_path, target, table
+):
+    book = tables(spark, [account(1)])
+    (inbox := tmp_path / "inbox").mkdir()
+    feed = Feed(spark, table, str(inbox), poll_every="200 milliseconds")
+    if table == "deal_changes":
+        rows, counted = [change(n, "A", "won") for n in range(80)], "sum(change_count)"
+        query, kept = deals.start_guard_counts(feed, book, target), "hourly_guard_counts"
+    else:
+        rows, counted = [reading(n, 1, "2026-05-01 10:00") for n in range(80)], "sum(readings)"
+        query, kept = usage.start_usage_snapshots(feed, book.accounts, target), "monthly_usage"
+    try:
+        pq.write_table(arrow_table(table, rows + rows[:1] * 5000), tmp_path / "flood.parquet")
+        with recorded(spark) as run:
+            (tmp_path / "flood.parquet").rename(inbox / "flood.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert Release(spark, target).read(kept).selectExpr(counted).first()[0] == 80
+    assert 0 < run.largest_shuffle_read() < 80
+    assert not any(batch.stateOperators for batch in query.recentProgress)
