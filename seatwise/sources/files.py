@@ -1,5 +1,7 @@
 """Small files on whichever file system Spark is configured for: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,6 +43,17 @@ class Files:
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder under a new, random name for the length of a block, then remove it."""
+        folder = f"{parent.rstrip('/')}/temporary-{uuid4().hex}"
+        system, path = self._locate(folder)
+        system.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            system.delete(path, True)
+
     def qualified(self, location: str) -> str:
         """A path with its file system spelled out."""
         system, path = self._locate(location)
