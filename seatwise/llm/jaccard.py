@@ -28,6 +28,7 @@ from seatwise.llm.tasks import (
     digest,
     doc_id,
     join_facts,
+    leaving_only_its_result,
     ship_library,
     stored,
     whole_text,
@@ -143,6 +144,7 @@ def _ordered_sets(
     )
 
 
+@leaving_only_its_result
 def jaccard_join(
     docs: DataFrame,
     width: int = 5,

@@ -16,6 +16,7 @@ from seatwise.llm.tasks import (
     digest,
     doc_id,
     join_facts,
+    leaving_only_its_result,
     map_texts,
     ship_library,
     stored,
@@ -94,6 +95,7 @@ def as_text(fingerprint: Column | str) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
+@leaving_only_its_result
 def near_duplicates(
     docs: DataFrame,
     minhash: MinHash = MinHash(),

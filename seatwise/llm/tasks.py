@@ -3,8 +3,11 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -15,7 +18,7 @@ from pyspark.sql.types import StructType
 from seatwise.frames import fits_broadcast
 from seatwise.llm.ragged import Ragged
 from seatwise.sources.files import Files
-from seatwise.sources.scratch import new_folder
+from seatwise.sources.scratch import new_folder, shared_folder
 
 # Text that a task works on at a time; its temporary arrays then stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
@@ -23,6 +26,7 @@ CHUNK_BYTES = 1 << 18
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shipped, _shipping = WeakSet(), Lock()
+_workshop: ContextVar[str | None] = ContextVar("workshop", default=None)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -87,7 +91,8 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     adaptive execution where a key is hot, which a join with an aggregate cannot.
     """
     spark = frame.sparkSession
-    folder, before = new_folder(spark, purpose), spark.conf.get(_FREE_SHUFFLE_FILES)
+    workshop, before = _workshop.get(), spark.conf.get(_FREE_SHUFFLE_FILES)
+    folder = f"{workshop}/{purpose}-{uuid4().hex}" if workshop else new_folder(spark, purpose)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         frame.write.parquet(folder)
@@ -96,6 +101,19 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def leaving_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give an operator a temporary folder for the tables that it stores on the way."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments, **options) -> DataFrame:
+        spark, inside = docs.sparkSession, copy_context()
+        with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+            inside.run(_workshop.set, folder)
+            return stored(inside.run(operator, docs, *arguments, **options), operator.__name__)
+
+    return run
+
+
 def join_facts(texts: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join wide rows with narrow facts, which are stored and measured first.
 

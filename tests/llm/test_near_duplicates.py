@@ -1,6 +1,8 @@
 import hashlib
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from seatwise.llm.linking import TileSize
 from seatwise.llm.minhash import MinHash, as_text, likeness, near_duplicates, with_fingerprints
 from seatwise.llm.overlap_search import InvertedIndex, merge_skip
 from seatwise.llm.ragged import Ragged
+from seatwise.sources.scratch import shared_folder
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -116,8 +119,11 @@ def test_repeated_and_missing_ids(spark, find):
 
 
 @pytest.mark.parametrize("find", [jaccard_join, near_duplicates])
-def test_empty_table(spark, find):
+def test_an_empty_table_gives_nothing_and_leaves_only_that_behind(spark, find):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("_SUCCESS"))
     assert find(documents(spark, [])).collect() == []
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 1
 
 
 def test_likeness_estimates_jaccard_similarity(spark):
