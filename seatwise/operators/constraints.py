@@ -188,7 +188,7 @@ def _row_faults(batch: Batch, table: str) -> DataFrame:
         dangling = F.when(F.isnotnull(column) & F.isnull("known"), f"foreign_key {column}")
         alike = alike.join(known, column, "left")
         alike = alike.withColumn("found", F.concat_ws(",", "found", dangling)).drop("known")
-    each = alike.where("found <> ''").withColumn("found", F.explode(F.split("found", ",")))
+    each = alike.withColumn("found", F.explode(F.split("found", ","))).where("found <> ''")
     kind, rule = (F.split("found", " ")[part] for part in (0, 1))
     return _tagged(each, table, kind.alias("kind"), rule.alias("rule"), "count")
 

@@ -187,5 +187,6 @@ def test_a_flood_of_copies_after_the_start_is_spread_and_leaves_no_state(
     finally:
         query.stop()
     assert Release(spark, target).read(kept).selectExpr(counted).first()[0] == 80
-    assert 0 < run.largest_shuffle_read() < 80
+    # No task gets more than the distinct rows and the rate card, let alone the 5,000 copies.
+    assert 0 < run.largest_shuffle_read() <= 80 + 3
     assert not any(batch.stateOperators for batch in query.recentProgress)
