@@ -8,7 +8,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import jaccard, language, lines, mixing, neighbours, quality, token_files
+from seatwise.llm import jaccard, language, lines, minhash, mixing, neighbours, quality, token_files
 from seatwise.llm.bpe import BytePairCodec
 from seatwise.llm.token_counts import count_tokens
 from seatwise.llm.vocabulary import tokenizer_path
@@ -63,6 +63,11 @@ def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where 80% of 5-word shingles are shared, as found by fingerprints."""
+    return minhash.near_duplicates(read_corpus_table(spark, folder)).drop("n_rows")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of what they decode to."""
     codec = BytePairCodec(spark, tokenizer_path("byte_bpe_multi_50k.tiktoken"))
