@@ -25,20 +25,31 @@ def fit_cumulative_link(
     """The weights and thresholds of greatest likelihood, less ``sparsity`` per unit of weight.
 
     ``examples`` lists each example's features, and ``levels`` its level, counted from 0 without
-    gaps. The method is accelerated proximal gradient descent with backtracking and restarts.
+    gaps. Features that have no weight after a quarter of the steps are left out of the rest.
     """
-    cuts, owners = int(levels.max(initial=0)), examples.owners
-    if not cuts:
-        return np.zeros(features), np.empty(0)
+    point = np.zeros(features + levels.max(initial=0))
+    if len(point) > features:
+        point = _descend(examples, levels, point, sparsity, steps // 4)
+        weighted = examples.where(point[examples.values] != 0)
+        point = _descend(weighted, levels, point, sparsity, steps - steps // 4)
+    return point[:features], _thresholds(point[features:])
+
+
+def _descend(
+    examples: Ragged, levels: np.ndarray, point: np.ndarray, sparsity: float, steps: int
+) -> np.ndarray:
+    """Accelerated proximal gradient descent, with backtracking and restarts."""
+    cuts, owners = int(levels.max()), examples.owners
+    features = len(point) - cuts
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, free = point[:features], point[features:]
-        scores = Ragged(weights[examples.values], examples.offsets).sums(np.float64)
+        scores = Ragged(weights.take(examples.values), examples.offsets).sums(np.float64)
         edges = np.concatenate([[-np.inf], _thresholds(free), [np.inf]])
         reached, passed = _logistic(scores - edges[levels]), _logistic(scores - edges[levels + 1])
         likelihood = np.maximum(reached - passed, 1e-12)
         lower, upper = reached * (1 - reached) / likelihood, passed * (1 - passed) / likelihood
-        by_weight = np.bincount(examples.values, (upper - lower)[owners], features)
+        by_weight = np.bincount(examples.values, (upper - lower).take(owners), features)
         by_edge = np.bincount(levels, lower)[1:] - np.bincount(levels, upper)[:-1]
         by_free = np.cumsum(by_edge[::-1])[::-1] * np.append(1, np.exp(free[1:]))
         return -np.log(likelihood).sum(), np.append(by_weight, by_free)
@@ -47,8 +58,7 @@ def fit_cumulative_link(
     holders = np.bincount(examples.values, minlength=features)
     stiffness = 1 + np.append(holders, [len(levels)] * cuts)
     penalty = np.append(np.full(features, sparsity), np.zeros(cuts))
-    point = ahead = np.zeros(features + cuts)
-    pace, run = 4.0, 0
+    ahead, pace, run = point, 4.0, 0
     for _ in range(steps):
         loss, gradient = loss_and_gradient(ahead)
         while True:
@@ -61,4 +71,4 @@ def fit_cumulative_link(
             pace /= 2
         run = 0 if (stiffness * change) @ (moved - point) < 0 else run + 1
         ahead, point, pace = moved + run / (run + 3) * (moved - point), moved, min(pace * 1.05, 1e3)
-    return point[:features], _thresholds(point[features:])
+    return point

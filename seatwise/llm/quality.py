@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from seatwise.frames import first_row
 from seatwise.llm.hashing import GOLDEN, is_space, mix, run_hashes
 from seatwise.llm.ordinal import fit_cumulative_link, tail_probabilities
-from seatwise.llm.ragged import Ragged
+from seatwise.llm.ragged import Ragged, run_offsets
 from seatwise.llm.tasks import doc_id, join_facts, map_batches, map_texts, stored
 
 FEATURE_BITS = 22
 
 # Words are also known by their first bytes, which unites the forms of a stem.
 _STEM_BYTES = 4, 6, 8
+# A feature that occurs this often in a text also sets the bucket that differs in these bits.
+_REPEATS = (2, 0x13C6EE), (4, 0x278DDC)
 # A text has a feature for each of these levels that one of its shares exceeds.
 _SHARE_LEVELS = np.array([0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.45, 0.6, 0.75, 0.9])
 
@@ -41,7 +43,7 @@ class QualityModel:
 def text_features(texts: Ragged) -> Ragged:
     """Per text, the sorted buckets of its words, stems, runs of symbols and overall shape.
 
-    Features are present or absent, so that one bad word counts in a long text too.
+    Features are present or absent and never scaled, so that one bad word counts in a long text too.
     """
     data = texts.values
     capitals, small, digits = ((data >= a) & (data <= z) for a, z in (b"AZ", b"az", b"09"))
@@ -62,7 +64,10 @@ def text_features(texts: Ragged) -> Ragged:
         family.owners << FEATURE_BITS | (family.values >> 64 - FEATURE_BITS).view(np.int64)
         for family in families
     ]
-    cells = Ragged.from_lengths(np.concatenate(cells), [sum(map(len, cells))]).distinct().values
+    cells = np.sort(np.concatenate(cells))
+    recurring = [cells[n - 1 :][cells[n - 1 :] == cells[: 1 - n]] ^ salt for n, salt in _REPEATS]
+    cells = np.sort(np.concatenate([cells, *recurring]))
+    cells = cells[run_offsets(cells)[:-1]]
     offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << FEATURE_BITS)
     return Ragged((cells & (1 << FEATURE_BITS) - 1).astype(np.int32), offsets)
 
