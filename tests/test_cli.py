@@ -98,7 +98,7 @@ def test_maintenance_commands(spark, run, folder, tmp_path):
     run(f"merge-usage {folder} {warehouse}")
     assert "inserted" in run(f"show {warehouse} deals")
     assert "replaced" in run(f"show {warehouse} usage_snapshots")
-    assert "2400.00" in run(f"cycle {folder} {warehouse} 2026-05-31")
+    assert "active_mrr        | 200.00" in run(f"cycle {folder} {warehouse} 2026-05-31")
     copy = f"copy-to-database {warehouse} --url {Database.embedded(spark).url}"
     for option in ("--star", "--refill", ""):
         assert "2400.00" in run(f"{copy} {option}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise import Tables
 from seatwise.models import bootstrap, churn, demand, raking, seat_forecast, win_probability
-from tests.builders import account, add_months, deal, month_end, snapshot, tables
+from tests.builders import account, add_months, deal, frame, month_end, snapshot, tables
 from tests.comparison import assert_same_rows, connect
 
 
@@ -178,14 +178,17 @@ def test_churn_labels_and_folds_on_awkward_data(spark, awkward_folder):
 def test_churn_model_uses_nothing_from_the_expiry_date_on(spark, sample_folder):
     book = Tables.from_folder(spark, sample_folder)
     horizon = F.lit(month_end(add_months(book.reporting_date, -3)))
+    # A stranger's snapshot keeps the reporting date, and with it the folds, where they were.
+    marker = frame(spark, "usage_snapshots", [snapshot(-1, book.reporting_date)])
+    earlier = book.usage_snapshots.where(F.col("recorded_date") < horizon)
     known = book.by_name() | {
         "deals": book.deals.where(F.col("contract_start_date") < horizon),
-        "usage_snapshots": book.usage_snapshots.where(F.col("recorded_date") < horizon),
+        "usage_snapshots": earlier.union(marker),
     }
     assert_same_rows(
         *(
             churn.churn_probabilities(view).where(F.col("expiry_date") <= horizon).drop("churned")
-            for view in (Tables.from_frames(book.reporting_date, **known), book)
+            for view in (Tables.from_frames(**known), book)
         )
     )
 
