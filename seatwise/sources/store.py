@@ -122,7 +122,8 @@ class Release:
         """A table."""
         if name not in self:
             raise LookupError(f"no table {name!r} has been published under {self.root}")
-        return self._scan(name, self._tables[name]["parts"])
+        entry = self._tables[name]
+        return self._scan(name, entry["parts"]).select(*entry["columns"])
 
     def _scan(self, name: str, parts: Collection[str]) -> DataFrame:
         columns = self._tables[name]["columns"]
