@@ -43,7 +43,7 @@ class Vocabulary:
         by_slot = np.argsort(self._hash.slots(keys))
         self._token_in_slot, self._rank_in_slot = tokens.take(by_slot), ranks[by_slot]
         self._token_of_rank = tokens.take(pc.index_in(np.arange(ranks.max() + 1), pa.array(ranks)))
-        self._merged = PieceMemo(self._merge_all)
+        self._merged = PieceMemo(self._merge_all, capacity=1 << 20)
 
     def _merge(self, piece: bytes) -> list[int]:
         """Join the neighbouring parts with the lowest rank, leftmost first, while any has one."""

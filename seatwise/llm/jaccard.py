@@ -60,7 +60,11 @@ class _Census:
 
     def _cells(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket in the upper half, and the tag in the lower."""
-        return (hashes >> 32) * np.uint64(self.buckets) & ~_LOW_HALF | hashes & _LOW_HALF
+        cells = hashes >> 32
+        cells *= np.uint64(self.buckets)
+        cells &= ~_LOW_HALF
+        cells |= hashes.astype(np.uint32)
+        return cells
 
     def count_chunk(self, key: tuple, rows: pa.Table, texts: pa.Table) -> pa.Table:
         """Per bucket: the chunk's tags, and how many of its texts hold each."""

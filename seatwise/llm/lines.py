@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.llm.ragged import Ragged
-from seatwise.llm.tasks import join_facts, map_batches, row_key, stored
+from seatwise.llm.tasks import in_chunks, join_facts, map_batches, row_key, stored
 
 _OCCURRENCE_COLUMNS = {
     "hash": ("binary", pa.binary()),
@@ -158,7 +158,7 @@ def apply_bitmaps(
     rows = join_facts(rows, bitmaps, ["row_key"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, _ in in_chunks(batches):
             texts, before, dropped = batch["text"].cast(pa.binary()).to_pylist(), [], []
             for row, bitmap in enumerate(batch["bitmap"].to_pylist()):
                 lines = (texts[row] or b"").split(b"\n")

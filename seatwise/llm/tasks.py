@@ -52,8 +52,26 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``frame.mapInArrow`` for a step that uses this library."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        # The worker lives on, and would otherwise hold on to the most that it ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     ship_library(frame.sparkSession)
-    return frame.mapInArrow(step, schema)
+    return frame.mapInArrow(run, schema)
+
+
+def in_chunks(
+    batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+    """Consecutive rows with about ``size`` bytes of ``text``, and those bytes, null as empty."""
+    for batch in batches:
+        done = 0
+        for texts in Ragged.from_binary(batch["text"]).chunks(size):
+            yield batch.slice(done, len(texts)), texts
+            done += len(texts)
 
 
 def map_texts(
@@ -61,7 +79,6 @@ def map_texts(
     compute: Callable[[Ragged], Sequence],
     columns: str,
     keep: Sequence[str] = ("doc_id",),
-    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """One row per row of ``docs``: its ``keep`` columns, then ``columns`` (in DDL).
 
@@ -73,12 +90,8 @@ def map_texts(
     names = [*keep, *added.names]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in Ragged.from_binary(batch["text"]).chunks(chunk_bytes):
-                kept = batch.select(keep).slice(done, len(texts))
-                yield pa.record_batch([*kept.columns, *compute(texts)], names)
-                done += len(texts)
+        for rows, texts in in_chunks(batches):
+            yield pa.record_batch([*rows.select(keep).columns, *compute(texts)], names)
 
     inputs = docs.select(*dict.fromkeys([*keep, "text"]))
     return map_batches(inputs, step, StructType([*docs.select(*keep).schema, *added]))

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from seatwise.llm.pretokens import PieceMemo, encode_by_piece
 from seatwise.llm.ragged import Ragged
 from seatwise.llm.range_coder import CorruptBlock, decode_block, encode_block
-from seatwise.llm.tasks import doc_id, map_batches, whole_text
+from seatwise.llm.tasks import doc_id, in_chunks, map_batches, whole_text
 from seatwise.llm.vocabulary import TokenizerFile
 
 _BLOCK_COLUMNS = {
@@ -97,16 +97,14 @@ def write_token_files(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            done = 0
-            for texts in Ragged.from_binary(batch["text"]).chunks(block_bytes):
-                encoded = file.load(LibraryEncoder).encode(texts)
-                ids = np.insert(encoded.values, encoded.offsets[1:], end_id)
-                index = batch["doc_id"].slice(done, len(texts)), encoded.lengths + 1
-                lists = [pa.ListArray.from_arrays([0, len(texts)], column) for column in index]
-                row = [shard], [start], [len(ids)], *lists, [encode_block(ids)]
-                yield pa.record_batch(list(row), list(_BLOCK_COLUMNS))
-                done, start = done + len(texts), start + len(ids)
+        for rows, texts in in_chunks(batches, block_bytes):
+            encoded = file.load(LibraryEncoder).encode(texts)
+            ids = np.insert(encoded.values, encoded.offsets[1:], end_id)
+            index = rows["doc_id"], encoded.lengths + 1
+            lists = [pa.ListArray.from_arrays([0, len(texts)], column) for column in index]
+            row = [[shard], [start], [len(ids)], *lists, [encode_block(ids)]]
+            yield pa.record_batch(row, list(_BLOCK_COLUMNS))
+            start += len(ids)
 
     order = "doc_id", F.xxhash64("text")
     ordered = docs.select(doc_id(), whole_text()).repartitionByRange(*order)
