@@ -5,6 +5,7 @@ vector for all grades and thresholds in rising order. It gives each document an
 and the probability of reaching the grade that selection asks for.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -79,13 +80,19 @@ def _among(features: Ragged, known: np.ndarray) -> Ragged:
 
 
 def _most_telling(examples: DataFrame, count: int) -> np.ndarray:
-    """The features whose holders' mean grade differs most significantly from that of the rest."""
-    size, mean = examples.agg(F.count("*"), F.zeroifnull(F.avg("grade"))).first()
+    """The features whose holders' mean grade differs most significantly from that of the rest.
+
+    Among so many, some differ by chance. A feature must therefore clear a bar, in squared standard
+    errors, that rises with the number of examples, as the number of features does.
+    """
+    moments = F.zeroifnull(F.avg("grade")), F.zeroifnull(F.var_pop("grade"))
+    size, mean, variance = examples.agg(F.count("*"), *moments).first()
     held = examples.select(F.explode("features").alias("feature"), "grade").groupBy("feature")
     held = held.agg(F.count("*").alias("n"), F.sum("grade").alias("total")).where("n > 1")
     n = F.col("n")
     significance = F.round((F.col("total") - n * mean) ** 2 / (n * (1 - n / (size + 1))), 9)
-    best = held.orderBy(significance.desc(), "feature").limit(count)
+    telling = held.where(significance > 3 * math.log1p(size) * variance)
+    best = telling.orderBy(significance.desc(), "feature").limit(count)
     return np.sort(np.int32([row.feature for row in best.collect()]))
 
 
