@@ -2,7 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the input
 folder. Its result is written as Parquet and read again, so no failure reaches back past a stage.
-All stages but the last return the columns of ``documents``; any others are left behind.
+All stages but the last return the columns of ``documents``; any others are left behind. Texts
+of any length are processed whole, and an empty table stays empty.
 """
 
 import argparse
