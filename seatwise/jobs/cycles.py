@@ -1,6 +1,7 @@
 """The whole loop, cycle after cycle: take in both feeds, then sweep for expansion deals."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,8 @@ def catch_up(
 ) -> DataFrame:
     """Run a cycle per month from that of ``start`` to that of the last delivery, and list them all.
 
-    The first cycle also takes in whatever was delivered before its month.
+    The first cycle also takes in whatever was delivered before its month. An earlier call may have
+    run its last cycle before the month was over, so the next one is offered that month again.
     """
     first_end = F.last_day(date_literal(start))
 
@@ -114,7 +116,10 @@ def catch_up(
     last_end = F.coalesce(F.max("cycle"), first_end)
     months = F.sequence(F.trunc(first_end, "month"), last_end, F.expr("interval 1 month"))
     arrivals = stack(rows.select(cycle) for rows, cycle in archives)
-    for cycle_end in arrivals.agg(F.transform(months, F.last_day)).first()[0] or []:
-        new = [rows.where(cycle == date_literal(cycle_end)) for rows, cycle in archives]
+    ends = arrivals.agg(F.transform(months, F.last_day)).first()[0] or []
+    done = {row.cycle_end for row in recorded_cycles(Release(spark, warehouse)).collect()}
+    for previous, cycle_end in pairwise([None, *ends]):
+        span = date_literal(previous if previous in done else cycle_end), date_literal(cycle_end)
+        new = [rows.where(cycle.between(*span)) for rows, cycle in archives]
         run_cycle(spark, warehouse, cycle_end, *new, policy)
     return recorded_cycles(Release(spark, warehouse))

@@ -1,6 +1,7 @@
 """Batch jobs: what they publish, and that repeating or interrupting them does no harm."""
 
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 
 from seatwise import Release, Tables
 from seatwise.jobs import feeds, load, reporting
+from seatwise.jobs.cycles import catch_up
 from seatwise.operators import constraints
 from seatwise.plans import governance, loading, quality
 from seatwise.sources.schemas import SCHEMAS
@@ -269,3 +271,12 @@ def test_a_loop_that_is_stopped_and_restarted_doubles_nothing(spark, tmp_path, m
         ]
     assert Release(spark, target).read("exception_log").count() == 1
     assert Release(spark, f"{target}/_dashboard").read("headline").first().weighted_forecast == 600
+
+
+def test_deliveries_that_follow_their_months_cycle_go_into_the_next(spark, warehouse):
+    days = ["2026-04-10", "2026-04-25", "2026-05-05"]
+    readings = [reading(n, 1, f"{day} 08:00", api=10**n) for n, day in enumerate(days)]
+    for arrived, expected in [(1, [1]), (3, [1, 111])]:
+        both = frame(spark, "deal_changes", []), frame(spark, "meter_readings", readings[:arrived])
+        figures = catch_up(spark, warehouse, date(2026, 4, 30), *both)
+        assert [row.api_calls for row in sorted(figures.collect())] == expected
