@@ -161,7 +161,7 @@ def jaccard_join(
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches
     by links), ``n_links`` unless ``count_links`` is off, and ``n_rows``, the rows under its id.
-    Leave the links uncounted if only the groups matter: large groups of near copies are then much
+    Leave the links uncounted if only the groups matter: large, loosely linked groups are then much
     cheaper. A task needs about twenty times ``chunk_bytes`` of memory; on terabytes, raise it as
     far as that allows, so that the packed arrays stay long.
 

@@ -5,6 +5,7 @@
    its *block*. Near copies share dozens of keys but few anchors, so their shingles travel only a
    few times, and blocks do not chain into each other.
 3. A block is searched in *tiles* of bounded size. A tile returns a row per text, never pairs.
+   Members that are known to link, such as those of one clique, do not meet in any.
 4. Connected components join what the tiles found.
 """
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.llm.cliques import find_cliques
 from seatwise.llm.components import connected_components
 from seatwise.llm.overlap_search import InvertedIndex
 from seatwise.llm.ragged import Ragged
@@ -88,7 +90,7 @@ def _search_tile(key: tuple, tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Per linked text: the smallest id that it reaches in the tile, and its links there."""
     anchor, low, high = (value.as_py() for value in key)
     tile = tile.sort_by([(name, "ascending") for name in ("part", "size", "doc_id")])
-    ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
+    ids, copies, cliques = (tile[name].to_numpy() for name in ("doc_id", "copies", "clique"))
     anchors = Ragged.from_lists(tile["anchors"])
     earlier = anchors.where(anchors.values < anchor)
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
@@ -96,6 +98,8 @@ def _search_tile(key: tuple, tile: pa.Table, threshold: Fraction) -> pa.Table:
         if (roots[partners] != roots[row]).any():
             joined = np.append(roots[partners], roots[row])
             roots[np.isin(roots, joined)] = joined.min()
+        # Links within a clique have been counted already.
+        partners = partners[cliques[partners] != cliques[row]]
         if len(partners) and len(earlier[row]):
             # A pair that meets in several blocks is counted in the first of them.
             theirs = earlier.take(partners)
@@ -109,8 +113,8 @@ def _search_tile(key: tuple, tile: pa.Table, threshold: Fraction) -> pa.Table:
 def _search(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Search the tiles in which each member's ``part`` faces the parts that it ``meets``."""
     ship_library(sets.sparkSession)
-    rows = placed.select("doc_id", "anchors", "anchor", "part", "meets").join(sets, "doc_id")
-    rows = rows.withColumn("meets", F.explode("meets"))
+    rows = placed.select("doc_id", "clique", "anchors", "anchor", "part", "meets")
+    rows = rows.join(sets, "doc_id").withColumn("meets", F.explode("meets"))
     tiles = rows.withColumns({"low": F.least("part", "meets"), "high": F.greatest("part", "meets")})
     found = tiles.groupBy("anchor", "low", "high").applyInArrow(
         lambda key, tile: _search_tile(key, tile, threshold),
@@ -145,6 +149,35 @@ def _across_parts(members: DataFrame, settled: Column) -> DataFrame:
     return members.where(n_open > 0).withColumns({"part": part, "meets": meets})
 
 
+def _all_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of ``doc_id``, ``root`` and ``links`` in which every link is counted once."""
+    crowded = members.where(F.col("parts") > 1)
+    if crowded.isEmpty():
+        return _search(_across_parts(members, F.lit(False)), sets, threshold)
+
+    cliques = find_cliques(crowded, sets, threshold)
+    members = members.join(cliques.drop("links"), "doc_id", "left")
+    sizes = members.where(F.col("root").isNotNull()).groupBy("anchor", "root").count()
+    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    members = members.join(stored(largest, "largest-cliques"), "anchor", "left")
+    members = stored(members.withColumn("clique", F.coalesce("root", "doc_id")), "members")
+    settled = F.col("clique").eqNullSafe(F.col("largest"))
+    found = _search(_across_parts(members, settled), sets, threshold)
+    return cliques.unionByName(found.drop("anchor"))
+
+
+def _connecting_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough rows of ``doc_id`` and ``root`` to connect every component."""
+    found = _search(_around_anchor(members), sets, threshold)
+    crowded = members.where(F.col("parts") > 1)
+    if crowded.isEmpty():
+        return found
+    reached = found.where(F.col("root") == F.col("anchor")).select("anchor", "doc_id", "root")
+    crowded = crowded.join(reached, ["anchor", "doc_id"], "left")
+    settled = F.coalesce("root", "doc_id") == F.col("anchor")
+    return found.union(_search(_across_parts(crowded, settled), sets, threshold))
+
+
 def link_blocks(
     blocks: DataFrame, sets: DataFrame, threshold: Fraction, count_links: bool, tile: TileSize
 ) -> DataFrame:
@@ -153,27 +186,20 @@ def link_blocks(
     ``sets`` has, per text, ``doc_id``, ``copies``, the ``size`` of its set, and as ``shingles``
     at least those elements that another text holds too.
 
-    Counting links takes every tile of a large block. Without it, the members that prove to be
-    connected to the anchor are not compared any further, so a flood of near copies takes linear
-    time. The components are the same either way.
+    A flood of close copies takes linear time. When links are counted, the members of a block's
+    largest clique are not compared with each other. Otherwise that goes for all members that prove
+    to be connected to the anchor, which covers looser groups too. The components are the same.
     """
     load = F.least(F.greatest(F.col("size") / tile.shingles, F.lit(1 / tile.texts)), F.lit(1.0))
     members = blocks.join(sets.select("doc_id", load.alias("load")), "doc_id")
-    members = members.withColumn("anchor", F.explode("anchors"))
-    if count_links:
-        found = _search(_across_parts(members, F.lit(False)), sets, threshold)
-        links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
-        return links.join(connected_components(found.select("doc_id", "root")), "doc_id", "left")
-
+    members = members.select("*", F.explode("anchors").alias("anchor"), doc_id().alias("clique"))
     members = _parts(members, parts=F.lit(True))
-    found = _search(_around_anchor(members), sets, threshold)
-    crowded = members.where(F.col("parts") > 1)
-    if not crowded.isEmpty():
-        reached = found.where(F.col("root") == F.col("anchor")).select("anchor", "doc_id", "root")
-        crowded = crowded.join(reached, ["anchor", "doc_id"], "left")
-        settled = F.coalesce("root", "doc_id") == F.col("anchor")
-        found = found.union(_search(_across_parts(crowded, settled), sets, threshold))
-    return connected_components(found.select("doc_id", "root"))
+    found = (_all_links if count_links else _connecting_links)(members, sets, threshold)
+    components = connected_components(found.select("doc_id", "root"))
+    if not count_links:
+        return components
+    links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    return links.join(components, "doc_id", "left")
 
 
 def per_document(copies: Copies, sizes: DataFrame, linked: DataFrame) -> DataFrame:

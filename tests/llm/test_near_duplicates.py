@@ -1,15 +1,18 @@
 import hashlib
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seatwise.llm import linking
+from seatwise.llm import cliques, linking
 from seatwise.llm.components import connected_components
 from seatwise.llm.jaccard import jaccard_join, keep_one_per_group
 from seatwise.llm.linking import TileSize
@@ -90,14 +93,43 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
     assert_same_rows(found, [(1, 20, 1, 1, 1), (2, 17, 1, 1, 1), (3, 16, 3, 0, 1)])
 
 
-def test_a_flood_of_near_copies_is_not_compared_part_by_part(spark, monkeypatch):
-    placed, search = [], linking._search
+@pytest.fixture
+def placed(monkeypatch):
+    """For each search, how many texts it sends to tiles."""
+    counts, search = [], linking._search
 
     def counting(members, *rest):
-        placed.append(members.selectExpr("explode(meets)").count())
+        counts.append(members.selectExpr("explode(meets)").count())
         return search(members, *rest)
 
     monkeypatch.setattr(linking, "_search", counting)
+    return counts
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 59), max_size=9)), st.sampled_from(["0.5", "0.85", "1"]))
+def test_texts_close_to_a_centre_all_link(edits, threshold):
+    sets = [set(range(40)) ^ edit for edit in [set(), *edits]]
+    packed = [np.uint64(sorted(each)).tobytes() for each in sets]
+    texts = dict.fromkeys(["anchor", "doc_id", "copies"], range(len(sets)))
+    texts = pa.table(texts | {"size": list(map(len, sets)), "shingles": packed})
+    close = cliques._close_to_centre(texts, pa.table({"centre": packed[:1]}), Fraction(threshold))
+    found = [sets[number] for number in close["doc_id"].to_pylist()]
+    assert sets[0] in found
+    assert all(len(a & b) >= Fraction(threshold) * len(a | b) for a, b in combinations(found, 2))
+
+
+def test_links_in_a_flood_of_close_copies_are_counted_in_linear_work(spark, placed):
+    rows = [(n, reworded(prose(0, 200), n, 1)) for n in range(400)]
+    rows += [(-n, reworded(prose(0, 200), 1000 + n, 2 + n % 3)) for n in range(1, 8)]
+    rows += [(500, rows[3][1]), (501, rows[-1][1])]
+    found = jaccard_join(documents(spark, rows), tile=TileSize(texts=10))
+    assert_same_rows(found.drop("n_rows"), brute_force_groups(rows, 5, "0.8"))
+    # Compared part by part, each text would go to 40 tiles in every block that it is in.
+    assert sum(placed) < 10 * len(rows)
+
+
+def test_a_flood_of_near_copies_is_not_compared_part_by_part(spark, placed):
     docs = documents(spark, [(n, f"{prose(0, 200)} tail{n}") for n in range(700)])
     groups = jaccard_join(docs, count_links=False, tile=TileSize(texts=10))
     assert groups.select("component_id").distinct().collect() == [(0,)]
