@@ -4,26 +4,22 @@ Only hashes and positions are shuffled. The answer is a small bitmap per documen
 stored, inspected, or applied to the texts wherever they are next read.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress, groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.llm.ragged import Ragged
+from seatwise.llm.ragged import Ragged, run_offsets
 from seatwise.llm.tasks import in_chunks, join_facts, map_batches, row_key, stored
 
-_OCCURRENCE_COLUMNS = {
-    "hash": ("binary", pa.binary()),
-    "doc_id": ("bigint", pa.int64()),
-    "text_hash": ("bigint", pa.int64()),
-    "position": ("int", pa.int32()),
-    "lost": ("boolean", pa.bool_()),
-}
+_OCCURRENCE_COLUMNS = "hash binary, doc_id bigint, text_hash bigint, position int, lost boolean"
+_LINE = np.dtype([("hash", "V16"), ("row", np.int32), ("position", np.int32)])
 
 
 @dataclass(frozen=True)
@@ -65,30 +61,42 @@ def unpack_bitmap(bitmap: bytes, n_lines: int) -> list[bool]:
     return flags + [True] * (n_lines - len(flags))
 
 
-def _occurrences(batch: pa.RecordBatch, rule: LineRule) -> Iterator[tuple]:
-    """The lines of a batch that are long enough to be removed.
+def _long_lines(texts: Ragged, min_chars: int) -> Iterator[tuple[bytes, int, int]]:
+    for row, text in enumerate(texts):
+        for position, line in enumerate(text.tobytes().lower().split(b"\n")):
+            key = line.strip()
+            if len(key.decode(errors="replace")) >= min_chars:
+                yield xxhash.xxh3_128_digest(key), row, position
+
+
+def _occurrences(batch: pa.RecordBatch, rule: LineRule) -> pa.RecordBatch:
+    """The lines of a batch that are long enough to be removed; those of repeated rows only once.
 
     Only the batch's first ``min_documents`` holders of a line are needed to settle its fate
     everywhere. The others have lost it already, and travel under a hash of their own in
     place of the line's, so that a very common line does not crowd into one range.
     """
-    holders = defaultdict(lambda: defaultdict(set))
-    ids, text_hashes = batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist()
-    for doc, text_hash, text in zip(ids, text_hashes, Ragged.from_binary(batch["text"])):
-        for position, line in enumerate(text.tobytes().lower().split(b"\n")):
-            key = line.strip()
-            if len(key.decode(errors="replace")) >= rule.min_chars:
-                holders[xxhash.xxh3_128_digest(key)][doc].add((text_hash, position))
-
-    def seniority(doc: int | None) -> tuple:
-        return doc is None, (doc or 0) * (-1 if rule.largest_id_keeps else 1)
-
-    for line_hash, places in holders.items():
-        for rank, doc in enumerate(sorted(places, key=seniority)):
-            lost = rank >= rule.min_documents
-            for text_hash, position in places[doc]:
-                route = (text_hash ^ (doc or 0)).to_bytes(8, signed=True) if lost else line_hash
-                yield route, doc, text_hash, position, lost
+    found = np.fromiter(_long_lines(Ragged.from_binary(batch["text"]), rule.min_chars), _LINE)
+    direction = "descending" if rule.largest_id_keeps else "ascending"
+    seniority = np.int64(pc.rank(batch["doc_id"], direction, tiebreaker="dense"))
+    ids, text_hashes = batch["doc_id"].fill_null(0).to_numpy(), batch["text_hash"].to_numpy()
+    distinct_rows = np.unique([seniority, text_hashes], axis=1, return_index=True)[1]
+    found = found[np.isin(found["row"], distinct_rows)]
+
+    low, high = found["hash"].copy().view(np.int64).reshape(-1, 2).T
+    found = found[np.lexsort((seniority[found["row"]], low, high))]
+    rows, lines = found["row"], run_offsets(found["hash"])
+    holder = np.cumsum(np.diff(seniority[rows], prepend=0) != 0)
+    lost = holder - holder[lines[:-1]].repeat(np.diff(lines)) >= rule.min_documents
+    found["hash"][lost] = np.column_stack([text_hashes ^ ids, ids]).view("V16")[rows[lost], 0]
+    columns = {
+        "hash": pa.array(found["hash"].tolist(), pa.binary()),
+        "doc_id": batch["doc_id"].take(rows),
+        "text_hash": text_hashes[rows],
+        "position": found["position"],
+        "lost": lost,
+    }
+    return pa.record_batch(columns)
 
 
 def _dropped_lines(occurrences: DataFrame, rule: LineRule) -> DataFrame:
@@ -122,19 +130,16 @@ def keep_bitmaps(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         raise ValueError("min_documents must be at least 1")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = pa.struct({name: kind for name, (_, kind) in _OCCURRENCE_COLUMNS.items()})
-        for batch in batches:
-            yield pa.RecordBatch.from_struct_array(pa.array(_occurrences(batch, rule), fields))
+        return (_occurrences(batch, rule) for batch in batches)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bitmaps = pa.array(map(pack_bitmap, batch["dropped"].to_pylist()), pa.binary())
             yield pa.record_batch([batch["row_key"], bitmaps], ["row_key", "bitmap"])
 
-    columns = ", ".join(f"{name} {kind}" for name, (kind, _) in _OCCURRENCE_COLUMNS.items())
     texts = docs.select(row_key(), "text").select("row_key.*", "text")
     # Stored, because choosing the ranges reads the hashes once more.
-    occurrences = stored(map_batches(texts, find, columns), "line-hashes")
+    occurrences = stored(map_batches(texts, find, _OCCURRENCE_COLUMNS), "line-hashes")
     per_document = (
         _dropped_lines(occurrences, rule)
         .groupBy(F.struct("doc_id", "text_hash").alias("row_key"))

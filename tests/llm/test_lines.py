@@ -1,9 +1,9 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seatwise import frames
@@ -76,10 +76,30 @@ def test_the_same_when_the_bitmaps_are_too_many_to_broadcast(spark, as_on_a_clus
 def test_a_line_in_every_document_is_spread_over_the_ranges():
     copies = [{"doc_id": doc, "text_hash": 7, "text": prose(0)} for doc in range(1000)]
     batch = pa.RecordBatch.from_pylist(copies + copies[:1] * 500)
-    routes = [route for route, *_ in lines._occurrences(batch, LineRule(min_documents=3))]
+    routes = lines._occurrences(batch, LineRule(min_documents=3))["hash"].to_pylist()
     assert len(routes) == 1000 and len(set(routes)) == 998
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from([None, -(1 << 63), 0, 1, 2]), st.text("abc", max_size=4))),
+    st.builds(LineRule, st.just(1), st.integers(1, 3), st.booleans()),
+)
+def test_a_batch_gives_up_a_line_in_all_but_its_first_holders(rows, rule):
+    # Each letter stands for a line.
+    columns = [[d for d, _ in rows], [hash(t) for _, t in rows], ["\n".join(t) for _, t in rows]]
+    schema = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "text": pa.string()})
+    found = lines._occurrences(pa.record_batch(columns, schema), rule).drop_columns("hash")
+
+    def lost(doc, letter) -> bool:
+        holders = {other for other, text in rows if letter in text} - {None}
+        in_order = [*sorted(holders, reverse=rule.largest_id_keeps), None]
+        return in_order.index(doc) >= rule.min_documents
+
+    expected = {(d, hash(t), at, lost(d, letter)) for d, t in rows for at, letter in enumerate(t)}
+    assert Counter(zip(*found.to_pydict().values())) == Counter(expected)
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert apply_bitmaps(docs, keep_bitmaps(docs)).collect() == []
