@@ -151,7 +151,7 @@ def dangling_references(batch: Batch) -> DataFrame:
     def orphans(table: str, column: str, parent: str) -> DataFrame:
         referring, known = batch[table].dropna(subset=column), batch[parent].select(column)
         # A rate card is far below the broadcast threshold, so that join has no shuffle to skew.
-        hot = [] if parent == "tiers" else None
+        hot = {} if parent == "tiers" else None
         return _tagged(
             lookup_join(referring, known.distinct(), [column], "row_id", "left_anti", hot),
             table,

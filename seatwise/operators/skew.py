@@ -1,6 +1,8 @@
 """Keep tasks balanced when one key, such as a reseller's account, holds much of a table."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,8 @@ from seatwise.frames import fits_broadcast, for_sketching
 from seatwise.session import shuffle_partitions
 from seatwise.sources.scratch import materialise
 
-# Together these bound the rows that salting adds to a lookup, whatever the size of the data.
-MAX_HOT_KEYS = 1000
-MAX_SALTS = 4096
+# One task merges the sketches of all others, which limits how many keys they can follow.
+MAX_SKETCHED_KEYS = 1000
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:
@@ -19,32 +20,50 @@ def _fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], min_rows: int = 0) -> list[int]:
-    """Fingerprints of the keys that would fill a quarter of a shuffle partition or more.
+def hot_keys(facts: DataFrame, keys: Sequence[str], min_rows: int = 0) -> dict[int, int]:
+    """By fingerprint, how many quarters of a shuffle partition a key fills, if one or more.
 
-    This is one pass over the key columns with a heavy-hitter sketch of fixed size.
+    This is one pass over the key columns with a heavy-hitter sketch. With more partitions than a
+    sketch can resolve, the keys are counted exactly. At most four keys per partition can be hot.
     """
-    capacity = min(4 * shuffle_partitions(facts.sparkSession), MAX_HOT_KEYS)
-    sizes = F.lit(capacity), F.lit(8 * capacity)
-    sketch = F.call_function("approx_top_k", _fingerprint(keys), *sizes)
-    total, frequent = for_sketching(facts).agg(F.count("*"), sketch).first()
-    return sorted(key for key, rows in frequent if rows >= max(total / capacity, min_rows))
-
-
-def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+    quarters = 4 * shuffle_partitions(facts.sparkSession)
+    if quarters <= MAX_SKETCHED_KEYS:
+        sizes = F.lit(quarters), F.lit(8 * quarters)
+        sketch = F.call_function("approx_top_k", _fingerprint(keys), *sizes)
+        total, frequent = for_sketching(facts).agg(F.count("*"), sketch).first()
+    else:
+        total, counts = facts.count(), facts.groupBy(_fingerprint(keys)).count()
+        frequent = counts.where(F.col("count") >= total / quarters).collect()
+    least = max(total / quarters, min_rows)
+    return {key: math.ceil(n * quarters / total) for key, n in sorted(frequent) if n >= least}
+
+
+def is_hot(keys: Sequence[str], hot: Iterable[int]) -> Column:
     """The row's key is among those that :func:`hot_keys` found."""
     return _fingerprint(keys).isin(*hot)
 
 
+def _salt_count(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """The power of 16 above a key's quarters, so that a row is tested against only a few sets.
+
+    The salts of all keys together thus follow the number of partitions, not the size of the data.
+    """
+    by_salts = defaultdict(list)
+    for key, quarters in hot.items():
+        by_salts[16 ** math.ceil(quarters.bit_length() / 4)].append(key)
+    choices = [F.when(is_hot(keys, some), salts) for salts, some in by_salts.items()]
+    return F.coalesce(*choices, F.lit(1)).cast("bigint")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: str,
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """``facts.join(lookup, keys, how)``, with the rows of each hot key spread over all tasks.
+    """``facts.join(lookup, keys, how)``, with each hot key spread as widely as its size needs.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the same
     key, so hot keys are salted here. The salt is a hash of the ``spread_by`` column rather than a
@@ -57,8 +76,7 @@ def lookup_join(
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    salts = min(4 * shuffle_partitions(facts.sparkSession), MAX_SALTS)
-    salt_count = F.when(is_hot(keys, hot), salts).otherwise(1).cast("bigint")
+    salt_count = _salt_count(keys, hot)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salt_count))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

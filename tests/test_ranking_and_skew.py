@@ -1,5 +1,7 @@
 """The distributed building blocks give what their plain forms give, and stay balanced."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -67,6 +69,23 @@ def test_lookup_join_spreads_the_hot_key(lopsided):
     assert max(size for _, size in sizes) < 6000 / 4
 
 
+def test_with_many_partitions_even_a_small_share_is_hot(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "300"})
+    # A quarter of a partition is 20 rows. The smaller key has 22, less than a thousandth of all.
+    row = F.col("id")
+    key = F.when(row < 8000, -1).when(row < 8022, -2).otherwise(row).alias("key")
+    facts = spark.range(24_000).select("id", key)
+    assert sorted(skew.hot_keys(facts, ["key"]).values()) == [2, 400]
+    assert skew.hot_keys(facts.where(row < 0), ["key"]) == {}
+
+    lookup = spark.createDataFrame([(-1, "large"), (-2, "small"), (9000, "one")], ["key", "kind"])
+    joined = skew.lookup_join(facts, lookup, ["key"], "id", "inner")
+    places = joined.select("kind", F.spark_partition_id()).collect()
+    assert Counter(kind for kind, _ in places) == {"large": 8000, "small": 22, "one": 1}
+    tasks = Counter(kind for kind, _ in set(places))
+    assert tasks["large"] > 250 and 1 < tasks["small"] <= 16
+
+
 def test_a_list_is_broadcast_only_while_it_is_small(lopsided, monkeypatch, capsys):
     findings = lopsided.groupBy("key").count()
     for limit, broadcast in ((frames.MAX_BROADCAST_BYTES, True), (1000, False)):
