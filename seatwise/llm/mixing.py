@@ -3,7 +3,8 @@
 A naive Bayes classifier, trained on a labelled table, gives each document a posterior over the
 domains. Its source is a second membership, and a certain one. Projected gradient descent then fits
 a rate for every document, by least squares, so that the expected tokens of each domain and each
-source meet their targets. All of it is DataFrame code; no Python runs in a task.
+source meet their targets. All of it is DataFrame code; no Python runs in a task. Sources stay in
+tables throughout, so there may be any number of them.
 """
 
 import json
@@ -11,19 +12,19 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from seatwise.frames import MAX_BROADCAST_BYTES, fits_broadcast, stack, total_by
 from seatwise.functions.columns import literal_array
 from seatwise.llm.tasks import join_facts, row_key, stored, whole_text
 from seatwise.sources.scratch import materialise
 
-# These bound what is broadcast, 32 MB of weights, and what is collected, one number per group.
-WORD_BUCKETS, MAX_DOMAINS, MAX_SOURCES = 1 << 16, 64, 10_000
-
-# Documents of a source whose posteriors agree to this many decimals are fitted as one.
+# Documents of a source whose posteriors agree to this many decimals form a *cell*, with one rate.
 _POSTERIOR_DIGITS = 2
 
+_GIVEN_WEIGHTS = "array<struct<group: struct<kind: string, name: string>, given: double>>"
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -31,6 +32,7 @@ class DomainClassifier:
 
     domains: tuple[str, ...]
     log_priors: tuple[float, ...]
+    buckets: int
     weights: DataFrame
 
 
@@ -49,6 +51,9 @@ class Mixture:
     # The fit ends when every group is this close to its target, as a share of its tokens.
     tolerance: float = 0.002
     max_steps: int = 60
+    # The scarcest groups, up to this share of the mix together, do not limit its default size.
+    # They give what ``max_rate`` allows; otherwise one stray document would shrink the whole mix.
+    negligible_share: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -58,15 +63,15 @@ class MixResult:
     # row_key, doc_id, source, n_tokens, posteriors, rate, copies
     documents: DataFrame
     # kind, name, tokens, target_tokens, expected_tokens
-    groups: list[dict]
+    groups: DataFrame
 
 
-def _word_buckets(docs: DataFrame, *keep: Column | str) -> DataFrame:
+def _word_buckets(docs: DataFrame, buckets: int, *keep: Column | str) -> DataFrame:
     """A row per word, as blanks and line ends separate them, and one with a null for none."""
     spaced = F.replace(whole_text(), F.lit("\n"), F.lit(" "))
     words = docs.select(*keep, F.array_remove(F.split(spaced, " "), "").alias("word"))
     words = words.withColumn("word", F.explode_outer("word"))
-    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), F.lit(WORD_BUCKETS)))
+    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), F.lit(buckets)))
     return words.withColumn("bucket", bucket).drop("word")
 
 
@@ -80,22 +85,26 @@ def _draw(seed: int, *columns: Column | str) -> Column:
 
 
 def fit_domain_classifier(
-    labelled: DataFrame, examples_per_domain: int = 2000, smoothing: float = 0.05
+    labelled: DataFrame,
+    examples_per_domain: int = 2000,
+    smoothing: float = 0.05,
+    buckets: int = 1 << 16,
 ) -> DomainClassifier:
     """Learn from the ``text`` and ``domain`` of rows that have both.
 
     A domain with more rows than ``examples_per_domain`` is sampled down to about that many.
     ``smoothing`` is the share of a domain's probability that is spread evenly over all buckets.
+    A model too large to broadcast is refused: the default ``buckets`` allow 256 domains.
     """
-    rows = labelled.select("domain", "text").dropna()
-    sizes = dict(rows.groupBy("domain").count().orderBy("domain").limit(MAX_DOMAINS + 1).collect())
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"the labelled table has more than {MAX_DOMAINS} domains")
+    rows, most = labelled.select("domain", "text").dropna(), MAX_BROADCAST_BYTES // (4 * buckets)
+    sizes = dict(rows.groupBy("domain").count().orderBy("domain").limit(most + 1).collect())
+    if len(sizes) > most:
+        raise ValueError(f"more than {most} domains need fewer than {buckets} buckets")
     number = F.array_position(_names(sizes), F.col("domain")) - 1
     size = literal_array(list(sizes.values()), "bigint")[number]
     sample = rows.where(_draw(0, "text") * size < examples_per_domain)
 
-    words = _word_buckets(sample, number.alias("number")).dropna()
+    words = _word_buckets(sample, buckets, number.alias("number")).dropna()
     per_domain = F.array(*[F.count_if(F.col("number") == each) for each in range(len(sizes))])
     counts = words.groupBy("bucket").agg(per_domain.cast("array<double>").alias("counts"))
     counts = stored(counts, "domain-words")
@@ -103,10 +112,11 @@ def fit_domain_classifier(
     weights = F.zip_with(
         "counts",
         literal_array([max(total, 1) for _, total in sorted(totals)], "double"),
-        lambda count, total: F.log1p((1 - smoothing) * count / total * WORD_BUCKETS / smoothing),
+        lambda count, total: F.log1p((1 - smoothing) * count / total * buckets / smoothing),
     )
+    weighted = counts.select("bucket", weights.cast("array<float>").alias("weights"))
     priors = tuple(math.log(size / sum(sizes.values())) for size in sizes.values())
-    return DomainClassifier(tuple(sizes), priors, counts.select("bucket", weights.alias("weights")))
+    return DomainClassifier(tuple(sizes), priors, buckets, weighted)
 
 
 def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
@@ -114,7 +124,7 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
 
     A document without words gets the priors. Repeated rows are one document with the words of all.
     """
-    words = _word_buckets(docs, row_key(), "source")
+    words = _word_buckets(docs, classifier.buckets, row_key(), "source")
     weighed = words.join(F.broadcast(classifier.weights), "bucket", "left")
     logits = [
         prior + F.zeroifnull(F.sum(F.col("weights")[number]))
@@ -129,60 +139,117 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
     return scored.withColumn("posteriors", F.transform("odds", lambda x: x / total)).drop("odds")
 
 
-def _target_shares(tokens: Mapping, weights: Mapping | None, exponent: float) -> list[float]:
-    """Each group's share of the mix; groups without tokens can have none."""
-    raw = [
-        0.0 if not size else size**exponent if weights is None else weights.get(name, 0.0)
-        for name, size in tokens.items()
-    ]
-    if min(raw, default=0) < 0 or any(tokens.values()) and not sum(raw):
-        raise ValueError("weights must not be negative, and some group with tokens needs one")
-    return [weight / (sum(raw) or 1) for weight in raw]
+def _group(kind: str, name: Column) -> Column:
+    """The key of a domain or a source. As a struct, it joins even if the name is null."""
+    return F.struct(F.lit(kind).alias("kind"), name.cast("string").alias("name")).alias("group")
 
 
-def _memberships(domains: int, sources: Sequence[str | None]) -> Column:
-    """A document's share in each of its groups. Domains are numbered first, then sources."""
+def _cells(scored: DataFrame, domains: int) -> DataFrame:
+    """Each cell's tokens, and the exact ``shares`` that the domains have in them."""
+    tokens = F.sum("n_tokens")
+    in_domains = [F.sum(F.col("n_tokens") * F.col("posteriors")[n]) for n in range(domains)]
+    shares = F.array(*[part / F.greatest(tokens, F.lit(1)) for part in in_domains])
+    totals = tokens.alias("n_tokens"), shares.cast("array<double>").alias("shares")
+    return stored(scored.groupBy("group", "cell").agg(*totals), "cells")
 
-    def member(share: Column, number: Column) -> Column:
-        rounded = F.round(share, _POSTERIOR_DIGITS)
-        return F.struct(number.cast("int").alias("number"), rounded.alias("share"))
 
-    # A null source is never found, but it sorts first.
-    place = F.zeroifnull(F.array_position(_names(sources), F.col("source").cast("string")) - 1)
-    return F.array_append(F.transform("posteriors", member), member(F.lit(1.0), domains + place))
+def _contributions(cells: DataFrame, domains: Sequence[str], rate: Column) -> DataFrame:
+    """The ``tokens`` that each cell gives to each ``group``: to every domain, and to its source."""
+    in_domains = F.zip_with(
+        _names(domains),
+        "shares",
+        lambda name, share: F.struct(_group("domain", name), share.alias("share")),
+    )
+    members = F.concat(in_domains, F.array(F.struct("group", F.lit(1.0).alias("share"))))
+    shares = cells.select(F.inline(members), (F.col("n_tokens") * rate).alias("drawn"))
+    return shares.select("group", (F.col("share") * F.col("drawn")).alias("tokens"))
+
+
+def _weighted(groups: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add each group's ``weight``; one without a whole token has none."""
+    chosen = {"domain": mixture.domain_weights, "source": mixture.source_weights}
+    chosen = {kind: weights for kind, weights in chosen.items() if weights is not None}
+    entries = [
+        {"group": {"kind": kind, "name": name}, "given": float(weight)}
+        for kind, weights in chosen.items()
+        for name, weight in weights.items()
+    ]
+    if any(entry["given"] < 0 for entry in entries):
+        raise ValueError("weights must not be negative")
+    weight = F.col("tokens") ** mixture.exponent
+    if chosen:
+        listed = F.inline(F.from_json(F.lit(json.dumps(entries)), _GIVEN_WEIGHTS))
+        groups = groups.join(groups.sparkSession.range(1).select(listed), "group", "left")
+        weight = F.when(F.col("group.kind").isin(*chosen), F.zeroifnull("given")).otherwise(weight)
+    weight = F.when(F.round("tokens") >= 1, weight).otherwise(0.0)
+    return stored(groups.select("group", "tokens", weight.alias("weight")), "group-weights")
+
+
+def _deciding_need(levels: Sequence[Row], negligible_weight: float) -> float:
+    """The highest weight per token, once scarce groups of a negligible weight are passed over."""
+    for level in sorted(levels, key=lambda level: -level.need):
+        negligible_weight -= level.weight
+        if negligible_weight < 0:
+            break
+    return level.need
 
 
-def _group_tokens(cells: DataFrame, rate: Column, groups: int) -> list[float]:
-    """The expected tokens of each group: one distributed matrix-vector product."""
-    shares = cells.select(F.inline("members"), (F.col("n_tokens") * rate).alias("drawn"))
-    sums = dict(shares.groupBy("number").agg(F.sum(F.col("share") * F.col("drawn"))).collect())
-    return [sums.get(number, 0.0) for number in range(groups)]
+def _targets(groups: DataFrame, mixture: Mixture) -> tuple[DataFrame, float]:
+    """Each group's ``tokens`` and ``target_tokens``, and the mix's size relative to the corpus."""
+    groups, kind = _weighted(groups, mixture), F.col("group.kind")
+    need = F.zeroifnull(F.try_divide("weight", "tokens"))
+    # Eight rows for each doubling of the weight per token, however many groups there are.
+    levels = groups.groupBy(kind, F.floor(8 * F.log2(need))).agg(
+        F.max(need).alias("need"), *[F.sum(name).alias(name) for name in ("weight", "tokens")]
+    )
+    levels, strain, all_weight = levels.collect(), 1.0, F.lit(1.0)
+    corpus = sum(level.tokens for level in levels if level.kind == "source")
+    for name in sorted({level.kind for level in levels if level.tokens}):
+        weighty = [level for level in levels if level.kind == name and level.weight]
+        if weighty:
+            weight = sum(level.weight for level in weighty)
+            strain *= _deciding_need(weighty, mixture.negligible_share * weight) * corpus / weight
+            all_weight = F.when(kind == name, weight).otherwise(all_weight)
+        elif getattr(mixture, f"{name}_weights") is not None:
+            raise ValueError(f"some {name} with tokens needs a weight")
+    total = mixture.total_tokens or corpus * min(mixture.max_rate / max(strain, 1), 1)
+    target = (F.col("weight") / all_weight * total).alias("target_tokens")
+    return groups.select("group", "tokens", target), total / corpus if corpus else 1.0
 
 
 def _fit_rates(
-    cells: DataFrame, sizes: Sequence[float], targets: Sequence[float], mixture: Mixture
-) -> tuple[DataFrame, list[float]]:
+    cells: DataFrame, domains: Sequence[str], targets: DataFrame, mixture: Mixture
+) -> tuple[DataFrame, DataFrame]:
     """Minimise the sum of (expected - target)² / size over the groups, with rates kept in bounds.
 
     Steps are taken in the metric that weighs each rate by its tokens. A document's memberships add
-    up to at most 2, which bounds the curvature, so a fixed step of 2/3 always descends.
+    up to at most 2, which bounds the curvature, so a fixed step of 2/3 always descends. The
+    domains' part of the gradient is collected, and the sources' part is joined.
     """
-    expected = _group_tokens(cells, F.col("rate"), len(sizes))
-    for _ in range(mixture.max_steps):
-        excess = [(now - aim) / (size or 1) for now, aim, size in zip(expected, targets, sizes)]
-        if max(map(abs, excess), default=0) <= mixture.tolerance:
+    small = fits_broadcast(targets)
+    expected, size = F.col("expected_tokens"), F.greatest("tokens", F.lit(1.0))
+    excess, is_domain = (expected - F.col("target_tokens")) / size, F.col("group.kind") == "domain"
+    on_target = F.zeroifnull(F.max(F.abs(excess))) <= mixture.tolerance
+    at_rest = F.max(F.abs(expected - F.col("before")) / size) <= mixture.tolerance / 20
+    of_domains = F.collect_list(F.when(is_domain, F.struct("group.name", excess)))
+
+    known = targets.withColumn("before", F.lit(math.inf))
+    for step in range(mixture.max_steps + 1):
+        drawn = _contributions(cells, domains, F.col("rate")).toDF("group", "expected_tokens")
+        # A checkpoint would hand on its size estimate, which the join would square at every step.
+        groups = stored(total_by(stack([known, drawn]), ["group"]), "group-totals")
+        done, by_domain = groups.agg(on_target | at_rest, F.map_from_entries(of_domains)).first()
+        if done or step == mixture.max_steps:
             break
-        of_group = literal_array(excess, "double")
-        gradient = F.aggregate(
-            "members", F.lit(0.0), lambda total, one: total + one.share * of_group[one.number]
-        )
+        sources = groups.where(~is_domain).select("group", excess.alias("excess"))
+        facing = cells.join(F.broadcast(sources) if small else sources, "group")
+        in_order = literal_array([by_domain[name] for name in domains], "double")
+        pulls = F.zip_with("shares", in_order, lambda share, over: share * over)
+        gradient = F.aggregate(pulls, "excess", lambda total, pull: total + pull)
         moved = F.least(F.col("rate") - gradient * 2 / 3, F.lit(mixture.max_rate))
-        cells = materialise(cells.withColumn("rate", F.greatest(moved, F.lit(0.0))))
-        before, expected = expected, _group_tokens(cells, F.col("rate"), len(sizes))
-        moves = (abs(now - then) / (size or 1) for now, then, size in zip(expected, before, sizes))
-        if max(moves) <= mixture.tolerance / 20:
-            break
-    return cells, expected
+        cells = materialise(facing.withColumn("rate", F.greatest(moved, F.lit(0.0))).drop("excess"))
+        known = groups.select(*targets.columns, expected.alias("before"))
+    return cells, groups.select("group.*", "tokens", "target_tokens", "expected_tokens")
 
 
 def mix_to_targets(
@@ -195,32 +262,17 @@ def mix_to_targets(
     ``max_rate`` are approached as closely as least squares allows. If the classifier knows no
     domain, only the sources are mixed.
     """
+    domains, key = classifier.domains, ["group", "cell"]
+    cell = F.xxhash64(F.transform("posteriors", lambda share: F.round(share, _POSTERIOR_DIGITS)))
     scored = stored(domain_posteriors(docs, classifier), "posteriors")
-    sources = scored.select("source").distinct().orderBy("source").limit(MAX_SOURCES + 1)
-    sources, domains = [row.source for row in sources.collect()], classifier.domains
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources need grouping before they are mixed")
-
-    scored = scored.withColumn("members", _memberships(len(domains), sources))
-    cells = stored(scored.groupBy("members").agg(F.sum("n_tokens").alias("n_tokens")), "cells")
-
-    sizes = _group_tokens(cells, F.lit(1.0), len(domains) + len(sources))
-    corpus, shares, strain = sum(sizes[len(domains) :]), [], 1.0
-    for tokens, weights in [
-        (dict(zip(domains, sizes)), mixture.domain_weights),
-        (dict(zip(sources, sizes[len(domains) :])), mixture.source_weights),
-    ]:
-        wanted = _target_shares(tokens, weights, mixture.exponent)
-        growth = [share * corpus / size for share, size in zip(wanted, tokens.values()) if size]
-        shares, strain = shares + wanted, strain * max(growth, default=1)
-    total = mixture.total_tokens or corpus * min(mixture.max_rate / strain, 1)
-    targets = [share * total for share in shares]
-
-    even = cells.withColumn("rate", F.lit(min(total / corpus if corpus else 1.0, mixture.max_rate)))
-    cells, expected = _fit_rates(even, sizes, targets, mixture)
-    cell = F.xxhash64("members").alias("cell")
-    rated = join_facts(scored.select("*", cell), cells.select(cell, "rate"), ["cell"], "inner")
-    documents = rated.select(
+    scored = scored.select("*", _group("source", F.col("source")), cell.alias("cell"))
+    cells = _cells(scored, len(domains))
+
+    sizes = total_by(_contributions(cells, domains, F.lit(1.0)), ["group"])
+    targets, mean_rate = _targets(sizes, mixture)
+    even = cells.withColumn("rate", F.lit(float(min(mean_rate, mixture.max_rate))))
+    cells, groups = _fit_rates(even, domains, targets, mixture)
+    documents = join_facts(scored, cells.select(*key, "rate"), key, "inner").select(
         "row_key",
         "row_key.doc_id",
         "source",
@@ -229,11 +281,6 @@ def mix_to_targets(
         "rate",
         F.floor(F.col("rate") + _draw(seed, "row_key")).cast("int").alias("copies"),
     )
-    names = [("domain", name) for name in domains] + [("source", name) for name in sources]
-    groups = [
-        {"kind": kind, "name": name, "tokens": size, "target_tokens": aim, "expected_tokens": now}
-        for (kind, name), size, aim, now in zip(names, sizes, targets, expected)
-    ]
     return MixResult(documents, groups)
 
 

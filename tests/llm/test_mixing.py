@@ -51,7 +51,9 @@ def test_expected_and_drawn_tokens_meet_the_targets(spark, classifier):
         totals = [drawn.sum(), drawn @ in_bb, drawn[rows.source == "web"].sum()]
         totals.append(drawn[rows.source.isna()].sum())
         assert totals == pytest.approx([20_000, 10_000, 10_000, 5000], rel=within)
-    assert all(g["expected_tokens"] == pytest.approx(g["target_tokens"], 0.01) for g in mix.groups)
+    groups = mix.groups.collect()
+    assert len(groups) == 5
+    assert all(g["expected_tokens"] == pytest.approx(g["target_tokens"], 0.01) for g in groups)
 
     copies = resample(docs, mix).groupBy("doc_id").count()
     assert_same_rows(copies, mix.documents.select("doc_id", "copies").where("copies > 0"))
@@ -64,6 +66,12 @@ def test_rates_stay_in_bounds_when_the_targets_are_out_of_reach(spark, classifie
     assert rows[rows.source != "books"].rate.between(0, 0.2).all()
 
 
+def test_a_long_fit_meets_the_targets_exactly(spark, classifier):
+    mix = mix_to_targets(documents(spark, ROWS), classifier, Mixture(tolerance=0, max_steps=30))
+    groups = mix.groups.toPandas()
+    assert list(groups.expected_tokens) == pytest.approx(list(groups.target_tokens), rel=1e-9)
+
+
 def test_odd_rows_each_get_a_rate(spark, classifier):
     docs = documents(spark, odd_rows())
     mix = mix_to_targets(docs, classifier, Mixture(exponent=1))
@@ -74,10 +82,52 @@ def test_odd_rows_each_get_a_rate(spark, classifier):
 def test_without_labels_only_sources_are_mixed(spark):
     blank = fit_domain_classifier(labelled(spark, []))
     mix = mix_to_targets(documents(spark, ROWS), blank, Mixture(exponent=0))
-    expected = [group["expected_tokens"] for group in mix.groups]
+    expected = [group["expected_tokens"] for group in mix.groups.collect()]
     assert expected == pytest.approx([np.mean(expected)] * 3, rel=0.01)
 
 
+def test_a_stray_source_is_kept_whole_and_does_not_shrink_the_mix(spark, classifier):
+    def mixed(rows):
+        mix = mix_to_targets(documents(spark, rows), classifier, Mixture(max_rate=1.0))
+        return mix.documents.toPandas().set_index("doc_id")
+
+    plain, with_stray = mixed(ROWS), mixed([*ROWS, (-1, prose(1, 1), "aa", "stray")])
+    assert with_stray.n_tokens @ with_stray.rate == pytest.approx(plain.n_tokens @ plain.rate, 0.01)
+    assert with_stray.rate[-1] == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0])
+def test_a_hot_source_among_very_many(spark, classifier, configure, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("seatwise.frames.MAX_BROADCAST_BYTES", broadcast_bytes)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    docs = spark.range(18_000).select("id", F.lit(prose(1, 5)), source)
+    mix = mix_to_targets(docs.toDF("doc_id", "text", "source"), classifier)
+    rows = mix.documents.toPandas()
+    expected = 18_000 / (12_000 + 6000**0.7) * np.where(rows.source == "hot", 6000**-0.3, 1)
+    assert sorted(rows.doc_id) == list(range(18_000))
+    assert np.allclose(rows.rate, expected, atol=0.003)
+
+
+def test_faint_memberships_of_many_domains_add_up_exactly(spark):
+    known = [(n, f"word{n} " * 5, f"domain{n}") for n in range(70)]
+    classifier = fit_domain_classifier(labelled(spark, known))
+    docs = documents(spark, [*known, (70, "word0 " * 90), (71, "unknown " * 700)])
+    mix = mix_to_targets(docs, classifier, Mixture(max_steps=2))
+    rows, domains = mix.documents.collect(), mix.groups.where("kind = 'domain'").collect()
+    assert len(domains) == 70
+    for domain in domains:
+        drawn = sum(row.n_tokens * row.rate * row.posteriors[domain.name] for row in rows)
+        assert domain.tokens == pytest.approx(105 if domain.name == "domain0" else 15)
+        assert domain.expected_tokens == pytest.approx(drawn)
+
+
+@pytest.mark.parametrize("weights", [{"web": 2, "books": -1}, {"absent": 1}, {}])
+def test_weights_that_describe_no_mix_are_refused(spark, classifier, weights):
+    with pytest.raises(ValueError, match="weight"):
+        mix_to_targets(documents(spark, ROWS[:20]), classifier, Mixture(source_weights=weights))
+
+
 def test_empty_table(spark, classifier):
     docs = documents(spark, [])
     assert resample(docs, mix_to_targets(docs, classifier)).collect() == []
