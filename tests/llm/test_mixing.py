@@ -131,3 +131,9 @@ def test_weights_that_describe_no_mix_are_refused(spark, classifier, weights):
 def test_empty_table(spark, classifier):
     docs = documents(spark, [])
     assert resample(docs, mix_to_targets(docs, classifier)).collect() == []
+
+
+def test_empty_table_without_labels(spark):
+    docs = labelled(spark, [])
+    mix = mix_to_targets(docs, fit_domain_classifier(docs))
+    assert mix.groups.collect() == resample(docs, mix).collect() == []
