@@ -2,17 +2,23 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from seatwise.session import shuffle_partitions
+
 # The most that a measured lookup may take up in memory and still be sent to every executor.
 MAX_BROADCAST_BYTES = 64 << 20
 
 # A cluster that grows on demand may still be small when a plan is made.
 MIN_SKETCHING_TASKS = 2000
 
+# A task sorts or groups this many rows of a feed or a ledger within a few hundred megabytes.
+ROWS_PER_TASK = 250_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null in its rows."""
@@ -51,6 +57,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def partitions_for(frame: DataFrame) -> int:
+    """How many ways to shuffle a frame so that tasks do not grow with it. This counts its rows."""
+    return max(shuffle_partitions(frame.sparkSession), ceil(frame.count() / ROWS_PER_TASK))
+
+
 def for_sketching(frame: DataFrame) -> DataFrame:
     """The frame in no more partitions than keep the cluster busy, without a shuffle.
 

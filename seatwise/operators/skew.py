@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +20,16 @@ def _fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], min_rows: int = 0) -> dict[int, int]:
+def hot_keys(
+    facts: DataFrame, keys: Sequence[str], min_rows: int = 0, partitions: int | None = None
+) -> dict[int, int]:
     """By fingerprint, how many quarters of a shuffle partition a key fills, if one or more.
 
     This is one pass over the key columns with a heavy-hitter sketch. With more partitions than a
     sketch can resolve, the keys are counted exactly. At most four keys per partition can be hot.
+    There are as many ``partitions`` as the session has, unless a number is given.
     """
-    quarters = 4 * shuffle_partitions(facts.sparkSession)
+    quarters = 4 * (partitions or shuffle_partitions(facts.sparkSession))
     if quarters <= MAX_SKETCHED_KEYS:
         sizes = F.lit(quarters), F.lit(8 * quarters)
         sketch = F.call_function("approx_top_k", _fingerprint(keys), *sizes)
@@ -43,6 +46,18 @@ def is_hot(keys: Sequence[str], hot: Iterable[int]) -> Column:
     return _fingerprint(keys).isin(*hot)
 
 
+def reduce_where_hot(
+    rows: DataFrame,
+    keys: Sequence[str],
+    hot: Mapping[int, int],
+    combine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Combine just the rows of hot keys, so that a shuffle by those keys overloads no task."""
+    if not hot:
+        return rows
+    return rows.where(~is_hot(keys, hot)).unionByName(combine(rows.where(is_hot(keys, hot))))
+
+
 def _salt_count(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
     """The power of 16 above a key's quarters, so that a row is tested against only a few sets.
 

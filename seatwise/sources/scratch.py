@@ -1,10 +1,14 @@
 """Working space that outlives any executor: the folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwise.sources.files import Files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may go without naming one."""
@@ -29,3 +33,12 @@ def materialise(frame: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
     return frame.checkpoint()
+
+
+@contextmanager
+def spooled(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame once into Parquet, far smaller than a checkpoint, for one block's use."""
+    spark = frame.sparkSession
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")

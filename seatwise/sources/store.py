@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.frames import fits_broadcast
+from seatwise.frames import fits_broadcast, partitions_for
 from seatwise.functions.columns import count_below
 from seatwise.session import side_by_side
 from seatwise.sources.files import Files
@@ -72,15 +72,33 @@ class Table:
         """Add materialised rows with distinct keys, each in place of any row with its key."""
         return Write(self, "upsert", rows)
 
+    def withdraw(self, keys: DataFrame) -> "Write":
+        """Leave out the rows that share a key with a row of ``keys``, a materialised frame."""
+        return Write(self, "withdraw", keys)
+
 
 class Write(NamedTuple):
     """One change to one table."""
 
     table: Table
-    mode: Literal["replace", "append", "upsert"]
+    mode: Literal["replace", "append", "upsert", "withdraw"]
     rows: DataFrame
 
 
+def _file_name() -> Column:
+    """The file that a scanned row comes from, as a manifest names it."""
+    return F.substring_index("_metadata.file_path", "/", -3)
+
+
+def _sifted(stored: DataFrame, keys: DataFrame, how: str, is_large: bool) -> DataFrame:
+    """A semi or anti join that leaves a large table unshuffled if the keys are few enough."""
+    if is_large and fits_broadcast(keys):
+        keys = F.broadcast(keys)
+    elif is_large:
+        stored = stored.repartition(max(map(partitions_for, (stored, keys))), *keys.columns)
+    return stored.join(keys, keys.columns, how).select(*stored.columns)
+
+
 class Release:
     """The tables under ``root`` as last published, plus any writes made through this object."""
 
@@ -143,7 +161,7 @@ class Release:
         loose = [part for part in entry["parts"] if part not in ranged]
         if sum(self._files.size(f"{self.root}/{part}") for part in loose) <= MAX_LOOSE_BYTES:
             return loose, ranged
-        key, file = self._range_key(table)[0], F.substring_index("_metadata.file_path", "/", -3)
+        key, file = self._range_key(table)[0], _file_name()
         measured = self._scan(table.name, loose).groupBy(file).agg(F.array(F.min(key), F.max(key)))
         entry["parts"] = ranged | dict(measured.collect())
         return [], entry["parts"]
@@ -168,9 +186,7 @@ class Release:
         """Semi or anti join of the parts that can hold the rows' keys, and those parts."""
         loose, files = self._parts_with(table, rows)
         stored, keys = self._scan(table.name, loose + files), rows.select(*table.key)
-        if files and fits_broadcast(keys):
-            keys = F.broadcast(keys)
-        return stored.join(keys, keys.columns, how).select(*stored.columns), loose, files
+        return _sifted(stored, keys, how, is_large=bool(files)), loose, files
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The table's rows that share a key with a row of ``wanted``, a materialised frame."""
@@ -199,12 +215,15 @@ class Release:
         table, mode, rows = write
         kept = {}
         if mode != "replace" and table.name in self:
-            rows, superseded = (self._upserted if mode == "upsert" else self._appended)(table, rows)
+            change = {"append": self._appended, "upsert": self._upserted, "withdraw": self._without}
+            rows, superseded = change[mode](table, rows)
+            if mode == "withdraw" and not superseded:
+                return self._tables[table.name]
             parts = self._tables[table.name]["parts"]
             kept = {part: bounds for part, bounds in parts.items() if part not in superseded}
 
         folder = f"{table.name}/{uuid4().hex}"
-        if order := [*table.partition_by, *table.sort_by]:
+        if mode != "withdraw" and (order := [*table.partition_by, *table.sort_by]):
             rows = rows.sortWithinPartitions(*order)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
         return {"columns": dict(rows.dtypes), "parts": kept | {folder: None}}
@@ -214,6 +233,17 @@ class Release:
         merged = others.unionByName(rows)
         return merged.repartitionByRange(*table.key) if files else merged, {*loose, *files}
 
+    def _without(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Only the parts that really hold one of the keys are copied, and not into new ranges."""
+        loose, files = self._parts_with(table, rows)
+        keys, holding = rows.select(*table.key), set()
+        if parts := loose + files:
+            placed = self._scan(table.name, parts).select(*table.key, _file_name().alias("_file"))
+            found = _sifted(placed, keys, "left_semi", bool(files)).select("_file").distinct()
+            names = {name for (file,) in found.collect() for name in (file, file.rsplit("/", 1)[0])}
+            holding = names.intersection(parts)
+        return _sifted(self._scan(table.name, holding), keys, "left_anti", bool(holding)), holding
+
     def _appended(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         loose, _ = self._parts(table)
         absorbed = loose if len(loose) >= MAX_LOOSE_FOLDERS else []

@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seatwise.frames import stack, total_by
+from seatwise.frames import partitions_for, stack, total_by
 from seatwise.functions.deals import is_lost, is_open, is_won, weighted_value
 from seatwise.functions.numeric import MONEY, WEIGHTED_MONEY
 from seatwise.jobs import feeds
 from seatwise.operators import changes, governance
+from seatwise.operators.skew import hot_keys, reduce_where_hot, short_list_join
 from seatwise.policy import DiscountPolicy
+from seatwise.session import side_by_side
 from seatwise.sources.schemas import SCHEMAS
-from seatwise.sources.scratch import materialise
+from seatwise.sources.scratch import materialise, spooled
 from seatwise.sources.store import Release, Table, retry_if_overtaken
 from seatwise.sources.tables import Tables, empty_table
 from seatwise.streaming.feed import Feed
@@ -29,6 +31,7 @@ COUNTED_DEALS = Table("counted_deals", key=("deal_id",))
 POLLING_INTERVAL = "1 hour"
 
 _CONTENT = [name for name in SCHEMAS["deal_changes"] if name not in ("change_seq", "polled_at")]
+_EDIT = ("modified_at", "deal_id")
 _BOOKED = ("close_date", "contract_tier", "deal_stage", "realized_price", "win_probability")
 _COUNTED = ("deal_id", *_BOOKED, *changes.EDIT_ORDER)
 
@@ -48,12 +51,16 @@ def start_margin_guard(
     return feed.for_each_batch(feed.read(), guard, warehouse, "margin_guard")
 
 
-def _as_versions(deliveries: DataFrame) -> DataFrame:
-    """Each delivery as a version of its own, identified by a 128-bit digest of its content."""
+def _version_id() -> Column:
+    """A 128-bit digest of a change's content."""
     # As text, timestamps keep their microseconds, which JSON's own format would drop.
     content = F.to_json(F.array(*[F.col(name).cast("string") for name in _CONTENT]))
+    return F.unhex(F.sha2(content, 256)).substr(1, 16).alias("version_id")
+
+
+def _as_versions(deliveries: DataFrame) -> DataFrame:
+    """Each delivery as a version of its own."""
     return deliveries.select(
-        F.unhex(F.sha2(content, 256)).substr(1, 16).alias("version_id"),
         *_CONTENT,
         "change_seq",
         F.col("polled_at").alias("first_polled_at"),
@@ -62,36 +69,64 @@ def _as_versions(deliveries: DataFrame) -> DataFrame:
 
 
 def _merge_versions(versions: DataFrame) -> DataFrame:
-    due = F.col("modified_at") + F.expr(f"interval {POLLING_INTERVAL}")
+    """One row per content. Copies of a delivery count once."""
     return (
-        versions.groupBy("version_id", *_CONTENT)
+        versions.distinct()
+        .groupBy(*_CONTENT)
         .agg(
             F.min("change_seq").alias("change_seq"),
             F.min("first_polled_at").alias("first_polled_at"),
             F.sum("deliveries").alias("deliveries"),
         )
-        .withColumn("late", F.col("first_polled_at") > due)
     )
 
 
+def _as_stored(versions: DataFrame) -> DataFrame:
+    due = F.col("modified_at") + F.expr(f"interval {POLLING_INTERVAL}")
+    return versions.select(_version_id(), "*", (F.col("first_polled_at") > due).alias("late"))
+
+
 def _first_deliveries(release: Release, delivered: DataFrame) -> DataFrame:
     """The changes that no batch has brought before. Copies are dropped before the shuffle too."""
     return release.unseen(DELIVERIES, delivered.dropDuplicates(["change_seq"]))
 
 
 def _land_changes(release: Release, delivered: DataFrame) -> Release:
-    """Store the versions that a batch delivers, and count repeated deliveries of known ones."""
-    arrived = materialise(_as_versions(_first_deliveries(release, delivered)))
-    known = release.lookup(VERSIONS, arrived.select(*VERSIONS.key).distinct())
-    return release.write(
-        VERSIONS.upsert(materialise(_merge_versions(stack([arrived, known])))),
-        DELIVERIES.append(arrived.select("change_seq")),
-    ).publish()
+    """Store the versions that a batch delivers, and count repeated deliveries of known ones.
+
+    What is known already is found from keys alone. Whole rows, with their notes, are shuffled just
+    once, into the ranges of edit time in which they are merged and stored.
+    """
+    identified = delivered.select(*_EDIT, _version_id(), "change_seq")
+    with spooled(identified) as keys:
+        partitions = partitions_for(keys)
+        hot = hot_keys(keys, _EDIT, partitions=partitions)
+        thinned = reduce_where_hot(keys, _EDIT, hot, lambda rows: rows.distinct())
+        repeats, redelivered = side_by_side(
+            release.spark,
+            lambda: materialise(release.lookup(DELIVERIES, thinned)),
+            lambda: materialise(release.lookup(VERSIONS, thinned).select(*VERSIONS.key)),
+        )
+
+        def unseen(rows: DataFrame) -> DataFrame:
+            return short_list_join(rows, repeats, DELIVERIES.key, "change_seq", "left_anti")
+
+        arrived = _as_versions(unseen(delivered))
+        known = release.lookup(VERSIONS, redelivered).select(*arrived.columns)
+        both = reduce_where_hot(stack([arrived, known]), _EDIT, hot, _merge_versions)
+        versions = _as_stored(_merge_versions(both.repartitionByRange(partitions, *_EDIT)))
+        release.write(
+            VERSIONS.withdraw(redelivered),
+            DELIVERIES.append(unseen(thinned.select("change_seq")).distinct()),
+        )
+        return release.write(VERSIONS.append(versions)).publish()
 
 
 def start_change_landing(feed: Feed, target: str) -> StreamingQuery:
     """Keep one row per version of a deal, however often or late the poll delivers it."""
-    Release(feed.spark, target).ensure(VERSIONS, _merge_versions(_as_versions(_no_changes(feed))))
+    release, nothing = Release(feed.spark, target), _no_changes(feed)
+    release.ensure(VERSIONS, _as_stored(_as_versions(nothing)))
+    release.ensure(DELIVERIES, nothing.select("change_seq"))
     return feed.for_each_batch(
         feed.read(),
         lambda batch: _land_changes(Release(feed.spark, target), batch),

@@ -20,6 +20,11 @@ class Run(list):
         reads = (task["Task Metrics"]["Shuffle Read Metrics"] for task in self._tasks())
         return max(read["Total Records Read"] for read in reads)
 
+    def shuffled_bytes(self) -> int:
+        """What all tasks together wrote to shuffles."""
+        writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._tasks())
+        return sum(write["Shuffle Bytes Written"] for write in writes)
+
     def scans_of(self, table: str) -> int:
         """How many scans of a table, as input or as published, returned rows."""
         updated = {each["ID"] for t in self._tasks() for each in t["Task Info"]["Accumulables"]}

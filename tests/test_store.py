@@ -142,3 +142,12 @@ def test_appending_only_unseen_rows_makes_a_replay_harmless(opened, rows, monkey
         release.write(RIGHT.append(release.unseen(RIGHT, rows(first, stop, label)))).publish()
     assert content(opened(), RIGHT) == "aab"
     assert len(opened().paths("right")) == (1 if loose_bytes else 3)
+
+
+def test_withdrawing_copies_only_the_files_that_hold_a_key(spark, opened, rows, as_if_large):
+    even = spark.range(0, 12, 2, 3).withColumn("label", F.lit("a"))
+    release = opened().write(RIGHT.replace(even)).write(RIGHT.withdraw(rows(1, 2, "absent")))
+    files = sorted(release.publish().paths("right"))
+    opened().write(RIGHT.withdraw(rows(4, 5, "held").union(rows(9, 10, "absent")))).publish()
+    assert sorted(row.id for row in opened().read("right").collect()) == [0, 2, 6, 8, 10]
+    assert len(files) == 3 and opened().unused_paths() == [files[1]]

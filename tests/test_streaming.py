@@ -107,6 +107,30 @@ def test_change_landing(target, run_roughly, assert_stored):
     assert_stored("deal_versions", "stream_change_landing")
 
 
+def test_change_landing_into_a_large_table(target, run_roughly, assert_stored, monkeypatch):
+    monkeypatch.setattr("seatwise.sources.store.MAX_LOOSE_BYTES", 0)
+    monkeypatch.setattr("seatwise.frames.MAX_BROADCAST_BYTES", 0)
+    run_roughly("deal_changes", lambda feed: [deals.start_change_landing(feed, target)])
+    assert_stored("deal_versions", "stream_change_landing")
+
+
+def test_landing_shuffles_each_note_once_and_stores_it_whole(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr("seatwise.sources.store.MAX_LOOSE_BYTES", 0)
+    # These notes are made up for the test: random digits, which a shuffle cannot compress.
+    notes = [random.Random(n).randbytes(5000).hex() for n in range(200)]
+    rows = [change(n, f"D{n}", "demo", rep_note=note) for n, note in enumerate(notes)]
+    (inbox := tmp_path / "inbox").mkdir()
+    for part, batch in enumerate([rows[:100], [*rows[100:], rows[0] | {"change_seq": 200}]]):
+        pq.write_table(arrow_table("deal_changes", batch), inbox / f"{part}.parquet")
+    with recorded(spark) as run:
+        feed = Feed(spark, "deal_changes", str(inbox), files_per_batch=1)
+        run_to_end(deals.start_change_landing(feed, target))
+    stored = Release(spark, target).read("deal_versions")
+    expected = [(n, note, 1 if n else 2) for n, note in enumerate(notes)]
+    assert_same_rows(stored.select("change_seq", "rep_note", "deliveries"), expected)
+    assert run.shuffled_bytes() < 1.3 * sum(map(len, notes))
+
+
 def test_guard_counts(book, target, run_roughly, assert_stored):
     run_roughly("deal_changes", lambda feed: [deals.start_guard_counts(feed, book, target)])
     assert_stored("hourly_guard_counts", "stream_hourly_guard_counts")
