@@ -30,7 +30,7 @@ def account_totals(tables: Tables, per_account: DataFrame, how: str = "left") ->
     """Each account with all that it adds to the measures, from a rollup by account alone."""
     ledger = per_account.withColumns(totals.balance_terms(_SOURCES))
     accounts = totals.with_seats_in_use(tables.accounts, tables)
-    return accounts.join(ledger, "account_id", how).withColumns(totals.capacity_terms())
+    return totals.join_by_account(accounts, ledger, how).withColumns(totals.capacity_terms())
 
 
 def overall(tables: Tables, accounts: DataFrame, measures: Sequence[str]) -> DataFrame:

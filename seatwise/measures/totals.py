@@ -53,10 +53,19 @@ def booking_amounts() -> dict[str, Column]:
     }
 
 
+def join_by_account(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two frames that both grow with the accounts, without either passing the driver.
+
+    A few compressed columns look small enough to broadcast, and a plan with many requests would
+    collect them again for each of its joins.
+    """
+    return left.join(right.hint("merge"), "account_id", how)
+
+
 def _with_account_attributes(slicing: Slicing, per_account: DataFrame) -> DataFrame:
     """Joined only once deals are reduced per account, when no account is hot any more."""
     lookup = slicing.account_lookup
-    return per_account if lookup is None else per_account.join(lookup, "account_id")
+    return per_account if lookup is None else join_by_account(per_account, lookup)
 
 
 def _closing_totals(slicing: Slicing, deals: DataFrame, amounts: dict[str, Column]) -> DataFrame:
@@ -179,7 +188,7 @@ def with_seats_in_use(accounts: DataFrame, tables: Tables) -> DataFrame:
         F.col("contract_tier").alias("current_tier"),
         F.col("annual_list_price_per_seat").alias("card_price"),
     )
-    return accounts.join(prices, "current_tier", "left").join(used, "account_id", "left")
+    return join_by_account(accounts.join(prices, "current_tier", "left"), used, "left")
 
 
 def capacity_terms() -> dict[str, Column]:
@@ -208,14 +217,14 @@ def capacity_totals(slicing: Slicing) -> DataFrame:
         .agg(F.sum("contracted_seats").alias("bought_seats"))
     )
     if not deal_keys:
-        rows = accounts.join(bought, "account_id", "left").select(*keys, *named(terms))
+        rows = join_by_account(accounts, bought, "left").select(*keys, *named(terms))
         return slicing.for_each_period(total_by(rows, keys))
 
     seatless = accounts.withColumn("bought_seats", F.lit(None).cast("bigint"))
     seatless = seatless.select(*accounts.columns, F.struct(*named(terms)).alias("seatless"))
     starts = total_by(seatless.select(*slicing.keys(ACCOUNT), "seatless.*"), slicing.keys(ACCOUNT))
     corrections = {name: term - F.zeroifnull(f"seatless.{name}") for name, term in terms.items()}
-    holders = seatless.join(bought, "account_id").select(*keys, *named(corrections))
+    holders = join_by_account(seatless, bought).select(*keys, *named(corrections))
     rows = stack([slicing.for_each_deal_slice(starts), holders])
     return slicing.for_each_period(total_by(rows, keys))
 

@@ -158,3 +158,17 @@ def test_saved_requests_are_answered_or_refused_one_by_one(spark, book):
             (4, None, None, None, "name at"),
         ],
     )
+
+
+def test_saved_requests_broadcast_nothing_that_grows_with_the_accounts(spark, book, capsys):
+    measures = ["booking_measures.booked_acv", "capacity_measures.live_seats"]
+    saved = [
+        {"request_id": number, "measures": measures, "group_by": [attribute]}
+        for number, attribute in enumerate(["region", "contract_tier"])
+    ]
+    answers = answer_requests(book, frame(spark, "measure_requests", saved))
+    assert len(answers.collect()) == 2 * (2 + 3)
+    answers.explain()
+    lines = capsys.readouterr().out.splitlines()
+    joins = [line for line in lines if "Join [account_id" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
