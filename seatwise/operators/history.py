@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.frames import partitions_for
 from seatwise.functions.dates import month_end_of, month_ordinal
 from seatwise.functions.deals import is_open, weighted_value
 from seatwise.functions.numeric import MONEY, WEIGHTED_MONEY
@@ -41,14 +42,14 @@ def _spells(edits: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _spells_of_ordinary_deals(edits: DataFrame) -> DataFrame:
+def _spells_of_ordinary_deals(edits: DataFrame, partitions: int) -> DataFrame:
     """One shuffle by deal serves every step."""
-    spells = _spells(edits.repartition("deal_id").distinct(), ["deal_id"])
+    spells = _spells(edits.repartition(partitions, "deal_id").distinct(), ["deal_id"])
     next_entry = F.lead("entered_at").over(Window.partitionBy("deal_id").orderBy("spell_no"))
     return spells.withColumn("left_at", next_entry)
 
 
-def _spells_of_hot_deals(edits: DataFrame) -> DataFrame:
+def _spells_of_hot_deals(edits: DataFrame, partitions: int) -> DataFrame:
     """Cut the edits into ranges of time, find the spells of each, and stitch those together.
 
     Hot deals are few, so both broadcasts are bounded: one row per deal, or per deal and range.
@@ -59,7 +60,7 @@ def _spells_of_hot_deals(edits: DataFrame) -> DataFrame:
     ranged = (
         edits.join(F.broadcast(closes), "deal_id", "left")
         .where(~is_stale.eqNullSafe(True))
-        .repartitionByRange("deal_id", *EDIT_ORDER)
+        .repartitionByRange(partitions, "deal_id", *EDIT_ORDER)
         .withColumn("range", F.spark_partition_id())
     )
     pieces = materialise(_spells(ranged, ["deal_id", "range"]))
@@ -101,7 +102,8 @@ def _spells_of_hot_deals(edits: DataFrame) -> DataFrame:
 def stage_history(screened: DataFrame, min_hot_edits: int = MIN_HOT_EDITS) -> DataFrame:
     """The spells that each deal spent under one CRM label, from its valid changes.
 
-    Open versions edited after the deal first closed are stale and ignored.
+    Open versions edited after the deal first closed are stale and ignored. A longer feed is split
+    over more tasks, not larger ones.
     """
     edits = screened.where(is_valid()).select(
         "deal_id",
@@ -110,12 +112,13 @@ def stage_history(screened: DataFrame, min_hot_edits: int = MIN_HOT_EDITS) -> Da
         crm_label().alias("stage"),
         "realized_price",
     )
-    if hot := hot_keys(screened, ["deal_id"], min_hot_edits):
+    partitions = partitions_for(screened)
+    if hot := hot_keys(screened, ["deal_id"], min_hot_edits, partitions):
         of_hot_deal = is_hot(["deal_id"], hot)
-        spells = _spells_of_ordinary_deals(edits.where(~of_hot_deal))
-        spells = spells.unionByName(_spells_of_hot_deals(edits.where(of_hot_deal)))
+        spells = _spells_of_ordinary_deals(edits.where(~of_hot_deal), partitions)
+        spells = spells.unionByName(_spells_of_hot_deals(edits.where(of_hot_deal), partitions))
     else:
-        spells = _spells_of_ordinary_deals(edits)
+        spells = _spells_of_ordinary_deals(edits, partitions)
     return spells.select(
         "deal_id",
         F.col("spell_no").cast("int"),

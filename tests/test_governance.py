@@ -7,6 +7,7 @@ from seatwise.plans.definitions import sql_definitions
 from seatwise.sources.tables import read_table
 from tests.builders import TIERS, account, change, deal, frame
 from tests.comparison import assert_matches_sql
+from tests.event_log import recorded
 
 
 def test_limits_belong_to_the_lower_band_and_the_floor_is_independent(spark):
@@ -51,6 +52,17 @@ def test_spreading_hot_deals_over_ranges_leaves_their_history_unchanged(
     assert_matches_sql(spells, sql_definitions()["deal_stage_history"], awkward_folder)
 
 
+def test_a_long_feed_gets_more_tasks_than_the_session_has_partitions(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("seatwise.frames.ROWS_PER_TASK", 100)
+    delivered = frame(spark, "deal_changes", [change(n, f"D{n // 2}", "demo") for n in range(2000)])
+    known = frame(spark, "accounts", [account(1)]), frame(spark, "tiers", TIERS)
+    with recorded(spark) as run:
+        spells = history.stage_history(changes.screen_changes(delivered, *known)).collect()
+    assert [spell.change_count for spell in spells] == [2] * 1000
+    assert run.largest_shuffle_read() < 200
+
+
 def test_another_crm_can_bring_its_own_stage_labels(spark):
     delivered = frame(spark, "deal_changes", [change(1, "A", "Signed"), change(2, "A", "won")])
     known = frame(spark, "accounts", [account(1)]), frame(spark, "tiers", TIERS)
