@@ -112,14 +112,22 @@ def catch_up(
     def cycle_of(arrival: str) -> Column:
         return F.greatest(F.last_day(F.col(arrival).cast("date")), first_end).alias("cycle")
 
-    archives = [(delivered, cycle_of("polled_at")), (readings, cycle_of("received_at"))]
+    def arrived_in(arrival: str, first: date, last: date) -> Column:
+        """Comparing with two instants spares every cycle a calendar sum per row of the archive."""
+        moment, opening = F.col(arrival), F.trunc(date_literal(first), "month")
+        before_close = moment < F.date_add(date_literal(last), 1)
+        if first == ends[0]:
+            return F.isnull(moment) | before_close
+        return (moment >= opening) & before_close
+
+    archives = [(delivered, "polled_at"), (readings, "received_at")]
     last_end = F.coalesce(F.max("cycle"), first_end)
     months = F.sequence(F.trunc(first_end, "month"), last_end, F.expr("interval 1 month"))
-    arrivals = stack(rows.select(cycle) for rows, cycle in archives)
+    arrivals = stack(rows.select(cycle_of(arrival)) for rows, arrival in archives)
     ends = arrivals.agg(F.transform(months, F.last_day)).first()[0] or []
     done = {row.cycle_end for row in recorded_cycles(Release(spark, warehouse)).collect()}
     for previous, cycle_end in pairwise([None, *ends]):
-        span = date_literal(previous if previous in done else cycle_end), date_literal(cycle_end)
-        new = [rows.where(cycle.between(*span)) for rows, cycle in archives]
+        span = previous if previous in done else cycle_end, cycle_end
+        new = [rows.where(arrived_in(arrival, *span)) for rows, arrival in archives]
         run_cycle(spark, warehouse, cycle_end, *new, policy)
     return recorded_cycles(Release(spark, warehouse))

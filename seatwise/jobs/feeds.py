@@ -7,6 +7,7 @@ from seatwise.frames import stack
 from seatwise.jobs import layout
 from seatwise.operators import changes, expansion, governance, metering
 from seatwise.operators.restatement import mrr_restatement
+from seatwise.operators.screening import is_valid
 from seatwise.policy import DiscountPolicy, ExpansionPolicy
 from seatwise.session import side_by_side
 from seatwise.sources.scratch import materialise
@@ -24,6 +25,12 @@ def _screen(tables: Tables, delivered: DataFrame) -> DataFrame:
     return changes.screen_changes(delivered, tables.accounts, tables.tiers)
 
 
+def _lightened(screened: DataFrame) -> DataFrame:
+    """Valid changes lose what only the error output keeps, above all their long notes."""
+    bulky = {"rep_note", "as_delivered"}.intersection(screened.columns)
+    return screened.withColumns({name: F.when(~is_valid(), F.col(name)) for name in bulky})
+
+
 def _ledger_updates(release: Release, screened: DataFrame) -> DataFrame:
     best = materialise(changes.best_changes(changes.valid_changes(screened)))
     return materialise(changes.ledger_updates(release.lookup(layout.DEALS, best), best))
@@ -72,7 +79,7 @@ def write_guarded_changes(
     release: Release, delivered: DataFrame, policy: DiscountPolicy
 ) -> Release:
     """The unpublished writes of :func:`guard_changes`."""
-    screened = materialise(_screen(Tables(release.read), delivered))
+    screened = materialise(_lightened(_screen(Tables(release.read), delivered)))
 
     def update_deals() -> None:
         updates = _ledger_updates(release, screened)

@@ -27,6 +27,16 @@ PRIORITY_BANDS = ("P1 - contact this week", "P2 - this quarter", "P3 - monitor",
 PROPOSAL_PREFIX = "SWEEP"
 
 _INDEX_INPUTS = ("score", "momentum", "current_acv")
+_SCORED_AGAINST = (
+    "account_id",
+    "account_status",
+    "current_tier",
+    "contracted_seats",
+    "included_api_calls",
+    "included_storage_gb",
+    "capacity_threshold_pct",
+    "annual_list_price_per_seat",
+)
 
 
 def _qualifications() -> dict[str, Column]:
@@ -39,10 +49,10 @@ def _qualifications() -> dict[str, Column]:
     }
 
 
-def _standing(tables: Tables, policy: ExpansionPolicy) -> DataFrame:
-    """Every account with a snapshot: its entitlements, latest scores and priced excess seats."""
+def _standing(snapshots: DataFrame, entitled: DataFrame, policy: ExpansionPolicy) -> DataFrame:
+    """Each ``entitled`` account with a snapshot, its latest scores and priced excess seats."""
     recent = usage.recent_usage(
-        tables.usage_snapshots,
+        snapshots,
         latest=0,
         previous=1,
         trend_start=policy.momentum_lag,
@@ -52,7 +62,7 @@ def _standing(tables: Tables, policy: ExpansionPolicy) -> DataFrame:
     momentum = F.zeroifnull(F.col("score") - F.col("trend_score"))
     excess = usage.excess_seats("latest.active_seats", "contracted_seats")
     return (
-        recent.join(usage.entitlements(tables), "account_id")
+        recent.join(entitled, "account_id")
         .withColumns({name: usage.usage_score(F.col(of), policy) for name, of in scores.items()})
         .withColumns(
             {
@@ -67,7 +77,8 @@ def _standing(tables: Tables, policy: ExpansionPolicy) -> DataFrame:
 
 def expansion_candidates(tables: Tables, policy: ExpansionPolicy = ExpansionPolicy()) -> DataFrame:
     """Paying accounts with enough history whose last two snapshots were both at capacity."""
-    return _standing(tables, policy).where(all_of(_qualifications().values()))
+    standing = _standing(tables.usage_snapshots, usage.entitlements(tables), policy)
+    return standing.where(all_of(_qualifications().values()))
 
 
 def _index_points(policy: ExpansionPolicy) -> Column:
@@ -220,7 +231,7 @@ def overage_worklist_gap(tables: Tables, policy: ExpansionPolicy = ExpansionPoli
     failures = {reason: ~met.eqNullSafe(True) for reason, met in _qualifications().items()}
     is_current = F.col("latest.recorded_date") == date_literal(tables.snapshot_date)
     return (
-        _standing(tables, policy)
+        _standing(tables.usage_snapshots, usage.entitlements(tables), policy)
         .where(F.col("opportunity") > 0)
         .withColumn("reason", first_label(failures, otherwise="qualified"))
         .groupBy("reason")
@@ -233,6 +244,25 @@ def overage_worklist_gap(tables: Tables, policy: ExpansionPolicy = ExpansionPoli
     )
 
 
+def _worth_scoring(tables: Tables) -> DataFrame:
+    """The paying accounts without an open expansion whose latest snapshot may exceed their seats.
+
+    An account without seats on the reporting date is judged by the most that it ever used. That
+    needs no sort, and leaves few accounts whose history must be put in order.
+    """
+    seats = F.col("active_seats")
+    is_current = F.col("recorded_date") == date_literal(tables.reporting_date)
+    at_most = F.coalesce(F.max(F.when(is_current, seats)), F.max(seats)).alias("seats_at_most")
+    in_talks = tables.deals.where(is_open() & (F.col("deal_type") == "expansion"))
+    return (
+        usage.paying_accounts(tables)
+        .join(tables.usage_snapshots.groupBy("account_id").agg(at_most), "account_id")
+        .where(F.col("seats_at_most") > F.col("contracted_seats"))
+        .join(in_talks.select("account_id").distinct(), "account_id", "left_anti")
+        .select(*_SCORED_AGAINST)
+    )
+
+
 def propose_expansions(tables: Tables, policy: ExpansionPolicy = ExpansionPolicy()) -> DataFrame:
     """One open expansion deal, sized on the excess seats, per candidate that has none open.
 
@@ -247,14 +277,16 @@ def propose_expansions(tables: Tables, policy: ExpansionPolicy = ExpansionPolicy
         .groupBy(account.alias("account_id"))
         .agg(F.max(serial).alias("last_serial"))
     )
-    in_talks = tables.deals.where(is_open() & (F.col("deal_type") == "expansion"))
+    entitled, key = materialise(_worth_scoring(tables)), ["account_id"]
+    snapshots = short_list_join(
+        tables.usage_snapshots, entitled.select(*key), key, "recorded_date", "left_semi"
+    )
     deal_id = F.format_string(
         f"{PROPOSAL_PREFIX}-%d-%d", "account_id", F.zeroifnull("last_serial") + 1
     )
     return (
-        expansion_candidates(tables, policy)
-        .where(F.col("excess_seats") > 0)
-        .join(in_talks.select("account_id").distinct(), "account_id", "left_anti")
+        _standing(snapshots, entitled, policy)
+        .where(all_of(_qualifications().values()) & (F.col("excess_seats") > 0))
         .join(issued, "account_id", "left")
         .select(
             "account_id",

@@ -8,6 +8,7 @@ from seatwise.policy import ExpansionPolicy
 from seatwise.sources.store import Release
 from tests.builders import account, deal, snapshot, tables
 from tests.comparison import connect
+from tests.event_log import recorded
 
 MONTH_ENDS = ["2024-03-31", "2024-04-30", "2024-05-31", "2024-06-30"]
 
@@ -129,3 +130,21 @@ def test_the_result_the_crm_and_the_log_agree_from_day_to_day(spark, tmp_path):
     usage.append(snapshot(1, "2026-06-30", seats=95))
     deals.append(deal(1, deal_id="SWEEP-1-1", deal_type="expansion", deal_stage="closed_lost"))
     assert sweep() == sweep() == [[anew], [grown, anew], [(1, 20400)]]
+
+
+def test_the_sweep_sorts_only_the_history_of_accounts_that_may_be_over_their_seats(
+    spark, configure
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    seats = {holder: [5] * 5 for holder in range(300)}
+    seats |= {1: [5, 5, 30, 30, 30], 2: [5, 30, 30, 40], 3: [30] * 4 + [10], 4: [30, 30, 30, 10]}
+    history = [
+        snapshot(holder, day, used, 1000, 100)
+        for holder, series in seats.items()
+        for day, used in zip(["2024-02-29", *MONTH_ENDS], series)
+    ]
+    book = tables(spark, map(account, seats), map(deal, seats), history)
+    with recorded(spark) as run:
+        proposals = expansion.propose_expansions(book).collect()
+    assert {row.account_id: row.contracted_seats for row in proposals} == {1: 20, 2: 30}
+    assert run.largest_shuffle_read() < 1000 < len(history)
